@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.session import open_writers
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.access_log import parse_requests
 from pulseloom.sources.feeds import FIELD_TYPES, LAYOUTS, parse_mixed_feeds
@@ -72,7 +73,8 @@ def _parsed_feeds(spark: SparkSession, input_dir: str) -> Iterator[DataFrame]:
         }
     )
     with scratch_folder(spark) as scratch:
-        sorted_out.write.parquet(scratch.path, mode="append", partitionBy="target")
+        with open_writers(spark, len(LAYOUTS) + 1):
+            sorted_out.write.parquet(scratch.path, mode="append", partitionBy="target")
         yield spark.read.schema(sorted_out.schema).parquet(scratch.path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.jobs.logins.failures import is_failure
 from pulseloom.operators.components import connected_components
-from pulseloom.plans.reuse import checkpointed
+from pulseloom.plans.reuse import stored
 from pulseloom.sources.tables import LOGIN_LOG
 
 
@@ -18,8 +18,8 @@ def login_attack_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     failures = LOGIN_LOG.read(spark, input_dir).where(
         is_failure() & F.isnotnull("user_id") & (F.col("ip") != "")
     )
-    links = checkpointed(failures.groupBy("user_id", "ip").agg(F.count("*").alias("failures")))
-    owners = checkpointed(links.groupBy("ip").agg(F.min("user_id").alias("owner")))
+    links = stored(failures.groupBy("user_id", "ip").agg(F.count("*").alias("failures")))
+    owners = stored(links.groupBy("ip").agg(F.min("user_id").alias("owner")))
     edges = links.join(owners, "ip").selectExpr("user_id AS a", "owner AS b")
     components = connected_components(edges).withColumnRenamed("node", "user_id")
 
@@ -31,7 +31,7 @@ def login_attack_groups(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("failures").alias("failures"), F.sum("ips").alias("ips"))
     )
-    members = checkpointed(
+    members = stored(
         users.join(components, "user_id", "left").withColumn(
             "component", F.coalesce("component", "user_id")
         )
@@ -42,5 +42,5 @@ def login_attack_groups(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sum("ips").alias("group_ips"),
         F.sum("failures").alias("group_failures"),
     )
-    labelled = members.select("user_id", "component").join(checkpointed(groups), "component")
+    labelled = members.select("user_id", "component").join(stored(groups), "component")
     return labelled.drop("component")

@@ -12,7 +12,7 @@ from pulseloom.jobs.sensors.readings import SENSOR, WATCHED_SENSOR, reading_text
 from pulseloom.sinks.clients import DOCUMENTS, HASH_FIELDS
 from pulseloom.sinks.delimited import register_delimited, write_delimited
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sinks.tables import KeyedStore
+from pulseloom.sinks.tables import InsertOnlyTable, KeyedStore
 from pulseloom.sources.feeds import parse_feed
 from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.tables import SENSOR_READINGS
@@ -117,10 +117,6 @@ def _documents(rows: DataFrame, document_id: Column, **fields: Column) -> DataFr
     )
 
 
-def _stand_in_index(job: StreamJob) -> KeyedStore:
-    return job.upsert_table("index", DOCUMENTS, ["index_name", "document_id"])
-
-
 def sensor_search_append(
     spark: SparkSession,
     input_dir: str,
@@ -138,7 +134,7 @@ def sensor_search_append(
             temperature=decimal_text("temperature"),
             ts=F.col("ts").cast("string"),
         )
-        store = store or _stand_in_index(job)
+        store = store or InsertOnlyTable(job.output / "index", DOCUMENTS)
         job.for_each_batch("index", documents, store.upsert)
     fields = F.from_json("document", "id string, temperature string, ts string")
     return store.read().select("index_name", F.inline(F.array(fields)))
@@ -165,7 +161,7 @@ def index_reading_counts(
             id=F.col("sensor_id"),
             count=F.col("count"),
         )
-        store = store or _stand_in_index(job)
+        store = store or job.upsert_table("index", DOCUMENTS, ["index_name", "document_id"])
         job.for_each_batch("index", documents, store.upsert, mode="update")
     fields = F.from_json("document", "id string, count bigint")
     return store.read().select(F.inline(F.array(fields))).toDF("sensor_id", "readings")

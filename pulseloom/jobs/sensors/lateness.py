@@ -17,7 +17,7 @@ from pulseloom.jobs.sensors.readings import (
 from pulseloom.jobs.sensors.windows import WINDOW_SECONDS
 from pulseloom.operators.lateness import CORRECTION, LATE, with_row_watermark, with_timeliness
 from pulseloom.operators.timeline import Timeline, count, lowest
-from pulseloom.plans.reuse import cached, checkpointed
+from pulseloom.plans.reuse import cached, stored
 from pulseloom.sinks.tables import KeyedStore
 from pulseloom.sources.tables import ARRIVAL_ORDER, SENSOR_READINGS
 from pulseloom.streaming.carryover import LATE_OUTPUT, Clock, MicroBatch, run_with_carryover
@@ -64,7 +64,7 @@ def sensor_window_firings(
         F.max("seq").alias("seq"), *minimum_and_last_time()
     )
     # The watermark never falls, so a window's timely readings all arrive before its corrections.
-    versions = Timeline.of(checkpointed(firings.drop("correction")), _WINDOW, ARRIVAL_ORDER)
+    versions = Timeline.of(stored(firings.drop("correction")), _WINDOW, ARRIVAL_ORDER)
     rows = versions.aggregate(firing_no=count(), so_far=lowest("min_temperature")).rows
     return rows.selectExpr(*_WINDOW, "firing_no", "kind", "so_far AS min_temperature", "last_ts")
 

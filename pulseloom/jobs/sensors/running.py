@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pulseloom.jobs.sensors.readings import SENSOR, register_view, usable_readings, usable_stream
 from pulseloom.operators.ranking import first_per_group, last_per_group
-from pulseloom.operators.timeline import IS_OVERLAP, SEGMENT, Timeline, lowest
+from pulseloom.operators.timeline import IS_OVERLAP, Timeline, lowest
+from pulseloom.plans.segments import SEGMENT
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import ARRIVAL_ORDER, EVENT_ORDER, SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
@@ -105,7 +106,8 @@ def moving_average(readings: DataFrame, preceding: int = PRECEDING) -> DataFrame
             "avg_temperature": F.avg("temperature").over(recent),
         }
 
-    rows = Timeline.of(readings, SENSOR, EVENT_ORDER).look_back(preceding, figures).rows
+    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER, reach=preceding)
+    rows = timeline.look_back(preceding, figures).rows
     return rows.select("seq", "sensor_id", "ts", "readings", "avg_temperature")
 
 
@@ -121,8 +123,8 @@ def sensor_moving_average(
     with JobRun(spark, output_dir) as run:
         view = register_view(usable_readings(spark, input_dir))
         if use_sql:
-            segments = Timeline.of(view, SENSOR, EVENT_ORDER).overlapping(preceding)
-            segments.createOrReplaceTempView("sensor_segments")
+            timeline = Timeline.of(view, SENSOR, EVENT_ORDER, reach=preceding)
+            timeline.overlapping(preceding).createOrReplaceTempView("sensor_segments")
             averages = spark.sql(MOVING_AVERAGE_SQL.format(preceding=int(preceding)))
         else:
             averages = moving_average(view, preceding)

@@ -5,14 +5,11 @@ of a folder that holds `sensor_topic.parquet`. Without a target, messages are pu
 topic named `published` in the output folder.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.text import utf8_text
 from pulseloom.jobs.sensors.readings import WATCHED_SENSOR, reading_text
-from pulseloom.plans.reuse import cached
 from pulseloom.sources.feeds import feed_line, parse_feed
 from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.topics import FolderTopic, Start, Topic
@@ -26,13 +23,24 @@ TEMPERATURE_MESSAGE = "sensor_id string, temperature double"
 _POSITION = ("shard", "msg_offset")
 
 
-def _subscribe(job: StreamJob, source: Topic | str, start: Start) -> DataFrame:
-    """The messages with their value decoded as `line`."""
-    topic = source if isinstance(source, Topic) else FolderTopic(str(source))
+def _topic(source: Topic | str) -> Topic:
+    return source if isinstance(source, Topic) else FolderTopic(str(source))
+
+
+def _lines(job: StreamJob, topic: Topic, start: Start) -> DataFrame:
+    """The deliveries with their value decoded as `line`."""
     line = utf8_text("msg_value").alias("line")
     return topic.subscribe(job, start).select(*_POSITION, "appended_at", line)
 
 
+def _readings(job: StreamJob, topic: Topic, start: Start, wanted: Column | str = "true") -> DataFrame:
+    """The `wanted` ones among the valid messages, typed. The invalid ones are quarantined."""
+    parsed = parse_feed(_lines(job, topic, start), "sensor")
+    invalid = quarantined(parsed, *_POSITION, "appended_at")
+    job.append_files("quarantine", topic.without_repeats(invalid))
+    return topic.without_repeats(valid(parsed).where(wanted))
+
+
 def topic_read_text(
     spark: SparkSession,
     source: Topic | str,
@@ -42,8 +50,10 @@ def topic_read_text(
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Append each message's value as text. After a stop, resume from the saved position."""
+    topic = _topic(source)
     with StreamJob(spark, output_dir, schedule) as job:
-        texts = _subscribe(job, source, start).selectExpr(*_POSITION, "line AS msg_text")
+        messages = topic.without_repeats(_lines(job, topic, start))
+        texts = messages.selectExpr(*_POSITION, "line AS msg_text")
         job.append_files("messages", texts)
     return job.read_files("messages", texts.schema)
 
@@ -59,9 +69,7 @@ def topic_typed_table(
 ) -> DataFrame:
     """Expose the valid messages as the streaming table `topic_readings`, and run `sql` over it."""
     with StreamJob(spark, output_dir, schedule) as job:
-        parsed = parse_feed(_subscribe(job, source, start), "sensor")
-        job.append_files("quarantine", quarantined(parsed, *_POSITION))
-        valid(parsed).createOrReplaceTempView("topic_readings")
+        _readings(job, _topic(source), start).createOrReplaceTempView("topic_readings")
         selected = spark.sql(sql)
         job.append_files("readings", selected)
     return job.read_files("readings", selected.schema)
@@ -77,11 +85,9 @@ def topic_relay_text(
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Publish each valid reading to `target` as `SensorReading(id,ts,temperature)`."""
-
-    def render(readings: DataFrame) -> DataFrame:
-        return readings.withColumn("text", reading_text())
-
-    return _relay(StreamJob(spark, output_dir, schedule), source, start, target, render)
+    with StreamJob(spark, output_dir, schedule) as job:
+        target = _publish(job, _readings(job, _topic(source), start), reading_text(), target)
+    return _texts(spark, target)
 
 
 def topic_filter_csv(
@@ -95,32 +101,18 @@ def topic_filter_csv(
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Publish one sensor's readings to `target` as comma-separated `TEMPERATURE_MESSAGE`s."""
+    with StreamJob(spark, output_dir, schedule) as job:
+        readings = _readings(job, _topic(source), start, F.col("sensor_id") == sensor_id)
+        target = _publish(job, readings, feed_line(TEMPERATURE_MESSAGE), target)
+    return _texts(spark, target)
 
-    def render(readings: DataFrame) -> DataFrame:
-        chosen = readings.where(F.col("sensor_id") == sensor_id)
-        return chosen.withColumn("text", feed_line(TEMPERATURE_MESSAGE))
 
-    return _relay(StreamJob(spark, output_dir, schedule), source, start, target, render)
+def _publish(job: StreamJob, readings: DataFrame, text: Column, target: Topic | None) -> Topic:
+    topic = target or FolderTopic(job.output.path, "published").create(job.spark)
+    messages = readings.select(*_POSITION, text.cast("binary").alias("msg_value"))
+    job.for_each_batch("publish", messages, topic.publish)
+    return topic
 
 
-def _relay(
-    job: StreamJob,
-    source: Topic | str,
-    start: Start,
-    target: Topic | None,
-    render: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Quarantine invalid messages, publish the `text` of the others, and return the target's."""
-    with job:
-        topic = target or FolderTopic(job.output.path, "published").create(job.spark)
-        parsed = parse_feed(_subscribe(job, source, start), "sensor")
-        quarantine = job.append_table("quarantine", quarantined(parsed, *_POSITION).schema)
-
-        def forward(messages: DataFrame, batch_id: int) -> None:
-            with cached(messages):
-                quarantine.append(quarantined(messages, *_POSITION), batch_id)
-                value = F.col("text").cast("binary").alias("msg_value")
-                topic.publish(render(valid(messages)).select(*_POSITION, value), batch_id)
-
-        job.for_each_batch("relay", parsed, forward)
-    return topic.read(job.spark).select(utf8_text("msg_value").alias("msg_text"))
+def _texts(spark: SparkSession, topic: Topic) -> DataFrame:
+    return topic.read(spark).select(utf8_text("msg_value").alias("msg_text"))

@@ -1,8 +1,8 @@
 """Each category's views per hour, summarised by a Python function over the window's rows."""
 
+import operator
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions import all_present
@@ -30,7 +30,8 @@ def _gather(batches: Batches) -> _Views:
 
 
 def _longest_gap(bounds: Bounds, seconds: set[int]) -> int:
-    return int(np.diff([bounds.start, *sorted(seconds), bounds.end]).max())
+    ordered = sorted(seconds)
+    return max(map(operator.sub, [*ordered, bounds.end], [bounds.start, *ordered]))
 
 
 def _summarise_window(key: tuple, bounds: Bounds, batches: Batches) -> tuple:

@@ -1,29 +1,37 @@
 """Connected components by randomised contraction.
 
-Each pass merges every node into the neighbour with the lowest hash, which removes a constant share
-of the nodes on any graph. So the passes grow with the logarithm of the graph's size, not with the
-length of its chains, and each works on less data than the last. See Bögeholz, Brand and Todor,
-"In-database connected component analysis" (ICDE 2020).
+Each pass merges every node into the node with the lowest hash that it is seen to be linked to.
+That removes a constant share of the nodes of any graph, so the passes grow with the logarithm of
+its size, not with the length of its chains, and each works on less data than the last. See
+Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.plans.reuse import checkpointed
+from pulseloom.plans.reuse import stored
+
+# A task follows links among this many Arrow batches at a time, two million edges by default.
+BATCHES_PER_CHUNK = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges `(a, b)`, each linked `node` with its `component`, named by one of its nodes.
+    """For `bigint` edges `(a, b)`, each linked `node` with its `component`, one of its nodes.
 
-    Both sides of every join are stored tables, so adaptive execution can split a hub's edges.
+    Both sides of the joins are stored tables, so adaptive execution can split a hub's edges.
     """
     edges = _simplified(edges)
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
     passes = []
     while not edges.isEmpty():
-        leaders = checkpointed(_leaders(edges, seed=len(passes)))
+        leaders = stored(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
+    labels = edges.toDF("node", "component").limit(0)
     for leaders in reversed(passes):
         merged_later = labels.withColumnRenamed("node", "leader")
         labels = leaders.join(merged_later, "leader", "left").select(
@@ -35,21 +43,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     """Store the edges without loops and repeats."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpointed(ordered.distinct())
+    return stored(ordered.distinct())
+
+
+def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+    """Replace one end of each edge by its leader."""
+    joined = edges.join(leaders.withColumnRenamed("node", end), end)
+    return joined.drop(end).withColumnRenamed("leader", end)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: of itself and its neighbours, the one with the lowest hash."""
+    """Each node's `leader`: the best that any chunk of edges offers it."""
+    hashed = edges.selectExpr("*", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    offers = hashed.mapInArrow(_offers, "node bigint, leader bigint, hash bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
-    def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
 
-    better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node of a chunk the node with the lowest hash that it reaches in that chunk."""
+    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        edges = pa.Table.from_batches(chunk)
+        # The hash of one 64-bit value is a bijection, so it identifies the node.
+        hashes, first, ends = np.unique(
+            np.concatenate([edges["hash_a"], edges["hash_b"]]), return_index=True, return_inverse=True
+        )
+        nodes = np.concatenate([edges["a"], edges["b"]])[first]
+        roots = _smallest_reachable(*np.split(ends, 2), len(nodes))
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots], "hash": hashes[roots]})
 
 
-def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    """Replace one end of each edge by its leader."""
-    joined = edges.join(leaders.withColumnRenamed("node", end), end)
-    return joined.drop(end).withColumnRenamed("leader", end)
+def _smallest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """Hang the larger root of each edge under the smaller and flatten, until no edge is left."""
+    roots = np.arange(size)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots

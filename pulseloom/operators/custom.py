@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.time import window_end
 from pulseloom.operators.sorted_groups import Batches, reduce_sorted_groups
-from pulseloom.plans.segments import plan_segments
+from pulseloom.plans.segments import SEGMENT, plan_segments
 
 
 class Mapper:
@@ -137,9 +137,9 @@ def apply_to_windows(
     windowed = events.withColumn("window_end", window_end("ts", size))
     sharing = function.sharing
     if sharing and (segments := plan_segments(windowed, groups, sharing.order)):
-        busy = windowed.where(segments.is_cut).withColumn("_share", segments.number)
-        shares = run(busy, [*groups, "_share"], sharing.summarise, sharing.schema)
-        quiet = run(windowed.where(~segments.is_cut), groups, function.apply, function.schema)
+        busy = segments.number(windowed.where(segments.is_busy))
+        shares = run(busy, [*groups, SEGMENT], sharing.summarise, sharing.schema)
+        quiet = run(windowed.where(~segments.is_busy), groups, function.apply, function.schema)
         results = quiet.unionByName(run(shares, groups, sharing.combine, function.schema))
     else:
         results = run(windowed, groups, function.apply, function.schema)

@@ -6,6 +6,7 @@ changes are shuffled, about two per row at most, and a running sum turns them in
 windows with one count. Single windows appear only in the result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from pulseloom.functions.time import floor_div, shifted
 from pulseloom.operators.ranking import first_per_group
 
-# A key's running sum restarts after this many tiles, which bounds what one task holds of it.
-TILES_PER_BLOCK = 64
+# A key's running sum restarts after this many window lengths, which bounds its share of a task.
+BLOCK_LENGTH = 32
 
-# With fewer windows per row, ranking all counts is cheaper than first ruling some out.
-MIN_WINDOWS_TO_PRUNE = 24
+# With up to this many windows per row, enough stretches coincide without being aligned first.
+MAX_UNALIGNED_WINDOWS = 24
 
 
 @dataclass(frozen=True)
@@ -57,78 +58,74 @@ class SlidingWindows:
 
     def counts(self, spans: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """One row per key and non-empty window: `keys`, `window_end` and the count as `name`."""
-        return self._per_window(self._stretches(spans, keys), keys, name)
+        windows = self._per_window(self._stretches(spans, keys))
+        return windows.select(*keys, "window_end", F.col("weight").alias(name))
 
     def top(
         self, spans: DataFrame, item: str, name: str, limit: int, groups: Sequence[str] = ()
     ) -> DataFrame:
         """The `limit` most frequent items per group and window; the smaller item wins a tie.
 
-        The columns are `groups`, `window_end`, `rank`, `item` and the count as `name`.
+        The columns are `groups`, `window_end`, `rank`, `item` and the count as `name`. Among
+        stretches over the very same windows only the best `limit` can rank anywhere, so the long
+        tail is ruled out, exactly, before stretches are turned into windows.
         """
-        keys = [*groups, item]
+        keys, order = [*groups, item], [F.desc("weight"), item]
         stretches = self._stretches(spans, keys)
-        if self.size // self.slide >= MIN_WINDOWS_TO_PRUNE:
-            stretches = self._contenders(stretches, groups, item, limit)
-        counts = self._per_window(stretches, keys, name)
-        ranked = first_per_group(counts, [*groups, "window_end"], [F.desc(name), item], limit)
-        return ranked.select(*groups, "window_end", "rank", item, name)
+        if self._windows_per_event > MAX_UNALIGNED_WINDOWS:
+            stretches = _aligned_parts(stretches, keys, longest=self._windows_per_event)
+        contenders = first_per_group(stretches, [*groups, "first", "last"], order, limit)
+        ranked = first_per_group(self._per_window(contenders), [*groups, "window_end"], order, limit)
+        return ranked.select(*groups, "window_end", "rank", item, F.col("weight").alias(name))
 
     @property
-    def _tile(self) -> int:
-        """Half the windows of an event, so that each event covers some tile completely."""
-        return max(1, self.size // self.slide // 2)
+    def _windows_per_event(self) -> int:
+        return math.ceil(self.size / self.slide)
 
     def _stretches(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add up each key's overlapping spans into spans that do not overlap."""
+        length = BLOCK_LENGTH * self._windows_per_event
+        blocks = F.explode(F.sequence(floor_div("first", length), floor_div("last", length)))
+        rise_and_fall = f"""stack(2,
+            greatest(first, block * {length}), weight,
+            least(last + 1, (block + 1) * {length}), -weight) AS (first, change)"""
         changes = (
-            _cut(spans, self._tile * TILES_PER_BLOCK, "block")
-            .select(*keys, "block", F.expr("stack(2, first, weight, last + 1, -weight) AS (at, by)"))
-            .groupBy(*keys, "block", "at")
-            .agg(F.sum("by").alias("by"))
+            spans.withColumn("block", blocks)
+            .select(*keys, "block", F.expr(rise_and_fall))
+            .groupBy(*keys, "block", "first")
+            .agg(F.sum("change").alias("change"))
         )
-        block = Window.partitionBy(*keys, "block").orderBy("at")
+        block = Window.partitionBy(*keys, "block").orderBy("first")
         return changes.select(
             *keys,
-            "block",
-            F.col("at").alias("first"),
-            (F.lead("at").over(block) - 1).alias("last"),
-            F.sum("by").over(block.rowsBetween(Window.unboundedPreceding, 0)).alias("weight"),
+            "first",
+            (F.lead("first").over(block) - 1).alias("last"),
+            F.sum("change").over(block.rowsBetween(Window.unboundedPreceding, 0)).alias("weight"),
         ).where("weight > 0")
 
-    def _contenders(
-        self, stretches: DataFrame, groups: Sequence[str], item: str, limit: int
-    ) -> DataFrame:
-        """Leave out the stretches that provably rank in no window.
-
-        In each tile of windows, the items are ranked by their lowest count there. The one at rank
-        `limit` sets a bar: whatever lies below it is beaten by `limit` items in every window.
-        """
-        pieces = _cut(stretches, self._tile, "tile")
-        floors = (
-            pieces.groupBy(*groups, item, "block", "tile")
-            .agg(F.min("weight").alias("floor"), F.expr("sum(last - first + 1) AS windows"))
-            .where(F.col("windows") == self._tile)
-        )
-        bars = (
-            first_per_group(floors, [*groups, "tile"], [F.desc("floor"), item], limit)
-            .where(F.col("rank") == limit)
-            .select(*groups, "tile", "floor", F.col(item).alias("floor_item"))
-        )
-        reaches_bar = f"weight > floor OR (weight = floor AND `{item}` <= floor_item)"
-        return pieces.join(bars, [*groups, "tile"], "left").where(f"floor IS NULL OR {reaches_bar}")
-
-    def _per_window(self, stretches: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def _per_window(self, stretches: DataFrame) -> DataFrame:
         windows = stretches.withColumn("number", F.explode(F.sequence("first", "last")))
-        return windows.select(
-            *keys, self.end_of("number").alias("window_end"), F.col("weight").alias(name)
+        return windows.withColumn("window_end", self.end_of("number"))
+
+
+def _aligned_parts(stretches: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
+    """Cut each stretch into the fewest ranges of 2**level windows that start at a multiple of that.
+
+    At each level the ranges `low` up to `high` lie inside the stretch. Only the two outermost can
+    be parts, and only where their other half, which would make a larger range, lies outside.
+    """
+    levels = stretches.withColumn("level", F.explode(F.lit(list(range(longest.bit_length())))))
+    inside = levels.selectExpr(
+        "*", "-shiftright(-first, level) AS low", "shiftright(last + 1, level) - 1 AS high"
+    ).where("low <= high")
+    outermost = "stack(2, low, (low & 1) = 1, high, (high & 1) = 0) AS (part, is_needed)"
+    return (
+        inside.selectExpr("*", outermost)
+        .where("is_needed")
+        .select(
+            *keys,
+            F.expr("shiftleft(part, level) AS first"),
+            F.expr("shiftleft(part + 1, level) - 1 AS last"),
+            "weight",
         )
-
-
-def _cut(spans: DataFrame, length: int, name: str) -> DataFrame:
-    """Cut spans at the multiples of `length`; the column `name` numbers the parts."""
-    numbers = F.sequence(floor_div("first", length), floor_div("last", length))
-    start = F.col(name) * length
-    return spans.withColumn(name, F.explode(numbers)).withColumns(
-        {"first": F.greatest("first", start), "last": F.least("last", start + (length - 1))}
     )

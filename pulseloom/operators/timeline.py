@@ -1,8 +1,9 @@
 """Running aggregates and look-backs over each key's rows in order, safe for hot keys.
 
 `Window.partitionBy(key)` sends all rows of a key to one task. A `Timeline` gives the same answers
-with busy keys cut into segments: each segment is scanned on its own, and a small summary of its
-neighbours supplies what lies beyond its edges. The rows are shuffled once.
+with busy keys cut into segments that are scanned on their own. For an aggregate, a small summary
+of the other segments supplies the rest. For a look-back, a segment also gets copies of the last
+rows before it. The rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions import as_column
-from pulseloom.plans.segments import SAMPLES_PER_SEGMENT, plan_segments
+from pulseloom.plans.segments import SEGMENT, Segments, plan_segments
 
-SEGMENT = "_segment"
 IS_OVERLAP = "_is_overlap"
 
 
@@ -65,17 +65,21 @@ class Timeline:
     segmented: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: Column | None
+    reach: int
+    segments: Segments | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 2
+    ) -> Timeline:
         """Sample `rows` and cut the busy keys. Without keys, all rows form one history.
 
         `order` must be unique within a key, and `rows` the same whenever they are computed.
+        `reach` is the most rows that will be looked back.
         """
-        segments = plan_segments(rows, keys, order)
-        number, is_cut = (segments.number, segments.is_cut) if segments else (F.lit(0), None)
-        return cls(rows.withColumn(SEGMENT, number), tuple(keys), tuple(order), is_cut)
+        segments = plan_segments(rows, keys, order, reach)
+        segmented = segments.number(rows) if segments else rows.withColumn(SEGMENT, F.lit(0))
+        return cls(segmented, tuple(keys), tuple(order), reach, segments)
 
     @property
     def rows(self) -> DataFrame:
@@ -89,7 +93,7 @@ class Timeline:
             for name, each in aggregates.items()
         }
         rows = self.segmented.withColumns(inside)
-        if self.is_cut is None:
+        if self.segments is None:
             outside = dict.fromkeys(aggregates, F.lit(None))
         else:
             outside = {name: F.col("_outside")[name] for name in aggregates}
@@ -115,30 +119,23 @@ class Timeline:
         )
 
     def overlapping(self, depth: int) -> DataFrame:
-        """The rows, and in each segment marked copies of the `depth` rows before it.
+        """The rows, and in each segment marked copies of at least `depth` rows before it.
 
         A window over `(keys, SEGMENT)` then sees past the cuts. Drop the rows marked `IS_OVERLAP`
         afterwards.
         """
-        if depth > SAMPLES_PER_SEGMENT:
-            raise ValueError(f"cannot look back more than {SAMPLES_PER_SEGMENT} rows")
-        own = self.segmented.withColumn(IS_OVERLAP, F.lit(False))
-        if self.is_cut is None:
-            return own
-        backwards = Window.partitionBy(*self.keys, SEGMENT).orderBy(*map(F.desc, self.order))
-        tails = (
-            self.segmented.where(self.is_cut)
-            .withColumn("_from_end", F.row_number().over(backwards))
-            .where(F.col("_from_end") <= depth)
-            .drop("_from_end")
-        )
-        copies = tails.withColumns({SEGMENT: F.col(SEGMENT) + 1, IS_OVERLAP: F.lit(True)})
-        return own.unionByName(copies)
+        if depth > self.reach:
+            raise ValueError(f"this timeline reaches back only {self.reach} rows")
+        if self.segments is None:
+            return self.segmented.withColumn(IS_OVERLAP, F.lit(False))
+        roles = F.when(self.segments.leads_into_next(), F.lit([False, True]))
+        copied = self.segmented.withColumn(IS_OVERLAP, F.explode(roles.otherwise(F.lit([False]))))
+        return copied.withColumn(SEGMENT, F.col(SEGMENT) + F.col(IS_OVERLAP).cast("int"))
 
     def _beyond_segments(self, aggregates: Mapping[str, Aggregate]) -> DataFrame:
         """For each segment of a busy key, what the key's other segments contribute."""
         summaries = (
-            self.segmented.where(self.is_cut)
+            self.segmented.where(self.segments.is_busy)
             .groupBy(*self.keys, SEGMENT)
             .agg(*[each.reduce(each.value).alias(name) for name, each in aggregates.items()])
         )

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.storage import shared_folder
+from pulseloom.storage import output_folder
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,10 +19,15 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Store `rows` in the shared folder and cut their lineage. This outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def stored(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, which outlives any executor.
+
+    Like `checkpoint`, this cuts the lineage. It also gives the planner the true size, whereas a
+    checkpoint keeps the estimate, which multiplies with every join of a loop.
+    """
+    path = output_folder(rows.sparkSession).path
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

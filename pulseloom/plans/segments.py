@@ -5,7 +5,7 @@ keys stay whole. The cuts become a literal in the plan, so every branch of a que
 retried task sees the same segments. They decide how work is spread, never a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -15,73 +15,97 @@ from pyspark.sql.types import ArrayType
 from pulseloom.plans.reuse import cached
 from pulseloom.session import parallelism
 
-# Session setting: keys with fewer rows than this are never worth cutting.
+SEGMENT = "_segment"
+
+# Session setting: keys with fewer rows than this are not worth cutting.
 MIN_ROWS_SETTING = "spark.pulseloom.minSegmentRows"
 DEFAULT_MIN_ROWS = 10_000
 
-# Every segment but a key's last holds this many sampled rows, and hence at least as many rows.
-SAMPLES_PER_SEGMENT = 16
-SEGMENTS_PER_TASK = 4
-MAX_CUTS = 65_536
+SAMPLES_PER_SEGMENT = 32
+SEGMENTS_PER_TASK = 16
+MAX_CUTS = 65_535
 
 
 @dataclass(frozen=True)
 class Segments:
-    """`number` is a row's segment, rising by one at each cut; `is_cut` selects the busy keys."""
-
-    number: Column
-    is_cut: Column
+    """Where the busy keys are cut. A row's *position* is its keys and order columns, as a struct.
 
+    `cuts` is the sorted array of the positions at which segments begin, and `lead_ins` has for each
+    of them the position of a row somewhat before it.
+    """
 
-def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
-    """Choose segments for `rows`; None if no key needs cutting.
+    is_busy: Column
+    position: Column
+    cuts: Column
+    lead_ins: Column
+    size: int
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add `SEGMENT`, which rises by one at each cut and is 0 for keys that stay whole."""
+        rows = rows.withColumns({"_position": F.when(self.is_busy, self.position), SEGMENT: F.lit(0)})
+        segment, position = F.col(SEGMENT), F.col("_position")
+        # A binary search with one projection per step, which Spark compiles, unlike a fold.
+        for power in reversed(range(self.size.bit_length())):
+            further = segment + 2**power
+            reaches = position >= F.try_element_at(self.cuts, further)
+            rows = rows.withColumn(SEGMENT, F.when(reaches, further).otherwise(segment))
+        return rows.drop("_position")
+
+    def leads_into_next(self) -> Column:
+        """Whether a numbered row is among the last of its segment, from the lead-in onwards."""
+        return self.is_busy & (self.position >= F.get(self.lead_ins, SEGMENT))
+
+
+def plan_segments(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+) -> Segments | None:
+    """Choose segments whose lead-ins hold at least `reach` rows; None if no key needs cutting.
 
     There are at most `MAX_CUTS` cuts whatever the size of the data, so the busy keys have at most
     twice as many segments in all.
     """
     positions = rows.select(*keys, *order)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-    cuts = _sample_cuts(positions, keys, order, F.expr(key_hash))
+    cuts = _sample_cuts(positions, keys, order, F.expr(key_hash), reach)
     if not cuts:
         return None
-    busy_hashes = sorted({cut.key_hash for cut in cuts})
-    is_cut = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in busy_hashes)})")
-    listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
-    sorted_cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema)))
-    number = _count_up_to(sorted_cuts, len(cuts), F.struct(*positions.columns))
-    return Segments(F.when(is_cut, number).otherwise(0), is_cut)
+
+    def literal(documents: Iterable[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(documents)}]"), ArrayType(positions.schema))
+
+    busy_hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
+    return Segments(
+        is_busy=F.expr(f"{key_hash} IN ({busy_hashes})"),
+        position=F.struct(*positions.columns),
+        cuts=literal(cut.position for cut in cuts),
+        lead_ins=literal(cut.lead_in for cut in cuts),
+        size=len(cuts),
+    )
 
 
 def _sample_cuts(
-    positions: DataFrame, keys: Sequence[str], order: Sequence[str], key_hash: Column
+    positions: DataFrame, keys: Sequence[str], order: Sequence[str], key_hash: Column, reach: int
 ) -> list[Row]:
-    """Scan once and return the rows at which new segments begin."""
+    """Scan once, and cut each key after every so many of its sampled rows."""
     spark = positions.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    wanted = SAMPLES_PER_SEGMENT * min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS)
-    with cached(positions.sample(min(1.0, SAMPLES_PER_SEGMENT / min_rows), seed=1)) as sample:
+    stride = max(min(SAMPLES_PER_SEGMENT, min_rows), 2 * reach)
+    wanted = stride * min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS)
+    with cached(positions.sample(min(1.0, stride / min_rows), seed=1)) as sample:
         sampled = sample.count()
-        if sampled <= 2 * SAMPLES_PER_SEGMENT:
+        if sampled <= 2 * stride:
             return []
-        thinned = sample.sample(min(1.0, wanted / sampled), seed=2)
-        place = F.row_number().over(Window.partitionBy(key_hash, *keys).orderBy(*order)) - 1
+        history = Window.partitionBy(key_hash, *keys).orderBy(*order)
+        position = F.struct(*positions.columns)
+        places = sample.sample(min(1.0, wanted / sampled), seed=2).select(
+            key_hash.alias("key_hash"),
+            (F.row_number().over(history) - 1).alias("place"),
+            position.alias("at"),
+            F.lag(position, reach).over(history).alias("before"),
+        )
         return (
-            thinned.withColumn("_place", place)
-            .where(f"_place > 0 AND _place % {SAMPLES_PER_SEGMENT} = 0")
-            .select(
-                key_hash.alias("key_hash"),
-                F.to_json(F.struct(*positions.columns)).alias("position"),
-            )
+            places.where(f"place > 0 AND place % {stride} = 0")
+            .orderBy("at")
+            .selectExpr("key_hash", "to_json(at) AS position", "to_json(before) AS lead_in")
             .take(MAX_CUTS)
         )
-
-
-def _count_up_to(sorted_values: Column, size: int, value: Column) -> Column:
-    """How many of `sorted_values` are at most `value`, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        reaches = F.get(sorted_values, count + stride - 1) <= value
-        return F.when(reaches, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

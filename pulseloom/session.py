@@ -5,7 +5,7 @@ ANSI mode.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +44,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def open_writers(spark: SparkSession, files: int = 8) -> AbstractContextManager[None]:
+    """Within the block, a partitioned write with this few partitions does not sort its rows."""
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(files + 1)})

@@ -52,6 +52,12 @@ class AppendTable:
         return self.read_batches().drop(BATCH)
 
 
+class InsertOnlyTable(AppendTable):
+    """A `KeyedStore` for keys that never recur in a later batch, so reading needs no merge."""
+
+    upsert = AppendTable.append
+
+
 class UpsertTable:
     """A `KeyedStore` in a folder, for jobs that are given no database or other store.
 

@@ -4,7 +4,7 @@ Fields are never trimmed, empty text stays empty, and extra fields are ignored.
 is more forgiving and turns empty text into null, so the lines are split here.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +57,17 @@ def parse_mixed_feeds(lines: DataFrame) -> DataFrame:
 
     Every field of `FIELD_TYPES` is added; those that a line's feed lacks are null.
     """
+    feeds = ", ".join(f"'{feed}'" for feed in LAYOUTS)
+    numbered = lines.selectExpr("*", f"int(array_position(array({feeds}), feed)) - 1 AS _feed")
+
+    def by_feed(value: Callable[[tuple[str, ...]], int | str]) -> str:
+        return f"get(array({', '.join(str(value(layout)) for layout in LAYOUTS.values())}), _feed)"
+
     places = {
-        name: _by_feed({feed: row.index(name) for feed, row in LAYOUTS.items() if name in row})
+        name: by_feed(lambda layout: layout.index(name) if name in layout else "NULL")
         for name in FIELD_TYPES
     }
-    return _parse(lines, places, width=_by_feed({feed: len(row) for feed, row in LAYOUTS.items()}))
+    return _parse(numbered, places, width=by_feed(len)).drop("_feed")
 
 
 def feed_line(schema: str) -> Column:
@@ -73,22 +79,17 @@ def feed_line(schema: str) -> Column:
     return F.concat_ws(",", *fields)
 
 
-def _by_feed(numbers: Mapping[str, int]) -> str:
-    branches = " ".join(f"WHEN '{feed}' THEN {number}" for feed, number in numbers.items())
-    return f"CASE feed {branches} END"
-
-
 def _parse(lines: DataFrame, places: Mapping[str, str], width: str) -> DataFrame:
     """`places` and `width` are SQL for where a line has each field and how many it needs."""
     split = with_columns_once(lines, _fields=F.split(without_carriage_return("line"), ","))
-    fields = {
-        name: _typed(F.expr(f"get(_fields, {place})"), FIELD_TYPES[name])
-        for name, place in places.items()
+    texts = {name: F.expr(f"get(_fields, {place})") for name, place in places.items()}
+    numbers = {
+        name: _number(text, FIELD_TYPES[name])
+        for name, text in texts.items()
+        if FIELD_TYPES[name] != "string"
     }
     number_checks = " ".join(
-        f"WHEN {place} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'"
-        for name, place in places.items()
-        if FIELD_TYPES[name] != "string"
+        f"WHEN {name} IS NULL AND {places[name]} IS NOT NULL THEN 'bad_{name}'" for name in numbers
     )
     reason = F.expr(f"""
         CASE WHEN {width} IS NULL THEN 'unknown_feed'
@@ -96,10 +97,10 @@ def _parse(lines: DataFrame, places: Mapping[str, str], width: str) -> DataFrame
              WHEN size(_fields) < {width} THEN 'missing_fields'
              {number_checks}
         END""")
-    return with_columns_once(split, **fields).withColumn("reason", reason).drop("_fields")
+    fields = [name if name in numbers else text.alias(name) for name, text in texts.items()]
+    typed = with_columns_once(split, **numbers)
+    return typed.select(*lines.columns, *fields, reason.alias("reason"))
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return text
+def _number(text: Column, data_type: str) -> Column:
     return parse_double(text) if data_type == "double" else parse_integer(text, data_type)

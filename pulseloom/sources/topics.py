@@ -27,7 +27,10 @@ class Topic(Protocol):
         """Everything stored so far."""
 
     def subscribe(self, job: StreamJob, start: Start) -> DataFrame:
-        """A stream with each message once."""
+        """The messages as they are delivered, some perhaps twice."""
+
+    def without_repeats(self, deliveries: DataFrame) -> DataFrame:
+        """Each message once. Filter first, so that only wanted messages are remembered."""
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each `msg_value` without a key; `shard` and `msg_offset` say what it came from."""
@@ -56,6 +59,10 @@ class KafkaTopic:
         reader = job.spark.readStream.format("kafka").options(**self.read_options(start))
         return from_kafka_records(reader.load())
 
+    def without_repeats(self, deliveries: DataFrame) -> DataFrame:
+        """Spark's connector reads every offset once."""
+        return deliveries
+
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         writer = to_kafka_records(messages).write.format("kafka")
         writer.options(**self.options, topic=self.name).save()
@@ -97,11 +104,14 @@ class FolderTopic:
 
     def subscribe(self, job: StreamJob, start: Start) -> DataFrame:
         messages = job.read(self._table, self.folder)
-        if start != "earliest":
-            positioned = messages.join(self._first_offsets(job, start), "shard", "left")
-            wanted = "first_offset IS NULL OR msg_offset >= first_offset"
-            messages = positioned.where(wanted).drop("first_offset")
-        timed = with_watermark(messages, self.memory, F.unix_seconds("appended_at"))
+        if start == "earliest":
+            return messages
+        positioned = messages.join(self._first_offsets(job, start), "shard", "left")
+        wanted = positioned.where("first_offset IS NULL OR msg_offset >= first_offset")
+        return wanted.drop("first_offset")
+
+    def without_repeats(self, deliveries: DataFrame) -> DataFrame:
+        timed = with_watermark(deliveries, self.memory, F.unix_seconds("appended_at"))
         return timed.dropDuplicates(["shard", "msg_offset", CLOCK]).drop(CLOCK)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:

@@ -103,7 +103,6 @@ def shared_folder(spark: SparkSession) -> Location:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="pulseloom-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Location(spark, path)
 

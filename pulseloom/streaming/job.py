@@ -15,14 +15,19 @@ from pulseloom.sinks.tables import AppendTable, UpsertTable
 from pulseloom.sources.tables import Table
 from pulseloom.storage import draft_folder, output_folder
 
-# State on disk, of which only the changes are uploaded. A cluster's own settings take precedence.
+# State lives on disk, only its changes are uploaded, and a write needs no read to count rows.
+# A cluster's own settings take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark follows each move of the watermark with a batch without data, to emit what became final.
+SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 log = logging.getLogger(__name__)
 
 
@@ -60,6 +65,7 @@ class StreamJob:
         self.output = output_folder(spark, output_dir)
         self.state = self.output / "state"
         self._writers: list[DataStreamWriter] = []
+        self._holds_output_back = False
 
     def __enter__(self) -> StreamJob:
         return self
@@ -78,7 +84,8 @@ class StreamJob:
         return table.read_stream(self.spark, input_dir, self.schedule.max_files)
 
     def end_signal(self) -> DataFrame:
-        """A stream that stays empty until the end of input, and then has one row."""
+        """For queries that hold output back: a stream whose only row comes at the end of input."""
+        self._holds_output_back = True
         folder = (self.state / "signals").create()
         return self.spark.readStream.text(folder.path, recursiveFileLookup=True)
 
@@ -123,6 +130,8 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # Adaptive execution cannot merge state partitions, so their number follows the cluster.
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        if not self._holds_output_back:
+            settings |= SKIP_EMPTY_BATCHES
         queries: list[StreamingQuery] = []
         try:
             with default_settings(self.spark, settings):

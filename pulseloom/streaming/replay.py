@@ -11,15 +11,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.session import parallelism
+from pulseloom.session import default_settings, open_writers, parallelism
 from pulseloom.sources.tables import Table
 from pulseloom.storage import output_folder, scratch_folder
-from pulseloom.streaming.job import Schedule
+from pulseloom.streaming.job import SKIP_EMPTY_BATCHES, Schedule
 
 BYTES_PER_TASK = 256 * 2**20
 MAX_DELIVERIES = 256
 
 _DELIVERY = "delivery"
+_SAMPLE_BYTES = 2**20
 
 
 def replay(
@@ -45,14 +46,16 @@ def replay(
     size = sum(table.location(spark, input_dir).size() for table in tables)
     needed = math.ceil(size / (BYTES_PER_TASK * parallelism(spark)))
     deliveries = max(min_deliveries, min(needed, MAX_DELIVERIES))
-    logs = {table: _numbered(table.read(spark, input_dir), deliveries) for table in tables}
+    fraction = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
+    logs = {each: _numbered(each.read(spark, input_dir), deliveries, fraction) for each in tables}
     if cover_disorder and "disorder" not in parameters:
         parameters["disorder"] = max(map(_disorder_between_deliveries, logs.values()))
 
     with scratch_folder(spark) as scratch:
         waiting, inbox = scratch / "waiting", (scratch / "inbox").path
         for table, log in logs.items():
-            log.write.partitionBy(_DELIVERY).parquet((waiting / table.name).path)
+            with open_writers(spark):
+                log.write.partitionBy(_DELIVERY).parquet((waiting / table.name).path)
             table.location(spark, inbox).create()
         for number in range(deliveries):
             for table in tables:
@@ -60,14 +63,17 @@ def replay(
                 if files.exists():
                     files.move_to(table.location(spark, inbox) / str(number))
             schedule = Schedule(end_of_input=number == deliveries - 1)
-            result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
+            # Until the end, the next delivery's micro-batch acts on the watermark soon enough.
+            with default_settings(spark, {} if schedule.end_of_input else SKIP_EMPTY_BATCHES):
+                result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
     return result
 
 
-def _numbered(log: DataFrame, deliveries: int) -> DataFrame:
+def _numbered(log: DataFrame, deliveries: int, sample_fraction: float) -> DataFrame:
     """Add each row's delivery, cutting `seq` into ranges with about equally many rows."""
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = log.approxQuantile("seq", shares, 0.1 / deliveries) if shares else []
+    sample = log.select("seq").sample(sample_fraction, seed=1)
+    cuts = sample.approxQuantile("seq", shares, 0.1 / deliveries) if shares else []
     return log.withColumn(_DELIVERY, sum(((log.seq > cut).cast("int") for cut in cuts), F.lit(0)))
 
 
