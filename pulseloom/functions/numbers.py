@@ -42,7 +42,7 @@ def decimal_text(value: Column | str) -> Column:
     """
     value = as_column(value)
     plain = value.cast("string")
-    attempts = [F.format_string(f"%.{digits}E", value) for digits in (14, 15)]
+    attempts = [F.format_string(f"%.{digits}E", value) for digits in (14, 15, 16)]
     exact = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in attempts])
     trimmed = F.regexp_replace(exact, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
     return F.coalesce(F.when(plain.contains("E"), trimmed), plain)

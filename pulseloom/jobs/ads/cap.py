@@ -16,7 +16,7 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import AD_CLICK_LOG, ARRIVAL_ORDER
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.sliding import closing_spans
 
 DAILY_CAP = 100
@@ -28,7 +28,7 @@ _CLICKER_DAY = (*CLICKER, "day_end")
 
 
 def passed_clicks(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    """The clicks under the cap, with `click_no` and `day_end`. Floods are cut before the shuffle."""
+    """The clicks under the cap, with `click_no` and `day_end`. Floods are cut before shuffling."""
     return first_per_group(_with_day(clicks), _CLICKER_DAY, ARRIVAL_ORDER, cap, "click_no")
 
 
@@ -55,7 +55,7 @@ def ad_click_cap(spark: SparkSession, input_dir: str, *, cap: int = DAILY_CAP) -
 
 
 def ad_click_blacklist(spark: SparkSession, input_dir: str, *, cap: int = DAILY_CAP) -> DataFrame:
-    """List who went over the cap on which ad, when, by how much, and until when they are blocked."""
+    """List who went over the cap on which ad, when and by how much, and when the block ends."""
     clicks = _with_day(AD_CLICK_LOG.read(spark, input_dir))
     timeline = Timeline.of(clicks, _CLICKER_DAY, ARRIVAL_ORDER)
     numbered = timeline.aggregate(click_no=count(), clicks=count(Over.ALL)).rows
@@ -113,7 +113,7 @@ def live_click_guard(
                 closing = closing_spans(batch, SLIDING_HOURS, spans, CLICKER)
                 counts.append(SLIDING_HOURS.counts(closing, CLICKER, "clicks"), batch.id)
                 known = tallies.unionByName(numbered.select(*tallies.columns))
-                open_days = known.where(~batch.has_passed(F.col("day_end") - 1))
+                open_days = known.where(~batch.has_reached("day_end"))
                 latest = open_days.groupBy(*_CLICKER_DAY).agg(F.max("click_no").alias("click_no"))
                 batch.carry("tallies", latest)
 
@@ -121,6 +121,9 @@ def live_click_guard(
     return counts.read()
 
 
-def ad_click_guard_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def ad_click_guard_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the click log through `live_click_guard`."""
-    return replay(spark, input_dir, live_click_guard, [AD_CLICK_LOG], cover_disorder=True, **options)
+    replay = Replay(spark, input_dir, [AD_CLICK_LOG], cover_disorder=True)
+    return replay.through(live_click_guard, output_dir, **options)

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions import all_present
 from pulseloom.functions.time import MINUTE
-from pulseloom.jobs.ads.cap import CLICKER, DAILY_CAP, REQUIRED, SLIDING_HOURS, passed_clicks
+from pulseloom.jobs.ads.cap import CLICKER, DAILY_CAP, SLIDING_HOURS, passed_clicks
 from pulseloom.operators.custom import MergeableAggregate, aggregate_windows
 from pulseloom.operators.sliding import SlidingWindows
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import AD_CLICK_LOG
+from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
+from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
+from pulseloom.streaming.replay import Replay
+from pulseloom.streaming.sliding import closing_spans
 
 CLICK_COUNT = MergeableAggregate(
     start=lambda: 0,
@@ -39,6 +43,41 @@ def ad_click_sliding(
     return run.read("window_counts")
 
 
+def live_click_counts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    keys: Sequence[str] = CLICKER,
+    size: int = 10 * MINUTE,
+    slide: int = 5,
+    disorder: int = 0,
+    schedule: Schedule = CATCH_UP,
+) -> DataFrame:
+    """Append each sliding window's clicks per user and ad, as the window closes."""
+    windows = SlidingWindows(size, slide)
+    with StreamJob(spark, output_dir, schedule) as job:
+        clicks = job.read(AD_CLICK_LOG, input_dir).where(all_present(*keys, "ts"))
+        shape = clicks.selectExpr(*keys, "0L AS window_end", "0L AS clicks")
+        counts = job.append_table("window_counts", shape.schema)
+
+        def publish(batch: MicroBatch) -> None:
+            closing = closing_spans(batch, windows, windows.spans(batch.timely_rows, keys), keys)
+            counts.append(windows.counts(closing, keys, "clicks"), batch.id)
+
+        clock = Clock.event_time(disorder)
+        run_with_carryover(job, clicks.select("seq", *keys, "ts"), clock, publish)
+    return counts.read()
+
+
+def ad_click_sliding_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Replay the click log through `live_click_counts`."""
+    replay = Replay(spark, input_dir, [AD_CLICK_LOG], cover_disorder=True)
+    return replay.through(live_click_counts, output_dir, **options)
+
+
 def province_ad_aggregate(
     spark: SparkSession,
     input_dir: str,

@@ -12,7 +12,9 @@ _CLICKS = f"""
 def _sliding_counts(clicks: str, size: int, slide: int) -> str:
     return f"""
         SELECT *, count(*) AS clicks
-        FROM (SELECT user_id, ad_id, {sliding_ends("ts", size, slide)} AS window_end FROM ({clicks}))
+        FROM (
+            SELECT user_id, ad_id, {sliding_ends("ts", size, slide)} AS window_end FROM ({clicks})
+        )
         GROUP BY ALL"""
 
 

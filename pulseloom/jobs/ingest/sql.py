@@ -1,6 +1,6 @@
 """The results of the loads, stated in DuckDB SQL."""
 
-from pulseloom.jobs.sql_parts import finite_double, integer, split_fields, without_cr
+from pulseloom.jobs.sql_parts import HIGH_TS, finite_double, integer, split_fields, without_cr
 
 _TIME_FORMAT = "'%d/%m/%Y:%H:%M:%S'"
 
@@ -36,7 +36,7 @@ _CHECKED_LINES = f"""
            if(feed IN ('sensor', 'water'), f[1], NULL) AS sensor_id,
            if(feed = 'sensor', {finite_double("f[3]")}, NULL) AS temperature,
            if(feed = 'water', {integer("f[3]", "INT")}, NULL) AS height,
-           file_name,
+           file_name, f,
            ts IS NOT NULL AND CASE feed
                WHEN 'behavior' THEN user_id IS NOT NULL AND item_id IS NOT NULL
                                     AND category_id IS NOT NULL
@@ -49,9 +49,42 @@ _CHECKED_LINES = f"""
            END AS is_valid
     FROM ({split_fields("FROM feed_lines")})"""
 
-FEED_RECORDS = f"SELECT * EXCLUDE (file_name, is_valid) FROM ({_CHECKED_LINES}) WHERE is_valid"
+FEED_RECORDS = f"SELECT * EXCLUDE (file_name, f, is_valid) FROM ({_CHECKED_LINES}) WHERE is_valid"
 
 FILE_VERDICTS = f"""
     SELECT feed, file_name, count(*) AS total_lines, count(*) FILTER (NOT is_valid) AS bad_lines,
            min(seq) FILTER (NOT is_valid) AS first_bad_seq, bool_and(is_valid) AS accepted
     FROM ({_CHECKED_LINES}) GROUP BY ALL"""
+
+REJECTION_REASONS = f"""
+    SELECT feed,
+           CASE WHEN width IS NULL THEN 'unknown_feed'
+                WHEN f IS NULL THEN 'null_line'
+                WHEN len(f) < width THEN 'missing_fields'
+                WHEN ts IS NULL THEN 'bad_ts'
+                WHEN feed IN ('behavior', 'ad_click', 'login') AND user_id IS NULL
+                    THEN 'bad_user_id'
+                WHEN feed = 'behavior' THEN if(item_id IS NULL, 'bad_item_id', 'bad_category_id')
+                WHEN feed = 'ad_click' THEN 'bad_ad_id'
+                WHEN feed = 'order' THEN 'bad_order_id'
+                WHEN feed = 'sensor' THEN 'bad_temperature'
+                ELSE 'bad_height' END AS reason,
+           count(*) AS bad_lines, count(DISTINCT file_name) AS files, min(seq) AS first_seq
+    FROM (
+        SELECT *, CASE WHEN feed IN ('behavior', 'ad_click') THEN 5
+                       WHEN feed IN ('login', 'order') THEN 4
+                       WHEN feed IN ('receipt', 'sensor', 'water') THEN 3 END AS width
+        FROM ({_CHECKED_LINES}) WHERE NOT is_valid
+    )
+    GROUP BY ALL"""
+
+_SECONDS_BEHIND = " UNION ALL ".join(
+    f"SELECT '{log}' AS log_name, {HIGH_TS} - ts AS behind FROM {log} WHERE ts IS NOT NULL"
+    for log in ("ad_click_log", "login_log", "order_log")
+)
+
+LATE_ROWS_BY_DISORDER = f"""
+    SELECT log_name, disorder, count(*) FILTER (behind > disorder) AS late_rows,
+           count(*) AS total_rows
+    FROM (SELECT *, unnest([0, 1, 3, 5, 60, 900, 3600]) AS disorder FROM ({_SECONDS_BEHIND}))
+    GROUP BY ALL"""

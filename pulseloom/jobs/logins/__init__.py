@@ -1 +1,23 @@
 """Failed logins: alerts per account, attack campaigns, and a daily watch list."""
+
+from pulseloom.jobs.logins.attacks import login_attack_groups
+from pulseloom.jobs.logins.failures import (
+    live_login_alerts,
+    login_alerts_stream,
+    login_fail_bursts,
+    login_fail_consecutive,
+    login_fail_pairs,
+    login_watermarks,
+)
+from pulseloom.jobs.logins.risk import user_risk_daily
+
+__all__ = [
+    "live_login_alerts",
+    "login_alerts_stream",
+    "login_attack_groups",
+    "login_fail_bursts",
+    "login_fail_consecutive",
+    "login_fail_pairs",
+    "login_watermarks",
+    "user_risk_daily",
+]

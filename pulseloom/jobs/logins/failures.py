@@ -17,7 +17,7 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import EVENT_ORDER, LOGIN_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 # The most seconds from the first to the last failure of an alert.
 MAX_SPAN = 2
@@ -120,6 +120,9 @@ def _unpaired(failures: DataFrame) -> DataFrame:
     return last.where("failures % 2 = 1").select("user_id", "last.*")
 
 
-def login_alerts_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def login_alerts_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the login log through `live_login_alerts`."""
-    return replay(spark, input_dir, live_login_alerts, [LOGIN_LOG], cover_disorder=True, **options)
+    replay = Replay(spark, input_dir, [LOGIN_LOG], cover_disorder=True)
+    return replay.through(live_login_alerts, output_dir, **options)

@@ -71,7 +71,8 @@ DAILY_RISK = f"""
         SELECT user_id, {_DAY}, count(*) AS bought FROM user_behavior
         WHERE behavior = 'buy' GROUP BY ALL
     )
-    SELECT user_id, day_start, coalesce(ads, 0) AS capped_ads, coalesce(dropped, 0) AS dropped_clicks,
+    SELECT user_id, day_start, coalesce(ads, 0) AS capped_ads,
+           coalesce(dropped, 0) AS dropped_clicks,
            coalesce(failures, 0) AS rapid_failures, coalesce(bought, 0) AS buys
     FROM breaches FULL JOIN rapid USING (user_id, day_start)
     LEFT JOIN purchases USING (user_id, day_start)"""

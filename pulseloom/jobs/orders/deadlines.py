@@ -17,9 +17,11 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import EVENT_ORDER, ORDER_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
-_OUTCOMES = "create_seq bigint, order_id bigint, create_ts bigint, outcome string, settled_ts bigint"
+_OUTCOMES = (
+    "create_seq bigint, order_id bigint, create_ts bigint, outcome string, settled_ts bigint"
+)
 
 
 def _creates_and_pays(events: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def live_payment_deadlines(
         timeouts = job.append_table("timeouts", _OUTCOMES)
 
         def settle(batch: MicroBatch) -> None:
-            is_paid, is_due = F.isnotnull("follower"), batch.has_passed(F.col("deadline") - 1)
+            is_paid, is_due = F.isnotnull("follower"), batch.has_reached("deadline")
             outcome = {
                 "outcome": F.when(is_paid, "matched").otherwise("timeout"),
                 "settled_ts": F.coalesce("follower.ts", "deadline"),
@@ -93,8 +95,9 @@ def live_payment_deadlines(
     return matches.read().unionByName(timeouts.read())
 
 
-def order_timeouts_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def order_timeouts_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the order log through `live_payment_deadlines`."""
-    return replay(
-        spark, input_dir, live_payment_deadlines, [ORDER_LOG], cover_disorder=True, **options
-    )
+    replay = Replay(spark, input_dir, [ORDER_LOG], cover_disorder=True)
+    return replay.through(live_payment_deadlines, output_dir, **options)

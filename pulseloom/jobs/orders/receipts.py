@@ -10,7 +10,7 @@ from pulseloom.operators.intervals import count_partners, interval_join
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import ORDER_LOG, RECEIPT_LOG
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.watermark import CLOCK, with_watermark
 
 # The most seconds between a payment and its receipt, in either direction.
@@ -85,10 +85,12 @@ def live_receipt_match(
     return job.read_files("matches", pairs.schema)
 
 
-def payment_match_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def payment_match_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the order and receipt logs through `live_receipt_match`."""
-    logs = [ORDER_LOG, RECEIPT_LOG]
-    return replay(spark, input_dir, live_receipt_match, logs, cover_disorder=True, **options)
+    replay = Replay(spark, input_dir, [ORDER_LOG, RECEIPT_LOG], cover_disorder=True)
+    return replay.through(live_receipt_match, output_dir, **options)
 
 
 def payment_reconciliation(
@@ -136,7 +138,7 @@ def _both_sides(payments: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def _with_matches(sides: DataFrame, tolerance: int) -> DataFrame:
-    """Add `matches` and `partners`. Rows without a transaction id have none and skip the shuffle."""
+    """Add `matches` and `partners`. Rows without a transaction id skip the shuffle."""
     is_payment = F.col("side") == "payment"
     counted = count_partners(sides.where(_has_transaction()), ["tx_id"], is_payment, tolerance)
     alone = sides.where("tx_id IS NULL OR tx_id = ''")

@@ -14,7 +14,7 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sinks.tables import KeyedStore
 from pulseloom.sources.tables import ORDER_LOG
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 CREATE, PAY = "create", "pay"
 TIMEOUT = 15 * MINUTE
@@ -79,15 +79,18 @@ def live_order_status(
     return store.read()
 
 
-def order_status_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def order_status_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the order log through `live_order_status`."""
-    return replay(spark, input_dir, live_order_status, [ORDER_LOG], **options)
+    replay = Replay(spark, input_dir, [ORDER_LOG])
+    return replay.through(live_order_status, output_dir, **options)
 
 
 def pay_delay_percentiles(
     spark: SparkSession, input_dir: str, *, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Estimate per hour of creation how long orders wait for payment, to judge the timeout.
+    """Estimate per hour of creation how long orders wait for payment, to assess the timeout.
 
     Each estimate is a delay that occurred, at most `rank_error` of the orders from its true rank.
     """

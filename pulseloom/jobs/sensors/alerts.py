@@ -12,7 +12,7 @@ from pulseloom.plans.reuse import cached
 from pulseloom.sources.tables import ARRIVAL_ORDER, EVENT_ORDER, SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 JUMP_DEGREES = 10.0
 RISE_SECONDS = 10
@@ -69,7 +69,8 @@ def live_jump_alerts(
     """Append an alert for each reading more than `degrees` from the sensor's previous one."""
     with StreamJob(spark, output_dir, schedule) as job:
         alerts = job.append_table(
-            "alerts", "seq bigint, sensor_id string, previous_temperature double, temperature double"
+            "alerts",
+            "seq bigint, sensor_id string, previous_temperature double, temperature double",
         )
 
         def watch(batch: MicroBatch) -> None:
@@ -81,9 +82,12 @@ def live_jump_alerts(
     return alerts.read()
 
 
-def sensor_jump_alerts(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_jump_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_jump_alerts`."""
-    return replay(spark, input_dir, live_jump_alerts, [SENSOR_READINGS], **options)
+    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    return replay.through(live_jump_alerts, output_dir, **options)
 
 
 def live_rise_alerts(
@@ -95,13 +99,13 @@ def live_rise_alerts(
     disorder: int = 0,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append an alert when the watermark reaches a rise's deadline, even if the sensor is silent."""
+    """Append an alert when the watermark reaches a rise's deadline, even for a silent sensor."""
     with StreamJob(spark, output_dir, schedule) as job:
         alerts = job.append_table("alerts", "rise_seq bigint, sensor_id string, alert_ts bigint")
 
         def watch(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
-            is_reached = batch.has_passed(F.col("alert_ts") - 1)
+            is_reached = batch.has_reached("alert_ts")
             with cached(sustained_rises(readings, hold)) as deadlines:
                 reached = deadlines.where(is_reached).withColumn("rise_seq", F.col("rise.seq"))
                 alerts.append(reached, batch.id)
@@ -116,8 +120,9 @@ def live_rise_alerts(
     return alerts.read()
 
 
-def sensor_rise_alerts(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_rise_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_rise_alerts`."""
-    return replay(
-        spark, input_dir, live_rise_alerts, [SENSOR_READINGS], cover_disorder=True, **options
-    )
+    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    return replay.through(live_rise_alerts, output_dir, **options)

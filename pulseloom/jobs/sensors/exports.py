@@ -18,7 +18,7 @@ from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.sources.text_files import read_lines, stream_lines
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 HASH_NAME = "sensor_temp"
 INDEX_NAME = "sensor"
@@ -78,9 +78,12 @@ def live_temperature_table(
     return store.read()
 
 
-def sensor_table_upsert(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_table_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_temperature_table`."""
-    return replay(spark, input_dir, live_temperature_table, [SENSOR_READINGS], **options)
+    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    return replay.through(live_temperature_table, output_dir, **options)
 
 
 def live_temperature_hash(
@@ -103,9 +106,12 @@ def live_temperature_hash(
     return store.read()
 
 
-def sensor_hash_store(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_hash_store(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_temperature_hash`."""
-    return replay(spark, input_dir, live_temperature_hash, [SENSOR_READINGS], **options)
+    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    return replay.through(live_temperature_hash, output_dir, **options)
 
 
 def _documents(rows: DataFrame, document_id: Column, **fields: Column) -> DataFrame:

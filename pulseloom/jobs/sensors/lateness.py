@@ -22,7 +22,7 @@ from pulseloom.sinks.tables import KeyedStore
 from pulseloom.sources.tables import ARRIVAL_ORDER, SENSOR_READINGS
 from pulseloom.streaming.carryover import LATE_OUTPUT, Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 DISORDER = 3
 LATENESS = MINUTE
@@ -56,7 +56,7 @@ def sensor_window_firings(
     disorder: int = DISORDER,
     lateness: int = LATENESS,
 ) -> DataFrame:
-    """List every version of each window's result: one for its timely readings, one per correction."""
+    """List every version of each window's result: the first firing and one per correction."""
     readings = with_row_watermark(usable_readings(spark, input_dir), disorder)
     accepted = with_timeliness(readings, size, lateness).where(F.col("timeliness") != LATE)
     correction = F.when(F.col("timeliness") == CORRECTION, F.col("seq")).alias("correction")
@@ -109,7 +109,7 @@ def live_window_min(
                         *_WINDOW, "temperature AS min_temperature", "ts AS last_ts"
                     )
                     minimums.upsert(changed, batch.id)
-                    still_open = windows.where(~batch.has_passed(shifted("window_end", lateness - 1)))
+                    still_open = windows.where(~batch.has_reached(shifted("window_end", lateness)))
                     batch.carry("open_windows", still_open.withColumn("changed", F.lit(False)))
 
         run_with_carryover(job, usable_stream(job, input_dir), Clock.event_time(disorder), correct)
@@ -126,6 +126,9 @@ def _merge(readings: DataFrame) -> DataFrame:
     )
 
 
-def sensor_window_min(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_window_min(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_window_min`."""
-    return replay(spark, input_dir, live_window_min, [SENSOR_READINGS], **options)
+    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    return replay.through(live_window_min, output_dir, **options)

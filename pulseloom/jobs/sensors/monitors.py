@@ -17,7 +17,7 @@ from pulseloom.jobs.sensors.readings import HIGH_THRESHOLD, SENSOR, usable_strea
 from pulseloom.sinks.tables import KeyedStore
 from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.timers import reached_deadlines
 from pulseloom.streaming.watermark import with_watermark
 
@@ -97,9 +97,12 @@ def live_sensor_profiles(
     return store.read()
 
 
-def sensor_state_profile(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_state_profile(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_sensor_profiles`."""
-    return replay(spark, input_dir, live_sensor_profiles, [SENSOR_READINGS], **options)
+    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    return replay.through(live_sensor_profiles, output_dir, **options)
 
 
 def live_sensor_deadlines(
@@ -111,19 +114,18 @@ def live_sensor_deadlines(
     disorder: int = 0,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append a row `delay` seconds after each reading that says whether the sensor stayed silent."""
+    """Append, `delay` seconds after each reading, whether the sensor has stayed silent since."""
     with StreamJob(spark, output_dir, schedule) as job:
-        signs_of_life = job.read(SENSOR_READINGS, input_dir).select("sensor_id", "ts")
-        timed = with_watermark(
-            signs_of_life.where(all_present("sensor_id", "ts")), disorder, end_signal=job.end_signal()
-        )
+        readings = job.read(SENSOR_READINGS, input_dir).where(all_present("sensor_id", "ts"))
+        timed = with_watermark(readings, disorder, end_signal=job.end_signal())
         deadlines = reached_deadlines(timed, "sensor_id", delay)
         job.append_files("deadlines", deadlines)
     return job.read_files("deadlines", deadlines.schema)
 
 
-def sensor_timer_deadlines(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_timer_deadlines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_sensor_deadlines`."""
-    return replay(
-        spark, input_dir, live_sensor_deadlines, [SENSOR_READINGS], cover_disorder=True, **options
-    )
+    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    return replay.through(live_sensor_deadlines, output_dir, **options)

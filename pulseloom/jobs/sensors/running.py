@@ -1,17 +1,19 @@
 """One result after every reading: minimums so far in arrival order, and a moving average."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.jobs.sensors.readings import SENSOR, register_view, usable_readings, usable_stream
-from pulseloom.operators.ranking import first_per_group, last_per_group
+from pulseloom.operators.ranking import last_per_group
 from pulseloom.operators.timeline import IS_OVERLAP, Timeline, lowest
 from pulseloom.plans.segments import SEGMENT
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import ARRIVAL_ORDER, EVENT_ORDER, SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 # A moving average covers a reading and this many before it.
 PRECEDING = 2
@@ -69,31 +71,58 @@ def sensor_running_coldest(spark: SparkSession, input_dir: str) -> DataFrame:
     return running_coldest(usable_readings(spark, input_dir))
 
 
-def live_running_reduce(
+def live_running_minimums(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     *,
+    fold: Callable[[DataFrame], DataFrame] = running_reduce,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append one row per reading with the sensor's minimum so far and the reading's own time."""
+    """Append one row per reading by `running_reduce`, `running_min` or `running_coldest`.
+
+    All three depend on a sensor's past only through its first and its coldest reading.
+    """
     with StreamJob(spark, output_dir, schedule) as job:
-        minimums = job.append_table(
-            "minimums", "seq bigint, sensor_id string, last_ts bigint, min_temperature double"
-        )
+        stream = usable_stream(job, input_dir)
+        no_readings = spark.createDataFrame([], stream.schema).limit(0)
+        minimums = job.append_table("minimums", fold(no_readings).schema)
 
-        def fold(batch: MicroBatch) -> None:
+        def advance(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
-            minimums.append(running_reduce(readings).where(batch.passes("seq")), batch.id)
-            batch.remember(first_per_group(readings, SENSOR, ["temperature", "seq"], 1))
+            minimums.append(fold(readings).where(batch.passes("seq")), batch.id)
+            batch.remember(_first_and_coldest(readings))
 
-        run_with_carryover(job, usable_stream(job, input_dir), Clock.arrival(), fold)
+        run_with_carryover(job, stream, Clock.arrival(), advance)
     return minimums.read()
 
 
-def sensor_running_reduce(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Replay the readings through `live_running_reduce`."""
-    return replay(spark, input_dir, live_running_reduce, [SENSOR_READINGS], **options)
+def _first_and_coldest(readings: DataFrame) -> DataFrame:
+    reading = F.struct("temperature", "seq", "ts")
+    both = F.array_distinct(F.array(F.min_by(reading, "seq"), F.min(reading))).alias("both")
+    return readings.groupBy(*SENSOR).agg(both).select(*SENSOR, F.inline("both"))
+
+
+def sensor_running_reduce(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Replay the readings through `live_running_minimums`, with each reading's own time."""
+    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    return replay.through(live_running_minimums, output_dir, **options)
+
+
+def sensor_running_min_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Replay the readings through `live_running_minimums`, with the first reading's time."""
+    return sensor_running_reduce(spark, input_dir, output_dir, fold=running_min, **options)
+
+
+def sensor_running_coldest_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Replay the readings through `live_running_minimums`, with the whole coldest reading."""
+    return sensor_running_reduce(spark, input_dir, output_dir, fold=running_coldest, **options)
 
 
 def moving_average(readings: DataFrame, preceding: int = PRECEDING) -> DataFrame:
@@ -157,8 +186,9 @@ def live_moving_average(
     return averages.read()
 
 
-def sensor_moving_average_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def sensor_moving_average_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the readings through `live_moving_average`."""
-    return replay(
-        spark, input_dir, live_moving_average, [SENSOR_READINGS], cover_disorder=True, **options
-    )
+    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    return replay.through(live_moving_average, output_dir, **options)

@@ -39,7 +39,8 @@ def sensor_select_sql(
         if use_sql:
             chosen = spark.sql(ONE_SENSOR_SQL, {"sensor_id": sensor_id})
         else:
-            chosen = view.select("seq", "sensor_id", "temperature").where(view.sensor_id == sensor_id)
+            own_readings = view.where(view.sensor_id == sensor_id)
+            chosen = own_readings.select("seq", "sensor_id", "temperature")
         run.write("temperatures", chosen)
     return run.read("temperatures")
 
@@ -54,7 +55,8 @@ def sensor_health_status(
 ) -> DataFrame:
     """Publish a status feed for the ids that start with `family`; only warnings have a value."""
     with JobRun(spark, output_dir) as run:
-        members = SENSOR_READINGS.read(spark, input_dir).where(F.col("sensor_id").startswith(family))
+        readings = SENSOR_READINGS.read(spark, input_dir)
+        members = readings.where(readings.sensor_id.startswith(family))
         is_hot = exceeds("temperature", threshold)
         statuses = run.complete_rows(members, "ts", "temperature").select(
             "seq",
@@ -72,7 +74,8 @@ def sensor_branch_union(
     """Unite the branches of high, low and all readings, so that each reading appears twice."""
     readings = SENSOR_READINGS.read(spark, input_dir).where(all_present(*_MEASURED))
     branches = {HIGH: [HIGH], LOW: [LOW], "all": [HIGH, LOW]}
-    return unite_branches(readings.select(*READING), high_or_low("temperature", threshold), branches)
+    tag = high_or_low("temperature", threshold)
+    return unite_branches(readings.select(*READING), tag, branches)
 
 
 def sensor_route_threshold(

@@ -1,6 +1,6 @@
 """The results of the sensor jobs, stated in DuckDB SQL."""
 
-from pulseloom.jobs.sql_parts import HIGH_TS, end_of, sliding_ends
+from pulseloom.jobs.sql_parts import HIGH_TS, READING_TEXT, TEMPERATURE_TEXT, end_of, sliding_ends
 
 _TIMED = """
     SELECT seq, sensor_id, ts, temperature, arrived_at FROM sensor_readings
@@ -27,10 +27,14 @@ UNITED_BRANCHES = f"""
     SELECT unnest([route, 'all']) AS branch, * EXCLUDE route FROM ({ROUTED_READINGS})"""
 
 ID_HASHES = f"""
-    SELECT seq, sensor_id, ts, ((h * 23 - 10000 + 2147483648) % 4294967296 - 2147483648)::INT AS id_hash
+    SELECT seq, sensor_id, ts,
+           ((h * 23 - 10000 + 2147483648) % 4294967296 - 2147483648)::INT AS id_hash
     FROM (
-        SELECT *, [unicode(sensor_id[i])::BIGINT FOR i IN generate_series(1, length(sensor_id))] AS points,
-               flatten([if(p < 65536, [p], [55232 + p // 1024, 56320 + p % 1024]) FOR p IN points]) AS units,
+        SELECT *,
+               [unicode(sensor_id[i + 1])::BIGINT FOR i IN range(length(sensor_id))] AS points,
+               flatten([
+                   if(p < 65536, [p], [55232 + p // 1024, 56320 + p % 1024]) FOR p IN points
+               ]) AS units,
                list_reduce(units, lambda h, u: (31 * h + u) % 4294967296, 0::BIGINT) AS h
         FROM ({_TIMED})
     )"""
@@ -57,11 +61,13 @@ RUNNING_REDUCE = f"""
 _COLDEST = "min(struct_pack(temperature, seq, ts))"
 
 RUNNING_COLDEST = f"""
-    SELECT seq, sensor_id, c.seq AS coldest_seq, c.ts AS coldest_ts, c.temperature AS min_temperature
+    SELECT seq, sensor_id, c.seq AS coldest_seq, c.ts AS coldest_ts,
+           c.temperature AS min_temperature
     FROM (SELECT *, {_COLDEST} OVER w AS c FROM ({_USABLE}) {_BY_ARRIVAL})"""
 
 MOVING_AVERAGES = f"""
-    SELECT seq, sensor_id, ts, count(*) OVER w AS readings, avg(temperature) OVER w AS avg_temperature
+    SELECT seq, sensor_id, ts, count(*) OVER w AS readings,
+           avg(temperature) OVER w AS avg_temperature
     FROM ({_USABLE}) WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq ROWS 2 PRECEDING)"""
 
 TUMBLING_AVERAGES = f"""
@@ -82,6 +88,8 @@ ARRIVAL_WINDOWS = f"""
     )
     GROUP BY ALL"""
 
+SLIDING_ARRIVAL_WINDOWS = f"SELECT * EXCLUDE slide FROM ({ARRIVAL_WINDOWS}) WHERE slide = 3"
+
 SESSIONS = f"""
     WITH gaps AS (SELECT *, ts - lag(ts) OVER w AS gap FROM ({_USABLE}) {_BY_EVENT})
     SELECT sensor_id, min(ts) AS session_start, max(ts) + 10 AS session_end, count(*) AS readings,
@@ -147,6 +155,25 @@ ALL_ALERTS = f"""
     SELECT 'jump' AS kind, seq, sensor_id, ts AS alert_ts FROM ({_JUMPS})
     UNION ALL SELECT 'rise', * FROM ({RISE_ALERTS})"""
 
+_STEPS = f"SELECT *, lag(temperature) OVER w AS x FROM ({_USABLE}) {_BY_EVENT}"
+
+_LINES = f"""
+    SELECT sensor_id, count(x) AS pairs,
+           if(pairs >= 30 AND count(DISTINCT x) > 1, regr_slope(temperature, x), NULL) AS slope,
+           regr_intercept(temperature, x) AS intercept, arg_max(temperature, (ts, seq)) AS latest
+    FROM ({_STEPS}) GROUP BY sensor_id"""
+
+FORECASTS = f"""
+    SELECT sensor_id, pairs, slope, intercept + slope * latest AS next_temperature
+    FROM ({_LINES})"""
+
+MISSED_FORECASTS = f"""
+    SELECT seq, sensor_id, ts, temperature, intercept + slope * x AS expected_temperature
+    FROM ({_STEPS}) JOIN ({_LINES}) USING (sensor_id)
+    QUALIFY abs(temperature - expected_temperature) > greatest(
+        1, 4 * sqrt(avg((temperature - expected_temperature) ** 2) OVER (PARTITION BY sensor_id))
+    )"""
+
 PROFILES = f"""
     SELECT sensor_id, arg_max(temperature, seq) AS last_temperature,
            list_reverse(arg_max(temperature, seq, 3)) AS recent_temperatures,
@@ -160,16 +187,16 @@ DEADLINES = f"""
     FROM (SELECT DISTINCT sensor_id, ts FROM ({_TIMED}))"""
 
 READING_LINES = rf"""
-    SELECT concat('SensorReading(', sensor_id, ',', ts, ',', temperature, ')') AS line
+    SELECT {READING_TEXT} AS line
     FROM ({_USABLE}) WHERE NOT regexp_matches(sensor_id, '[\r\n]')"""
 
 LATEST_TEMPERATURES = f"SELECT sensor_id, last_temperature AS temperature FROM ({PROFILES})"
 
 HASH_FIELDS = f"""
-    SELECT 'sensor_temp' AS hash_name, sensor_id AS field_name, temperature::VARCHAR AS field_value
+    SELECT 'sensor_temp' AS hash_name, sensor_id AS field_name, {TEMPERATURE_TEXT} AS field_value
     FROM ({LATEST_TEMPERATURES})"""
 
 READING_DOCUMENTS = f"""
-    SELECT 'sensor' AS index_name, sensor_id AS id, temperature::VARCHAR AS temperature,
+    SELECT 'sensor' AS index_name, sensor_id AS id, {TEMPERATURE_TEXT} AS temperature,
            ts::VARCHAR AS ts
     FROM ({_USABLE})"""

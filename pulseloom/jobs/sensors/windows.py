@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.time import shifted, window_end, window_start
@@ -18,6 +18,7 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import SENSOR_READINGS
 
 WINDOW_SECONDS = 15
+ARRIVAL_SLIDE = 3
 AVERAGE_SECONDS = 10
 SESSION_GAP = 10
 WINDOW_READINGS = 10
@@ -29,6 +30,21 @@ TUMBLING_AVERAGE_SQL = """
     GROUP BY sensor_id, window_end"""
 
 
+def count_and_average(windows: GroupedData) -> DataFrame:
+    mean = F.avg("temperature")
+    return windows.agg(F.count("*").alias("readings"), mean.alias("avg_temperature"))
+
+
+def coldest_reading(windows: GroupedData) -> DataFrame:
+    """The `seq`, `ts` and `temperature` of the coldest reading; the earlier arrival wins a tie."""
+    reduced = windows.agg(F.min(F.struct("temperature", "seq", "ts")).alias("coldest"))
+    return reduced.select("*", "coldest.seq", "coldest.ts", "coldest.temperature").drop("coldest")
+
+
+def _tumbling(readings: DataFrame, size: int) -> GroupedData:
+    return readings.groupBy(*SENSOR, window_end("ts", size).alias("window_end"))
+
+
 def sensor_tumbling_average(
     spark: SparkSession,
     input_dir: str,
@@ -43,9 +59,7 @@ def sensor_tumbling_average(
         if use_sql:
             averages = spark.sql(TUMBLING_AVERAGE_SQL, {"size": size})
         else:
-            averages = view.groupBy(*SENSOR, window_end("ts", size).alias("window_end")).agg(
-                F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature")
-            )
+            averages = count_and_average(_tumbling(view, size))
         run.write("averages", averages)
     return run.read("averages")
 
@@ -53,13 +67,8 @@ def sensor_tumbling_average(
 def sensor_window_coldest(
     spark: SparkSession, input_dir: str, *, size: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Give the whole coldest reading of each sensor and window; the earlier arrival wins a tie."""
-    return (
-        usable_readings(spark, input_dir)
-        .groupBy(*SENSOR, window_end("ts", size).alias("window_end"))
-        .agg(F.min(F.struct("temperature", "seq", "ts")).alias("coldest"))
-        .select(*SENSOR, "window_end", "coldest.seq", "coldest.ts", "coldest.temperature")
-    )
+    """Give the whole coldest reading of each sensor and window."""
+    return coldest_reading(_tumbling(usable_readings(spark, input_dir), size))
 
 
 def sensor_arrival_windows(
@@ -67,7 +76,7 @@ def sensor_arrival_windows(
     input_dir: str,
     *,
     size: int = WINDOW_SECONDS,
-    slides: Sequence[int] = (WINDOW_SECONDS, 3),
+    slides: Sequence[int] = (WINDOW_SECONDS, ARRIVAL_SLIDE),
 ) -> DataFrame:
     """Reduce readings over windows of arrival time, for sensors whose clocks cannot be trusted.
 
@@ -110,10 +119,11 @@ def sensor_count_windows(
 ) -> DataFrame:
     """Reduce every `size` readings that arrive from a sensor; an incomplete rest gives nothing."""
     minimum, last_time = minimum_and_last_time()
+    is_full = F.max("fills_window").alias("full")
     return (
         with_count_window(usable_readings(spark, input_dir), SENSOR, size)
         .groupBy(*SENSOR, "window_no")
-        .agg(minimum, F.max("seq").alias("last_seq"), last_time, F.max("fills_window").alias("full"))
+        .agg(minimum, F.max("seq").alias("last_seq"), last_time, is_full)
         .where("full")
         .drop("full")
     )

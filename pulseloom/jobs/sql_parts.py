@@ -21,7 +21,9 @@ def sliding_ends(value: str, size: int, slide: int) -> str:
 def top_three(rows: str, item: str, name: str, groups: str = "window_end") -> str:
     return f"""
         SELECT {groups},
-               row_number() OVER (PARTITION BY {groups} ORDER BY count(*) DESC, {item})::INT AS rank,
+               row_number() OVER (
+                   PARTITION BY {groups} ORDER BY count(*) DESC, {item}
+               )::INT AS rank,
                {item}, count(*) AS {name}
         FROM ({rows}) GROUP BY {groups}, {item} QUALIFY rank <= 3"""
 
@@ -40,6 +42,15 @@ def finite_double(text: str) -> str:
     return f"if({spelled} AND isfinite({value}), {value}, NULL)"
 
 
+def decimal_text(value: str) -> str:
+    """The shortest text of a double, as `1.5E7` from ten million and as `1.5E-4` below 0.001."""
+    attempts = f"[printf('%.' || digits || 'E', {value}) FOR digits IN range(1, 17)]"
+    shortest = f"list_filter({attempts}, lambda text: TRY_CAST(text AS DOUBLE) = {value})[1]"
+    scientific = rf"regexp_replace({shortest}, 'E\+?(-?)0*', 'E\1')"
+    is_plain = f"{value} = 0 OR abs({value}) >= 1e-3 AND abs({value}) < 1e7"
+    return f"if({is_plain}, {value}::VARCHAR, {scientific})"
+
+
 def split_fields(lines: str) -> str:
     return f"SELECT *, string_split({without_cr('line')}, ',') AS f FROM ({lines})"
 
@@ -53,3 +64,6 @@ def sensor_records(lines: str) -> str:
 
 # The largest time among earlier arrivals.
 HIGH_TS = "max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+TEMPERATURE_TEXT = decimal_text("temperature")
+READING_TEXT = f"concat('SensorReading(', sensor_id, ',', ts, ',', {TEMPERATURE_TEXT}, ')')"

@@ -1 +1,15 @@
 """Consume, type and relay a topic of sensor readings."""
+
+from pulseloom.jobs.topics.readings import (
+    topic_filter_csv,
+    topic_read_text,
+    topic_relay_text,
+    topic_typed_table,
+)
+
+__all__ = [
+    "topic_filter_csv",
+    "topic_read_text",
+    "topic_relay_text",
+    "topic_typed_table",
+]

@@ -33,7 +33,9 @@ def _lines(job: StreamJob, topic: Topic, start: Start) -> DataFrame:
     return topic.subscribe(job, start).select(*_POSITION, "appended_at", line)
 
 
-def _readings(job: StreamJob, topic: Topic, start: Start, wanted: Column | str = "true") -> DataFrame:
+def _readings(
+    job: StreamJob, topic: Topic, start: Start, wanted: Column | str = "true"
+) -> DataFrame:
     """The `wanted` ones among the valid messages, typed. The invalid ones are quarantined."""
     parsed = parse_feed(_lines(job, topic, start), "sensor")
     invalid = quarantined(parsed, *_POSITION, "appended_at")

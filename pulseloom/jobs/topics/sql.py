@@ -1,6 +1,6 @@
 """The results of the topic jobs, stated in DuckDB SQL."""
 
-from pulseloom.jobs.sql_parts import sensor_records
+from pulseloom.jobs.sql_parts import READING_TEXT, TEMPERATURE_TEXT, sensor_records
 
 # UTF-8 in hexadecimal digits: a whole character, and the longest start of one that breaks off.
 _TAIL = "[89AB]."
@@ -22,9 +22,9 @@ MESSAGE_TEXTS = f"SELECT shard, msg_offset, line AS msg_text FROM ({_MESSAGES})"
 TYPED_MESSAGES = f"SELECT * EXCLUDE (line, f) FROM ({sensor_records(_MESSAGES)})"
 
 RELAYED_TEXTS = f"""
-    SELECT concat('SensorReading(', sensor_id, ',', ts, ',', temperature, ')') AS msg_text
+    SELECT {READING_TEXT} AS msg_text
     FROM ({TYPED_MESSAGES})"""
 
 ONE_SENSOR_TEXTS = f"""
-    SELECT concat(sensor_id, ',', temperature) AS msg_text
+    SELECT concat(sensor_id, ',', {TEMPERATURE_TEXT}) AS msg_text
     FROM ({TYPED_MESSAGES}) WHERE sensor_id = 'sensor_1'"""

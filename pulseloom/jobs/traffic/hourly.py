@@ -14,7 +14,7 @@ from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.tables import USER_BEHAVIOR
 from pulseloom.sources.text_files import stream_lines
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.watermark import CLOCK, with_watermark
 
 # 2**15 registers: at most 32 KiB per hour, and a standard error of 0.6%.
@@ -99,11 +99,12 @@ def live_hourly_traffic(
     return job.read_files("hourly_traffic", hourly.schema)
 
 
-def traffic_hourly_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def traffic_hourly_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the behaviour log through `live_hourly_traffic`."""
-    return replay(
-        spark, input_dir, live_hourly_traffic, [USER_BEHAVIOR], cover_disorder=True, **options
-    )
+    replay = Replay(spark, input_dir, [USER_BEHAVIOR], cover_disorder=True)
+    return replay.through(live_hourly_traffic, output_dir, **options)
 
 
 def merge_traffic_files(

@@ -15,7 +15,7 @@ from pulseloom.sources.tables import USER_BEHAVIOR
 from pulseloom.sources.text_files import read_lines
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.sliding import closing_spans
 
 WINDOWS = SlidingWindows(size=HOUR, slide=5 * MINUTE)
@@ -91,6 +91,9 @@ def live_hot_items(
     return rankings.read()
 
 
-def hot_items_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def hot_items_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the behaviour log through `live_hot_items`."""
-    return replay(spark, input_dir, live_hot_items, [USER_BEHAVIOR], cover_disorder=True, **options)
+    replay = Replay(spark, input_dir, [USER_BEHAVIOR], cover_disorder=True)
+    return replay.through(live_hot_items, output_dir, **options)

@@ -13,7 +13,7 @@ from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.tables import ACCESS_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.sliding import closing_spans
 
 WINDOWS = SlidingWindows(size=10 * MINUTE, slide=5)
@@ -64,9 +64,12 @@ def live_hot_pages(
     return rankings.read()
 
 
-def hot_pages_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def hot_pages_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the access log through `live_hot_pages`."""
-    return replay(spark, input_dir, live_hot_pages, [ACCESS_LOG], **options)
+    replay = Replay(spark, input_dir, [ACCESS_LOG])
+    return replay.through(live_hot_pages, output_dir, **options)
 
 
 def frequent_pages_approx(spark: SparkSession, input_dir: str, *, share: float = 0.01) -> DataFrame:

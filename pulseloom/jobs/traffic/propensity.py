@@ -34,7 +34,9 @@ def buy_propensity(spark: SparkSession, input_dir: str, output_dir: str | None =
         latest_day = days.agg(F.max("day_start")).first()[0]
         known = F.when(F.col("day_start") < latest_day, F.col("bought_next_day"))
         labelled = days.withColumn("bought_next_day", known)
-        scored = fit_and_score(labelled, FEATURES, "bought_next_day", run.path("model"), WEIGHT_PENALTY)
+        scored = fit_and_score(
+            labelled, FEATURES, "bought_next_day", run.path("model"), WEIGHT_PENALTY
+        )
         run.write("scores", scored.drop(*FEATURES))
     return run.read("scores")
 

@@ -34,7 +34,8 @@ TOP_ITEMS = top_items_of(_VIEWS)
 TOP_ITEM_REPORTS = f"""
     SELECT *, 'Most viewed in the hour up to ' || window_time || E' UTC:\\n' || top_text AS report
     FROM (
-        SELECT window_end, strftime(epoch_ms(window_end * 1000), '%Y-%m-%d %H:%M:%S') AS window_time,
+        SELECT window_end,
+               strftime(epoch_ms(window_end * 1000), '%Y-%m-%d %H:%M:%S') AS window_time,
                string_agg(printf('HotItemClick(%d,%d,%d)', item_id, views, window_end * 1000),
                           chr(10) ORDER BY rank) AS top_text
         FROM ({top_items_of(f"{_VIEWS} AND ts BETWEEN 0 AND 4102444799")}) GROUP BY window_end
@@ -46,7 +47,7 @@ _REQUEST_WINDOWS = f"""
 
 TOP_PAGES = top_three(_REQUEST_WINDOWS, "url", "requests")
 TOP_PAGES_IN_OPEN_WINDOWS = top_three(
-    f"FROM ({_REQUEST_WINDOWS}) WHERE watermark IS NULL OR window_end > watermark", "url", "requests"
+    f"FROM ({_REQUEST_WINDOWS}) WHERE coalesce(window_end > watermark, true)", "url", "requests"
 )
 
 USER_SESSIONS = """

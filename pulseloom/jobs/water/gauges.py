@@ -11,7 +11,7 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import WATER_LEVELS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 LEVELS_SQL = "SELECT seq, sensor_id, ts, height, event_time FROM water_stream"
 GAUGE_TIMES_SQL = "SELECT sensor_id, ts FROM gauge_times"
@@ -44,7 +44,7 @@ def live_count_changelog(
     *,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append, for each reading, a retraction of its gauge's old count and an addition of the new."""
+    """For each reading, append a retraction of its gauge's old count and add the new count."""
     with StreamJob(spark, output_dir, schedule) as job:
         readings = job.read(WATER_LEVELS, input_dir).where("sensor_id IS NOT NULL")
         changes = job.append_table(
@@ -63,9 +63,12 @@ def live_count_changelog(
     return changes.read()
 
 
-def water_count_changelog(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def water_count_changelog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the water levels through `live_count_changelog`."""
-    return replay(spark, input_dir, live_count_changelog, [WATER_LEVELS], **options)
+    replay = Replay(spark, input_dir, [WATER_LEVELS])
+    return replay.through(live_count_changelog, output_dir, **options)
 
 
 def water_pipe_roundtrip(

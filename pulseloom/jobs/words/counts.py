@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.text import tokens_sql, without_carriage_return
-from pulseloom.operators.timeline import Timeline, count
+from pulseloom.operators.timeline import Timeline, count, total
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sinks.tables import KeyedStore
 from pulseloom.sources.tables import WORD_LINES
+from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
-from pulseloom.streaming.replay import replay
+from pulseloom.streaming.replay import Replay
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -26,6 +27,10 @@ def _occurrences(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
+def _per_word(words: DataFrame) -> Timeline:
+    return Timeline.of(words, ["word"], ["seq", "token_no"])
+
+
 def word_count(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how often each word occurs."""
     with JobRun(spark, output_dir) as run:
@@ -38,12 +43,46 @@ def word_count_running(
 ) -> DataFrame:
     """Publish, for every token in arrival order, how often its word has occurred so far."""
     with JobRun(spark, output_dir) as run:
-        words = tokenize(WORD_LINES.read(spark, input_dir))
-        timeline = Timeline.of(words, ["word"], ["seq", "token_no"])
+        timeline = _per_word(tokenize(WORD_LINES.read(spark, input_dir)))
         run.write("running_counts", timeline.aggregate(running_count=count()).rows)
     return run.read("running_counts")
 
 
+def live_running_word_count(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    schedule: Schedule = CATCH_UP,
+) -> DataFrame:
+    """Append one row per token with its word's count so far, continued from batch to batch."""
+    with StreamJob(spark, output_dir, schedule) as job:
+        words = tokenize(job.read(WORD_LINES, input_dir)).selectExpr("*", "1L AS weight")
+        counts = job.append_table(
+            "running_counts", "seq bigint, token_no int, word string, running_count bigint"
+        )
+
+        def advance(batch: MicroBatch) -> None:
+            tokens = batch.settled_rows()
+            counted = _per_word(tokens).aggregate(running_count=total("weight")).rows
+            counts.append(counted.where(batch.passes("seq")), batch.id)
+            sums = tokens.groupBy("word").agg(
+                F.max("seq").alias("seq"), F.sum("weight").alias("weight")
+            )
+            batch.remember(sums.withColumn("token_no", F.lit(0)))
+
+        run_with_carryover(job, words, Clock.arrival(), advance)
+    return counts.read()
+
+
+def word_count_running_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Replay the lines through `live_running_word_count`."""
+    replay = Replay(spark, input_dir, [WORD_LINES])
+    return replay.through(live_running_word_count, output_dir, **options)
+
+
 def live_word_count(
     spark: SparkSession,
     input_dir: str,
@@ -60,6 +99,9 @@ def live_word_count(
     return store.read()
 
 
-def word_count_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def word_count_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Replay the lines through `live_word_count`."""
-    return replay(spark, input_dir, live_word_count, [WORD_LINES], **options)
+    replay = Replay(spark, input_dir, [WORD_LINES])
+    return replay.through(live_word_count, output_dir, **options)

@@ -54,7 +54,7 @@ def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's `leader`: the best that any chunk of edges offers it."""
-    hashed = edges.selectExpr("*", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     offers = hashed.mapInArrow(_offers, "node bigint, leader bigint, hash bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
@@ -64,9 +64,8 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
         edges = pa.Table.from_batches(chunk)
         # The hash of one 64-bit value is a bijection, so it identifies the node.
-        hashes, first, ends = np.unique(
-            np.concatenate([edges["hash_a"], edges["hash_b"]]), return_index=True, return_inverse=True
-        )
+        end_hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        hashes, first, ends = np.unique(end_hashes, return_index=True, return_inverse=True)
         nodes = np.concatenate([edges["a"], edges["b"]])[first]
         roots = _smallest_reachable(*np.split(ends, 2), len(nodes))
         yield pa.record_batch({"node": nodes, "leader": nodes[roots], "hash": hashes[roots]})

@@ -27,8 +27,9 @@ def fit_logistic(
     regression = LogisticRegression(
         regParam=2 * penalty, standardization=False, weightCol="weight", tol=1e-12, maxIter=200
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
-    return pipeline.fit(examples.withColumns({"label": F.col(label).cast("double"), "weight": weight}))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    weighted = examples.withColumns({"label": F.col(label).cast("double"), "weight": weight})
+    return Pipeline(stages=[assembler, regression]).fit(weighted)
 
 
 def score(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -75,7 +75,8 @@ class SlidingWindows:
         if self._windows_per_event > MAX_UNALIGNED_WINDOWS:
             stretches = _aligned_parts(stretches, keys, longest=self._windows_per_event)
         contenders = first_per_group(stretches, [*groups, "first", "last"], order, limit)
-        ranked = first_per_group(self._per_window(contenders), [*groups, "window_end"], order, limit)
+        counts = self._per_window(contenders)
+        ranked = first_per_group(counts, [*groups, "window_end"], order, limit)
         return ranked.select(*groups, "window_end", "rank", item, F.col("weight").alias(name))
 
     @property

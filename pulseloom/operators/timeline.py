@@ -101,7 +101,7 @@ class Timeline:
             same_place = [F.col(name).eqNullSafe(F.col("_place")[name]) for name in place]
             # Bounded by the plan of segments: one row for each segment of a busy key.
             rows = rows.join(F.broadcast(self._beyond_segments(aggregates)), same_place, "left")
-        whole = {name: each.combine(F.col(name), outside[name]) for name, each in aggregates.items()}
+        whole = {name: aggregates[name].combine(F.col(name), outside[name]) for name in aggregates}
         return replace(self, segmented=rows.withColumns(whole).drop("_place", "_outside"))
 
     def look_back(

@@ -5,21 +5,21 @@ keys stay whole. The cuts become a literal in the plan, so every branch of a que
 retried task sees the same segments. They decide how work is spread, never a result.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from pulseloom.plans.reuse import cached
+from pulseloom.plans.reuse import with_columns_once
 from pulseloom.session import parallelism
 
 SEGMENT = "_segment"
 
 # Session setting: keys with fewer rows than this are not worth cutting.
 MIN_ROWS_SETTING = "spark.pulseloom.minSegmentRows"
-DEFAULT_MIN_ROWS = 10_000
+DEFAULT_MIN_ROWS = 1000
 
 SAMPLES_PER_SEGMENT = 32
 SEGMENTS_PER_TASK = 16
@@ -28,32 +28,39 @@ MAX_CUTS = 65_535
 
 @dataclass(frozen=True)
 class Segments:
-    """Where the busy keys are cut. A row's *position* is its keys and order columns, as a struct.
+    """Where the busy keys are cut. A row's *position* is a struct of its keys and order columns.
 
-    `cuts` is the sorted array of the positions at which segments begin, and `lead_ins` has for each
-    of them the position of a row somewhat before it.
+    `cuts` are the sorted positions at which segments begin, as JSON. `lead_ins` has for each of
+    them the position of a row somewhat before it.
     """
 
     is_busy: Column
-    position: Column
-    cuts: Column
-    lead_ins: Column
-    size: int
+    position_type: StructType
+    cuts: Sequence[str]
+    lead_ins: Sequence[str]
 
     def number(self, rows: DataFrame) -> DataFrame:
-        """Add `SEGMENT`, which rises by one at each cut and is 0 for keys that stay whole."""
-        rows = rows.withColumns({"_position": F.when(self.is_busy, self.position), SEGMENT: F.lit(0)})
-        segment, position = F.col(SEGMENT), F.col("_position")
-        # A binary search with one projection per step, which Spark compiles, unlike a fold.
-        for power in reversed(range(self.size.bit_length())):
-            further = segment + 2**power
-            reaches = position >= F.try_element_at(self.cuts, further)
-            rows = rows.withColumn(SEGMENT, F.when(reaches, further).otherwise(segment))
-        return rows.drop("_position")
+        """Add `SEGMENT`, which rises by one at each cut and is 0 for keys that stay whole.
+
+        This is a binary search with one projection per step, which Spark compiles, unlike a fold.
+        Each step finds one more bit of the number, and holds only the cuts that it can probe.
+        """
+        position = F.when(self.is_busy, F.struct(*self.position_type.names))
+        rows, bits = rows.withColumns({"_position": position, "_bits": F.lit(0)}), F.col("_bits")
+        for power in reversed(range(len(self.cuts).bit_length())):
+            probe = F.get(self._literal(self.cuts[2**power - 1 :: 2 ** (power + 1)]), bits)
+            is_past = F.when(F.col("_position") >= probe, 1).otherwise(0)
+            rows = rows.withColumn("_bits", 2 * bits + is_past)
+        # The optimizer must not substitute the steps into one another: that doubles with each.
+        return with_columns_once(rows, **{SEGMENT: bits}).drop("_position", "_bits")
 
     def leads_into_next(self) -> Column:
         """Whether a numbered row is among the last of its segment, from the lead-in onwards."""
-        return self.is_busy & (self.position >= F.get(self.lead_ins, SEGMENT))
+        lead_in = F.get(self._literal(self.lead_ins), SEGMENT)
+        return self.is_busy & (F.struct(*self.position_type.names) >= lead_in)
+
+    def _literal(self, positions: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.position_type))
 
 
 def plan_segments(
@@ -69,43 +76,36 @@ def plan_segments(
     cuts = _sample_cuts(positions, keys, order, F.expr(key_hash), reach)
     if not cuts:
         return None
-
-    def literal(documents: Iterable[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(documents)}]"), ArrayType(positions.schema))
-
     busy_hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
     return Segments(
         is_busy=F.expr(f"{key_hash} IN ({busy_hashes})"),
-        position=F.struct(*positions.columns),
-        cuts=literal(cut.position for cut in cuts),
-        lead_ins=literal(cut.lead_in for cut in cuts),
-        size=len(cuts),
+        position_type=positions.schema,
+        cuts=[cut.position for cut in cuts],
+        lead_ins=[cut.lead_in for cut in cuts],
     )
 
 
 def _sample_cuts(
     positions: DataFrame, keys: Sequence[str], order: Sequence[str], key_hash: Column, reach: int
 ) -> list[Row]:
-    """Scan once, and cut each key after every so many of its sampled rows."""
-    spark = positions.sparkSession
+    """Cut each key after every so many of its sampled rows."""
+    spark, rows = positions.sparkSession, positions.count()
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    stride = max(min(SAMPLES_PER_SEGMENT, min_rows), 2 * reach)
-    wanted = stride * min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS)
-    with cached(positions.sample(min(1.0, stride / min_rows), seed=1)) as sample:
-        sampled = sample.count()
-        if sampled <= 2 * stride:
-            return []
-        history = Window.partitionBy(key_hash, *keys).orderBy(*order)
-        position = F.struct(*positions.columns)
-        places = sample.sample(min(1.0, wanted / sampled), seed=2).select(
-            key_hash.alias("key_hash"),
-            (F.row_number().over(history) - 1).alias("place"),
-            position.alias("at"),
-            F.lag(position, reach).over(history).alias("before"),
-        )
-        return (
-            places.where(f"place > 0 AND place % {stride} = 0")
-            .orderBy("at")
-            .selectExpr("key_hash", "to_json(at) AS position", "to_json(before) AS lead_in")
-            .take(MAX_CUTS)
-        )
+    segment_rows = max(min_rows, rows // min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS))
+    if rows <= segment_rows:
+        return []
+    stride = max(min(SAMPLES_PER_SEGMENT, segment_rows), 2 * reach)
+    history = Window.partitionBy(key_hash, *keys).orderBy(*order)
+    position = F.struct(*positions.columns)
+    sample = positions.sample(min(1.0, stride / segment_rows), seed=1).select(
+        key_hash.alias("key_hash"),
+        (F.row_number().over(history) - 1).alias("place"),
+        position.alias("at"),
+        F.lag(position, reach).over(history).alias("before"),
+    )
+    return (
+        sample.where(f"place > 0 AND place % {stride} = 0")
+        .orderBy("at")
+        .selectExpr("key_hash", "to_json(at) AS position", "to_json(before) AS lead_in")
+        .take(MAX_CUTS)
+    )

@@ -34,10 +34,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         target = self.location / f"{BATCH}={batch_id}"
-        if not target.exists():
-            draft = draft_folder(self.location)
-            rows.select(*self.schema.names).write.parquet(draft.location.path, mode="append")
-            draft.publish_as(target)
+        if target.exists():
+            # Stateful operators upstream commit their state only if the batch is read.
+            rows.write.save(format="noop", mode="append")
+            return
+        draft = draft_folder(self.location)
+        rows.select(*self.schema.names).write.parquet(draft.location.path, mode="append")
+        draft.publish_as(target)
 
     def batch_ids(self) -> list[int]:
         names = [name.partition("=") for name in self.location.children()]

@@ -122,6 +122,8 @@ class FolderTopic:
     def _first_offsets(self, job: StreamJob, start: Start) -> DataFrame:
         """Each shard's first wanted offset, fixed when the job first subscribes."""
         saved = AppendTable(job.state / "first_offsets", "shard int, first_offset bigint")
+        if saved.batch_ids():
+            return saved.read()
         if start == "latest":
             ends = (F.max("msg_offset") + 1).alias("first_offset")
             offsets = self.read(job.spark).groupBy("shard").agg(ends)

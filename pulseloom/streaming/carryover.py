@@ -64,11 +64,11 @@ class MicroBatch:
     rows: DataFrame
     old_frontier: float
     frontier: float
-    _has_late_rows: bool
-    _clock: Clock
-    _job: StreamJob
-    _inherited: Location
-    _left_behind: Location
+    has_late_rows: bool
+    clock: Clock
+    job: StreamJob
+    inherited: Location
+    left_behind: Location
 
     @property
     def watermark_before(self) -> int | None:
@@ -79,6 +79,10 @@ class MicroBatch:
         """Whether the frontier is now beyond `position`."""
         return _below(position, self.frontier)
 
+    def has_reached(self, position: Column | str) -> Column:
+        """Whether the frontier is now at or beyond `position`, as when a deadline is due."""
+        return _below(position, self.frontier + 1)
+
     def passes(self, position: Column | str) -> Column:
         """Whether it is this batch that moves the frontier beyond `position`."""
         return self.has_passed(position) & ~_below(position, self.old_frontier)
@@ -86,25 +90,25 @@ class MicroBatch:
     @cached_property
     def timely_rows(self) -> DataFrame:
         """The new rows, except those behind the old frontier, which go to `LATE_OUTPUT`."""
-        if not self._has_late_rows:
+        if not self.has_late_rows:
             return self.rows
-        is_late = _below(self._clock.column, self.old_frontier)
-        late_rows = self._job.append_table(LATE_OUTPUT, self.rows.schema)
+        is_late = _below(self.clock.column, self.old_frontier)
+        late_rows = self.job.append_table(LATE_OUTPUT, self.rows.schema)
         late_rows.append(self.rows.where(is_late), self.id)
         return self.rows.where(~is_late)
 
     def settled_rows(self) -> DataFrame:
         """The rows that this batch settles, with the context that was remembered."""
-        return self._history.where(self.has_passed(self._clock.column))
+        return self._history.where(self.has_passed(self.clock.column))
 
     def remember(self, context: DataFrame) -> None:
         """Pass on `context`, the settled rows that still matter, and all rows not yet settled."""
-        waiting = self._history.where(~self.has_passed(self._clock.column))
+        waiting = self._history.where(~self.has_passed(self.clock.column))
         self.carry("history", waiting.unionByName(context.select(*waiting.columns)))
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the last batch carried as `name`, which have the columns of `like`."""
-        table = self._inherited / name
+        table = self.inherited / name
         if not table.exists():
             return like.limit(0)
         return like.sparkSession.read.schema(like.schema).parquet(table.path)
@@ -115,7 +119,7 @@ class MicroBatch:
     def carry(self, name: str, rows: DataFrame) -> None:
         """Leave `rows` to the next batch. Whatever is not carried is forgotten."""
         if self.frontier < math.inf:
-            rows.write.parquet((self._left_behind / name).path)
+            rows.write.parquet((self.left_behind / name).path)
 
     @cached_property
     def _history(self) -> DataFrame:
@@ -139,15 +143,19 @@ def run_with_carryover(
             extremes = F.min(clock.column), F.max(clock.column), F.max(_IS_END)
             low, high, is_end = delivered.agg(*extremes).first()
             reached = old if high is None else max(old, high - clock.lag)
-            frontier = math.inf if is_end else reached
-            rows = delivered.where(~F.col(_IS_END)).drop(_IS_END)
-            has_late_rows = low is not None and low < old
-            step(
-                MicroBatch(
-                    batch_id, rows, old, frontier, has_late_rows, clock, job, inherited, draft.location
-                )
+            batch = MicroBatch(
+                id=batch_id,
+                rows=delivered.where(~F.col(_IS_END)).drop(_IS_END),
+                old_frontier=old,
+                frontier=math.inf if is_end else reached,
+                has_late_rows=low is not None and low < old,
+                clock=clock,
+                job=job,
+                inherited=inherited,
+                left_behind=draft.location,
             )
-        (draft.location / _FRONTIER_FILE).write_text(json.dumps(frontier))
+            step(batch)
+        (draft.location / _FRONTIER_FILE).write_text(json.dumps(batch.frontier))
         draft.publish_as(version)
         written.append(draft)
         if len(written) > 2:

@@ -5,15 +5,16 @@ resumes from its checkpoint, just as it would on a schedule, and the last delive
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.session import default_settings, open_writers, parallelism
 from pulseloom.sources.tables import Table
-from pulseloom.storage import output_folder, scratch_folder
+from pulseloom.storage import Location, output_folder, scratch_folder
 from pulseloom.streaming.job import SKIP_EMPTY_BATCHES, Schedule
 
 BYTES_PER_TASK = 256 * 2**20
@@ -23,50 +24,67 @@ _DELIVERY = "delivery"
 _SAMPLE_BYTES = 2**20
 
 
-def replay(
-    spark: SparkSession,
-    input_dir: str,
-    live_job: Callable[..., DataFrame],
-    tables: Sequence[Table],
-    *,
-    output_dir: str | None = None,
-    min_deliveries: int = 2,
-    cover_disorder: bool = False,
-    **parameters,
-) -> DataFrame:
-    """Feed `tables` to `live_job` and return its final result.
-
-    Large logs get more than `min_deliveries`, so that each suits the size of the cluster. With
-    `cover_disorder`, the job's allowed `disorder` is measured so that no row counts as late.
-    Further `parameters` go to the job.
+@dataclass(frozen=True)
+class Replay:
+    """The `tables` in `input_dir`, ready to be replayed.
+
+    With `cover_disorder`, a job that is given no `disorder` gets just as much as keeps every row
+    from being late, measured on the column `time`.
     """
-    output = output_folder(spark, output_dir)
-    if output.children():
-        raise FileExistsError(f"a replay needs an empty output folder: {output.path}")
-    size = sum(table.location(spark, input_dir).size() for table in tables)
-    needed = math.ceil(size / (BYTES_PER_TASK * parallelism(spark)))
-    deliveries = max(min_deliveries, min(needed, MAX_DELIVERIES))
-    fraction = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
-    logs = {each: _numbered(each.read(spark, input_dir), deliveries, fraction) for each in tables}
-    if cover_disorder and "disorder" not in parameters:
-        parameters["disorder"] = max(map(_disorder_between_deliveries, logs.values()))
-
-    with scratch_folder(spark) as scratch:
-        waiting, inbox = scratch / "waiting", (scratch / "inbox").path
-        for table, log in logs.items():
-            with open_writers(spark):
+
+    spark: SparkSession
+    input_dir: str
+    tables: Sequence[Table]
+    cover_disorder: bool = False
+    time: Column | str = "ts"
+
+    def through(
+        self,
+        live_job: Callable[..., DataFrame],
+        output_dir: str | None = None,
+        min_deliveries: int = 2,
+        **parameters,
+    ) -> DataFrame:
+        """Run `live_job` with `parameters` after each delivery, and return its final result.
+
+        Large logs get more than `min_deliveries`, so that each suits the size of the cluster.
+        """
+        spark, output = self.spark, output_folder(self.spark, output_dir)
+        if output.children():
+            raise FileExistsError(f"a replay needs an empty output folder: {output.path}")
+        size = sum(table.location(spark, self.input_dir).size() for table in self.tables)
+        needed = math.ceil(size / (BYTES_PER_TASK * parallelism(spark)))
+        deliveries = max(min_deliveries, min(needed, MAX_DELIVERIES))
+        fraction = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
+        logs = [
+            _numbered(table.read(spark, self.input_dir), deliveries, fraction)
+            for table in self.tables
+        ]
+        if self.cover_disorder and "disorder" not in parameters:
+            parameters["disorder"] = max(_disorder(log, self.time) for log in logs)
+        with scratch_folder(spark) as scratch:
+            inbox = (scratch / "inbox").path
+            for number in self._deliver(logs, deliveries, scratch / "waiting", inbox):
+                schedule = Schedule(end_of_input=number == deliveries - 1)
+                # Until the end, the next delivery's batch acts on the watermark soon enough.
+                with default_settings(spark, {} if schedule.end_of_input else SKIP_EMPTY_BATCHES):
+                    result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
+        return result
+
+    def _deliver(
+        self, logs: Sequence[DataFrame], deliveries: int, waiting: Location, inbox: str
+    ) -> Iterator[int]:
+        """Write the logs once, then move one delivery at a time into the inbox."""
+        for table, log in zip(self.tables, logs):
+            with open_writers(self.spark):
                 log.write.partitionBy(_DELIVERY).parquet((waiting / table.name).path)
-            table.location(spark, inbox).create()
+            table.location(self.spark, inbox).create()
         for number in range(deliveries):
-            for table in tables:
+            for table in self.tables:
                 files = waiting / table.name / f"{_DELIVERY}={number}"
                 if files.exists():
-                    files.move_to(table.location(spark, inbox) / str(number))
-            schedule = Schedule(end_of_input=number == deliveries - 1)
-            # Until the end, the next delivery's micro-batch acts on the watermark soon enough.
-            with default_settings(spark, {} if schedule.end_of_input else SKIP_EMPTY_BATCHES):
-                result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
-    return result
+                    files.move_to(table.location(self.spark, inbox) / str(number))
+            yield number
 
 
 def _numbered(log: DataFrame, deliveries: int, sample_fraction: float) -> DataFrame:
@@ -77,9 +95,9 @@ def _numbered(log: DataFrame, deliveries: int, sample_fraction: float) -> DataFr
     return log.withColumn(_DELIVERY, sum(((log.seq > cut).cast("int") for cut in cuts), F.lit(0)))
 
 
-def _disorder_between_deliveries(log: DataFrame) -> int:
-    """The most seconds by which a row lies behind the latest `ts` of earlier deliveries."""
-    timed = log.where("ts IS NOT NULL").groupBy(_DELIVERY)
-    ranges = sorted(timed.agg(F.min("ts").alias("low"), F.max("ts").alias("high")).collect())
+def _disorder(log: DataFrame, time: Column | str) -> int:
+    """The most seconds by which a row lies behind the latest `time` of earlier deliveries."""
+    timed = log.where(F.isnotnull(time)).groupBy(_DELIVERY)
+    ranges = sorted(timed.agg(F.min(time).alias("low"), F.max(time).alias("high")).collect())
     latest = accumulate((each.high for each in ranges), max)
     return max([0, *(high - following.low for high, following in zip(latest, ranges[1:]))])
