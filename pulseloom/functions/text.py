@@ -1,4 +1,4 @@
-"""Decoding, splitting and rendering of text."""
+"""Decoding and rendering of text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,25 +17,6 @@ def without_carriage_return(line: Column | str) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def tokens_sql(text: str, separator: str) -> str:
-    """SQL for the array of tokens between literal separators; both arguments are SQL too.
-
-    Empty tokens at the end are dropped, while leading and inner ones stay. So a text of only
-    separators has no tokens, but the empty text has one, itself.
-    """
-    pattern = rf"regexp_replace({separator}, r'[\\.$|()\[{{^?*+]', r'\\$0')"
-    pieces = f"split({text}, {pattern})"
-    last_token = f"try_element_at(array_remove({pieces}, ''), -1)"
-    kept = f"size({pieces}) + 1 - array_position(reverse({pieces}), {last_token})"
-    trimmed = f"trim(TRAILING {separator} FROM {text})"
-    return f"""
-        CASE WHEN {text} = '' THEN array('')
-             WHEN length({separator}) > 1 THEN slice({pieces}, 1, int(coalesce({kept}, 0)))
-             WHEN {trimmed} = '' THEN array()
-             ELSE split({trimmed}, {pattern})
-        END"""
-
-
 def record_text(name: str, *fields: Column | str) -> Column:
     """A record in the form `Name(a,b,c)`, without spaces or quoting."""
     return F.concat(F.lit(f"{name}("), F.concat_ws(",", *fields), F.lit(")"))

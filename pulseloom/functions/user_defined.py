@@ -2,11 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.text import tokens_sql
-
 # The id hash: the multiplier of the polynomial string hash, and the offset of the scaled result.
 HASH_BASE = 31
 HASH_OFFSET = -10_000
@@ -51,19 +49,34 @@ def register_token_table(spark: SparkSession, name: str = "split_tokens") -> Non
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING, separator STRING)
         RETURNS TABLE (token_no INT, word STRING, word_length INT)
-        RETURN SELECT {_token_rows_sql("text", "separator")}""")
+        RETURN SELECT inline(transform(
+            {_tokens_sql("text", "separator")}, (word, at) -> struct(at + 1, word, length(word))
+        ))""")
 
 
-def token_rows(column: str, separator: str):
-    """The same table function as a generator for `DataFrame.select`."""
+def join_tokens(rows: DataFrame, column: str, separator: str) -> DataFrame:
+    """The same lateral join for a DataFrame: each row once per token of `column`."""
     if not separator:
         raise ValueError("the separator must not be empty")
-    literal = f"string(X'{separator.encode().hex()}')"
-    return F.expr(_token_rows_sql(f"`{column}`", literal))
+    tokens = F.expr(_tokens_sql(f"`{column}`", f"string(X'{separator.encode().hex()}')"))
+    joined = rows.select("*", F.posexplode(tokens).alias("token_no", "word"))
+    return joined.withColumns({"token_no": F.col("token_no") + 1, "word_length": F.length("word")})
+
 
+def _tokens_sql(text: str, separator: str) -> str:
+    """SQL for the array of tokens between literal separators; both arguments are SQL too.
 
-def _token_rows_sql(text: str, separator: str) -> str:
-    return f"""inline(transform(
-        {tokens_sql(text, separator)},
-        (token, place) -> struct(place + 1 AS token_no, token AS word, length(token) AS word_length)
-    ))"""
+    Empty tokens at the end are dropped, while leading and inner ones stay. So a text of only
+    separators has no tokens, but the empty text has one, itself.
+    """
+    pattern = rf"regexp_replace({separator}, r'[\\.$|()\[{{^?*+]', r'\\$0')"
+    pieces = f"split({text}, {pattern})"
+    last_token = f"try_element_at(array_remove({pieces}, ''), -1)"
+    kept = f"size({pieces}) + 1 - array_position(reverse({pieces}), {last_token})"
+    trimmed = f"trim(TRAILING {separator} FROM {text})"
+    return f"""
+        CASE WHEN {text} = '' THEN array('')
+             WHEN length({separator}) > 1 THEN slice({pieces}, 1, int(coalesce({kept}, 0)))
+             WHEN {trimmed} = '' THEN array()
+             ELSE split({trimmed}, {pattern})
+        END"""

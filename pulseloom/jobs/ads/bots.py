@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pulseloom.functions.time import DAY, HOUR, MINUTE, seconds_between, window_start
 from pulseloom.jobs.ads.cap import CLICKER, DAILY_CAP, REQUIRED
 from pulseloom.operators.scoring import fit_and_score
-from pulseloom.operators.timeline import Timeline
+from pulseloom.operators.timeline import EVENT_ORDER, Timeline
 from pulseloom.plans.reuse import cached
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sources.tables import AD_CLICK_LOG, EVENT_ORDER, USER_BEHAVIOR
+from pulseloom.sources.tables import AD_CLICK_LOG, USER_BEHAVIOR
 
 QUICK_GAP = 5 * MINUTE
 

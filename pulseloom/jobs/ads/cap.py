@@ -10,10 +10,10 @@ from pulseloom.functions import all_present
 from pulseloom.functions.time import DAY, HOUR, MINUTE, window_end
 from pulseloom.operators.ranking import first_per_group
 from pulseloom.operators.sliding import SlidingWindows
-from pulseloom.operators.timeline import Over, Timeline, count
+from pulseloom.operators.timeline import ARRIVAL_ORDER, Over, Timeline, count
 from pulseloom.plans.reuse import cached
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sources.tables import AD_CLICK_LOG, ARRIVAL_ORDER
+from pulseloom.sources.tables import AD_CLICK_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay

@@ -51,4 +51,4 @@ def disorder_tradeoff(
         )
         return totals.select(F.lit(log.name).alias("log_name"), F.inline("outcomes"), "total_rows")
 
-    return reduce(DataFrame.unionByName, map(tradeoff, logs))
+    return reduce(DataFrame.unionByName, map(tradeoff, logs)).where("total_rows > 0")

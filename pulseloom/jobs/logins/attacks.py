@@ -7,40 +7,42 @@ from pulseloom.jobs.logins.failures import is_failure
 from pulseloom.operators.components import connected_components
 from pulseloom.plans.reuse import stored
 from pulseloom.sources.tables import LOGIN_LOG
+from pulseloom.storage import Location, scratch_folder
 
 
 def login_attack_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each account with a failure its campaign, over any number of shared addresses.
-
-    The users of an address are each linked to its smallest user, not to one another, so even a
-    gateway that everyone shares adds only one edge per user.
-    """
+    """Give each account with a failure its campaign, over any number of shared addresses."""
     failures = LOGIN_LOG.read(spark, input_dir).where(
         is_failure() & F.isnotnull("user_id") & (F.col("ip") != "")
     )
-    links = stored(failures.groupBy("user_id", "ip").agg(F.count("*").alias("failures")))
-    owners = stored(links.groupBy("ip").agg(F.min("user_id").alias("owner")))
-    edges = links.join(owners, "ip").selectExpr("user_id AS a", "owner AS b")
-    components = connected_components(edges).withColumnRenamed("node", "user_id")
-
-    # An address is counted at its smallest user, and so once in its group.
-    owned = owners.selectExpr("owner AS user_id", "0L AS failures", "1 AS ips")
-    users = (
-        links.selectExpr("user_id", "failures", "0 AS ips")
-        .unionByName(owned)
-        .groupBy("user_id")
-        .agg(F.sum("failures").alias("failures"), F.sum("ips").alias("ips"))
-    )
-    members = stored(
-        users.join(components, "user_id", "left").withColumn(
-            "component", F.coalesce("component", "user_id")
-        )
-    )
+    with scratch_folder(spark) as scratch:
+        members = stored(_members(failures, scratch))
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"),
         F.count("*").alias("group_users"),
         F.sum("ips").alias("group_ips"),
         F.sum("failures").alias("group_failures"),
     )
+    # Between two stored tables, adaptive execution can split a campaign that holds most users.
     labelled = members.select("user_id", "component").join(stored(groups), "component")
     return labelled.drop("component")
+
+
+def _members(failures: DataFrame, scratch: Location) -> DataFrame:
+    """Each user's `component`, `failures` and `ips`, the addresses whose smallest user they are.
+
+    The users of an address are each linked to that owner, not to one another, so even a gateway
+    that everyone shares adds only one edge per user.
+    """
+    links = stored(failures.groupBy("user_id", "ip").agg(F.count("*").alias("failures")), scratch)
+    owners = stored(links.groupBy("ip").agg(F.min("user_id").alias("owner")), scratch)
+    edges = links.join(owners, "ip").selectExpr("user_id AS a", "owner AS b")
+    components = connected_components(edges, scratch).withColumnRenamed("node", "user_id")
+    return (
+        links.selectExpr("user_id", "failures", "0 AS ips")
+        .unionByName(owners.selectExpr("owner AS user_id", "0L AS failures", "1 AS ips"))
+        .groupBy("user_id")
+        .agg(F.sum("failures").alias("failures"), F.sum("ips").alias("ips"))
+        .join(components, "user_id", "left")
+        .withColumn("component", F.coalesce("component", "user_id"))
+    )

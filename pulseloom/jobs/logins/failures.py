@@ -12,9 +12,9 @@ from pulseloom.functions import all_present
 from pulseloom.functions.time import shifted
 from pulseloom.operators.lateness import with_row_watermark
 from pulseloom.operators.patterns import back_to_back, bursts, disjoint_pairs
-from pulseloom.operators.timeline import Timeline
+from pulseloom.operators.timeline import EVENT_ORDER, Timeline
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sources.tables import EVENT_ORDER, LOGIN_LOG
+from pulseloom.sources.tables import LOGIN_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay

@@ -11,10 +11,10 @@ from pulseloom.functions import all_present
 from pulseloom.functions.time import shifted
 from pulseloom.jobs.orders.status import CREATE, PAY, TIMEOUT, is_create
 from pulseloom.operators.patterns import followed_by
-from pulseloom.operators.timeline import Timeline
+from pulseloom.operators.timeline import EVENT_ORDER, Timeline
 from pulseloom.plans.reuse import cached
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sources.tables import EVENT_ORDER, ORDER_LOG
+from pulseloom.sources.tables import ORDER_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay

@@ -7,9 +7,9 @@ from pulseloom.functions.time import seconds_between, shifted
 from pulseloom.jobs.sensors.readings import READING, SENSOR, usable_readings, usable_stream
 from pulseloom.operators.ranking import last_per_group
 from pulseloom.operators.sorted_groups import keep_spaced
-from pulseloom.operators.timeline import Over, Timeline, lowest
+from pulseloom.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Over, Timeline, lowest
 from pulseloom.plans.reuse import cached
-from pulseloom.sources.tables import ARRIVAL_ORDER, EVENT_ORDER, SENSOR_READINGS
+from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay

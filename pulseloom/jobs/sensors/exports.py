@@ -83,7 +83,7 @@ def sensor_table_upsert(
 ) -> DataFrame:
     """Replay the readings through `live_temperature_table`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
-    return replay.through(live_temperature_table, output_dir, **options)
+    return replay.through(live_temperature_table, output_dir, **{"min_deliveries": 3, **options})
 
 
 def live_temperature_hash(

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.jobs.sensors.readings import SENSOR, usable_readings
-from pulseloom.operators.timeline import Timeline
+from pulseloom.operators.timeline import EVENT_ORDER, Timeline
 from pulseloom.plans.reuse import stored
-from pulseloom.sources.tables import EVENT_ORDER
 
 MIN_PAIRS = 30
 

@@ -16,10 +16,10 @@ from pulseloom.jobs.sensors.readings import (
 )
 from pulseloom.jobs.sensors.windows import WINDOW_SECONDS
 from pulseloom.operators.lateness import CORRECTION, LATE, with_row_watermark, with_timeliness
-from pulseloom.operators.timeline import Timeline, count, lowest
+from pulseloom.operators.timeline import ARRIVAL_ORDER, Timeline, count, lowest
 from pulseloom.plans.reuse import cached, stored
 from pulseloom.sinks.tables import KeyedStore
-from pulseloom.sources.tables import ARRIVAL_ORDER, SENSOR_READINGS
+from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import LATE_OUTPUT, Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay

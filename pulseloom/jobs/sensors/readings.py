@@ -16,7 +16,6 @@ READING = ("seq", "sensor_id", "ts", "temperature")
 # Readings above this many degrees are high.
 HIGH_THRESHOLD = 30.0
 WATCHED_SENSOR = "sensor_1"
-VIEW_NAME = "sensor"
 
 
 def is_usable() -> Column:
@@ -32,7 +31,7 @@ def usable_stream(job: StreamJob, input_dir: str) -> DataFrame:
     return job.read(SENSOR_READINGS, input_dir).where(is_usable()).select(*READING)
 
 
-def register_view(readings: DataFrame, name: str = VIEW_NAME) -> DataFrame:
+def register_view(readings: DataFrame, name: str) -> DataFrame:
     """Make `readings` available to SQL, with `ts` also as the timestamp `event_time`."""
     view = readings.withColumn("event_time", event_time("ts"))
     view.createOrReplaceTempView(name)

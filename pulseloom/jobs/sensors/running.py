@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pulseloom.jobs.sensors.readings import SENSOR, register_view, usable_readings, usable_stream
 from pulseloom.operators.ranking import last_per_group
-from pulseloom.operators.timeline import IS_OVERLAP, Timeline, lowest
+from pulseloom.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, IS_OVERLAP, Timeline, lowest
 from pulseloom.plans.segments import SEGMENT
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sources.tables import ARRIVAL_ORDER, EVENT_ORDER, SENSOR_READINGS
+from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
@@ -150,7 +150,7 @@ def sensor_moving_average(
 ) -> DataFrame:
     """Publish each reading's moving average, by table expressions or by SQL."""
     with JobRun(spark, output_dir) as run:
-        view = register_view(usable_readings(spark, input_dir))
+        view = register_view(usable_readings(spark, input_dir), "usable_readings")
         if use_sql:
             timeline = Timeline.of(view, SENSOR, EVENT_ORDER, reach=preceding)
             timeline.overlapping(preceding).createOrReplaceTempView("sensor_segments")

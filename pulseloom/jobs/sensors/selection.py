@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions import all_present
 from pulseloom.functions.numbers import exceeds
-from pulseloom.functions.user_defined import register_token_table, scaled_hash, token_rows
+from pulseloom.functions.user_defined import join_tokens, register_token_table, scaled_hash
 from pulseloom.jobs.sensors.readings import HIGH_THRESHOLD, READING, WATCHED_SENSOR, register_view
 from pulseloom.operators.custom import Mapper, map_rows
 from pulseloom.operators.routing import HIGH, LOW, high_or_low, unite_branches
@@ -17,10 +17,10 @@ from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 
 ONE_SENSOR_SQL = "SELECT seq, sensor_id, temperature FROM sensor WHERE sensor_id = :sensor_id"
-ID_HASH_SQL = "SELECT seq, sensor_id, ts, id_hash(sensor_id) AS id_hash FROM sensor"
+ID_HASH_SQL = "SELECT seq, sensor_id, ts, id_hash(sensor_id) AS id_hash FROM sensor_ids"
 ID_TOKENS_SQL = """
     SELECT seq, sensor_id, ts, token_no, word, word_length
-    FROM sensor, LATERAL split_tokens(sensor_id, :separator)"""
+    FROM sensor_ids, LATERAL split_tokens(sensor_id, :separator)"""
 
 _MEASURED = ("sensor_id", "ts", "temperature")
 
@@ -35,7 +35,8 @@ def sensor_select_sql(
 ) -> DataFrame:
     """Select one sensor's temperatures from the view `sensor`, by SQL or by table expressions."""
     with JobRun(spark, output_dir) as run:
-        view = register_view(run.complete_rows(SENSOR_READINGS.read(spark, input_dir), *_MEASURED))
+        readings = SENSOR_READINGS.read(spark, input_dir)
+        view = register_view(run.complete_rows(readings, *_MEASURED), "sensor")
         if use_sql:
             chosen = spark.sql(ONE_SENSOR_SQL, {"sensor_id": sensor_id})
         else:
@@ -113,7 +114,7 @@ def sensor_id_hash(
     id_hash = spark.udf.register("id_hash", scaled_hash(factor))
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
-        view = register_view(run.complete_rows(readings, "sensor_id", "ts"))
+        view = register_view(run.complete_rows(readings, "sensor_id", "ts"), "sensor_ids")
         if use_sql:
             hashed = spark.sql(ID_HASH_SQL)
         else:
@@ -134,11 +135,11 @@ def sensor_id_tokens(
     register_token_table(spark, "split_tokens")
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
-        view = register_view(run.complete_rows(readings, "sensor_id", "ts"))
+        view = register_view(run.complete_rows(readings, "sensor_id", "ts"), "sensor_ids")
         if use_sql:
             tokens = spark.sql(ID_TOKENS_SQL, {"separator": separator})
         else:
-            tokens = view.select("seq", "sensor_id", "ts", token_rows("sensor_id", separator))
+            tokens = join_tokens(view.select("seq", "sensor_id", "ts"), "sensor_id", separator)
         run.write("tokens", tokens)
     return run.read("tokens")
 

@@ -26,7 +26,7 @@ WINDOW_READINGS = 10
 TUMBLING_AVERAGE_SQL = """
     SELECT sensor_id, try_add(ts, :size - pmod(ts, :size)) AS window_end,
            count(*) AS readings, avg(temperature) AS avg_temperature
-    FROM sensor
+    FROM usable_readings
     GROUP BY sensor_id, window_end"""
 
 
@@ -55,7 +55,7 @@ def sensor_tumbling_average(
 ) -> DataFrame:
     """Publish each sensor's count and mean per window, by table expressions or by SQL."""
     with JobRun(spark, output_dir) as run:
-        view = register_view(usable_readings(spark, input_dir))
+        view = register_view(usable_readings(spark, input_dir), "usable_readings")
         if use_sql:
             averages = spark.sql(TUMBLING_AVERAGE_SQL, {"size": size})
         else:

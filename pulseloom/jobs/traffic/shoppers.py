@@ -7,9 +7,9 @@ from pulseloom.functions import all_present
 from pulseloom.functions.time import MINUTE
 from pulseloom.jobs.traffic.views import BUY, VIEW, is_behavior
 from pulseloom.operators.patterns import followed_by
-from pulseloom.operators.timeline import Timeline
+from pulseloom.operators.timeline import EVENT_ORDER, Timeline
 from pulseloom.operators.windows import with_session_start
-from pulseloom.sources.tables import EVENT_ORDER, USER_BEHAVIOR
+from pulseloom.sources.tables import USER_BEHAVIOR
 
 
 def user_sessions(spark: SparkSession, input_dir: str, *, gap: int = 30 * MINUTE) -> DataFrame:

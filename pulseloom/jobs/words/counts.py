@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.text import tokens_sql, without_carriage_return
+from pulseloom.functions.text import without_carriage_return
+from pulseloom.functions.user_defined import join_tokens
 from pulseloom.operators.timeline import Timeline, count, total
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sinks.tables import KeyedStore
@@ -18,9 +19,8 @@ def tokenize(lines: DataFrame) -> DataFrame:
 
     A leading or doubled space gives the empty word, as does an empty line; trailing spaces do not.
     """
-    tokens = F.posexplode(F.expr(tokens_sql("line", "' '"))).alias("place", "word")
-    words = lines.withColumn("line", without_carriage_return("line")).select("seq", tokens)
-    return words.selectExpr("seq", "place + 1 AS token_no", "word")
+    trimmed = lines.withColumn("line", without_carriage_return("line"))
+    return join_tokens(trimmed, "line", " ").select("seq", "token_no", "word")
 
 
 def _occurrences(words: DataFrame) -> DataFrame:

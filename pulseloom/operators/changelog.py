@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.timeline import Timeline, total
-from pulseloom.sources.tables import ARRIVAL_ORDER
+from pulseloom.operators.timeline import ARRIVAL_ORDER, Timeline, total
 
 
 def count_changelog(events: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

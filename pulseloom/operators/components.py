@@ -15,22 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.plans.reuse import stored
+from pulseloom.storage import Location
 
 # A task follows links among this many Arrow batches at a time, two million edges by default.
 BATCHES_PER_CHUNK = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Location | None = None) -> DataFrame:
     """For `bigint` edges `(a, b)`, each linked `node` with its `component`, one of its nodes.
 
-    Both sides of the joins are stored tables, so adaptive execution can split a hub's edges.
+    Each pass is stored, in `scratch` if that is given. So both sides of its joins are plain tables,
+    and adaptive execution can split a hub's edges.
     """
-    edges = _simplified(edges)
+    edges = stored(_simplified(edges), scratch)
     passes = []
     while not edges.isEmpty():
-        leaders = stored(_leaders(edges, seed=len(passes)))
+        leaders = stored(_leaders(edges, seed=len(passes)), scratch)
         passes.append(leaders)
-        edges = _simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders))
+        edges = stored(_simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders)), scratch)
     labels = edges.toDF("node", "component").limit(0)
     for leaders in reversed(passes):
         merged_later = labels.withColumnRenamed("node", "leader")
@@ -41,9 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """Store the edges without loops and repeats."""
+    """The edges without loops and repeats."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return stored(ordered.distinct())
+    return ordered.distinct()
 
 
 def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:

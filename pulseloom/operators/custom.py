@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.time import window_end
+from pulseloom.functions.time import window_end, window_start
 from pulseloom.operators.sorted_groups import Batches, reduce_sorted_groups
 from pulseloom.plans.segments import SEGMENT, plan_segments
 
@@ -123,7 +123,8 @@ def apply_to_windows(
     """Call `function` with the key, bounds and rows of each tumbling window.
 
     The columns are `keys`, `window_start`, `window_end` and those of the function. Rows are
-    streamed in no particular order, so a window need not fit in memory.
+    streamed in no particular order, so a window need not fit in memory. A time so extreme that
+    its window's bounds exceed 64 bits is in no window.
     """
     groups = [*keys, "window_end"]
 
@@ -134,7 +135,8 @@ def apply_to_windows(
 
         return reduce_sorted_groups(rows.repartition(*by), by, call, schema)
 
-    windowed = events.withColumn("window_end", window_end("ts", size))
+    has_bounds = window_start("ts", size).isNotNull() & window_end("ts", size).isNotNull()
+    windowed = events.where(has_bounds).withColumn("window_end", window_end("ts", size))
     sharing = function.sharing
     if sharing and (segments := plan_segments(windowed, groups, sharing.order)):
         busy = segments.number(windowed.where(segments.is_busy))

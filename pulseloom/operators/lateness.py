@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.time import shifted, window_end
-from pulseloom.operators.timeline import Over, Timeline, highest
-from pulseloom.sources.tables import ARRIVAL_ORDER
+from pulseloom.operators.timeline import ARRIVAL_ORDER, Over, Timeline, highest
 
 ON_TIME, CORRECTION, LATE = "on_time", "correction", "late"
 

@@ -1,9 +1,9 @@
 """Counts and rankings over sliding windows, without copying each row into each of its windows.
 
 Spark's `window(ts, size, slide)` makes `size / slide` copies of every row before the shuffle. Here
-windows are numbered, and a row is a *span* of window numbers. Only the points where a key's count
-changes are shuffled, about two per row at most, and a running sum turns them into *stretches* of
-windows with one count. Single windows appear only in the result.
+windows are numbered, and a row is a *span* of window numbers. Equal spans are added up, and a
+running sum over the points where they begin and end gives *stretches* of windows with one count.
+Single windows appear only in the result.
 """
 
 import math
@@ -90,25 +90,26 @@ class SlidingWindows:
         rise_and_fall = f"""stack(2,
             greatest(first, block * {length}), weight,
             least(last + 1, (block + 1) * {length}), -weight) AS (first, change)"""
-        changes = (
-            spans.withColumn("block", blocks)
-            .select(*keys, "block", F.expr(rise_and_fall))
-            .groupBy(*keys, "block", "first")
-            .agg(F.sum("change").alias("change"))
-        )
+        parts = merged(spans, keys).withColumn("block", blocks)
+        changes = parts.select(*keys, "block", F.expr(rise_and_fall))
         block = Window.partitionBy(*keys, "block").orderBy("first")
         return changes.select(
             *keys,
             "first",
             (F.lead("first").over(block) - 1).alias("last"),
             F.sum("change").over(block.rowsBetween(Window.unboundedPreceding, 0)).alias("weight"),
-        ).where("weight > 0")
+        ).where("weight > 0 AND first <= last")
 
     def _per_window(self, stretches: DataFrame) -> DataFrame:
         windows = stretches.withColumn("number", F.explode(F.sequence("first", "last")))
         return windows.withColumn("window_end", self.end_of("number"))
 
 
+def merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up each key's equal spans."""
+    return spans.groupBy(*keys, "first", "last").agg(F.sum("weight").alias("weight"))
+
+
 def _aligned_parts(stretches: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
     """Cut each stretch into the fewest ranges of 2**level windows that start at a multiple of that.
 

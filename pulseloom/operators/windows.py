@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.time import floor_div, seconds_between
-from pulseloom.operators.timeline import Timeline, highest, total
-from pulseloom.sources.tables import ARRIVAL_ORDER, EVENT_ORDER
+from pulseloom.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline, highest, total
 
 
 def with_session_start(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

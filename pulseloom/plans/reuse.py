@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.storage import output_folder
+from pulseloom.storage import Location, OwnFolder, shared_folder
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,13 +19,14 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which outlives any executor.
 
     Like `checkpoint`, this cuts the lineage. It also gives the planner the true size, whereas a
-    checkpoint keeps the estimate, which multiplies with every join of a loop.
+    checkpoint keeps the estimate, which multiplies with every join of a loop. A table that is
+    needed only for a while goes into a `scratch` folder.
     """
-    path = output_folder(rows.sparkSession).path
+    path = OwnFolder(scratch or shared_folder(rows.sparkSession), "pulseloom").location.path
     rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

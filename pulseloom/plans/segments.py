@@ -49,8 +49,8 @@ class Segments:
         rows, bits = rows.withColumns({"_position": position, "_bits": F.lit(0)}), F.col("_bits")
         for power in reversed(range(len(self.cuts).bit_length())):
             probe = F.get(self._literal(self.cuts[2**power - 1 :: 2 ** (power + 1)]), bits)
-            is_past = F.when(F.col("_position") >= probe, 1).otherwise(0)
-            rows = rows.withColumn("_bits", 2 * bits + is_past)
+            is_past = (F.col("_position") >= probe).eqNullSafe(True).cast("int")
+            rows = rows.withColumn("_bits", F.shiftleft(bits, 1).bitwiseOR(is_past))
         # The optimizer must not substitute the steps into one another: that doubles with each.
         return with_columns_once(rows, **{SEGMENT: bits}).drop("_position", "_bits")
 

@@ -38,8 +38,8 @@ class AppendTable:
             # Stateful operators upstream commit their state only if the batch is read.
             rows.write.save(format="noop", mode="append")
             return
-        draft = draft_folder(self.location)
-        rows.select(*self.schema.names).write.parquet(draft.location.path, mode="append")
+        with draft_folder(self.location) as draft:
+            rows.select(*self.schema.names).write.parquet(draft.location.path, mode="append")
         draft.publish_as(target)
 
     def batch_ids(self) -> list[int]:

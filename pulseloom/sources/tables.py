@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.storage import Location
 
-ARRIVAL_ORDER = ("seq",)
-EVENT_ORDER = ("ts", "seq")
-
 
 @dataclass(frozen=True)
 class Table:

@@ -73,11 +73,21 @@ class Location:
 
 
 class OwnFolder:
-    """A folder under a fresh name that this run makes. Nothing else can be removed."""
+    """A folder under a fresh name that this run makes. Nothing else is ever removed.
+
+    As a context manager, it is removed if the block fails.
+    """
 
     def __init__(self, parent: Location, prefix: str):
         self.location = (parent / f"{prefix}-{uuid.uuid4().hex}").create()
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is not None:
+            self.remove()
+
     def publish_as(self, target: Location) -> None:
         """Show the finished content under its lasting name, all at once."""
         self.location.move_to(target)

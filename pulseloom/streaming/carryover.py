@@ -138,8 +138,7 @@ def run_with_carryover(
         if version.exists():
             return
         old = json.loads((inherited / _FRONTIER_FILE).read_text()) if batch_id else -math.inf
-        draft = draft_folder(versions)
-        with cached(delivered):
+        with draft_folder(versions) as draft, cached(delivered):
             extremes = F.min(clock.column), F.max(clock.column), F.max(_IS_END)
             low, high, is_end = delivered.agg(*extremes).first()
             reached = old if high is None else max(old, high - clock.lag)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,8 +26,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Spark follows each move of the watermark with a batch without data, to emit what became final.
-SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# A query copies the session's settings as it starts, so jobs in other threads must take turns.
+_STARTING = threading.Lock()
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +40,18 @@ class Schedule:
 
     `every` is an interval such as `"10 seconds"` and keeps the job running. `max_files` limits the
     files per micro-batch. `end_of_input` says that nothing more will come, which closes all open
-    windows and reaches all deadlines.
+    windows and reaches all deadlines. `more_soon` says the opposite, so results that the last rows
+    made final may wait for the next run, which saves a micro-batch.
     """
 
     every: str | None = None
     max_files: int | None = None
     end_of_input: bool = False
+    more_soon: bool = False
 
     def __post_init__(self) -> None:
-        if self.every and self.end_of_input:
-            raise ValueError("a job that keeps running has no end of input")
+        if self.end_of_input and (self.every or self.more_soon):
+            raise ValueError("a job that expects more input cannot end it")
 
 
 CATCH_UP = Schedule()
@@ -128,13 +133,17 @@ class StreamJob:
     def _run_queries(self) -> None:
         every = self.schedule.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # Adaptive execution cannot merge state partitions, so their number follows the cluster.
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        if not self._holds_output_back:
-            settings |= SKIP_EMPTY_BATCHES
+        # Spark emits what a move of the watermark made final in a further batch without data.
+        needs_empty_batches = self._holds_output_back and not self.schedule.more_soon
+        settings = {
+            **_STATE_SETTINGS,
+            _EMPTY_BATCHES_SETTING: str(needs_empty_batches),
+            # Adaptive execution cannot merge state partitions, so their number follows the cluster.
+            "spark.sql.shuffle.partitions": str(parallelism(self.spark)),
+        }
         queries: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, settings):
+            with _STARTING, default_settings(self.spark, settings):
                 for writer in self._writers:
                     queries.append(writer.trigger(**trigger).start())
             running = queries

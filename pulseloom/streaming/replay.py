@@ -12,10 +12,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.session import default_settings, open_writers, parallelism
+from pulseloom.session import open_writers, parallelism
 from pulseloom.sources.tables import Table
 from pulseloom.storage import Location, output_folder, scratch_folder
-from pulseloom.streaming.job import SKIP_EMPTY_BATCHES, Schedule
+from pulseloom.streaming.job import Schedule
 
 BYTES_PER_TASK = 256 * 2**20
 MAX_DELIVERIES = 256
@@ -65,10 +65,9 @@ class Replay:
         with scratch_folder(spark) as scratch:
             inbox = (scratch / "inbox").path
             for number in self._deliver(logs, deliveries, scratch / "waiting", inbox):
-                schedule = Schedule(end_of_input=number == deliveries - 1)
-                # Until the end, the next delivery's batch acts on the watermark soon enough.
-                with default_settings(spark, {} if schedule.end_of_input else SKIP_EMPTY_BATCHES):
-                    result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
+                is_last = number == deliveries - 1
+                schedule = Schedule(end_of_input=is_last, more_soon=not is_last)
+                result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
         return result
 
     def _deliver(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.sliding import SlidingWindows
+from pulseloom.operators.sliding import SlidingWindows, merged
 from pulseloom.streaming.carryover import MicroBatch
 
 
@@ -25,7 +25,6 @@ def closing_spans(
     still_open = spans.where(F.col("last") > last_closed).withColumn(
         "first", F.greatest("first", F.lit(last_closed + 1))
     )
-    merged = still_open.groupBy(*keys, "first", "last").agg(F.sum("weight").alias("weight"))
-    batch.carry("open_windows", merged)
+    batch.carry("open_windows", merged(still_open, keys))
     closing = spans.where(F.col("first") <= last_closed)
     return closing.withColumn("last", F.least("last", F.lit(last_closed)))

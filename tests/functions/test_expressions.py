@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions import time
 from pulseloom.functions.numbers import decimal_text, exceeds, parse_double, parse_integer
 from pulseloom.functions.text import utf8_text, without_carriage_return
-from pulseloom.functions.user_defined import register_token_table, scaled_hash, token_rows
+from pulseloom.functions.user_defined import join_tokens, register_token_table, scaled_hash
 from tests.support.compare import rows_of
 
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -124,5 +124,5 @@ def test_tokens_are_the_same_in_expressions_and_sql(spark, separator):
     register_token_table(spark, "pieces")
     sql = "SELECT * FROM {rows}, LATERAL pieces(x, :separator)"
     lateral = spark.sql(sql, {"separator": separator}, rows=rows)
-    assert rows_of(rows.select("x", token_rows("x", separator))) == sorted(expected)
+    assert rows_of(join_tokens(rows, "x", separator)) == sorted(expected)
     assert rows_of(lateral) == sorted(expected)

@@ -73,7 +73,8 @@ def test_upserts_keep_the_latest_row_of_each_key_across_snapshots(spark, out):
 @pytest.mark.parametrize("separator", ["|", ","])
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.text(), min_size=40))
-@example(texts=["", " ", " a ", None, "\\N", 'a|b,"c', "a\r\nb", "%41+", "#", "\ufeffa", "\0", "探🌡"])
+@example(texts=["", " ", " a ", None, "\\N", 'a|b,"c', "a\r\nb", "%41+"])
+@example(texts=["#", "\ufeffa", "\0", "探🌡"])
 def test_delimited_tables_return_every_value_unchanged(spark, separator, texts):
     schema = "text string, number bigint, value double"
     rows = [(text, 2**62 + 1, value) for text in texts for value in (0.1, math.nan, None)]
