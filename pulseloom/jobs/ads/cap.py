@@ -50,12 +50,20 @@ def _alerts(numbered: DataFrame, cap: int, *details: str) -> DataFrame:
 
 
 def ad_click_cap(spark: SparkSession, input_dir: str, *, cap: int = DAILY_CAP) -> DataFrame:
-    """Produce the cleaned click log, which holds only the clicks under the cap."""
+    """Produce the cleaned click log, which holds only the clicks under the cap.
+
+    This is the log to bill and rank from. The clicks are unchanged, and `click_no` is their place
+    among that user's clicks on that ad that day.
+    """
     return passed_clicks(AD_CLICK_LOG.read(spark, input_dir), cap).drop("day_end")
 
 
 def ad_click_blacklist(spark: SparkSession, input_dir: str, *, cap: int = DAILY_CAP) -> DataFrame:
-    """List who went over the cap on which ad, when and by how much, and when the block ends."""
+    """List who went over the cap on which ad, when and by how much, and when the block ends.
+
+    `alert_seq` and `alert_ts` belong to the first click over the cap, `dropped_clicks` counts all
+    such clicks, and `blocked_until` is the next UTC midnight.
+    """
     clicks = _with_day(AD_CLICK_LOG.read(spark, input_dir))
     timeline = Timeline.of(clicks, _CLICKER_DAY, ARRIVAL_ORDER)
     numbered = timeline.aggregate(click_no=count(), clicks=count(Over.ALL)).rows
@@ -66,7 +74,11 @@ def ad_click_blacklist(spark: SparkSession, input_dir: str, *, cap: int = DAILY_
 def ad_click_capped_sliding(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cap: int = DAILY_CAP
 ) -> DataFrame:
-    """Cap the clicks, publish the blacklist, and count the passed clicks in sliding hours."""
+    """Cap the clicks, publish the blacklist, and count the passed clicks in sliding hours.
+
+    A flood then cannot distort the counts. The table `window_counts` has `user_id`, `ad_id`,
+    `window_end` and `clicks`, and `blacklist` has one alert per user, ad and day over the cap.
+    """
     with JobRun(spark, output_dir) as run:
         clicks = run.complete_rows(AD_CLICK_LOG.read(spark, input_dir), *REQUIRED)
         with cached(passed_clicks(clicks.select("seq", *REQUIRED), cap + 1)) as numbered:
@@ -124,6 +136,6 @@ def live_click_guard(
 def ad_click_guard_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the click log through `live_click_guard`."""
+    """Capped clicks per sliding hour, by replaying the log through `live_click_guard`."""
     replay = Replay(spark, input_dir, [AD_CLICK_LOG], cover_disorder=True)
     return replay.through(live_click_guard, output_dir, **options)

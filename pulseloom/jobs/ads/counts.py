@@ -35,7 +35,11 @@ def ad_click_sliding(
     size: int = 10 * MINUTE,
     slide: int = 5,
 ) -> DataFrame:
-    """Publish, for every five seconds, each user's clicks on each ad in the past ten minutes."""
+    """Publish, for every five seconds, each user's clicks on each ad in the past ten minutes.
+
+    No cap applies, so this shows a flood as it builds up. The table `window_counts` has the `keys`,
+    `window_end` and `clicks`.
+    """
     windows = SlidingWindows(size, slide)
     with JobRun(spark, output_dir) as run:
         clicks = run.complete_rows(AD_CLICK_LOG.read(spark, input_dir), *keys, "ts")
@@ -73,7 +77,7 @@ def live_click_counts(
 def ad_click_sliding_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the click log through `live_click_counts`."""
+    """Clicks per user, ad and window, by replaying the log through `live_click_counts`."""
     replay = Replay(spark, input_dir, [AD_CLICK_LOG], cover_disorder=True)
     return replay.through(live_click_counts, output_dir, **options)
 
@@ -86,7 +90,11 @@ def province_ad_aggregate(
     keys: Sequence[str] = ("province", "ad_id"),
     size: int = 10 * MINUTE,
 ) -> DataFrame:
-    """Run `aggregate` over keyed windows; by default, count clicks per province and ad."""
+    """Run `aggregate` over keyed windows; by default, count clicks per province and ad.
+
+    This is the hook for figures that Spark's own aggregates cannot express. One row per group: the
+    `keys`, `window_end` and the aggregate's columns.
+    """
     clicks = AD_CLICK_LOG.read(spark, input_dir).where(all_present(*keys, "ts"))
     return aggregate_windows(clicks, keys, size, aggregate)
 
@@ -94,7 +102,11 @@ def province_ad_aggregate(
 def province_top_ads(
     spark: SparkSession, input_dir: str, *, cap: int = DAILY_CAP, top: int = 3
 ) -> DataFrame:
-    """Rank each province's ads by their clicks under the cap in the past hour."""
+    """Rank each province's ads by their clicks under the cap in the past hour.
+
+    Fraud is removed first, so a flood cannot buy a place. For every five minutes: `province`,
+    `window_end`, `rank`, `ad_id` and `clicks`.
+    """
     passed = passed_clicks(AD_CLICK_LOG.read(spark, input_dir), cap).where("province IS NOT NULL")
     spans = SLIDING_HOURS.spans(passed, ["province", "ad_id"])
     return SLIDING_HOURS.top(spans, "ad_id", "clicks", top, groups=["province"])

@@ -23,7 +23,11 @@ _FILE = ["feed", "file_name"]
 def ingest_access_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load web server lines into the table `requests`, and quarantine the unreadable ones."""
+    """Load web server lines into the table `requests`, and quarantine the unreadable ones.
+
+    Later jobs then need not parse. A request has `seq`, `ip`, `user_name`, `ts`, `method` and
+    `url`, and a quarantined line has the `reason`.
+    """
     with JobRun(spark, output_dir) as run:
         parsed = parse_requests(ACCESS_LOG.read(spark, input_dir))
         run.write_all({"requests": valid(parsed), QUARANTINE: quarantined(parsed, "seq")})
@@ -47,7 +51,11 @@ def ingest_delimited_feeds(
 def ingest_files_strict(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load only the files without a single bad line, and give the verdict on every file."""
+    """Load only the files without a single bad line, and give the verdict on every file.
+
+    Use this where half a file is worse than none. The table `verdicts` has, per feed and file,
+    `total_lines`, `bad_lines`, `first_bad_seq` and `accepted`.
+    """
     with JobRun(spark, output_dir) as run, _parsed_feeds(spark, input_dir) as parsed:
         verdicts = parsed.groupBy(*_FILE).agg(
             F.count("*").alias("total_lines"),

@@ -11,7 +11,12 @@ from pulseloom.storage import Location, scratch_folder
 
 
 def login_attack_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each account with a failure its campaign, over any number of shared addresses."""
+    """Give each account with a failure its campaign, over any number of shared addresses.
+
+    An attacker who rotates addresses still reuses some, which ties the victims together. One row
+    per user: `group_id`, the group's smallest user, and its `group_users`, `group_ips` and
+    `group_failures`.
+    """
     failures = LOGIN_LOG.read(spark, input_dir).where(
         is_failure() & F.isnotnull("user_id") & (F.col("ip") != "")
     )

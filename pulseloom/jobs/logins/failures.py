@@ -38,7 +38,12 @@ def per_user(logins: DataFrame) -> Timeline:
 def login_fail_pairs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_span: int = MAX_SPAN
 ) -> DataFrame:
-    """Warn when a user's failures, taken two by two, are at most `max_span` seconds apart."""
+    """Warn when a user's failures, taken two by two, are at most `max_span` seconds apart.
+
+    Nobody retypes a password that fast. The table `alerts` has `user_id` and the `seq` and `ts` of
+    the first and the second failure. Failures at 0, 10 and 11 seconds raise nothing, because the
+    last two are in different pairs.
+    """
     with JobRun(spark, output_dir) as run:
         failures = LOGIN_LOG.read(spark, input_dir).where(is_failure())
         pairs = disjoint_pairs(per_user(run.complete_rows(failures, "user_id", "ts")), max_span)
@@ -49,7 +54,11 @@ def login_fail_pairs(
 def login_fail_bursts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_span: int = MAX_SPAN
 ) -> DataFrame:
-    """Find every run of two or three failures by one user within `max_span` seconds."""
+    """Find every run of two or three failures by one user within `max_span` seconds.
+
+    Unlike pairs, overlapping runs all count, so none is missed. The table `matches` has `user_id`,
+    the number of `failures`, and the `seq` and `ts` of the first and the last.
+    """
     with JobRun(spark, output_dir) as run:
         failures = LOGIN_LOG.read(spark, input_dir).where(is_failure())
         timeline = per_user(run.complete_rows(failures, "user_id", "ts"))
@@ -61,13 +70,21 @@ def login_fail_bursts(
 def login_fail_consecutive(
     spark: SparkSession, input_dir: str, *, max_span: int = MAX_SPAN
 ) -> DataFrame:
-    """Find each failure that another follows directly, within `max_span` seconds."""
+    """Find each failure that another follows directly, within `max_span` seconds.
+
+    This is the strictest rule: any attempt in between, such as a success, clears the suspicion. One
+    row per match: `user_id` and the `seq` and `ts` of the first and the second failure.
+    """
     logins = LOGIN_LOG.read(spark, input_dir).where(all_present("user_id", "ts"))
     return back_to_back(per_user(logins), is_failure(), max_span).withColumnsRenamed(_AS_SECOND)
 
 
 def login_watermarks(spark: SparkSession, input_dir: str, *, disorder: int = DISORDER) -> DataFrame:
-    """Trace the watermark over the login log and flag the events that `disorder` does not cover."""
+    """Trace the watermark over the login log and flag the events that `disorder` does not cover.
+
+    One row per login: `seq`, `ts`, the `watermark` at its arrival, and `is_late`, which is true at
+    or behind the watermark.
+    """
     logins = LOGIN_LOG.read(spark, input_dir).select("seq", "ts").where("ts IS NOT NULL")
     is_late = (F.col("ts") <= F.col("watermark")).eqNullSafe(True)
     return with_row_watermark(logins, disorder).withColumn("is_late", is_late)
@@ -123,6 +140,6 @@ def _unpaired(failures: DataFrame) -> DataFrame:
 def login_alerts_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the login log through `live_login_alerts`."""
+    """The alerts of all login rules, by replaying the log through `live_login_alerts`."""
     replay = Replay(spark, input_dir, [LOGIN_LOG], cover_disorder=True)
     return replay.through(live_login_alerts, output_dir, **options)

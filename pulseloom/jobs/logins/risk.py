@@ -19,7 +19,9 @@ def user_risk_daily(
 ) -> DataFrame:
     """List the users who broke the click cap or failed logins rapidly, next to their purchases.
 
-    The three logs are stacked and summed once, which needs no join.
+    The purchases help to tell a customer from an attacker. One row per such user and UTC day:
+    `capped_ads`, `dropped_clicks`, `rapid_failures` and `buys`. The three logs are stacked and
+    summed once, which needs no join.
     """
 
     def daily(table: Table) -> DataFrame:

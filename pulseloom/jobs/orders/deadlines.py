@@ -38,7 +38,11 @@ def _with_payment(events: DataFrame, timeout: int, *details: str) -> DataFrame:
 
 
 def order_pay_matches(spark: SparkSession, input_dir: str, *, timeout: int = TIMEOUT) -> DataFrame:
-    """Pair each create with the first payment that follows it before the deadline."""
+    """Pair each create with the first payment that follows it before the deadline.
+
+    These orders can be shipped. One row per such create: `order_id`, the `seq` and `ts` of both
+    events, and the payment's `tx_id`.
+    """
     creates = _with_payment(ORDER_LOG.read(spark, input_dir), timeout, "tx_id")
     return creates.where("follower IS NOT NULL").selectExpr(
         "order_id",
@@ -53,7 +57,11 @@ def order_pay_matches(spark: SparkSession, input_dir: str, *, timeout: int = TIM
 def order_pay_timeouts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, timeout: int = TIMEOUT
 ) -> DataFrame:
-    """Publish each create that no payment follows before the deadline."""
+    """Publish each create that no payment follows before the deadline.
+
+    These orders can be cancelled and their stock released. The table `timeouts` has `create_seq`,
+    `order_id`, `create_ts` and `deadline`. All deadlines count as reached.
+    """
     with JobRun(spark, output_dir) as run:
         events = run.complete_rows(ORDER_LOG.read(spark, input_dir), "order_id", "ts")
         unpaid = _with_payment(events, timeout).where("follower IS NULL")
@@ -98,6 +106,6 @@ def live_payment_deadlines(
 def order_timeouts_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the order log through `live_payment_deadlines`."""
+    """Each create's outcome, by replaying the log through `live_payment_deadlines`."""
     replay = Replay(spark, input_dir, [ORDER_LOG], cover_disorder=True)
     return replay.through(live_payment_deadlines, output_dir, **options)

@@ -48,7 +48,11 @@ def payment_receipt_match(
     *,
     tolerance: int = TOLERANCE,
 ) -> DataFrame:
-    """Publish the pairs of order events and receipts that match."""
+    """Publish the pairs of order events and receipts that match.
+
+    A pair confirms that the money arrived. The table `matches` has both rows side by side, and
+    repeated records give repeated pairs.
+    """
     with JobRun(spark, output_dir) as run:
         orders, receipts = (
             run.complete_rows(
@@ -88,7 +92,7 @@ def live_receipt_match(
 def payment_match_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the order and receipt logs through `live_receipt_match`."""
+    """Order events with their receipts, by replaying both logs through `live_receipt_match`."""
     replay = Replay(spark, input_dir, [ORDER_LOG, RECEIPT_LOG], cover_disorder=True)
     return replay.through(live_receipt_match, output_dir, **options)
 
@@ -96,7 +100,11 @@ def payment_match_stream(
 def payment_reconciliation(
     spark: SparkSession, input_dir: str, *, tolerance: int = TOLERANCE
 ) -> DataFrame:
-    """Give every payment and every receipt its number of matches, and say what is wrong with it."""
+    """Give every payment and every receipt its number of matches, and say what is wrong with it.
+
+    One row per record, with its `side`, `matches` and `status`: `matched` once, `multiple` times,
+    `outside_window` if the other side has the id only at other times, or `missing`.
+    """
     payments = ORDER_LOG.read(spark, input_dir).where(F.col("event_type") == PAY)
     sides = _both_sides(payments.select("seq", "tx_id", "ts"), RECEIPT_LOG.read(spark, input_dir))
     status = (
@@ -111,7 +119,11 @@ def payment_reconciliation(
 def order_settlement_hourly(
     spark: SparkSession, input_dir: str, *, timeout: int = TIMEOUT, tolerance: int = TOLERANCE
 ) -> DataFrame:
-    """Per hour of creation, count the orders paid in time, paid late, unpaid and receipted."""
+    """Per hour of creation, count the orders paid in time, paid late, unpaid and receipted.
+
+    A provider's outage shows as an hour with few receipts. `paid`, `paid_late` and `unpaid` add up
+    to `created`, and an order is `receipted` if any of its payments has a matching receipt.
+    """
     events = ORDER_LOG.read(spark, input_dir).where(all_present(*REQUIRED))
     counted = _with_matches(_both_sides(events, RECEIPT_LOG.read(spark, input_dir)), tolerance)
     receipted = F.bool_or(~is_create() & (F.col("matches") > 0)).alias("receipted")

@@ -49,7 +49,11 @@ def classify_orders(events: DataFrame, timeout: int = TIMEOUT, *figures: Column)
 def order_status(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, timeout: int = TIMEOUT
 ) -> DataFrame:
-    """Classify each order, publishing those paid in time apart from all others."""
+    """Classify each order, publishing those paid in time apart from all others.
+
+    One row per order: `create_ts`, `pay_ts` and `status`. The table `paid` has that status, and
+    `timeouts` has the orders that need attention: `paid_late`, `unpaid` and `pay_without_create`.
+    """
     with JobRun(spark, output_dir) as run:
         events = run.complete_rows(ORDER_LOG.read(spark, input_dir), *REQUIRED)
         with cached(classify_orders(events, timeout)) as orders:
@@ -82,7 +86,7 @@ def live_order_status(
 def order_status_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the order log through `live_order_status`."""
+    """Each order's final status, by replaying the log through `live_order_status`."""
     replay = Replay(spark, input_dir, [ORDER_LOG])
     return replay.through(live_order_status, output_dir, **options)
 

@@ -51,7 +51,11 @@ def sustained_rises(readings: DataFrame, hold: int = RISE_SECONDS) -> DataFrame:
 def sensor_alert_backfill(
     spark: SparkSession, input_dir: str, *, degrees: float = JUMP_DEGREES, hold: int = RISE_SECONDS
 ) -> DataFrame:
-    """Recompute all jump and rise alerts over the stored readings, as one table."""
+    """Recompute all jump and rise alerts over the stored readings, as one table.
+
+    Use it to see what new thresholds would have raised. One row per alert: its `kind`, the `seq` of
+    the reading that caused it, `sensor_id` and `alert_ts`.
+    """
     readings = usable_readings(spark, input_dir)
     jumped = jumps(readings, degrees).selectExpr("'jump' AS kind", "seq", *SENSOR, "ts AS alert_ts")
     risen = sustained_rises(readings, hold)
@@ -85,7 +89,7 @@ def live_jump_alerts(
 def sensor_jump_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_jump_alerts`."""
+    """Alerts for sudden temperature jumps, by replaying the log through `live_jump_alerts`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
     return replay.through(live_jump_alerts, output_dir, **options)
 
@@ -123,6 +127,6 @@ def live_rise_alerts(
 def sensor_rise_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_rise_alerts`."""
+    """Alerts for rises that last, by replaying the log through `live_rise_alerts`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
     return replay.through(live_rise_alerts, output_dir, **options)

@@ -47,7 +47,11 @@ def export_sensor_files(
     *,
     sensor_id: str = WATCHED_SENSOR,
 ) -> DataFrame:
-    """Select one sensor from a folder of comma-separated readings into another file table."""
+    """Select one sensor from a folder of comma-separated readings into another file table.
+
+    SQL sees the valid input lines as `sensor_files` and the output as `sensor_export`, which has
+    `sensor_id` and `temperature` and no header. Other lines go to `quarantine`.
+    """
     with JobRun(spark, output_dir) as run:
         parsed = parse_feed(read_lines(spark, input_dir), "sensor")
         run.write("quarantine", quarantined(parsed, "file_name"))
@@ -81,9 +85,10 @@ def live_temperature_table(
 def sensor_table_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_temperature_table`."""
+    """The latest temperatures, by replaying the log through `live_temperature_table`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
-    return replay.through(live_temperature_table, output_dir, **{"min_deliveries": 3, **options})
+    options.setdefault("min_deliveries", 3)
+    return replay.through(live_temperature_table, output_dir, **options)
 
 
 def live_temperature_hash(
@@ -109,7 +114,7 @@ def live_temperature_hash(
 def sensor_hash_store(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_temperature_hash`."""
+    """The hash's final fields, by replaying the log through `live_temperature_hash`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
     return replay.through(live_temperature_hash, output_dir, **options)
 

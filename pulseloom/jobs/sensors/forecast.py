@@ -35,7 +35,11 @@ def _fit_lines(steps: DataFrame, min_pairs: int) -> DataFrame:
 def sensor_forecast_model(
     spark: SparkSession, input_dir: str, *, min_pairs: int = MIN_PAIRS
 ) -> DataFrame:
-    """Fit each sensor's line, and predict the temperature that follows its last."""
+    """Fit each sensor's line, and predict the temperature that follows its last.
+
+    One row per sensor: its training `pairs`, the `slope` and `next_temperature`. The last two are
+    null where no line can be fitted.
+    """
     lines = _fit_lines(_with_previous(usable_readings(spark, input_dir)), min_pairs)
     return lines.selectExpr(
         *SENSOR, "pairs", "slope", "intercept + slope * last_temperature AS next_temperature"

@@ -38,7 +38,11 @@ def sensor_late_rows(
     disorder: int = DISORDER,
     lateness: int = LATENESS,
 ) -> DataFrame:
-    """Recover the readings that arrived after their window's allowed lateness ran out."""
+    """Recover the readings that arrived after their window's allowed lateness ran out.
+
+    The live window minimums leave these out. Each comes unchanged, with its `window_end` and the
+    `watermark` at its arrival.
+    """
     readings = with_row_watermark(usable_readings(spark, input_dir), disorder)
     return _late_rows(with_timeliness(readings, size, lateness))
 
@@ -56,7 +60,11 @@ def sensor_window_firings(
     disorder: int = DISORDER,
     lateness: int = LATENESS,
 ) -> DataFrame:
-    """List every version of each window's result: the first firing and one per correction."""
+    """List every version of each window's result: the first firing and one per correction.
+
+    This is the audit trail of what consumers were told. One row per version: `firing_no`, its
+    `kind`, and `min_temperature` and `last_ts` over the readings accepted until then.
+    """
     readings = with_row_watermark(usable_readings(spark, input_dir), disorder)
     accepted = with_timeliness(readings, size, lateness).where(F.col("timeliness") != LATE)
     correction = F.when(F.col("timeliness") == CORRECTION, F.col("seq")).alias("correction")
@@ -129,6 +137,6 @@ def _merge(readings: DataFrame) -> DataFrame:
 def sensor_window_min(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_window_min`."""
+    """The corrected minimum per window, by replaying the log through `live_window_min`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
     return replay.through(live_window_min, output_dir, **options)

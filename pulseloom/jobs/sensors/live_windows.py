@@ -49,7 +49,7 @@ def live_tumbling_windows(
 def sensor_tumbling_average_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_tumbling_windows`, for their counts and means."""
+    """Count and mean per window, by replaying the log through `live_tumbling_windows`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
     return replay.through(live_tumbling_windows, output_dir, **options)
 
@@ -57,7 +57,7 @@ def sensor_tumbling_average_stream(
 def sensor_window_coldest_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_tumbling_windows`, for each window's coldest reading."""
+    """Each window's coldest reading, by replaying the log through `live_tumbling_windows`."""
     options = {"reduce": coldest_reading, "size": WINDOW_SECONDS, **options}
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
     return replay.through(live_tumbling_windows, output_dir, **options)
@@ -90,7 +90,7 @@ def live_arrival_windows(
 def sensor_arrival_windows_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_arrival_windows`."""
+    """Minimums per window of arrival time, by replaying the log through `live_arrival_windows`."""
     arrival = F.unix_seconds("arrived_at")
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True, time=arrival)
     return replay.through(live_arrival_windows, output_dir, **options)
@@ -148,7 +148,7 @@ def live_sessions(
 def sensor_sessions_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_sessions`."""
+    """Each sensor's sessions, by replaying the log through `live_sessions`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
     return replay.through(live_sessions, output_dir, **options)
 
@@ -198,6 +198,6 @@ def live_count_windows(
 def sensor_count_windows_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_count_windows`."""
+    """One result per ten readings, by replaying the log through `live_count_windows`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
     return replay.through(live_count_windows, output_dir, **options)

@@ -100,7 +100,7 @@ def live_sensor_profiles(
 def sensor_state_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_sensor_profiles`."""
+    """Each sensor's final profile, by replaying the log through `live_sensor_profiles`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
     return replay.through(live_sensor_profiles, output_dir, **options)
 
@@ -126,6 +126,6 @@ def live_sensor_deadlines(
 def sensor_timer_deadlines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_sensor_deadlines`."""
+    """Deadlines that reveal silence, by replaying the log through `live_sensor_deadlines`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
     return replay.through(live_sensor_deadlines, output_dir, **options)

@@ -62,12 +62,19 @@ def running_reduce(readings: DataFrame) -> DataFrame:
 
 
 def sensor_running_min(spark: SparkSession, input_dir: str) -> DataFrame:
-    """After every reading, give the sensor's minimum so far and the time of its first reading."""
+    """After every reading, give the sensor's minimum so far and the time of its first reading.
+
+    One row per reading, in arrival order: `seq`, `sensor_id`, `first_ts` and `min_temperature`.
+    """
     return running_min(usable_readings(spark, input_dir))
 
 
 def sensor_running_coldest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """After every reading, give the sensor's coldest reading so far."""
+    """After every reading, give the sensor's coldest reading so far.
+
+    This says when the record was set, not only how low it is. One row per reading: `seq`,
+    `sensor_id`, `coldest_seq`, `coldest_ts` and `min_temperature`.
+    """
     return running_coldest(usable_readings(spark, input_dir))
 
 
@@ -106,7 +113,7 @@ def _first_and_coldest(readings: DataFrame) -> DataFrame:
 def sensor_running_reduce(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_running_minimums`, with each reading's own time."""
+    """The minimum so far with each reading's time, replayed through `live_running_minimums`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS])
     return replay.through(live_running_minimums, output_dir, **options)
 
@@ -114,14 +121,14 @@ def sensor_running_reduce(
 def sensor_running_min_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_running_minimums`, with the first reading's time."""
+    """The rows of `sensor_running_min`, by replaying the log through `live_running_minimums`."""
     return sensor_running_reduce(spark, input_dir, output_dir, fold=running_min, **options)
 
 
 def sensor_running_coldest_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_running_minimums`, with the whole coldest reading."""
+    """The coldest reading so far, by replaying the log through `live_running_minimums`."""
     return sensor_running_reduce(spark, input_dir, output_dir, fold=running_coldest, **options)
 
 
@@ -148,7 +155,11 @@ def sensor_moving_average(
     preceding: int = PRECEDING,
     use_sql: bool = False,
 ) -> DataFrame:
-    """Publish each reading's moving average, by table expressions or by SQL."""
+    """Publish each reading's moving average, by table expressions or by SQL.
+
+    Averaging over the last few readings in event order smooths out single spikes. The table
+    `moving_averages` has `seq`, `sensor_id`, `ts`, the number of `readings` and `avg_temperature`.
+    """
     with JobRun(spark, output_dir) as run:
         view = register_view(usable_readings(spark, input_dir), "usable_readings")
         if use_sql:
@@ -189,6 +200,6 @@ def live_moving_average(
 def sensor_moving_average_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the readings through `live_moving_average`."""
+    """Each reading's moving average, by replaying the log through `live_moving_average`."""
     replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
     return replay.through(live_moving_average, output_dir, **options)

@@ -33,7 +33,10 @@ def sensor_select_sql(
     sensor_id: str = WATCHED_SENSOR,
     use_sql: bool = True,
 ) -> DataFrame:
-    """Select one sensor's temperatures from the view `sensor`, by SQL or by table expressions."""
+    """Select one sensor's temperatures from the view `sensor`, by SQL or by table expressions.
+
+    The table `temperatures` has `seq`, `sensor_id` and `temperature`. NaN readings are kept.
+    """
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
         view = register_view(run.complete_rows(readings, *_MEASURED), "sensor")
@@ -54,7 +57,11 @@ def sensor_health_status(
     family: str = WATCHED_SENSOR,
     threshold: float = HIGH_THRESHOLD,
 ) -> DataFrame:
-    """Publish a status feed for the ids that start with `family`; only warnings have a value."""
+    """Publish a status feed for the ids that start with `family`; only warnings have a value.
+
+    The table `statuses` has one row per reading: a `warning` with its temperature above
+    `threshold`, and `healthy` otherwise. The family `sensor_1` includes `sensor_10`.
+    """
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
         members = readings.where(readings.sensor_id.startswith(family))
@@ -72,7 +79,10 @@ def sensor_health_status(
 def sensor_branch_union(
     spark: SparkSession, input_dir: str, *, threshold: float = HIGH_THRESHOLD
 ) -> DataFrame:
-    """Unite the branches of high, low and all readings, so that each reading appears twice."""
+    """Unite the branches of high, low and all readings, so that each reading appears twice.
+
+    Each consumer of the result filters on the `branch` that it follows.
+    """
     readings = SENSOR_READINGS.read(spark, input_dir).where(all_present(*_MEASURED))
     branches = {HIGH: [HIGH], LOW: [LOW], "all": [HIGH, LOW]}
     tag = high_or_low("temperature", threshold)
@@ -87,7 +97,10 @@ def sensor_route_threshold(
     threshold: float = HIGH_THRESHOLD,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Stream readings above `threshold` to the output `high`, and all others to `low`."""
+    """Stream readings above `threshold` to the output `high`, and all others to `low`.
+
+    Each reading lands in exactly one output. The result is both together, told apart by `route`.
+    """
     with StreamJob(spark, output_dir, schedule) as job:
         readings = job.read(SENSOR_READINGS, input_dir).where(all_present(*_MEASURED))
         routed = readings.select(*READING, high_or_low("temperature", threshold).alias("route"))
@@ -110,7 +123,11 @@ def sensor_id_hash(
     factor: int = 23,
     use_sql: bool = False,
 ) -> DataFrame:
-    """Publish each reading with a 32-bit hash of its id. SQL knows the function as `id_hash`."""
+    """Publish each reading with a 32-bit hash of its id. SQL knows the function as `id_hash`.
+
+    The hash is built on the JVM's string hash, so other systems can derive the same number. The
+    table `hashes` has `seq`, `sensor_id`, `ts` and `id_hash`.
+    """
     id_hash = spark.udf.register("id_hash", scaled_hash(factor))
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
@@ -131,7 +148,11 @@ def sensor_id_tokens(
     separator: str = "_",
     use_sql: bool = False,
 ) -> DataFrame:
-    """Join each reading to the tokens of its id. SQL knows the function as `split_tokens`."""
+    """Join each reading to the tokens of its id. SQL knows the function as `split_tokens`.
+
+    Ids name places such as hall and rack, which the tokens make searchable. The table `tokens` has
+    `seq`, `sensor_id`, `ts`, `token_no`, `word` and `word_length`.
+    """
     register_token_table(spark, "split_tokens")
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
@@ -154,7 +175,7 @@ class IdLabeller(Mapper):
         self.suffix = suffix
 
     def map(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        labels = pc.binary_join_element_wise(rows["sensor_id"], self.suffix, "")
+        labels = pc.binary_join_element_wise(rows["sensor_id"].cast(pa.string()), self.suffix, "")
         return pa.record_batch({"seq": rows["seq"], "label": labels})
 
 

@@ -53,7 +53,11 @@ def sensor_tumbling_average(
     size: int = AVERAGE_SECONDS,
     use_sql: bool = False,
 ) -> DataFrame:
-    """Publish each sensor's count and mean per window, by table expressions or by SQL."""
+    """Publish each sensor's count and mean per window, by table expressions or by SQL.
+
+    This puts sensors that report at different rates on one time grid. The table `averages` has
+    `sensor_id`, `window_end`, `readings` and `avg_temperature`.
+    """
     with JobRun(spark, output_dir) as run:
         view = register_view(usable_readings(spark, input_dir), "usable_readings")
         if use_sql:
@@ -67,7 +71,10 @@ def sensor_tumbling_average(
 def sensor_window_coldest(
     spark: SparkSession, input_dir: str, *, size: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Give the whole coldest reading of each sensor and window."""
+    """Give the whole coldest reading of each sensor and window.
+
+    One row per window with a reading: `sensor_id`, `window_end`, `seq`, `ts` and `temperature`.
+    """
     return coldest_reading(_tumbling(usable_readings(spark, input_dir), size))
 
 
@@ -80,7 +87,8 @@ def sensor_arrival_windows(
 ) -> DataFrame:
     """Reduce readings over windows of arrival time, for sensors whose clocks cannot be trusted.
 
-    There is one series of windows for each of `slides`, all from one scan.
+    There is one series of windows for each of `slides`, all from one scan. One row per `slide`,
+    sensor and window: `readings`, `min_temperature` and the `last_ts` to arrive.
     """
     arrival = F.unix_seconds("arrived_at")
     windows = [
@@ -102,7 +110,11 @@ def sensor_arrival_windows(
 
 
 def sensor_sessions(spark: SparkSession, input_dir: str, *, gap: int = SESSION_GAP) -> DataFrame:
-    """Reduce each run of readings that ends with more than `gap` seconds of silence."""
+    """Reduce each run of readings that ends with more than `gap` seconds of silence.
+
+    Sensors report in bursts, and a session is one burst: `session_start`, `session_end` at `gap`
+    after its last reading, `readings`, `min_temperature` and the `last_ts` to arrive.
+    """
     return (
         with_session_start(usable_readings(spark, input_dir), SENSOR, gap)
         .groupBy(*SENSOR, "session_start")
@@ -117,7 +129,11 @@ def sensor_sessions(spark: SparkSession, input_dir: str, *, gap: int = SESSION_G
 def sensor_count_windows(
     spark: SparkSession, input_dir: str, *, size: int = WINDOW_READINGS
 ) -> DataFrame:
-    """Reduce every `size` readings that arrive from a sensor; an incomplete rest gives nothing."""
+    """Reduce every `size` readings that arrive from a sensor; an incomplete rest gives nothing.
+
+    This thins a feed by a fixed factor. One row per full group: `sensor_id`, `window_no`,
+    `min_temperature`, and the `last_seq` and `last_ts` of the reading that filled it.
+    """
     minimum, last_time = minimum_and_last_time()
     is_full = F.max("fills_window").alias("full")
     return (

@@ -51,7 +51,11 @@ def topic_read_text(
     start: Start = "earliest",
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append each message's value as text. After a stop, resume from the saved position."""
+    """Append each message's value as text. After a stop, resume from the saved position.
+
+    This archives a topic as it is: `shard`, `msg_offset` and `msg_text`, in which malformed UTF-8
+    is replaced and nothing else is touched.
+    """
     topic = _topic(source)
     with StreamJob(spark, output_dir, schedule) as job:
         messages = topic.without_repeats(_lines(job, topic, start))

@@ -28,7 +28,11 @@ def _hour() -> Column:
 def page_views_hourly(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the page views of each hour."""
+    """Count the page views of each hour.
+
+    This is the shop's basic load figure. The table `hourly_views` has `window_end` and `views` for
+    every hour with a view.
+    """
     with JobRun(spark, output_dir) as run:
         views = run.complete_rows(page_views(USER_BEHAVIOR.read(spark, input_dir)), "ts")
         run.write("hourly_views", views.groupBy(_hour()).agg(F.count("*").alias("views")))
@@ -38,7 +42,12 @@ def page_views_hourly(
 def unique_visitors_hourly(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count exactly how many different users viewed a page in each hour."""
+    """Count exactly how many different users viewed a page in each hour.
+
+    Unlike views, this figure is not inflated by a crawler. The table `hourly_visitors` has
+    `window_end` and `visitors`. Spark first shuffles by hour and user, so no task holds an hour's
+    whole set of users.
+    """
     with JobRun(spark, output_dir) as run:
         views = run.complete_rows(page_views(USER_BEHAVIOR.read(spark, input_dir)), "user_id", "ts")
         visitors = views.groupBy(_hour()).agg(F.count_distinct("user_id").alias("visitors"))
@@ -49,7 +58,12 @@ def unique_visitors_hourly(
 def unique_visitors_approx(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate visitors per hour, per day and overall from one stored sketch per hour."""
+    """Estimate visitors per hour, per day and overall from one stored sketch per hour.
+
+    Exact counts of different hours cannot be added up, but the small sketches in `hourly_sketches`
+    can be merged without the log. The result has `grain`, `period_start`, the exact `views` and the
+    estimated `visitors`.
+    """
     with JobRun(spark, output_dir) as run:
         views = run.complete_rows(page_views(USER_BEHAVIOR.read(spark, input_dir)), "user_id", "ts")
         sketches = views.groupBy(window_start("ts", HOUR).alias("hour_start")).agg(
@@ -102,7 +116,7 @@ def live_hourly_traffic(
 def traffic_hourly_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the behaviour log through `live_hourly_traffic`."""
+    """Hourly views and exact visitors, by replaying the log through `live_hourly_traffic`."""
     replay = Replay(spark, input_dir, [USER_BEHAVIOR], cover_disorder=True)
     return replay.through(live_hourly_traffic, output_dir, **options)
 

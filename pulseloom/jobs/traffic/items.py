@@ -30,7 +30,11 @@ def rank_items(views: DataFrame, top: int = TOP, windows: SlidingWindows = WINDO
 def hot_items(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = TOP
 ) -> DataFrame:
-    """Publish, for every five minutes, the most viewed items of the past hour."""
+    """Publish, for every five minutes, the most viewed items of the past hour.
+
+    This feeds a "popular now" list. The table `rankings` has `window_end`, `rank`, `item_id` and
+    `views`, and the smaller item wins a tie.
+    """
     with JobRun(spark, output_dir) as run:
         views = run.complete_rows(page_views(USER_BEHAVIOR.read(spark, input_dir)), "item_id", "ts")
         run.write("rankings", rank_items(views, top))
@@ -40,7 +44,11 @@ def hot_items(
 def rank_items_in_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = TOP
 ) -> DataFrame:
-    """Publish the item rankings from a folder of raw behaviour files, quarantining bad lines."""
+    """Publish the item rankings from a folder of raw behaviour files, quarantining bad lines.
+
+    The files have no header and hold lines `user_id,item_id,category_id,behavior,ts`. The table
+    `rankings` is that of `hot_items`.
+    """
     with JobRun(spark, output_dir) as run:
         parsed = parse_feed(read_lines(spark, input_dir), "behavior")
         run.write("quarantine", quarantined(parsed, "file_name"))
@@ -49,7 +57,11 @@ def rank_items_in_files(
 
 
 def hot_items_report(spark: SparkSession, input_dir: str, *, top: int = TOP) -> DataFrame:
-    """Render each window's top items as text. Views with an implausible time are left out."""
+    """Render each window's top items as text. Views with an implausible time are left out.
+
+    One row per window: `window_end`, the same as `window_time` in UTC, `top_text` with a line per
+    item, and the whole `report`, ready to be posted.
+    """
     views = page_views(USER_BEHAVIOR.read(spark, input_dir))
     ranked = rank_items(views.where(F.isnotnull("item_id") & is_plausible("ts")), top)
     line = record_text("HotItemClick", "item_id", "views", F.col("window_end") * 1000)
@@ -94,6 +106,6 @@ def live_hot_items(
 def hot_items_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the behaviour log through `live_hot_items`."""
+    """The items ranked per sliding hour, by replaying the log through `live_hot_items`."""
     replay = Replay(spark, input_dir, [USER_BEHAVIOR], cover_disorder=True)
     return replay.through(live_hot_items, output_dir, **options)

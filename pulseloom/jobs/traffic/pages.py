@@ -23,7 +23,12 @@ TOP = 3
 def hot_pages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = TOP
 ) -> DataFrame:
-    """Publish, for every five seconds, the most requested urls of the past ten minutes."""
+    """Publish, for every five seconds, the most requested urls of the past ten minutes.
+
+    A sudden new leader shows a surge or an attack within seconds. Every method counts, and a url
+    includes its query string. The table `rankings` has `window_end`, `rank`, `url` and `requests`,
+    and unreadable lines go to `quarantine`.
+    """
     with JobRun(spark, output_dir) as run:
         parsed = parse_requests(ACCESS_LOG.read(spark, input_dir))
         run.write("quarantine", quarantined(parsed, "seq"))
@@ -67,7 +72,7 @@ def live_hot_pages(
 def hot_pages_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the access log through `live_hot_pages`."""
+    """The url rankings as published live, by replaying the log through `live_hot_pages`."""
     replay = Replay(spark, input_dir, [ACCESS_LOG])
     return replay.through(live_hot_pages, output_dir, **options)
 

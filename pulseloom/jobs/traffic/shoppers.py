@@ -13,7 +13,11 @@ from pulseloom.sources.tables import USER_BEHAVIOR
 
 
 def user_sessions(spark: SparkSession, input_dir: str, *, gap: int = 30 * MINUTE) -> DataFrame:
-    """Cut each user's activity into visits that end after more than `gap` idle seconds."""
+    """Cut each user's activity into visits that end after more than `gap` idle seconds.
+
+    One row per visit: `user_id`, `first_ts`, `last_ts`, its `events`, `views` and `buys`, and
+    `viewed_items`, the number of different items viewed.
+    """
     events = USER_BEHAVIOR.read(spark, input_dir).where(all_present("user_id", "ts"))
     viewed_item = F.when(is_behavior(VIEW), F.col("item_id"))
     return (
@@ -32,7 +36,12 @@ def user_sessions(spark: SparkSession, input_dir: str, *, gap: int = 30 * MINUTE
 def view_to_buy_funnel(
     spark: SparkSession, input_dir: str, *, within: int = 15 * MINUTE
 ) -> DataFrame:
-    """Per item, count the views that the same user follows with a purchase in under `within`."""
+    """Per item, count the views that the same user follows with a purchase in under `within`.
+
+    This tells items that sell from items that are only looked at. One purchase can convert several
+    views. One row per viewed item: `views`, `converted_views`, the different `converted_users` and
+    the `conversion_rate`.
+    """
     steps = USER_BEHAVIOR.read(spark, input_dir).where(
         all_present("user_id", "item_id", "ts") & F.col("behavior").isin(VIEW, BUY)
     )

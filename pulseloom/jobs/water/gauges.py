@@ -44,7 +44,11 @@ def live_count_changelog(
     *,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """For each reading, append a retraction of its gauge's old count and add the new count."""
+    """For each reading, append a retraction of its gauge's old count and add the new count.
+
+    A consumer that cannot update rows applies these by `seq`, retraction first, and always has the
+    current counts. The columns are `seq`, `is_add`, `sensor_id` and `readings`.
+    """
     with StreamJob(spark, output_dir, schedule) as job:
         readings = job.read(WATER_LEVELS, input_dir).where("sensor_id IS NOT NULL")
         changes = job.append_table(
@@ -66,7 +70,7 @@ def live_count_changelog(
 def water_count_changelog(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the water levels through `live_count_changelog`."""
+    """The changes of each gauge's count, by replaying the log through `live_count_changelog`."""
     replay = Replay(spark, input_dir, [WATER_LEVELS])
     return replay.through(live_count_changelog, output_dir, **options)
 
@@ -74,7 +78,11 @@ def water_count_changelog(
 def water_pipe_roundtrip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, separator: str = "|"
 ) -> DataFrame:
-    """Insert gauge ids and times into the delimited file table `gauge_times`, and query it."""
+    """Insert gauge ids and times into the delimited file table `gauge_times`, and query it.
+
+    This serves tools that read only text files. Every id comes back unchanged, even one that holds
+    the separator or a line break.
+    """
     with JobRun(spark, output_dir) as run:
         readings = run.complete_rows(WATER_LEVELS.read(spark, input_dir), "sensor_id", "ts")
         write_delimited(readings.select("sensor_id", "ts"), run.path("gauge_times"), separator)

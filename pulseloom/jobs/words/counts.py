@@ -32,7 +32,7 @@ def _per_word(words: DataFrame) -> Timeline:
 
 
 def word_count(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish how often each word occurs."""
+    """Publish the table `counts`, with each `word` and its `occurrences`."""
     with JobRun(spark, output_dir) as run:
         run.write("counts", _occurrences(tokenize(WORD_LINES.read(spark, input_dir))))
     return run.read("counts")
@@ -41,7 +41,10 @@ def word_count(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 def word_count_running(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish, for every token in arrival order, how often its word has occurred so far."""
+    """Publish, for every token in arrival order, how often its word has occurred so far.
+
+    The table `running_counts` has the line's `seq`, `token_no`, `word` and `running_count`.
+    """
     with JobRun(spark, output_dir) as run:
         timeline = _per_word(tokenize(WORD_LINES.read(spark, input_dir)))
         run.write("running_counts", timeline.aggregate(running_count=count()).rows)
@@ -78,7 +81,7 @@ def live_running_word_count(
 def word_count_running_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the lines through `live_running_word_count`."""
+    """The count so far at every token, by replaying the log through `live_running_word_count`."""
     replay = Replay(spark, input_dir, [WORD_LINES])
     return replay.through(live_running_word_count, output_dir, **options)
 
@@ -102,6 +105,6 @@ def live_word_count(
 def word_count_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Replay the lines through `live_word_count`."""
+    """The final count of each non-empty word, by replaying the log through `live_word_count`."""
     replay = Replay(spark, input_dir, [WORD_LINES])
     return replay.through(live_word_count, output_dir, **options)

@@ -136,7 +136,10 @@ class Timeline:
         return copied.withColumn(SEGMENT, F.col(SEGMENT) + F.col(IS_OVERLAP).cast("int"))
 
     def _beyond_segments(self, aggregates: Mapping[str, Aggregate]) -> DataFrame:
-        """For each segment of a busy key, what the key's other segments contribute."""
+        """For each segment of a busy key, what the key's other segments contribute.
+
+        The window here sees one summary per segment, so it is small even when there is no key.
+        """
         summaries = (
             self.segmented.where(self.segments.is_busy)
             .groupBy(*self.keys, SEGMENT)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.session import default_settings
 from pulseloom.storage import Location, OwnFolder, shared_folder
 
 
@@ -34,7 +35,10 @@ def stored(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions in the block. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise adaptive execution neither merges nor splits the partitions of what is cached.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

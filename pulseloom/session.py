@@ -20,13 +20,17 @@ SETTINGS = {
 
 
 def build_session(
-    name: str = "pulseloom", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "pulseloom", master: str | None = None, extra: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: the configured number, else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -34,18 +38,27 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply `values` within the block, and restore the session afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
+    """Within the block, apply those of `values` that the session leaves unset."""
+    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+    return settings(spark, unset)
 
 
-def open_writers(spark: SparkSession, files: int = 8) -> AbstractContextManager[None]:
+def open_writers(spark: SparkSession, files: int = 8) -> AbstractContextManager:
     """Within the block, a partitioned write with this few partitions does not sort its rows."""
     return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(files + 1)})

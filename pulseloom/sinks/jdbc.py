@@ -50,7 +50,11 @@ class JdbcTable:
             self._execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
-        content = self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+        """Read in parallel, one range of the digest per task."""
+        ranges = [f"{ROW_KEY} LIKE '{digit:x}%'" for digit in range(16)]
+        content = self.spark.read.jdbc(
+            self.url, self.table, predicates=ranges, properties=dict(self.properties)
+        )
         return content.select(*self.columns)
 
     @property
@@ -58,13 +62,16 @@ class JdbcTable:
         columns = {ROW_KEY: "VARCHAR(64) NOT NULL", **self.columns}
         return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
+    def _connect(self):
+        """Connect as Spark does, which also finds database classes that came by `--jars`."""
+        jvm = self.spark._jvm
+        sql, properties = jvm.org.apache.spark.sql, jvm.PythonUtils.toScalaMap({**self.properties})
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, self.table, properties)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
     def _execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:

@@ -7,10 +7,18 @@ Arrival order is `seq`, and event order is `(ts, seq)`. Any other value may be n
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from pulseloom.storage import Location
 
 
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, oldest first, and at most `max_files` per micro-batch."""
+    # Spark would otherwise skip files that are dated a week before the newest, and forget them.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 @dataclass(frozen=True)
 class Table:
     """A log stored as `<folder>/<name>.parquet`, which is one file or a folder of files."""
@@ -28,12 +36,10 @@ class Table:
     def read_stream(
         self, spark: SparkSession, folder: str, max_files: int | None = None
     ) -> DataFrame:
-        """The log's files as they appear, oldest first, at most `max_files` per micro-batch."""
+        """The log's files as they appear."""
         if not self.location(spark, folder).exists():
             raise FileNotFoundError(self.location(spark, folder).path)
-        reader = spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = file_stream(spark, max_files).schema(self.schema)
         # A file stream rejects the plain path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{folder}/{{{self.name}.parquet}}", recursiveFileLookup=True)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.sources.tables import file_stream
+
 # Only a line feed ends a line. By default Spark would also end one at a lone carriage return.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -18,11 +20,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The same rows as a stream that takes each file once, also across restarts."""
-    # Spark would otherwise skip files that are dated a week before the newest, and forget them.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _named(reader.text(str(folder), **_OPTIONS))
+    return _named(file_stream(spark, max_files).text(str(folder), **_OPTIONS))
 
 
 def _named(text: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from pulseloom.session import is_single_machine
+
 
 @dataclass(frozen=True)
 class Location:
@@ -110,7 +112,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="pulseloom-")
         context.setCheckpointDir(path)

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pulseloom.session import default_settings, parallelism
+from pulseloom.session import default_settings, is_single_machine, parallelism, settings
 from pulseloom.sinks.tables import AppendTable, UpsertTable
 from pulseloom.sources.tables import Table
 from pulseloom.storage import draft_folder, output_folder
 
-# State lives on disk, only its changes are uploaded, and a write needs no read to count rows.
-# A cluster's own settings take precedence.
-_STATE_SETTINGS = {
+# Settings for the queries, where the cluster has not chosen its own.
+_DEFAULTS = {
+    # A micro-batch is cached too briefly for compression to pay off.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # State lives on disk, only its changes are uploaded, and a write needs no read to count rows.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -130,22 +132,22 @@ class StreamJob:
             (draft.location / "end.txt").write_text("end of input\n")
             draft.publish_as(signal)
 
-    def _run_queries(self) -> None:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         every = self.schedule.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # Spark emits what a move of the watermark made final in a further batch without data.
         needs_empty_batches = self._holds_output_back and not self.schedule.more_soon
-        settings = {
-            **_STATE_SETTINGS,
-            _EMPTY_BATCHES_SETTING: str(needs_empty_batches),
-            # Adaptive execution cannot merge state partitions, so their number follows the cluster.
-            "spark.sql.shuffle.partitions": str(parallelism(self.spark)),
-        }
+        defaults = {**_DEFAULTS, _EMPTY_BATCHES_SETTING: str(needs_empty_batches)}
+        with _STARTING, default_settings(self.spark, defaults):
+            partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+            with settings(self.spark, partitions):
+                return writer.trigger(**trigger).start()
+
+    def _run_queries(self) -> None:
         queries: list[StreamingQuery] = []
         try:
-            with _STARTING, default_settings(self.spark, settings):
-                for writer in self._writers:
-                    queries.append(writer.trigger(**trigger).start())
+            for writer in self._writers:
+                queries.append(self._start(writer))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -156,6 +158,12 @@ class StreamJob:
             _warn_of_dropped_rows(query)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Each writes files in every micro-batch, so one machine gets no more than it has cores."""
+    wanted, cores = parallelism(spark), spark.sparkContext.defaultParallelism
+    return min(wanted, cores) if is_single_machine(spark) else wanted
+
+
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     operators = [each for progress in query.recentProgress for each in progress.stateOperators]
     if dropped := sum(each.numRowsDroppedByWatermark for each in operators):
