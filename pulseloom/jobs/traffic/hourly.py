@@ -20,6 +20,8 @@ from pulseloom.streaming.watermark import CLOCK, with_watermark
 # 2**15 registers: at most 32 KiB per hour, and a standard error of 0.6%.
 SKETCH_BITS = 15
 
+MAX_BROADCAST_HOURS = 100_000
+
 
 def _hour() -> Column:
     return window_end("ts", HOUR).alias("window_end")
@@ -157,8 +159,11 @@ def _recount_touched_hours(visits: DataFrame, batch_id: int) -> DataFrame:
     first, last = touched.agg(F.min("window_end"), F.max("window_end")).first()
     # The range lets the scan skip the files of other days by their statistics.
     nearby = visits.where(F.col("window_end").between(first, last))
+    hours = touched.distinct()
+    if first is not None and last - first <= MAX_BROADCAST_HOURS * HOUR:
+        hours = F.broadcast(hours)
     return (
-        nearby.join(touched.distinct(), "window_end", "semi")
+        nearby.join(hours, "window_end", "semi")
         .groupBy("window_end")
         .agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("visitors"))
     )

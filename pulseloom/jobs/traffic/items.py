@@ -51,8 +51,8 @@ def rank_items_in_files(
     """
     with JobRun(spark, output_dir) as run:
         parsed = parse_feed(read_lines(spark, input_dir), "behavior")
-        run.write("quarantine", quarantined(parsed, "file_name"))
-        run.write("rankings", rank_items(page_views(valid(parsed)), top))
+        rankings = rank_items(page_views(valid(parsed)), top)
+        run.write_all({"rankings": rankings, "quarantine": quarantined(parsed, "file_name")})
     return run.read("rankings")
 
 

@@ -31,9 +31,8 @@ def hot_pages(
     """
     with JobRun(spark, output_dir) as run:
         parsed = parse_requests(ACCESS_LOG.read(spark, input_dir))
-        run.write("quarantine", quarantined(parsed, "seq"))
-        spans = WINDOWS.spans(valid(parsed), ["url"])
-        run.write("rankings", WINDOWS.top(spans, "url", "requests", top))
+        rankings = WINDOWS.top(WINDOWS.spans(valid(parsed), ["url"]), "url", "requests", top)
+        run.write_all({"rankings": rankings, "quarantine": quarantined(parsed, "seq")})
     return run.read("rankings")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.time import floor_div, shifted
 from pulseloom.operators.ranking import first_per_group
+from pulseloom.session import parallelism
 
 # A key's running sum restarts after this many window lengths, which bounds its share of a task.
 BLOCK_LENGTH = 32
@@ -92,6 +93,8 @@ class SlidingWindows:
             least(last + 1, (block + 1) * {length}), -weight) AS (first, change)"""
         parts = merged(spans, keys).withColumn("block", blocks)
         changes = parts.select(*keys, "block", F.expr(rise_and_fall))
+        # Adaptive execution would size these tasks by their input, which later grows manyfold.
+        changes = changes.repartition(parallelism(spans.sparkSession), *keys, "block")
         block = Window.partitionBy(*keys, "block").orderBy("first")
         return changes.select(
             *keys,

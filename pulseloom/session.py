@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column expression dominates small micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application needs no class loader per streaming query, which slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

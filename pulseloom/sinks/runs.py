@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import logging
 import operator
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -31,15 +31,17 @@ class JobRun:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.report: dict[str, int] = {}
         self._output = output_folder(spark, output_dir)
         self._folder = draft_folder(self._output)
         self._schemas: dict[str, StructType] = {}
+        self._figures: dict[str, Future] = {}
+        self._threads = ThreadPoolExecutor()
 
     def __enter__(self) -> JobRun:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        self._threads.shutdown()
         if error is None:
             self._publish()
         else:
@@ -58,7 +60,7 @@ class JobRun:
         failures = [
             F.isnull(need) if isinstance(need, str) else ~need.eqNullSafe(True) for need in required
         ]
-        self.report[figure] = rows.where(reduce(operator.or_, failures)).count()
+        self._figures[figure] = self._alongside(rows.where(reduce(operator.or_, failures)).count)
         return rows.where(reduce(operator.and_, checks))
 
     def path(self, name: str) -> str:
@@ -71,23 +73,25 @@ class JobRun:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side, so that small ones do not leave cores idle."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            for_thread = inheritable_thread_target(self.spark)
-            writes = [pool.submit(for_thread(self.write), *table) for table in tables.items()]
-            for write in writes:
-                write.result()
+        for write in [self._alongside(self.write, *table) for table in tables.items()]:
+            write.result()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
+    def _alongside(self, action: Callable, *arguments) -> Future:
+        """Start a Spark action in another thread, within the caller's job group."""
+        return self._threads.submit(inheritable_thread_target(self.spark)(action), *arguments)
+
     def _publish(self) -> None:
-        (self._folder.location / REPORT).write_text(json.dumps(self.report))
+        report = {name: figure.result() for name, figure in self._figures.items()}
+        (self._folder.location / REPORT).write_text(json.dumps(report))
         current, previous = self._output / CURRENT, self._output / PREVIOUS
         if current.exists():
             numbers = [int(name) for name in previous.children() if name.isdigit()]
             current.move_to(previous / str(max(numbers, default=0) + 1))
         self._folder.publish_as(current)
-        log.info("published %s: %s", current.path, self.report)
+        log.info("published %s: %s", current.path, report)
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
