@@ -77,8 +77,8 @@ class Timeline:
     ) -> Timeline:
         """Sample `rows` and cut the busy keys. Without keys, all rows form one history.
 
-        `order` must be unique within a key, and `rows` the same whenever they are computed.
-        `reach` is the most rows that will be looked back.
+        Keys and order columns are integers, booleans or text. `order` must be unique within a key,
+        and `rows` the same whenever they are computed. `reach` is the most rows to look back.
         """
         segments = plan_segments(rows, keys, order, reach)
         segmented = segments.number(rows) if segments else rows.withColumn(SEGMENT, F.lit(0))

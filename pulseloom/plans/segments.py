@@ -21,7 +21,9 @@ SEGMENT = "_segment"
 MIN_ROWS_SETTING = "spark.pulseloom.minSegmentRows"
 DEFAULT_MIN_ROWS = 1000
 
+# With this many samples, segments differ in size by about a fifth.
 SAMPLES_PER_SEGMENT = 32
+# Segments are hashed to tasks, which evens out only if there are many per task.
 SEGMENTS_PER_TASK = 16
 MAX_CUTS = 65_535
 
@@ -76,6 +78,7 @@ def plan_segments(
     cuts = _sample_cuts(positions, keys, order, F.expr(key_hash), reach)
     if not cuts:
         return None
+    # A quiet key that shares a hash with a busy one merely ends up in a single segment.
     busy_hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
     return Segments(
         is_busy=F.expr(f"{key_hash} IN ({busy_hashes})"),
