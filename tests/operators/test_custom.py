@@ -107,3 +107,9 @@ def test_spacing_continues_across_batches(spark):
     rows = [(key, ts) for key, seconds in times.items() for ts in seconds]
     events = spark.createDataFrame(rows, "key string, ts bigint")
     assert_same_rows(keep_spaced(events, ["key"], 10), expected)
+
+
+def test_a_time_at_the_64_bit_limits_is_in_no_window(spark):
+    events = spark.createDataFrame([(1, ts) for ts in (-(2**63), 5, 2**63 - 1)], "key int, ts long")
+    size = WindowFunction(lambda key, bounds, batches: (sum(map(len, batches)),), "size bigint")
+    assert rows_of(apply_to_windows(events, ["key"], 60, size)) == [(1, 0, 60, 1)]

@@ -1,5 +1,6 @@
 """A job that fails in the middle of a micro-batch loses and repeats nothing when started again."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -115,3 +116,14 @@ def test_a_replay_refuses_an_output_that_is_in_use(spark, inbox):
     source = deliver(inbox, tables.WORD_LINES, [(1, "a")])
     with pytest.raises(FileExistsError):
         words.word_count_stream(spark, source, source)
+
+
+def test_jobs_in_several_threads_share_a_session_and_leave_its_settings_alone(spark, inbox):
+    deliver(inbox, tables.USER_BEHAVIOR, [(1, 7, 0, 0, "pv", 10), (2, 8, 0, 0, "pv", 20)])
+    source = deliver(inbox, tables.WORD_LINES, [(1, "a"), (2, "a")])
+    before = spark.conf.getAll
+    with ThreadPoolExecutor() as threads:
+        jobs = [traffic.traffic_hourly_stream, words.word_count_stream]
+        results = list(threads.map(lambda job: rows_of(job(spark, source)), jobs))
+    assert results == [[(3600, 2, 2)], [("a", 2)]]
+    assert spark.conf.getAll == before
