@@ -3,7 +3,8 @@
 * A *query* takes `(spark, input_dir)` and writes nothing.
 * A *batch job* takes `(spark, input_dir, output_dir)` and publishes its tables and a report.
 * A *live job* also takes a `schedule`, reads its input as a stream and resumes after a stop.
-* A *replay* feeds a stored log through a live job and returns the final result.
+* A *replay* feeds a stored log through a live job and returns the final result. Its `options`
+  are that job's parameters, and `min_deliveries`.
 
 Without an `output_dir`, a job writes to a new folder below `spark.checkpoint.dir`.
 """

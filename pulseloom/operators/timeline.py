@@ -3,7 +3,8 @@
 `Window.partitionBy(key)` sends all rows of a key to one task. A `Timeline` gives the same answers
 with busy keys cut into segments that are scanned on their own. For an aggregate, a small summary
 of the other segments supplies the rest. For a look-back, a segment also gets copies of the last
-rows before it. The rows are shuffled once.
+rows before it. The rows are shuffled once; only an aggregate over a looked-back value shuffles
+those of the busy keys again, for its summaries.
 """
 
 from __future__ import annotations
