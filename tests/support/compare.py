@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.logs import ALL_TABLES
-
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or only of `columns`."""
@@ -20,13 +18,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
-    """Run DuckDB SQL over the logs in `folder`."""
+    """Run DuckDB SQL over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(folder) / f"{table.name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
