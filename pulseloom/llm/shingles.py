@@ -102,6 +102,7 @@ class ShingleSets(NamedTuple):
             holds = np.zeros((len(hopefuls), columns[stop - 1] + 1), dtype=np.float32)
             holds[rows[start:stop], columns[start:stop]] = 1
             common += holds @ holds.T
+        np.fill_diagonal(common, sizes[hopefuls])
         is_similar = _reaches(common, sizes[hopefuls] + sizes[hopefuls, None] - common, threshold)
         groups = np.arange(len(sizes))
         groups[hopefuls] = hopefuls[_first_reachable(is_similar)]
