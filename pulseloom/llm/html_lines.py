@@ -79,7 +79,7 @@ def page_lines(html: str) -> list[Line]:
 class _LineReader:
     def __init__(self) -> None:
         self.lines: list[tuple[str, _Context]] = []
-        self.has_article = self.has_main = self._has_plain_text = False
+        self.has_article = self.has_main = self._has_link = self._has_plain_text = False
         self._stack, self._open = [_Context()], Counter()
         self._pieces: list[str] = []
 
@@ -96,7 +96,7 @@ class _LineReader:
                 self._add_text(" ")
             elif slash:
                 self._close(tag)
-            elif tag and tag not in VOID and not attributes.endswith("/"):
+            elif tag and tag not in VOID and not (tag in UNSEEN and attributes.endswith("/")):
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_line()
@@ -117,15 +117,16 @@ class _LineReader:
         context = self._stack[-1]
         if not (context.is_hidden or context.is_furniture):
             self._pieces.append(unescape(text))
+            self._has_link |= context.in_link
             if not (self._has_plain_text or context.in_link):
                 self._has_plain_text = any(map(str.isalnum, self._pieces[-1]))
 
     def _end_line(self) -> None:
         if self._pieces:
             text, context = " ".join("".join(self._pieces).split()), self._stack[-1]
-            if text and (context.in_article or self._has_plain_text):
+            if text and (context.in_article or self._has_plain_text or not self._has_link):
                 self.lines.append((text, context))
-            self._pieces, self._has_plain_text = [], False
+            self._pieces, self._has_link, self._has_plain_text = [], False, False
 
     def _close(self, tag: str) -> None:
         """End the innermost open `tag`, if any, and whatever was left open inside it."""
