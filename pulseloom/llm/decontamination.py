@@ -63,7 +63,7 @@ def find_contamination(
     columns = {
         "n_words": found.n_words,
         "n_hit": _words_hit(found),
-        "item_ids": F.array_sort(found.item_ids),
+        "item_ids": F.array_sort(F.array_distinct(F.array_compact(found.item_ids))),
         "matches": found.matches,
         "contaminated": _is_contaminated(found, min_percent),
     }
