@@ -28,6 +28,8 @@ LONGEST_NGRAM = 4
 
 _REPEATED_WORD = 2**BUCKET_BITS
 _VECTORS = _REPEATED_WORD + 1
+# A repeat must weigh about as much as the n-grams of its word, or those are memorised instead.
+_REPEAT_WEIGHT = 8
 # The 32-bit golden ratio, as in multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -73,7 +75,7 @@ def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     owners = owners_of(words.bounds)
     yield owners, (words.hashes() >> (64 - BUCKET_BITS)).astype(np.uint32)
     repeaters = owners[1:][(words.ids[1:] == words.ids[:-1]) & (owners[1:] == owners[:-1])]
-    yield repeaters, np.full(len(repeaters), _REPEATED_WORD)
+    yield repeaters.repeat(_REPEAT_WEIGHT), np.full(len(repeaters) * _REPEAT_WEIGHT, _REPEATED_WORD)
 
     points, bounds = code_points(between_spaces(texts))
     in_word = (points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r")))
