@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.frames import broadcast_if_small
 from pulseloom.operators.timeline import Aggregate, Over, Timeline, count
+from pulseloom.plans.joins import broadcast_if_small
 from pulseloom.plans.reuse import stored
 from pulseloom.storage import Location, scratch_folder
 

@@ -15,12 +15,6 @@ from pulseloom.llm.texts import CHUNK_ROWS, CHUNK_SIZE, chunks
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterator[dict]
 
-# Session setting: the most bytes that `broadcast_if_small` sends to every executor.
-BROADCAST_SETTING = "spark.pulseloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
-
-_BYTES_PER_HASHED_ROW = 32
-
 
 def with_computed(
     rows: DataFrame,
@@ -80,19 +74,6 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of flat columns, and mark it for broadcast only if it is small.
-
-    A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
-    """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(_BYTES_PER_HASHED_ROW + 8 * len(table.columns))
-    width = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
-    size = table.agg(F.zeroifnull(F.sum(width))).first()[0]
-    return F.broadcast(table) if size <= limit else table
-
-
 def binary_labels(labels: DataFrame, label: str) -> DataFrame:
     """One `(doc_id, label)` per id with a label of 0 or 1. Where labels disagree, 0 holds."""
     usable = labels.where(F.isnotnull("doc_id") & F.col(label).isin(0, 1))

@@ -15,10 +15,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.frames import Rows, broadcast_if_small, map_rows, with_computed
+from pulseloom.llm.frames import Rows, map_rows, with_computed
 from pulseloom.llm.html_lines import page_lines
 from pulseloom.llm.urls import host_of, path_of
 from pulseloom.operators.timeline import Timeline
+from pulseloom.plans.joins import broadcast_if_small
 from pulseloom.plans.reuse import stored
 from pulseloom.session import settings
 

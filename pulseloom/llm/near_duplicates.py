@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.frames import broadcast_if_small, spare_name, with_computed
+from pulseloom.llm.frames import spare_name, with_computed
 from pulseloom.llm.shingles import ShingleSets
 from pulseloom.operators.components import connected_components
+from pulseloom.plans.joins import broadcast_if_small
 from pulseloom.plans.reuse import stored
 from pulseloom.storage import Location, scratch_folder
 

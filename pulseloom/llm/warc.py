@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.llm.capture_index import BLOCK_LINES, CaptureIndex
-from pulseloom.llm.frames import Rows, broadcast_if_small, map_rows
+from pulseloom.llm.frames import Rows, map_rows
 from pulseloom.llm.members import MEMBER_SCHEMA, Folder, MemberWriter
+from pulseloom.plans.joins import broadcast_if_small
 from pulseloom.plans.reuse import stored
 from pulseloom.session import parallelism
 from pulseloom.storage import Location, output_folder, scratch_folder
