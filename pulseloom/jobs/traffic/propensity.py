@@ -42,7 +42,7 @@ def buy_propensity(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def score_with_saved_model(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
-    """Score further days without training; `model_dir` is `<output>/current/model` of a run."""
+    """Score further days without training; `model_dir` is the folder `model` of a run."""
     days = daily_features(USER_BEHAVIOR.read(spark, input_dir))
     return score(days, PipelineModel.load(model_dir)).drop(*FEATURES)
 

@@ -1,8 +1,8 @@
 """The output of a batch job: its tables and a report, published together.
 
-A run writes into a draft folder and, once complete, renames it to `<output>/current`. The run
-before moves to `<output>/previous/<n>`. So readers never see half a run, a failed run leaves the
-last good one in place, and a rerun replaces results without destroying them.
+Each run writes into a folder of its own, `<output>/run-<n>-<id>`, and marks it once it is complete.
+Readers take the newest marked run. So they never see half a run, a failure at any step leaves the
+last good one in place, and nothing is renamed, which suits object stores.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import operator
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
@@ -19,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulseloom.storage import Location, draft_folder, output_folder
+from pulseloom.storage import Location, OwnFolder, output_folder
 
-CURRENT, PREVIOUS, REPORT = "current", "previous", "report.json"
+COMPLETE, REPORT = "_COMPLETE", "report.json"
+
+_RUN_NAME = re.compile(r"run-(\d+)-[0-9a-f]+")
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +34,9 @@ class JobRun:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self._output = output_folder(spark, output_dir)
-        self._folder = draft_folder(self._output)
+        output = output_folder(spark, output_dir)
+        number = max((number for number, _ in _runs(output)), default=0) + 1
+        self._folder = OwnFolder(output, f"run-{number:06d}")
         self._schemas: dict[str, StructType] = {}
         self._figures: dict[str, Future] = {}
         self._threads = ThreadPoolExecutor()
@@ -42,10 +46,11 @@ class JobRun:
 
     def __exit__(self, error_type, error, traceback) -> None:
         self._threads.shutdown()
-        if error is None:
-            self._publish()
-        else:
+        if error is not None:
             self._folder.remove()
+            return
+        with self._folder:
+            self._publish()
 
     def complete_rows(
         self, rows: DataFrame, *required: Column | str, figure: str = "ignored_rows"
@@ -64,7 +69,7 @@ class JobRun:
         return rows.where(reduce(operator.and_, checks))
 
     def path(self, name: str) -> str:
-        """Where the run's table `name` lies: in the draft at first, then in its final place."""
+        """Where the run's table `name` lies."""
         return (self._folder.location / name).path
 
     def write(self, name: str, rows: DataFrame) -> None:
@@ -86,19 +91,29 @@ class JobRun:
     def _publish(self) -> None:
         report = {name: figure.result() for name, figure in self._figures.items()}
         (self._folder.location / REPORT).write_text(json.dumps(report))
-        current, previous = self._output / CURRENT, self._output / PREVIOUS
-        if current.exists():
-            numbers = [int(name) for name in previous.children() if name.isdigit()]
-            current.move_to(previous / str(max(numbers, default=0) + 1))
-        self._folder.publish_as(current)
-        log.info("published %s: %s", current.path, report)
+        (self._folder.location / COMPLETE).write_text("")
+        log.info("published %s: %s", self._folder.location.path, report)
+
+
+def latest_run(spark: SparkSession, output_dir: str) -> Location:
+    """The folder of the newest complete run."""
+    output = Location(spark, str(output_dir))
+    for _, name in sorted(_runs(output), reverse=True):
+        if (output / name / COMPLETE).exists():
+            return output / name
+    raise FileNotFoundError(f"no complete run in {output.path}")
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The table `name` of the latest run."""
-    return spark.read.parquet(f"{output_dir}/{CURRENT}/{name}")
+    return spark.read.parquet((latest_run(spark, output_dir) / name).path)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> dict[str, int]:
     """The figures that the latest run reported."""
-    return json.loads((Location(spark, str(output_dir)) / CURRENT / REPORT).read_text())
+    return json.loads((latest_run(spark, output_dir) / REPORT).read_text())
+
+
+def _runs(output: Location) -> list[tuple[int, str]]:
+    matches = map(_RUN_NAME.fullmatch, output.children())
+    return [(int(match[1]), match[0]) for match in matches if match]

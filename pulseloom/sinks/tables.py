@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pulseloom.plans.joins import broadcast_if_small
 from pulseloom.storage import Location, draft_folder
 
 BATCH = "batch"
 
+_END_OF_BATCHES = 2**63 - 1
+
 
 class KeyedStore(Protocol):
     """A place that holds one row per key."""
@@ -86,9 +89,26 @@ class UpsertTable:
             self._snapshots.append(self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        base = max(self._snapshots.batch_ids(), default=-1)
-        snapshot = self._snapshots.read_batches().where(F.col(BATCH) == base)
-        versions = self._changes.read_batches().where(F.col(BATCH) > base).unionByName(snapshot)
+        return self._latest(self._versions(before=_END_OF_BATCHES))
+
+    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows of the distinct `keys` as they were before a batch, even if that was written.
+
+        Few keys are broadcast, so the rows of all others are passed over in the scan.
+        """
+        if min(self._changes.batch_ids() + self._snapshots.batch_ids(), default=before) >= before:
+            return self._changes.read().limit(0)
+        wanted = broadcast_if_small(keys.select(*self._keys))
+        return self._latest(self._versions(before).join(wanted, self._keys, "semi"))
+
+    def _versions(self, before: int) -> DataFrame:
+        base = max((each for each in self._snapshots.batch_ids() if each < before), default=-1)
+        changes = self._changes.read_batches().where(F.col(BATCH).between(base + 1, before - 1))
+        if base < 0:
+            return changes
+        return changes.unionByName(self._snapshots.read_batches().where(F.col(BATCH) == base))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         names = self._changes.schema.names
         latest = [F.max_by(name, BATCH).alias(name) for name in names if name not in self._keys]
         return versions.groupBy(*self._keys).agg(*latest).select(*names)

@@ -12,7 +12,7 @@ from pulseloom.jobs.ads.bots import click_features
 from pulseloom.jobs.ingest.sql import REQUESTS
 from pulseloom.jobs.orders.sql import ORDER_STATUS
 from pulseloom.operators.scoring import score
-from pulseloom.sinks.runs import read_output
+from pulseloom.sinks.runs import latest_run, read_output
 from pulseloom.sources import tables
 from tests.support.compare import rows_of, run_sql
 from tests.support.logs import deliver
@@ -116,7 +116,8 @@ def test_propensity_is_the_exact_optimum_also_when_saved(spark, data_dir, odd_di
     scores = rows_of(traffic.buy_propensity(spark, folder, out))
     assert [row[:3] for row in scores] == [(*day, label) for day, label in zip(days, labels)]
     assert [row[3] for row in scores] == expected
-    again = traffic.score_with_saved_model(spark, folder, model_dir=f"{out}/current/model")
+    saved = latest_run(spark, out) / "model"
+    again = traffic.score_with_saved_model(spark, folder, model_dir=saved.path)
     assert [row[2] for row in rows_of(again)] == expected
 
 
@@ -152,6 +153,6 @@ def test_bots_under_the_cap_are_found_among_users_the_model_never_saw(spark, tmp
     unseen = write_population(tmp_path / "unseen", 2, list(range(40, 100, 3)))
     logs = (table.read(spark, unseen) for table in (tables.AD_CLICK_LOG, tables.USER_BEHAVIOR))
     features = click_features(next(logs).dropna(), next(logs))
-    model = PipelineModel.load(f"{out}/current/model")
+    model = PipelineModel.load((latest_run(spark, out) / "model").path)
     flagged = score(features, model).where("probability >= 0.5")
     assert rows_of(flagged, "user_id") == [(bot,) for bot in range(-20, 0)]

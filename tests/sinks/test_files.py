@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pulseloom.sinks.delimited import register_delimited, write_delimited
-from pulseloom.sinks.runs import JobRun, read_output, read_report
+from pulseloom.sinks.runs import COMPLETE, REPORT, JobRun, read_output, read_report
 from pulseloom.sinks.tables import AppendTable, UpsertTable
-from pulseloom.storage import Location, output_folder, scratch_folder
+from pulseloom.storage import Location, OwnFolder, output_folder, scratch_folder
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -18,7 +18,7 @@ def test_a_rerun_replaces_the_output_and_keeps_the_old_one_aside(spark, out):
         with JobRun(spark, out) as run:
             run.write("numbers", spark.range(size))
     assert read_output(spark, out, "numbers").count() == 3
-    assert spark.read.parquet(f"{out}/previous/2/numbers").count() == 2
+    assert spark.read.parquet(f"{out}/run-000002-*/numbers").count() == 2
 
 
 def test_a_failed_run_changes_nothing(spark, out):
@@ -29,7 +29,28 @@ def test_a_failed_run_changes_nothing(spark, out):
         run.write("numbers", spark.range(2))
         raise RuntimeError
     assert read_output(spark, out, "numbers").count() == 1
-    assert Location(spark, out).children() == ["current", "notes.txt"]
+    assert [name[:10] for name in Location(spark, out).children()] == ["notes.txt", "run-000001"]
+
+
+@pytest.mark.parametrize("lost_file", [REPORT, COMPLETE])
+def test_the_last_result_stays_if_the_machine_is_lost_while_publishing(
+    spark, out, monkeypatch, lost_file
+):
+    def write_or_fail(location, text, write=Location.write_text):
+        if location.path.endswith(lost_file):
+            raise OSError("machine lost")
+        write(location, text)
+
+    with JobRun(spark, out) as run:
+        run.write("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError), JobRun(spark, out) as run:
+        patch.setattr(Location, "write_text", write_or_fail)
+        patch.setattr(OwnFolder, "remove", lambda folder: None)
+        run.write("numbers", spark.range(2))
+    assert read_output(spark, out, "numbers").count() == 1
+    with JobRun(spark, out) as run:
+        run.write("numbers", spark.range(3))
+    assert read_output(spark, out, "numbers").count() == 3
 
 
 def test_incomplete_rows_are_dropped_and_reported(spark, out):
@@ -66,6 +87,8 @@ def test_upserts_keep_the_latest_row_of_each_key_across_snapshots(spark, out):
         rows = spark.createDataFrame(list(changes.items()), "key string, value int")
         table.upsert(rows, batch_id)
         table.upsert(rows, batch_id)
+        earlier = table.look_up(rows, before=batch_id)
+        assert_same_rows(earlier, [item for item in content.items() if item[0] in changes])
         content |= changes
         assert_same_rows(table.read(), content.items())
 
