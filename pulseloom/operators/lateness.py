@@ -4,8 +4,6 @@ Spark's own watermark moves once per micro-batch, so what it calls late depends
 are cut. This one depends on arrival order alone and gives the same verdicts on every run.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,52 +12,21 @@ from pulseloom.operators.timeline import ARRIVAL_ORDER, Over, Timeline, highest
 
 ON_TIME, CORRECTION, LATE = "on_time", "correction", "late"
 
-# A log is dense if it has at least this many rows per distinct second, and at most this many
-# distinct seconds, which are three weeks' worth and take 32 MB to broadcast.
-MIN_ROWS_PER_SECOND = 4
-MAX_SECONDS = 2_000_000
 
+def with_row_watermark(
+    events: DataFrame, disorder: int, floor: int | None = None, time: Column | str = "ts"
+) -> DataFrame:
+    """Add `watermark`: the largest `time` among earlier arrivals, minus `disorder` seconds.
 
-def with_row_watermark(events: DataFrame, disorder: int, floor: int | None = None) -> DataFrame:
-    """Add `watermark`: the largest `ts` among earlier arrivals, minus `disorder` seconds.
-
-    `floor` is the watermark that rows before these have already reached. Without one, the first
-    row's watermark is null. Every event must have a `ts`.
+    The log is cut into ranges of `seq`. Each is scanned on its own, starting from the largest time
+    of the ranges before it. `floor` is the watermark that rows before these have already reached.
+    Without one, the first row's watermark is null.
     """
-    if (latest_before := _lookup_if_dense(events)) is not None:
-        rows = events.withColumn("watermark", latest_before)
-    else:
-        timeline = Timeline.of(events, [], ARRIVAL_ORDER)
-        rows = timeline.aggregate(watermark=highest("ts", Over.EARLIER)).rows
+    timeline = Timeline.of(events, [], ARRIVAL_ORDER)
+    rows = timeline.aggregate(watermark=highest(time, Over.EARLIER)).rows
     return rows.withColumn("watermark", F.greatest(shifted("watermark", -disorder), F.lit(floor)))
 
 
-def _lookup_if_dense(events: DataFrame) -> Column | None:
-    """For a dense log, the largest `ts` among earlier arrivals, without shuffling the rows.
-
-    Only the first arrival of each second can raise that value. There are no more of those than
-    seconds, however busy the log is, so every task can search all of them.
-    """
-    rows, seconds = events.agg(F.count("*"), F.approx_count_distinct("ts")).first()
-    if not 0 < seconds <= min(MAX_SECONDS, rows / MIN_ROWS_PER_SECOND):
-        return None
-    first_arrivals = events.groupBy("ts").agg(F.min("seq").alias("seq"))
-    steps = first_arrivals.limit(MAX_SECONDS + 1).toArrow().sort_by("seq")
-    if steps.num_rows > MAX_SECONDS:
-        return None
-    staircase = events.sparkSession.sparkContext.broadcast(
-        (steps["seq"].to_numpy(), np.maximum.accumulate(steps["ts"].to_numpy()))
-    )
-
-    @F.arrow_udf("bigint")
-    def latest_before(seq: pa.Array) -> pa.Array:
-        arrivals, heights = staircase.value
-        earlier = arrivals.searchsorted(seq.to_numpy())
-        return pa.array(heights[earlier - 1], mask=earlier == 0)
-
-    return latest_before("seq")
-
-
 def with_timeliness(watermarked: DataFrame, size: int, lateness: int) -> DataFrame:
     """Add the `window_end` of each row's tumbling window, and its `timeliness` for that window.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions import as_column
-from pulseloom.plans.segments import SEGMENT, Segments, plan_segments
+from pulseloom.plans.segments import SEGMENT, Sample, Segments, plan_segments
 
 ARRIVAL_ORDER = ("seq",)
 EVENT_ORDER = ("ts", "seq")
@@ -74,14 +74,20 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 2
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        reach: int = 2,
+        sample: Sample | None = None,
     ) -> Timeline:
         """Sample `rows` and cut the busy keys. Without keys, all rows form one history.
 
         Keys and order columns are integers, booleans or text. `order` must be unique within a key,
         and `rows` the same whenever they are computed. `reach` is the most rows to look back.
+        Timelines over the same rows can share one `sample`.
         """
-        segments = plan_segments(rows, keys, order, reach)
+        segments = plan_segments(rows, keys, order, reach, sample)
         segmented = segments.number(rows) if segments else rows.withColumn(SEGMENT, F.lit(0))
         return cls(segmented, tuple(keys), tuple(order), reach, segments)
 

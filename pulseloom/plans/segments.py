@@ -5,15 +5,19 @@ keys stay whole. The cuts become a literal in the plan, so every branch of a que
 retried task sees the same segments. They decide how work is spread, never a result.
 """
 
-from collections.abc import Sequence
+import random
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from pulseloom.plans.reuse import with_columns_once
+from pulseloom.plans.reuse import cached, with_columns_once
 from pulseloom.session import parallelism
+from pulseloom.storage import Location
 
 SEGMENT = "_segment"
 
@@ -27,6 +31,9 @@ SAMPLES_PER_SEGMENT = 32
 SEGMENTS_PER_TASK = 16
 MAX_CUTS = 65_535
 
+# The size of a table is judged by so many of its files.
+_FOOTERS = 32
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -65,8 +72,43 @@ class Segments:
         return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.position_type))
 
 
+@dataclass(frozen=True)
+class Sample:
+    """Some of the rows, so many that `stride` of them stand for one segment.
+
+    `rows` is None if all rows together fit one segment.
+    """
+
+    rows: DataFrame | None
+    stride: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, reach: int = 2) -> "Sample":
+        spark, size = rows.sparkSession, _rows_in_footers(rows) or rows.count()
+        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        segment_rows = max(min_rows, size // min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS))
+        stride = max(min(SAMPLES_PER_SEGMENT, segment_rows), 2 * reach)
+        drawn = rows.sample(min(1.0, stride / segment_rows), seed=1)
+        return cls(drawn if size > segment_rows else None, stride)
+
+    def where(self, condition: Column) -> "Sample":
+        return self if self.rows is None else Sample(self.rows.where(condition), self.stride)
+
+
+@contextmanager
+def shared_sample(rows: DataFrame) -> Iterator[Sample]:
+    """A sample that is drawn once, for planning several orders or subsets within the block."""
+    sample = Sample.of(rows)
+    with nullcontext() if sample.rows is None else cached(sample.rows):
+        yield sample
+
+
 def plan_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int = 0,
+    sample: Sample | None = None,
 ) -> Segments | None:
     """Choose segments whose lead-ins hold at least `reach` rows; None if no key needs cutting.
 
@@ -74,8 +116,9 @@ def plan_segments(
     twice as many segments in all.
     """
     positions = rows.select(*keys, *order)
+    sample = sample or Sample.of(positions, reach)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-    cuts = _sample_cuts(positions, keys, order, F.expr(key_hash), reach)
+    cuts = [] if sample.rows is None else _cuts(sample, keys, order, F.expr(key_hash), reach)
     if not cuts:
         return None
     # A quiet key that shares a hash with a busy one merely ends up in a single segment.
@@ -88,27 +131,32 @@ def plan_segments(
     )
 
 
-def _sample_cuts(
-    positions: DataFrame, keys: Sequence[str], order: Sequence[str], key_hash: Column, reach: int
+def _cuts(
+    sample: Sample, keys: Sequence[str], order: Sequence[str], key_hash: Column, reach: int
 ) -> list[Row]:
-    """Cut each key after every so many of its sampled rows."""
-    spark, rows = positions.sparkSession, positions.count()
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    segment_rows = max(min_rows, rows // min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS))
-    if rows <= segment_rows:
-        return []
-    stride = max(min(SAMPLES_PER_SEGMENT, segment_rows), 2 * reach)
+    """Cut each key after every so many of its sampled rows, and less often if that is too many."""
     history = Window.partitionBy(key_hash, *keys).orderBy(*order)
-    position = F.struct(*positions.columns)
-    sample = positions.sample(min(1.0, stride / segment_rows), seed=1).select(
+    position, stride = F.struct(*keys, *order), max(sample.stride, 2 * reach)
+    numbered = sample.rows.select(
         key_hash.alias("key_hash"),
         (F.row_number().over(history) - 1).alias("place"),
         position.alias("at"),
         F.lag(position, reach).over(history).alias("before"),
     )
-    return (
-        sample.where(f"place > 0 AND place % {stride} = 0")
-        .orderBy("at")
-        .selectExpr("key_hash", "to_json(at) AS position", "to_json(before) AS lead_in")
-        .take(MAX_CUTS)
-    )
+    texts = "key_hash", "to_json(at) AS position", "to_json(before) AS lead_in"
+    while True:
+        chosen = numbered.where(f"place > 0 AND place % {stride} = 0").orderBy("at")
+        if len(cuts := chosen.selectExpr(*texts).take(MAX_CUTS + 1)) <= MAX_CUTS:
+            return cuts
+        stride *= 2
+
+
+def _rows_in_footers(rows: DataFrame) -> int | None:
+    """About how many rows a plan reads, if it reads only Parquet files. This needs no Spark job."""
+    files, leaves = sorted(rows.inputFiles()), rows._jdf.queryExecution().analyzed().collectLeaves()
+    kinds = {leaves.apply(place).nodeName() for place in range(leaves.size())}
+    if kinds != {"LogicalRelation"} or {name.rpartition(".")[2] for name in files} != {"parquet"}:
+        return None
+    some = random.Random(1).sample(files, min(len(files), _FOOTERS))
+    counts = [Location(rows.sparkSession, unquote(name)).parquet_rows() for name in some]
+    return sum(counts) * len(files) // len(some)

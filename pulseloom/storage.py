@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,6 +50,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that this Parquet file's footer states."""
+        parquet, hadoop = self.spark._jvm.org.apache.parquet, self.spark._jsc.hadoopConfiguration()
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(self._hadoop_path, hadoop)
+        with closing(parquet.hadoop.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()
+
     def create(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self

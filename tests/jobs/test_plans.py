@@ -7,6 +7,8 @@ import pytest
 from pulseloom.jobs import ads, logins, orders, sensors, traffic
 from pulseloom.jobs.traffic.items import rank_items
 from pulseloom.jobs.traffic.views import page_views
+from pulseloom.plans.joins import BROADCAST_SETTING, broadcast_if_small
+from pulseloom.session import settings
 from pulseloom.sources.access_log import parse_requests
 from pulseloom.sources.feeds import parse_mixed_feeds
 from pulseloom.sources.parsed import valid
@@ -71,3 +73,18 @@ def test_a_line_is_split_once_however_many_checks_read_it(spark, odd_dir, explai
 def test_the_widest_parser_is_small_enough_to_be_compiled(spark, odd_dir, explain):
     code = explain(parse_mixed_feeds(FEED_LINES.read(spark, odd_dir)), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < MAX_COMPILED_BYTES
+
+
+@pytest.mark.parametrize("job", [traffic.behavior_order_violations, sensors.sensor_alert_backfill])
+def test_planning_a_stored_log_counts_no_rows(spark, odd_dir, small_segments, monkeypatch, job):
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    assert not job(spark, odd_dir).isEmpty()
+
+
+def test_only_rows_that_are_few_in_bytes_are_broadcast(spark, explain):
+    def is_hinted(text: str) -> bool:
+        rows = broadcast_if_small(spark.sql("SELECT :text AS text", {"text": text}))
+        return "strategy=broadcast" in explain(rows, "extended")
+
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        assert is_hinted("short") and not is_hinted("long" * 30)

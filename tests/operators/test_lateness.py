@@ -17,24 +17,18 @@ def arrivals(rows_per_second: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("floor", [None, 50])
-@pytest.mark.parametrize(
-    "rows_per_second, max_seconds, shuffles",
-    [(1, 10_000, True), (10, 10_000, False), (10, 100, True)],
-    ids=["sparse", "dense", "dense but too long to broadcast"],
-)
-def test_the_watermark_follows_earlier_arrivals(
-    spark, monkeypatch, capsys, rows_per_second, max_seconds, shuffles, floor
-):
+@pytest.mark.parametrize("rows_per_second", [1, 10], ids=["sparse", "dense"])
+def test_the_watermark_follows_earlier_arrivals(spark, capsys, rows_per_second, floor):
     events, expected, watermark = arrivals(rows_per_second), [], floor
     for seq, ts in events:
         expected.append((seq, ts, watermark))
         watermark = ts - 3 if watermark is None else max(watermark, ts - 3)
 
-    monkeypatch.setattr(lateness, "MAX_SECONDS", max_seconds)
     log = spark.createDataFrame(events[::-1], "seq bigint, ts bigint")
     marked = lateness.with_row_watermark(log, disorder=3, floor=floor)
     marked.explain()
-    assert ("Exchange" in capsys.readouterr().out) == shuffles
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(_segment" in plan and "EvalPython" not in plan
     assert rows_of(marked) == expected
 
 
