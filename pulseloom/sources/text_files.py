@@ -1,29 +1,62 @@
 """Folders of UTF-8 text files, one row per line."""
 
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.sources.tables import file_stream
 
-# Only a line feed ends a line. By default Spark would also end one at a lone carriage return.
-_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# Only this ends a line. By default Spark would also end one at a lone carriage return.
+LINE_FEED = "\n"
+
+# Session setting. Spark's reader drops a U+FEFF at the start of a file, so a line would depend on
+# its place. To put it back, Python tasks look at each file's first bytes through `pyarrow.fs`.
+# Set this to false where that character is only ever a byte order mark.
+KEEP_MARK_SETTING = "spark.pulseloom.keepByteOrderMark"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, line_end: str = LINE_FEED) -> DataFrame:
     """`file_name` and `line` for every line below `folder`.
 
     A last line needs no line end. Lines of CRLF files keep their carriage return, which the
     parsers drop.
     """
-    return _named(spark.read.text(str(folder), **_OPTIONS))
+    return _named(spark.read.text(str(folder), lineSep=line_end, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, max_files: int | None = None, line_end: str = LINE_FEED
+) -> DataFrame:
     """The same rows as a stream that takes each file once, also across restarts."""
-    return _named(file_stream(spark, max_files).text(str(folder), **_OPTIONS))
+    reader = file_stream(spark, max_files)
+    return _named(reader.text(str(folder), lineSep=line_end, recursiveFileLookup=True))
 
 
 def _named(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"), F.make_valid_utf8("value").alias("line")
-    )
+    file, line = F.col("_metadata.file_path"), F.make_valid_utf8("value")
+    if text.sparkSession.conf.get(KEEP_MARK_SETTING, "true").lower() == "true":
+        lost_mark = F.arrow_udf(_lost_marks, "boolean").asNondeterministic()
+        in_first_split = F.when(F.col("_metadata.file_block_start") == 0, file)
+        mark = F.when(lost_mark(in_first_split), BOM_UTF8.decode()).otherwise("")
+        line = F.concat(mark, line)
+    return text.select(file.alias("file_name"), line.alias("line"))
+
+
+def _lost_marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """True for the first row of each file that begins with U+FEFF."""
+    current = None
+    for files in batches:
+        runs, has_lost = pc.run_end_encode(files), np.zeros(len(files), dtype=bool)
+        for start, file in zip([0, *runs.run_ends.to_pylist()], runs.values.to_pylist()):
+            if file not in (None, current):
+                system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                with system.open_input_stream(path) as stream:
+                    has_lost[start] = stream.read(len(BOM_UTF8)) == BOM_UTF8
+            current = file
+        yield pa.array(has_lost)
