@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.functions import all_present
 from pulseloom.functions.time import DAY, HOUR, MINUTE, seconds_between, window_start
 from pulseloom.jobs.ads.cap import CLICKER, DAILY_CAP, REQUIRED
 from pulseloom.operators.scoring import fit_and_score
@@ -79,7 +80,7 @@ def click_bot_scores(
     Without both known bots and other users there is nothing to learn, and the scores are null.
     """
     with JobRun(spark, output_dir) as run:
-        clicks = run.complete_rows(AD_CLICK_LOG.read(spark, input_dir), *REQUIRED)
+        clicks = AD_CLICK_LOG.read(spark, input_dir).where(all_present(*REQUIRED))
         with cached(click_features(clicks, USER_BEHAVIOR.read(spark, input_dir), cap)) as users:
             scored = fit_and_score(
                 users, list(FEATURES), "over_cap", run.path("model"), penalty=0.001, balanced=True

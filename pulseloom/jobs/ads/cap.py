@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions import all_present
-from pulseloom.functions.time import DAY, HOUR, MINUTE, window_end
+from pulseloom.functions.time import DAY, HOUR, MINUTE, shifted, window_end
 from pulseloom.operators.ranking import first_per_group
 from pulseloom.operators.sliding import SlidingWindows
 from pulseloom.operators.timeline import ARRIVAL_ORDER, Over, Timeline, count
@@ -17,7 +17,7 @@ from pulseloom.sources.tables import AD_CLICK_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
-from pulseloom.streaming.sliding import closing_spans
+from pulseloom.streaming.sliding import arriving_rows, closing_spans
 
 DAILY_CAP = 100
 SLIDING_HOURS = SlidingWindows(size=HOUR, slide=5 * MINUTE)
@@ -99,7 +99,8 @@ def live_click_guard(
 ) -> DataFrame:
     """Cap clicks as they arrive, alert at once, and append each sliding hour's counts as it closes.
 
-    A day's tallies are forgotten when the watermark leaves that day.
+    A click counts toward the cap while its day is open, which is until the day's last window
+    closes, and in those of its own windows that are still open. Then the day is forgotten.
     """
     with StreamJob(spark, output_dir, schedule) as job:
         clicks = job.read(AD_CLICK_LOG, input_dir).where(all_present(*REQUIRED))
@@ -113,7 +114,9 @@ def live_click_guard(
         )
 
         def guard(batch: MicroBatch) -> None:
-            in_batch = passed_clicks(batch.timely_rows, cap + 1)
+            arrived = passed_clicks(arriving_rows(batch, SLIDING_HOURS), cap + 1)
+            day_close = shifted("day_end", SLIDING_HOURS.size - SLIDING_HOURS.slide)
+            in_batch = arrived.where(F.isnull("watermark") | (F.col("watermark") < day_close))
             tallies = batch.carried("tallies", in_batch.select(*_CLICKER_DAY, "click_no"))
             earlier = tallies.withColumnRenamed("click_no", "earlier")
             numbered = in_batch.join(earlier, list(_CLICKER_DAY), "left").withColumn(
@@ -121,11 +124,12 @@ def live_click_guard(
             )
             with cached(numbered):
                 blacklist.append(_alerts(numbered, cap), batch.id)
-                spans = SLIDING_HOURS.spans(numbered.where(F.col("click_no") <= cap), CLICKER)
+                passed = numbered.where(F.col("click_no") <= cap)
+                spans = SLIDING_HOURS.spans(passed, CLICKER, "watermark")
                 closing = closing_spans(batch, SLIDING_HOURS, spans, CLICKER)
                 counts.append(SLIDING_HOURS.counts(closing, CLICKER, "clicks"), batch.id)
                 known = tallies.unionByName(numbered.select(*tallies.columns))
-                open_days = known.where(~batch.has_reached("day_end"))
+                open_days = known.where(~batch.has_reached(day_close))
                 latest = open_days.groupBy(*_CLICKER_DAY).agg(F.max("click_no").alias("click_no"))
                 batch.carry("tallies", latest)
 
@@ -137,5 +141,6 @@ def ad_click_guard_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Capped clicks per sliding hour, by replaying the log through `live_click_guard`."""
-    replay = Replay(spark, input_dir, [AD_CLICK_LOG], cover_disorder=True)
+    log = AD_CLICK_LOG.only(*REQUIRED)
+    replay = Replay(spark, input_dir, [log], cover_disorder=True, row_by_row=True)
     return replay.through(live_click_guard, output_dir, **options)

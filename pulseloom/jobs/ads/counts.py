@@ -15,7 +15,7 @@ from pulseloom.sources.tables import AD_CLICK_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
-from pulseloom.streaming.sliding import closing_spans
+from pulseloom.streaming.sliding import arriving_rows, closing_spans
 
 CLICK_COUNT = MergeableAggregate(
     start=lambda: 0,
@@ -58,7 +58,10 @@ def live_click_counts(
     disorder: int = 0,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append each sliding window's clicks per user and ad, as the window closes."""
+    """Append each sliding window's clicks per user and ad, as the window closes.
+
+    A click counts in those of its windows that are still open when it arrives.
+    """
     windows = SlidingWindows(size, slide)
     with StreamJob(spark, output_dir, schedule) as job:
         clicks = job.read(AD_CLICK_LOG, input_dir).where(all_present(*keys, "ts"))
@@ -66,7 +69,8 @@ def live_click_counts(
         counts = job.append_table("window_counts", shape.schema)
 
         def publish(batch: MicroBatch) -> None:
-            closing = closing_spans(batch, windows, windows.spans(batch.timely_rows, keys), keys)
+            spans = windows.spans(arriving_rows(batch, windows), keys, "watermark")
+            closing = closing_spans(batch, windows, spans, keys)
             counts.append(windows.counts(closing, keys, "clicks"), batch.id)
 
         clock = Clock.event_time(disorder)
@@ -78,7 +82,8 @@ def ad_click_sliding_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Clicks per user, ad and window, by replaying the log through `live_click_counts`."""
-    replay = Replay(spark, input_dir, [AD_CLICK_LOG], cover_disorder=True)
+    log = AD_CLICK_LOG.only(*options.get("keys", CLICKER), "ts")
+    replay = Replay(spark, input_dir, [log], cover_disorder=True, row_by_row=True)
     return replay.through(live_click_counts, output_dir, **options)
 
 

@@ -13,6 +13,7 @@ from pulseloom.functions.time import shifted
 from pulseloom.operators.lateness import with_row_watermark
 from pulseloom.operators.patterns import back_to_back, bursts, disjoint_pairs
 from pulseloom.operators.timeline import EVENT_ORDER, Timeline
+from pulseloom.plans.segments import Sample, shared_sample
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.tables import LOGIN_LOG
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
@@ -24,6 +25,7 @@ MAX_SPAN = 2
 BURST_LENGTHS = (2, 3)
 DISORDER = 5
 
+_ATTEMPTS = LOGIN_LOG.only("user_id", "event_type", "ts")
 _AS_SECOND = {"last_seq": "second_seq", "last_ts": "second_ts"}
 
 
@@ -31,8 +33,8 @@ def is_failure() -> Column:
     return F.col("event_type") == "fail"
 
 
-def per_user(logins: DataFrame) -> Timeline:
-    return Timeline.of(logins, ["user_id"], EVENT_ORDER)
+def per_user(logins: DataFrame, sample: Sample | None = None) -> Timeline:
+    return Timeline.of(logins, ["user_id"], EVENT_ORDER, sample=sample)
 
 
 def login_fail_pairs(
@@ -92,11 +94,13 @@ def login_watermarks(spark: SparkSession, input_dir: str, *, disorder: int = DIS
 
 def all_alerts(logins: DataFrame, max_span: int = MAX_SPAN) -> DataFrame:
     """The matches of all rules, told apart by `rule_name`."""
-    failures = per_user(logins.where(is_failure()))
+    with shared_sample(logins) as sample:
+        attempts = per_user(logins, sample)
+        failures = per_user(logins.where(is_failure()), sample.where(is_failure()))
     pairs = disjoint_pairs(failures, max_span).withColumn("rule_name", F.lit("pair"))
     runs = bursts(failures, BURST_LENGTHS, max_span)
     runs = runs.withColumn("rule_name", F.format_string("burst%d", "length")).drop("length")
-    direct = back_to_back(per_user(logins), is_failure(), max_span)
+    direct = back_to_back(attempts, is_failure(), max_span)
     return pairs.unionByName(runs).unionByName(direct.withColumn("rule_name", F.lit("consecutive")))
 
 
@@ -111,7 +115,7 @@ def live_login_alerts(
 ) -> DataFrame:
     """Append the alerts of all three rules, holding logins back until their order is certain."""
     with StreamJob(spark, output_dir, schedule) as job:
-        stream = job.read(LOGIN_LOG, input_dir).where(all_present("user_id", "ts")).drop("ip")
+        stream = job.read(_ATTEMPTS, input_dir).where(all_present("user_id", "ts"))
         alerts = job.append_table(
             "alerts",
             "rule_name string, user_id bigint, first_seq bigint, last_seq bigint, "
@@ -123,9 +127,9 @@ def live_login_alerts(
             alerts.append(all_alerts(logins, max_span).where(batch.passes("last_ts")), batch.id)
             is_stale = batch.has_passed(shifted("ts", max_span))
             unpaired = _unpaired(logins.where(is_stale & is_failure()))
-            batch.remember(logins.where(~is_stale).unionByName(unpaired))
+            batch.remember(pending=logins.where(~is_stale), lasting=unpaired)
 
-        run_with_carryover(job, stream, Clock.event_time(disorder), watch)
+        run_with_carryover(job, stream, Clock.event_time(disorder), watch, ["user_id"])
     return alerts.read()
 
 
@@ -141,5 +145,5 @@ def login_alerts_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The alerts of all login rules, by replaying the log through `live_login_alerts`."""
-    replay = Replay(spark, input_dir, [LOGIN_LOG], cover_disorder=True)
+    replay = Replay(spark, input_dir, [_ATTEMPTS], cover_disorder=True)
     return replay.through(live_login_alerts, output_dir, **options)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions import all_present
 from pulseloom.functions.time import shifted
-from pulseloom.jobs.orders.status import CREATE, PAY, TIMEOUT, is_create
+from pulseloom.jobs.orders.status import CREATE, PAY, REQUIRED, TIMEOUT, is_create
 from pulseloom.operators.patterns import followed_by
 from pulseloom.operators.timeline import EVENT_ORDER, Timeline
 from pulseloom.plans.reuse import cached
@@ -97,7 +97,7 @@ def live_payment_deadlines(
             with cached(creates):
                 matches.append(creates.where(is_paid), batch.id)
                 timeouts.append(creates.where(~is_paid & is_due), batch.id)
-                batch.remember(creates.where(~is_paid & ~is_due))
+                batch.remember(pending=creates.where(~is_paid & ~is_due))
 
         run_with_carryover(job, events, Clock.event_time(disorder), settle)
     return matches.read().unionByName(timeouts.read())
@@ -107,5 +107,5 @@ def order_timeouts_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Each create's outcome, by replaying the log through `live_payment_deadlines`."""
-    replay = Replay(spark, input_dir, [ORDER_LOG], cover_disorder=True)
+    replay = Replay(spark, input_dir, [ORDER_LOG.only(*REQUIRED)], cover_disorder=True)
     return replay.through(live_payment_deadlines, output_dir, **options)

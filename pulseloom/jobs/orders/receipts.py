@@ -15,6 +15,7 @@ from pulseloom.streaming.watermark import CLOCK, with_watermark
 
 # The most seconds between a payment and its receipt, in either direction.
 TOLERANCE = 5 * MINUTE
+SALTS = 4
 
 
 def _has_transaction() -> Column:
@@ -27,6 +28,7 @@ def match_receipts(
     receipts: DataFrame,
     tolerance: int = TOLERANCE,
     extra_condition: Column | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Every pair of an order event and a receipt that match, from tables or from streams."""
     pairs = interval_join(
@@ -36,6 +38,7 @@ def match_receipts(
         times=("order_ts", "receipt_ts"),
         bounds=(-tolerance, tolerance),
         extra_condition=extra_condition,
+        salts=salts,
     )
     order_columns = ["tx_id", "order_id", "event_type", "order_ts"]
     return pairs.select("order_seq", "receipt_seq", *order_columns, "pay_channel", "receipt_ts")
@@ -71,9 +74,14 @@ def live_receipt_match(
     *,
     tolerance: int = TOLERANCE,
     disorder: int = 0,
+    salts: int = SALTS,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append each matching pair as soon as its second half arrives."""
+    """Append each matching pair as soon as its second half arrives.
+
+    A burst of events with one transaction id is shared by up to `salts` tasks, at the price of as
+    many copies of each receipt. The number must stay the same for the life of the output folder.
+    """
     with StreamJob(spark, output_dir, schedule) as job:
         usable = F.isnotnull("ts") & _has_transaction()
         orders, receipts = (
@@ -84,7 +92,7 @@ def live_receipt_match(
         reach = F.expr(f"INTERVAL {tolerance} SECONDS")
         close = F.col("receipt_clock").between(F.col(CLOCK) - reach, F.col(CLOCK) + reach)
         receipts = receipts.withColumnRenamed(CLOCK, "receipt_clock")
-        pairs = match_receipts(orders, receipts, tolerance, close).drop("event_type")
+        pairs = match_receipts(orders, receipts, tolerance, close, salts).drop("event_type")
         job.append_files("matches", pairs)
     return job.read_files("matches", pairs.schema)
 

@@ -87,7 +87,7 @@ def order_status_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Each order's final status, by replaying the log through `live_order_status`."""
-    replay = Replay(spark, input_dir, [ORDER_LOG])
+    replay = Replay(spark, input_dir, [ORDER_LOG.only(*REQUIRED)])
     return replay.through(live_order_status, output_dir, **options)
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.time import seconds_between, shifted
-from pulseloom.jobs.sensors.readings import READING, SENSOR, usable_readings, usable_stream
+from pulseloom.jobs.sensors.readings import READINGS, SENSOR, usable_readings, usable_stream
 from pulseloom.operators.ranking import last_per_group
 from pulseloom.operators.sorted_groups import keep_spaced
 from pulseloom.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Over, Timeline, lowest
 from pulseloom.plans.reuse import cached
-from pulseloom.sources.tables import SENSOR_READINGS
+from pulseloom.plans.segments import Sample, shared_sample
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
@@ -18,14 +18,18 @@ JUMP_DEGREES = 10.0
 RISE_SECONDS = 10
 
 
-def jumps(readings: DataFrame, degrees: float = JUMP_DEGREES) -> DataFrame:
+def jumps(
+    readings: DataFrame, degrees: float = JUMP_DEGREES, sample: Sample | None = None
+) -> DataFrame:
     """The readings more than `degrees` from the one that arrived before, with that temperature."""
-    timeline = Timeline.of(readings, SENSOR, ARRIVAL_ORDER)
+    timeline = Timeline.of(readings, SENSOR, ARRIVAL_ORDER, sample=sample)
     rows = timeline.previous(previous_temperature="temperature").rows
     return rows.where(F.abs(F.col("temperature") - F.col("previous_temperature")) > degrees)
 
 
-def sustained_rises(readings: DataFrame, hold: int = RISE_SECONDS) -> DataFrame:
+def sustained_rises(
+    readings: DataFrame, hold: int = RISE_SECONDS, sample: Sample | None = None
+) -> DataFrame:
     """The deadlines that no reading cancels: `sensor_id`, `alert_ts`, the `rise` and the `base`.
 
     In event order, a rise over the reading before (its base) sets a deadline `hold` seconds ahead
@@ -34,7 +38,7 @@ def sustained_rises(readings: DataFrame, hold: int = RISE_SECONDS) -> DataFrame:
     """
     reading = F.struct("seq", "ts", "temperature")
     temperature, base = F.col("temperature"), F.col("base.temperature")
-    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER).previous(base=reading)
+    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER, sample=sample).previous(base=reading)
     fall_time = F.when(temperature < base, F.col("ts"))
     rows = timeline.aggregate(next_fall=lowest(fall_time, Over.LATER)).rows
     lasts = F.isnull("next_fall") | (seconds_between("ts", "next_fall") >= hold)
@@ -57,8 +61,9 @@ def sensor_alert_backfill(
     the reading that caused it, `sensor_id` and `alert_ts`.
     """
     readings = usable_readings(spark, input_dir)
-    jumped = jumps(readings, degrees).selectExpr("'jump' AS kind", "seq", *SENSOR, "ts AS alert_ts")
-    risen = sustained_rises(readings, hold)
+    with shared_sample(readings) as sample:
+        jumped, risen = jumps(readings, degrees, sample), sustained_rises(readings, hold, sample)
+    jumped = jumped.selectExpr("'jump' AS kind", "seq", *SENSOR, "ts AS alert_ts")
     return jumped.unionByName(risen.selectExpr("'rise' AS kind", "rise.seq", *SENSOR, "alert_ts"))
 
 
@@ -80,9 +85,9 @@ def live_jump_alerts(
         def watch(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
             alerts.append(jumps(readings, degrees), batch.id)
-            batch.remember(last_per_group(readings, SENSOR, ARRIVAL_ORDER))
+            batch.remember(lasting=last_per_group(readings, SENSOR, ARRIVAL_ORDER))
 
-        run_with_carryover(job, usable_stream(job, input_dir), Clock.arrival(), watch)
+        run_with_carryover(job, usable_stream(job, input_dir), Clock.arrival(), watch, SENSOR)
     return alerts.read()
 
 
@@ -90,7 +95,7 @@ def sensor_jump_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Alerts for sudden temperature jumps, by replaying the log through `live_jump_alerts`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     return replay.through(live_jump_alerts, output_dir, **options)
 
 
@@ -118,9 +123,10 @@ def live_rise_alerts(
                     *SENSOR, F.inline(F.array("base", "rise"))
                 )
                 latest = last_per_group(readings, SENSOR, EVENT_ORDER)
-                batch.remember(latest.unionByName(causes.select(*READING)).dropDuplicates(["seq"]))
+                batch.remember(pending=causes, lasting=latest.join(causes, "seq", "anti"))
 
-        run_with_carryover(job, usable_stream(job, input_dir), Clock.event_time(disorder), watch)
+        clock = Clock.event_time(disorder)
+        run_with_carryover(job, usable_stream(job, input_dir), clock, watch, SENSOR)
     return alerts.read()
 
 
@@ -128,5 +134,5 @@ def sensor_rise_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Alerts for rises that last, by replaying the log through `live_rise_alerts`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    replay = Replay(spark, input_dir, [READINGS], cover_disorder=True)
     return replay.through(live_rise_alerts, output_dir, **options)

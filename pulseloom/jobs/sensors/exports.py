@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.numbers import decimal_text
-from pulseloom.jobs.sensors.readings import SENSOR, WATCHED_SENSOR, reading_text, usable_stream
+from pulseloom.jobs.sensors.readings import (
+    READINGS,
+    SENSOR,
+    WATCHED_SENSOR,
+    reading_text,
+    usable_stream,
+)
 from pulseloom.sinks.clients import DOCUMENTS, HASH_FIELDS
 from pulseloom.sinks.delimited import register_delimited, write_delimited
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sinks.tables import InsertOnlyTable, KeyedStore
 from pulseloom.sources.feeds import parse_feed
 from pulseloom.sources.parsed import quarantined, valid
-from pulseloom.sources.tables import SENSOR_READINGS
-from pulseloom.sources.text_files import read_lines, stream_lines
+from pulseloom.sources.text_files import LINE_FEED, read_lines, stream_lines
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
 
@@ -46,6 +51,7 @@ def export_sensor_files(
     output_dir: str | None = None,
     *,
     sensor_id: str = WATCHED_SENSOR,
+    line_end: str = LINE_FEED,
 ) -> DataFrame:
     """Select one sensor from a folder of comma-separated readings into another file table.
 
@@ -53,7 +59,7 @@ def export_sensor_files(
     `sensor_id` and `temperature` and no header. Other lines go to `quarantine`.
     """
     with JobRun(spark, output_dir) as run:
-        parsed = parse_feed(read_lines(spark, input_dir), "sensor")
+        parsed = parse_feed(read_lines(spark, input_dir, line_end), "sensor")
         run.write("quarantine", quarantined(parsed, "file_name"))
         valid(parsed).createOrReplaceTempView("sensor_files")
         chosen = spark.sql(EXPORT_SQL, {"sensor_id": sensor_id})
@@ -86,7 +92,7 @@ def sensor_table_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The latest temperatures, by replaying the log through `live_temperature_table`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     options.setdefault("min_deliveries", 3)
     return replay.through(live_temperature_table, output_dir, **options)
 
@@ -115,7 +121,7 @@ def sensor_hash_store(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The hash's final fields, by replaying the log through `live_temperature_hash`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     return replay.through(live_temperature_hash, output_dir, **options)
 
 
@@ -157,6 +163,7 @@ def index_reading_counts(
     output_dir: str | None = None,
     *,
     store: KeyedStore | None = None,
+    line_end: str = LINE_FEED,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """From comma-separated files, keep one JSON document per sensor with its number of readings.
@@ -164,7 +171,7 @@ def index_reading_counts(
     The document id is a digest of the sensor id, because indexes reject empty and long ids.
     """
     with StreamJob(spark, output_dir, schedule) as job:
-        parsed = parse_feed(stream_lines(spark, input_dir, schedule.max_files), "sensor")
+        parsed = parse_feed(stream_lines(spark, input_dir, schedule.max_files, line_end), "sensor")
         job.append_files("quarantine", quarantined(parsed, "file_name"))
         documents = _documents(
             valid(parsed).groupBy(*SENSOR).count(),

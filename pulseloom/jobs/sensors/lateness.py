@@ -4,11 +4,14 @@ A window fires when the watermark reaches its end. For `lateness` seconds more,
 reading corrects it. Readings that come later still are set aside.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.time import MINUTE, shifted
 from pulseloom.jobs.sensors.readings import (
+    READINGS,
     SENSOR,
     minimum_and_last_time,
     usable_readings,
@@ -17,9 +20,8 @@ from pulseloom.jobs.sensors.readings import (
 from pulseloom.jobs.sensors.windows import WINDOW_SECONDS
 from pulseloom.operators.lateness import CORRECTION, LATE, with_row_watermark, with_timeliness
 from pulseloom.operators.timeline import ARRIVAL_ORDER, Timeline, count, lowest
-from pulseloom.plans.reuse import cached, stored
+from pulseloom.plans.reuse import stored
 from pulseloom.sinks.tables import KeyedStore
-from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import LATE_OUTPUT, Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
@@ -91,7 +93,8 @@ def live_window_min(
     """Keep each sensor's minimum per window current in `store`, and set late readings aside.
 
     Lateness is judged reading by reading, so it does not depend on where micro-batches are cut.
-    A window is forgotten once nothing can correct it.
+    As in `sensor_late_rows`, every time counts toward the watermark, even an implausible one. A
+    window is forgotten once nothing can correct it.
     """
     with StreamJob(spark, output_dir, schedule) as job:
         late_rows = job.append_table(
@@ -106,21 +109,21 @@ def live_window_min(
         )
 
         def correct(batch: MicroBatch) -> None:
-            readings = with_row_watermark(batch.rows, disorder, batch.watermark_before)
-            with cached(with_timeliness(readings, size, lateness)) as judged:
-                late_rows.append(_late_rows(judged), batch.id)
-                accepted = judged.where(F.col("timeliness") != LATE).select(
-                    *_WINDOW, "seq", "ts", "temperature", F.lit(True).alias("changed")
-                )
-                with cached(_merge(batch.with_carried("open_windows", accepted))) as windows:
-                    changed = windows.where("changed").selectExpr(
-                        *_WINDOW, "temperature AS min_temperature", "ts AS last_ts"
-                    )
-                    minimums.upsert(changed, batch.id)
-                    still_open = windows.where(~batch.has_reached(shifted("window_end", lateness)))
-                    batch.carry("open_windows", still_open.withColumn("changed", F.lit(False)))
-
-        run_with_carryover(job, usable_stream(job, input_dir), Clock.event_time(disorder), correct)
+            judged = with_timeliness(batch.watermarked_rows, size, lateness)
+            late_rows.append(_late_rows(judged), batch.id)
+            accepted = judged.where(F.col("timeliness") != LATE).select(
+                *_WINDOW, "seq", "ts", "temperature", F.lit(True).alias("changed")
+            )
+            windows = batch.cached(_merge(batch.with_carried("open_windows", accepted)))
+            changed = windows.where("changed").selectExpr(
+                *_WINDOW, "temperature AS min_temperature", "ts AS last_ts"
+            )
+            minimums.upsert(changed, batch.id)
+            still_open = windows.where(~batch.has_reached(shifted("window_end", lateness)))
+            batch.carry("open_windows", still_open.withColumn("changed", F.lit(False)))
+
+        clock = Clock.event_time(disorder, horizon=math.inf)
+        run_with_carryover(job, usable_stream(job, input_dir), clock, correct)
     return minimums.read()
 
 
@@ -138,5 +141,5 @@ def sensor_window_min(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The corrected minimum per window, by replaying the log through `live_window_min`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     return replay.through(live_window_min, output_dir, **options)

@@ -5,8 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.time import shifted, window_end
-from pulseloom.jobs.sensors.readings import SENSOR, is_usable, minimum_and_last_time, usable_stream
+from pulseloom.functions.time import shifted, window_end, window_start
+from pulseloom.jobs.sensors.readings import (
+    READINGS,
+    SENSOR,
+    is_usable,
+    minimum_and_last_time,
+    usable_stream,
+)
 from pulseloom.jobs.sensors.windows import (
     ARRIVAL_SLIDE,
     AVERAGE_SECONDS,
@@ -22,7 +28,7 @@ from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
-from pulseloom.streaming.watermark import CLOCK, with_watermark
+from pulseloom.streaming.watermark import CLOCK, held_until, with_watermark
 
 
 def live_tumbling_windows(
@@ -50,7 +56,7 @@ def sensor_tumbling_average_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Count and mean per window, by replaying the log through `live_tumbling_windows`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    replay = Replay(spark, input_dir, [READINGS], cover_disorder=True)
     return replay.through(live_tumbling_windows, output_dir, **options)
 
 
@@ -59,7 +65,7 @@ def sensor_window_coldest_stream(
 ) -> DataFrame:
     """Each window's coldest reading, by replaying the log through `live_tumbling_windows`."""
     options = {"reduce": coldest_reading, "size": WINDOW_SECONDS, **options}
-    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    replay = Replay(spark, input_dir, [READINGS], cover_disorder=True)
     return replay.through(live_tumbling_windows, output_dir, **options)
 
 
@@ -76,12 +82,15 @@ def live_arrival_windows(
     """Append each sensor's minimum per window of arrival time; `slide=size` makes them tumble."""
     with StreamJob(spark, output_dir, schedule) as job:
         readings = job.read(SENSOR_READINGS, input_dir).where(is_usable())
-        timed = with_watermark(readings, disorder, F.unix_seconds("arrived_at"), job.end_signal())
+        arrival = F.unix_seconds("arrived_at")
+        timed = with_watermark(readings, disorder, arrival, job.end_signal())
+        ends = [window_start(arrival, slide) + (size - back) for back in range(0, size, slide)]
+        windows = timed.withColumn("window_end", F.explode(F.array(*ends)))
         results = (
-            timed.groupBy(*SENSOR, F.window(CLOCK, f"{size} seconds", f"{slide} seconds"))
+            held_until(windows.where(F.col("window_end") > arrival), F.col("window_end") - 1)
+            .groupBy(*SENSOR, "window_end", CLOCK)
             .agg(F.count("*").alias("readings"), *minimum_and_last_time())
-            .withColumn("window", F.unix_seconds("window.end"))
-            .withColumnRenamed("window", "window_end")
+            .drop(CLOCK)
         )
         job.append_files("windows", results)
     return job.read_files("windows", results.schema)
@@ -139,7 +148,7 @@ def live_sessions(
             is_over = batch.has_passed(bounds["session_end"])
             with cached(sessions):
                 finished.append(sessions.where(is_over).withColumns(bounds), batch.id)
-                batch.remember(sessions.where(~is_over))
+                batch.remember(pending=sessions.where(~is_over))
 
         run_with_carryover(job, singles, Clock.event_time(disorder), merge)
     return finished.read()
@@ -149,7 +158,7 @@ def sensor_sessions_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Each sensor's sessions, by replaying the log through `live_sessions`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    replay = Replay(spark, input_dir, [READINGS], cover_disorder=True)
     return replay.through(live_sessions, output_dir, **options)
 
 
@@ -189,9 +198,9 @@ def live_count_windows(
             with cached(windows):
                 filled = windows.where(F.col("is_full") & batch.passes("seq"))
                 results.append(filled.withColumnsRenamed(names), batch.id)
-                batch.remember(windows.groupBy(*SENSOR, "is_full").agg(*merged))
+                batch.remember(lasting=windows.groupBy(*SENSOR, "is_full").agg(*merged))
 
-        run_with_carryover(job, readings, Clock.arrival(), fill)
+        run_with_carryover(job, readings, Clock.arrival(), fill, SENSOR)
     return results.read()
 
 
@@ -199,5 +208,5 @@ def sensor_count_windows_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """One result per ten readings, by replaying the log through `live_count_windows`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     return replay.through(live_count_windows, output_dir, **options)

@@ -1,30 +1,26 @@
-"""Live monitors that keep a small state per sensor in Spark's state store."""
+"""Live monitors of each sensor: its profile, and whether it falls silent."""
 
-import heapq
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from pulseloom.functions import all_present
 from pulseloom.functions.numbers import exceeds
 from pulseloom.functions.time import MINUTE
-from pulseloom.jobs.sensors.readings import HIGH_THRESHOLD, SENSOR, usable_stream
-from pulseloom.sinks.tables import KeyedStore
-from pulseloom.sources.tables import SENSOR_READINGS
+from pulseloom.jobs.sensors.readings import HIGH_THRESHOLD, READINGS, SENSOR, usable_stream
+from pulseloom.operators.ranking import last_per_group
+from pulseloom.operators.timeline import ARRIVAL_ORDER
+from pulseloom.plans.reuse import cached
+from pulseloom.sinks.tables import KeyedStore, UpsertTable
+from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.timers import reached_deadlines
-from pulseloom.streaming.watermark import with_watermark
 
 RECENT_READINGS = 3
 
 _SUMMARY = (
-    "seqs array<bigint>, temperatures array<double>, high bigint, total bigint, minimum double"
+    "sensor_id string, recent array<struct<seq: bigint, temperature: double>>, high bigint, "
+    "total bigint, minimum double"
 )
 _PROFILE = (
     "sensor_id string, last_temperature double, recent_temperatures array<double>, "
@@ -32,47 +28,25 @@ _PROFILE = (
 )
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch to one summary per sensor, so a busy sensor shuffles few rows."""
-    figures = {
-        "seqs": ("seq", "list"),
-        "temperatures": ("temperature", "list"),
-        "high": ("is_high", "sum"),
-        "total": ("seq", "count"),
-        "minimum": ("temperature", "min"),
-    }
-    for batch in batches:
-        latest_first = pa.table(batch).sort_by([("seq", "descending")])
-        grouped = latest_first.group_by("sensor_id", use_threads=False).aggregate(figures.values())
-        columns = {name: grouped["_".join(figure)] for name, figure in figures.items()}
-        for name in ("seqs", "temperatures"):
-            columns[name] = pc.list_slice(columns[name], 0, RECENT_READINGS)
-        yield from pa.table({"sensor_id": grouped["sensor_id"], **columns}).to_batches()
-
-
-def _update_profile(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    seqs, temperatures, high, total, minimum = state.getOption or ([], [], 0, 0, math.inf)
-    recent = list(zip(seqs, temperatures))
-    for summaries in chunks:
-        for new_seqs, new_temperatures in zip(summaries["seqs"], summaries["temperatures"]):
-            recent.extend(zip(new_seqs.tolist(), new_temperatures.tolist()))
-        recent = heapq.nlargest(RECENT_READINGS, recent)
-        high += int(summaries["high"].sum())
-        total += int(summaries["total"].sum())
-        minimum = min(minimum, float(summaries["minimum"].min()))
-    seqs, temperatures = map(list, zip(*sorted(recent)))
-    state.update((seqs, temperatures, high, total, minimum))
-    profile = {
-        "sensor_id": key[0],
-        "last_temperature": temperatures[-1],
-        "recent_temperatures": temperatures,
-        "high_readings": high,
-        "low_readings": total - high,
-        "min_temperature": minimum,
-    }
-    yield pd.DataFrame([profile])
+def _merged(summaries: DataFrame) -> DataFrame:
+    """One summary per sensor. Both halves are reduced in each task before they are shuffled."""
+    counts = [F.sum(name).alias(name) for name in ("high", "total")]
+    totals = summaries.groupBy(*SENSOR).agg(*counts, F.min("minimum").alias("minimum"))
+    readings = summaries.select(*SENSOR, F.inline("recent"))
+    latest = last_per_group(readings, SENSOR, ARRIVAL_ORDER, RECENT_READINGS)
+    recent = F.sort_array(F.collect_list(F.struct("seq", "temperature"))).alias("recent")
+    return latest.groupBy(*SENSOR).agg(recent).join(totals, list(SENSOR))
+
+
+def _profiles(summaries: DataFrame) -> DataFrame:
+    return summaries.selectExpr(
+        *SENSOR,
+        "element_at(recent, -1).temperature AS last_temperature",
+        "recent.temperature AS recent_temperatures",
+        "high AS high_readings",
+        "total - high AS low_readings",
+        "minimum AS min_temperature",
+    )
 
 
 def live_sensor_profiles(
@@ -86,14 +60,23 @@ def live_sensor_profiles(
 ) -> DataFrame:
     """Keep each sensor's last and recent values, high and low counts and minimum in `store`."""
     with StreamJob(spark, output_dir, schedule) as job:
-        is_high = exceeds("temperature", threshold).cast("bigint").alias("is_high")
-        readings = usable_stream(job, input_dir).select(*SENSOR, "seq", "temperature", is_high)
-        summaries = readings.mapInArrow(_summarise, f"sensor_id string, {_SUMMARY}")
-        profiles = summaries.groupBy(*SENSOR).applyInPandasWithState(
-            _update_profile, _PROFILE, _SUMMARY, "update", GroupStateTimeout.NoTimeout
+        singles = usable_stream(job, input_dir).select(
+            *SENSOR,
+            F.array(F.struct("seq", "temperature")).alias("recent"),
+            exceeds("temperature", threshold).cast("bigint").alias("high"),
+            F.lit(1).cast("bigint").alias("total"),
+            F.col("temperature").alias("minimum"),
         )
+        summaries = UpsertTable(job.state / "summaries", _SUMMARY, SENSOR)
         store = store or job.upsert_table("profiles", _PROFILE, SENSOR)
-        job.for_each_batch("profiles", profiles, store.upsert, mode="update")
+
+        def update(new: DataFrame, batch_id: int) -> None:
+            known = summaries.look_up(new.select(*SENSOR).distinct(), before=batch_id)
+            with cached(_merged(new.unionByName(known))) as changed:
+                summaries.upsert(changed, batch_id)
+                store.upsert(_profiles(changed), batch_id)
+
+        job.for_each_batch("profiles", singles, update)
     return store.read()
 
 
@@ -101,7 +84,7 @@ def sensor_state_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Each sensor's final profile, by replaying the log through `live_sensor_profiles`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     return replay.through(live_sensor_profiles, output_dir, **options)
 
 
@@ -116,16 +99,22 @@ def live_sensor_deadlines(
 ) -> DataFrame:
     """Append, `delay` seconds after each reading, whether the sensor has stayed silent since."""
     with StreamJob(spark, output_dir, schedule) as job:
-        readings = job.read(SENSOR_READINGS, input_dir).where(all_present("sensor_id", "ts"))
-        timed = with_watermark(readings, disorder, end_signal=job.end_signal())
-        deadlines = reached_deadlines(timed, "sensor_id", delay)
-        job.append_files("deadlines", deadlines)
-    return job.read_files("deadlines", deadlines.schema)
+        times = job.read(READINGS, input_dir).select(*SENSOR, "ts")
+        deadlines = job.append_table(
+            "deadlines", "sensor_id string, deadline bigint, silent boolean"
+        )
+
+        def report(batch: MicroBatch) -> None:
+            deadlines.append(reached_deadlines(batch, "sensor_id", delay), batch.id)
+
+        clock = Clock.event_time(disorder)
+        run_with_carryover(job, times.where(all_present(*times.columns)), clock, report)
+    return deadlines.read()
 
 
 def sensor_timer_deadlines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Deadlines that reveal silence, by replaying the log through `live_sensor_deadlines`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    replay = Replay(spark, input_dir, [READINGS.only(*SENSOR, "ts")], cover_disorder=True)
     return replay.through(live_sensor_deadlines, output_dir, **options)

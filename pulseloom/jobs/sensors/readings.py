@@ -12,6 +12,7 @@ from pulseloom.streaming.job import StreamJob
 
 SENSOR = ("sensor_id",)
 READING = ("seq", "sensor_id", "ts", "temperature")
+READINGS = SENSOR_READINGS.only(*READING)
 
 # Readings above this many degrees are high.
 HIGH_THRESHOLD = 30.0
@@ -24,11 +25,11 @@ def is_usable() -> Column:
 
 
 def usable_readings(spark: SparkSession, input_dir: str) -> DataFrame:
-    return SENSOR_READINGS.read(spark, input_dir).where(is_usable()).select(*READING)
+    return READINGS.read(spark, input_dir).where(is_usable())
 
 
 def usable_stream(job: StreamJob, input_dir: str) -> DataFrame:
-    return job.read(SENSOR_READINGS, input_dir).where(is_usable()).select(*READING)
+    return job.read(READINGS, input_dir).where(is_usable())
 
 
 def register_view(readings: DataFrame, name: str) -> DataFrame:

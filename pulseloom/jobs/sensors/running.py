@@ -5,12 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseloom.jobs.sensors.readings import SENSOR, register_view, usable_readings, usable_stream
+from pulseloom.jobs.sensors.readings import (
+    READINGS,
+    SENSOR,
+    register_view,
+    usable_readings,
+    usable_stream,
+)
 from pulseloom.operators.ranking import last_per_group
 from pulseloom.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, IS_OVERLAP, Timeline, lowest
 from pulseloom.plans.segments import SEGMENT
 from pulseloom.sinks.runs import JobRun
-from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
@@ -98,9 +103,9 @@ def live_running_minimums(
         def advance(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
             minimums.append(fold(readings).where(batch.passes("seq")), batch.id)
-            batch.remember(_first_and_coldest(readings))
+            batch.remember(lasting=_first_and_coldest(readings))
 
-        run_with_carryover(job, stream, Clock.arrival(), advance)
+        run_with_carryover(job, stream, Clock.arrival(), advance, SENSOR)
     return minimums.read()
 
 
@@ -114,7 +119,7 @@ def sensor_running_reduce(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The minimum so far with each reading's time, replayed through `live_running_minimums`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS])
+    replay = Replay(spark, input_dir, [READINGS])
     return replay.through(live_running_minimums, output_dir, **options)
 
 
@@ -191,9 +196,10 @@ def live_moving_average(
         def average(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
             averages.append(moving_average(readings, preceding).where(batch.passes("ts")), batch.id)
-            batch.remember(last_per_group(readings, SENSOR, EVENT_ORDER, preceding))
+            batch.remember(lasting=last_per_group(readings, SENSOR, EVENT_ORDER, preceding))
 
-        run_with_carryover(job, usable_stream(job, input_dir), Clock.event_time(disorder), average)
+        clock = Clock.event_time(disorder)
+        run_with_carryover(job, usable_stream(job, input_dir), clock, average, SENSOR)
     return averages.read()
 
 
@@ -201,5 +207,5 @@ def sensor_moving_average_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Each reading's moving average, by replaying the log through `live_moving_average`."""
-    replay = Replay(spark, input_dir, [SENSOR_READINGS], cover_disorder=True)
+    replay = Replay(spark, input_dir, [READINGS], cover_disorder=True)
     return replay.through(live_moving_average, output_dir, **options)

@@ -39,7 +39,7 @@ def sensor_select_sql(
     """
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
-        view = register_view(run.complete_rows(readings, *_MEASURED), "sensor")
+        view = register_view(readings.where(all_present(*_MEASURED)), "sensor")
         if use_sql:
             chosen = spark.sql(ONE_SENSOR_SQL, {"sensor_id": sensor_id})
         else:
@@ -66,7 +66,7 @@ def sensor_health_status(
         readings = SENSOR_READINGS.read(spark, input_dir)
         members = readings.where(readings.sensor_id.startswith(family))
         is_hot = exceeds("temperature", threshold)
-        statuses = run.complete_rows(members, "ts", "temperature").select(
+        statuses = members.where(all_present("ts", "temperature")).select(
             "seq",
             "sensor_id",
             F.when(is_hot, F.col("temperature")).alias("temperature"),
@@ -131,7 +131,7 @@ def sensor_id_hash(
     id_hash = spark.udf.register("id_hash", scaled_hash(factor))
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
-        view = register_view(run.complete_rows(readings, "sensor_id", "ts"), "sensor_ids")
+        view = register_view(readings.where(all_present("sensor_id", "ts")), "sensor_ids")
         if use_sql:
             hashed = spark.sql(ID_HASH_SQL)
         else:
@@ -156,7 +156,7 @@ def sensor_id_tokens(
     register_token_table(spark, "split_tokens")
     with JobRun(spark, output_dir) as run:
         readings = SENSOR_READINGS.read(spark, input_dir)
-        view = register_view(run.complete_rows(readings, "sensor_id", "ts"), "sensor_ids")
+        view = register_view(readings.where(all_present("sensor_id", "ts")), "sensor_ids")
         if use_sql:
             tokens = spark.sql(ID_TOKENS_SQL, {"separator": separator})
         else:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.functions import all_present
 from pulseloom.functions.time import DAY, HOUR, seconds_between, window_end, window_start
 from pulseloom.jobs.traffic.views import page_views
 from pulseloom.operators.lateness import with_row_watermark
@@ -12,7 +13,7 @@ from pulseloom.sinks.tables import BATCH
 from pulseloom.sources.feeds import parse_feed
 from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.tables import USER_BEHAVIOR
-from pulseloom.sources.text_files import stream_lines
+from pulseloom.sources.text_files import LINE_FEED, stream_lines
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.watermark import CLOCK, with_watermark
@@ -67,7 +68,7 @@ def unique_visitors_approx(
     estimated `visitors`.
     """
     with JobRun(spark, output_dir) as run:
-        views = run.complete_rows(page_views(USER_BEHAVIOR.read(spark, input_dir)), "user_id", "ts")
+        views = page_views(USER_BEHAVIOR.read(spark, input_dir)).where(all_present("user_id", "ts"))
         sketches = views.groupBy(window_start("ts", HOUR).alias("hour_start")).agg(
             F.count("*").alias("views"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
         )
@@ -119,7 +120,8 @@ def traffic_hourly_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Hourly views and exact visitors, by replaying the log through `live_hourly_traffic`."""
-    replay = Replay(spark, input_dir, [USER_BEHAVIOR], cover_disorder=True)
+    log = USER_BEHAVIOR.only("user_id", "behavior", "ts")
+    replay = Replay(spark, input_dir, [log], cover_disorder=True)
     return replay.through(live_hourly_traffic, output_dir, **options)
 
 
@@ -128,6 +130,7 @@ def merge_traffic_files(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    line_end: str = LINE_FEED,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Merge new behaviour files into a lasting table of views and exact visitors per hour.
@@ -136,7 +139,8 @@ def merge_traffic_files(
     touch, however late they come. A file is known by its path and loaded once.
     """
     with StreamJob(spark, output_dir, schedule) as job:
-        parsed = parse_feed(stream_lines(spark, input_dir, schedule.max_files), "behavior")
+        lines = stream_lines(spark, input_dir, schedule.max_files, line_end)
+        parsed = parse_feed(lines, "behavior")
         quarantine = job.append_table("quarantine", quarantined(parsed, "file_name").schema)
         visits = job.append_table("visits", "window_end bigint, user_id bigint, views bigint")
         traffic = job.upsert_table(

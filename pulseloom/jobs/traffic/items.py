@@ -12,11 +12,11 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.feeds import parse_feed
 from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.tables import USER_BEHAVIOR
-from pulseloom.sources.text_files import read_lines
+from pulseloom.sources.text_files import LINE_FEED, read_lines
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
-from pulseloom.streaming.sliding import closing_spans
+from pulseloom.streaming.sliding import arriving_rows, closing_spans
 
 WINDOWS = SlidingWindows(size=HOUR, slide=5 * MINUTE)
 TOP = 3
@@ -42,7 +42,12 @@ def hot_items(
 
 
 def rank_items_in_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = TOP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    top: int = TOP,
+    line_end: str = LINE_FEED,
 ) -> DataFrame:
     """Publish the item rankings from a folder of raw behaviour files, quarantining bad lines.
 
@@ -50,7 +55,7 @@ def rank_items_in_files(
     `rankings` is that of `hot_items`.
     """
     with JobRun(spark, output_dir) as run:
-        parsed = parse_feed(read_lines(spark, input_dir), "behavior")
+        parsed = parse_feed(read_lines(spark, input_dir, line_end), "behavior")
         rankings = rank_items(page_views(valid(parsed)), top)
         run.write_all({"rankings": rankings, "quarantine": quarantined(parsed, "file_name")})
     return run.read("rankings")
@@ -86,7 +91,11 @@ def live_hot_items(
     disorder: int = 0,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append each window's item ranking once, as soon as the window is complete."""
+    """Append each window's item ranking once, as soon as the window is complete.
+
+    A view counts in those of its windows that are still open when it arrives. That is decided view
+    by view, so the rankings do not depend on where micro-batches are cut.
+    """
     with StreamJob(spark, output_dir, schedule) as job:
         views = page_views(job.read(USER_BEHAVIOR, input_dir)).where(all_present("item_id", "ts"))
         rankings = job.append_table(
@@ -94,7 +103,7 @@ def live_hot_items(
         )
 
         def publish(batch: MicroBatch) -> None:
-            spans = WINDOWS.spans(batch.timely_rows, ["item_id"])
+            spans = WINDOWS.spans(arriving_rows(batch, WINDOWS), ["item_id"], "watermark")
             closing = closing_spans(batch, WINDOWS, spans, ["item_id"])
             rankings.append(WINDOWS.top(closing, "item_id", "views", top), batch.id)
 
@@ -107,5 +116,6 @@ def hot_items_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The items ranked per sliding hour, by replaying the log through `live_hot_items`."""
-    replay = Replay(spark, input_dir, [USER_BEHAVIOR], cover_disorder=True)
+    log = USER_BEHAVIOR.only("item_id", "behavior", "ts")
+    replay = Replay(spark, input_dir, [log], cover_disorder=True, row_by_row=True)
     return replay.through(live_hot_items, output_dir, **options)

@@ -1,12 +1,12 @@
 """The most requested urls, from raw web server lines."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.time import DAY, MINUTE, window_start
-from pulseloom.operators.lateness import with_row_watermark
 from pulseloom.operators.sliding import SlidingWindows
-from pulseloom.plans.reuse import cached
 from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.access_log import parse_requests
 from pulseloom.sources.parsed import quarantined, valid
@@ -58,12 +58,11 @@ def live_hot_pages(
         )
 
         def publish(batch: MicroBatch) -> None:
-            requests = with_row_watermark(batch.rows, disorder, batch.watermark_before)
-            with cached(WINDOWS.spans(requests, ["url"], watermark="watermark")) as spans:
-                closing = closing_spans(batch, WINDOWS, spans, ["url"])
-                rankings.append(WINDOWS.top(closing, "url", "requests", top), batch.id)
+            spans = WINDOWS.spans(batch.watermarked_rows, ["url"], "watermark")
+            closing = closing_spans(batch, WINDOWS, spans, ["url"])
+            rankings.append(WINDOWS.top(closing, "url", "requests", top), batch.id)
 
-        clock = Clock.event_time(disorder)
+        clock = Clock.event_time(disorder, horizon=math.inf)
         run_with_carryover(job, valid(parsed).select("seq", "ts", "url"), clock, publish)
     return rankings.read()
 

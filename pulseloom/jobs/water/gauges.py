@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions import all_present
-from pulseloom.functions.time import event_time
 from pulseloom.operators.changelog import count_changelog
 from pulseloom.sinks.delimited import register_delimited, write_delimited
 from pulseloom.sinks.runs import JobRun
@@ -12,6 +11,7 @@ from pulseloom.sources.tables import WATER_LEVELS
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
 from pulseloom.streaming.replay import Replay
+from pulseloom.streaming.watermark import register_live_view
 
 LEVELS_SQL = "SELECT seq, sensor_id, ts, height, event_time FROM water_stream"
 GAUGE_TIMES_SQL = "SELECT sensor_id, ts FROM gauge_times"
@@ -23,15 +23,17 @@ def water_level_view(
     output_dir: str | None = None,
     *,
     sql: str = LEVELS_SQL,
+    disorder: int = 0,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Run `sql` over the streaming view `water_stream`, and append each resulting row once.
 
     The view adds `event_time`, which is null for an implausible `ts` such as one in milliseconds.
+    A statement may group by windows of it, which close `disorder` seconds after their end.
     """
     with StreamJob(spark, output_dir, schedule) as job:
         levels = job.read(WATER_LEVELS, input_dir).where(all_present("sensor_id", "ts", "height"))
-        levels.withColumn("event_time", event_time("ts")).createOrReplaceTempView("water_stream")
+        register_live_view(levels, "water_stream", disorder, job.end_signal())
         selected = spark.sql(sql)
         job.append_files("levels", selected)
     return job.read_files("levels", selected.schema)
@@ -60,10 +62,10 @@ def live_count_changelog(
             log = count_changelog(rows, ["sensor_id"], "readings")
             changes.append(log.where(batch.passes("seq")), batch.id)
             totals = F.max("seq").alias("seq"), F.sum("weight").alias("weight")
-            batch.remember(rows.groupBy("sensor_id").agg(*totals))
+            batch.remember(lasting=rows.groupBy("sensor_id").agg(*totals))
 
         weighted = readings.selectExpr("seq", "sensor_id", "1L AS weight")
-        run_with_carryover(job, weighted, Clock.arrival(), count)
+        run_with_carryover(job, weighted, Clock.arrival(), count, ["sensor_id"])
     return changes.read()
 
 
@@ -71,7 +73,7 @@ def water_count_changelog(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """The changes of each gauge's count, by replaying the log through `live_count_changelog`."""
-    replay = Replay(spark, input_dir, [WATER_LEVELS])
+    replay = Replay(spark, input_dir, [WATER_LEVELS.only("sensor_id")])
     return replay.through(live_count_changelog, output_dir, **options)
 
 
@@ -84,7 +86,7 @@ def water_pipe_roundtrip(
     the separator or a line break.
     """
     with JobRun(spark, output_dir) as run:
-        readings = run.complete_rows(WATER_LEVELS.read(spark, input_dir), "sensor_id", "ts")
+        readings = WATER_LEVELS.read(spark, input_dir).where(all_present("sensor_id", "ts"))
         write_delimited(readings.select("sensor_id", "ts"), run.path("gauge_times"), separator)
     schema = "sensor_id string, ts bigint"
     register_delimited(spark, "gauge_times", run.path("gauge_times"), schema, separator)

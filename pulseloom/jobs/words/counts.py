@@ -72,9 +72,9 @@ def live_running_word_count(
             sums = tokens.groupBy("word").agg(
                 F.max("seq").alias("seq"), F.sum("weight").alias("weight")
             )
-            batch.remember(sums.withColumn("token_no", F.lit(0)))
+            batch.remember(lasting=sums.withColumn("token_no", F.lit(0)))
 
-        run_with_carryover(job, words, Clock.arrival(), advance)
+        run_with_carryover(job, words, Clock.arrival(), advance, ["word"])
     return counts.read()
 
 

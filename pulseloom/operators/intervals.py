@@ -16,12 +16,14 @@ def interval_join(
     times: tuple[str, str],
     bounds: tuple[int, int],
     extra_condition: Column | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Inner join on `keys` where right time minus left time is within `bounds`, both inclusive.
 
     Works on tables and on streams. Apart from the keys, the sides must not share column names.
     A time bucket joins the key, so a busy key spreads over its buckets, and a row is compared
-    only with rows nearby. Adaptive execution splits any bucket that is still too large.
+    only with rows nearby. Adaptive execution splits any bucket that is still too large. A stream
+    has none, so there the left rows are dealt over `salts` parts, and the right ones go to each.
     """
     (left_time, right_time), (lower, upper) = times, bounds
     if lower > upper:
@@ -30,13 +32,18 @@ def interval_join(
     width = 2 * (upper - lower + 1)
     reach = [floor_div(shifted(left_time, bound), width) for bound in bounds]
     probes = left.withColumn("_bucket", F.explode(F.sequence(*reach)))
-    renamed = {name: f"_right_{name}" for name in [*keys, "_bucket"]}
-    targets = right.withColumn("_bucket", floor_div(right_time, width)).withColumnsRenamed(renamed)
+    targets, places = right.withColumn("_bucket", floor_div(right_time, width)), ["_bucket"]
+    if salts > 1:
+        places.append("_salt")
+        probes = probes.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
+        targets = targets.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    renamed = {name: f"_right_{name}" for name in [*keys, *places]}
+    targets = targets.withColumnsRenamed(renamed)
     conditions = [F.col(name) == F.col(other) for name, other in renamed.items()]
     conditions.append(seconds_between(left_time, right_time).between(lower, upper))
     if extra_condition is not None:
         conditions.append(extra_condition)
-    return probes.join(targets, conditions).drop("_bucket", *renamed.values())
+    return probes.join(targets, conditions).drop(*places, *renamed.values())
 
 
 def count_partners(

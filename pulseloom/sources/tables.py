@@ -26,6 +26,11 @@ class Table:
     name: str
     schema: str
 
+    def only(self, *columns: str) -> "Table":
+        """The same log, of which just `seq` and these columns are read."""
+        fields = [each for each in self.schema.split(", ") if each.split()[0] in ("seq", *columns)]
+        return Table(self.name, ", ".join(fields))
+
     def location(self, spark: SparkSession, folder: str) -> Location:
         return Location(spark, str(folder)) / f"{self.name}.parquet"
 

@@ -2,11 +2,15 @@
 
 A per-key state function gets all of a key's rows in one Python task, so the busiest key limits the
 whole job. Here each micro-batch goes through the same hot-key-safe DataFrame code as a stored
-table, together with the few rows that the batch before left behind: rows that still wait for
-stragglers, and the context that the rule needs, such as each key's last reading.
+table, together with what earlier batches left behind:
 
-Those rows are Parquet tables in the job's state folder, one version per micro-batch. A batch that
-is delivered again reads the same version, and so gives the same output.
+- *Pending* rows wait for stragglers or a deadline. Time bounds their number, and each batch writes
+  them anew.
+- *Lasting* rows, such as a key's last reading, may be needed any time later. A batch reads and
+  writes only those of the keys that it touches.
+
+Both are Parquet tables in the job's state folder, versioned by micro-batch. A batch that is
+delivered again reads the same versions, and so gives the same output.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from __future__ import annotations
 import json
 import math
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,7 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions import as_column
+from pulseloom.functions.time import YEAR_2100
+from pulseloom.operators.lateness import with_row_watermark
 from pulseloom.plans.reuse import cached
+from pulseloom.sinks.tables import UpsertTable
 from pulseloom.storage import Location, OwnFolder, draft_folder
 from pulseloom.streaming.job import StreamJob
 
@@ -36,11 +44,13 @@ _IS_END = "_is_end"
 class Clock:
     """Says when rows are settled, meaning that no row can still come before them.
 
-    That holds below the *frontier*: the largest value of `column` so far, minus `lag`.
+    That holds below the *frontier*: the largest value of `column` so far, minus `lag`. Values from
+    `horizon` on do not move it, so their rows wait for the end of input.
     """
 
     column: str
     lag: int
+    horizon: float = math.inf
 
     @classmethod
     def arrival(cls) -> Clock:
@@ -48,32 +58,36 @@ class Clock:
         return cls("seq", -1)
 
     @classmethod
-    def event_time(cls, disorder: int) -> Clock:
-        """The frontier is a watermark, `disorder` seconds behind the latest `ts`."""
-        return cls("ts", disorder)
+    def event_time(cls, disorder: int, horizon: float = YEAR_2100) -> Clock:
+        """A watermark `disorder` seconds behind the latest `ts` that is not, say, milliseconds."""
+        return cls("ts", disorder, horizon)
+
+    @property
+    def reading(self) -> Column:
+        """A row's value if it moves the frontier, else null."""
+        return F.when(_below(self.column, self.horizon), F.col(self.column))
 
 
 @dataclass(frozen=True)
 class MicroBatch:
     """New rows, and the move of the frontier that they cause.
 
-    The frontier is minus infinity before the first row and infinity at the end of input.
+    The frontier is minus infinity before the first row and infinity at the end of input. `low` and
+    `high` are the smallest value of the clock's column in the new rows and its largest reading.
     """
 
     id: int
     rows: DataFrame
     old_frontier: float
     frontier: float
-    has_late_rows: bool
+    low: float
+    high: float
     clock: Clock
+    keys: Sequence[str]
     job: StreamJob
     inherited: Location
     left_behind: Location
-
-    @property
-    def watermark_before(self) -> int | None:
-        """The old frontier as a 64-bit integer; None before the first row."""
-        return None if self.old_frontier < -(2**63) else int(min(self.old_frontier, 2**63 - 1))
+    caches: ExitStack
 
     def has_passed(self, position: Column | str) -> Column:
         """Whether the frontier is now beyond `position`."""
@@ -87,24 +101,57 @@ class MicroBatch:
         """Whether it is this batch that moves the frontier beyond `position`."""
         return self.has_passed(position) & ~_below(position, self.old_frontier)
 
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Cache `rows` until the end of this batch."""
+        return self.caches.enter_context(cached(rows))
+
+    @property
+    def has_stragglers(self) -> bool:
+        """False if no new row can lie behind the frontier that the rows before it have set."""
+        return self.low < max(self.old_frontier, self.high - self.clock.lag)
+
     @cached_property
-    def timely_rows(self) -> DataFrame:
-        """The new rows, except those behind the old frontier, which go to `LATE_OUTPUT`."""
-        if not self.has_late_rows:
-            return self.rows
-        is_late = _below(self.clock.column, self.old_frontier)
-        late_rows = self.job.append_table(LATE_OUTPUT, self.rows.schema)
-        late_rows.append(self.rows.where(is_late), self.id)
-        return self.rows.where(~is_late)
+    def watermarked_rows(self) -> DataFrame:
+        """The new rows with the frontier at their arrival as `watermark`, which ignores batch cuts.
+
+        It is null where there is none yet, and throughout a batch without stragglers.
+        """
+        if not self.has_stragglers:
+            return self.rows.withColumn("watermark", F.lit(None).cast("bigint"))
+        floor = None if self.old_frontier < -(2**63) else int(min(self.old_frontier, 2**63 - 1))
+        return self.cached(with_row_watermark(self.rows, self.clock.lag, floor, self.clock.reading))
+
+    def set_aside(self, late_rows: DataFrame) -> None:
+        """Append stragglers to the output `LATE_OUTPUT`."""
+        if self.has_stragglers:
+            self.job.append_table(LATE_OUTPUT, late_rows.schema).append(late_rows, self.id)
 
     def settled_rows(self) -> DataFrame:
-        """The rows that this batch settles, with the context that was remembered."""
-        return self._history.where(self.has_passed(self.clock.column))
+        """The new and pending rows that are settled, with the lasting rows of their keys.
+
+        New rows behind the old frontier are set aside.
+        """
+        if not (self.keys and self.id):
+            return self._settled
+        return self._settled.unionByName(self._recalled.select(*self.keys, F.inline("rows")))
 
-    def remember(self, context: DataFrame) -> None:
-        """Pass on `context`, the settled rows that still matter, and all rows not yet settled."""
+    def remember(self, pending: DataFrame | None = None, lasting: DataFrame | None = None) -> None:
+        """Pass on the settled rows that still matter, and all rows not yet settled.
+
+        `lasting` has a few rows per key, and replaces what `settled_rows` recalled.
+        """
         waiting = self._history.where(~self.has_passed(self.clock.column))
-        self.carry("history", waiting.unionByName(context.select(*waiting.columns)))
+        if pending is not None:
+            self.carry("history", waiting.unionByName(pending.select(*waiting.columns)))
+        elif self.clock != Clock.arrival():
+            self.carry("history", waiting)
+        if lasting is not None and self.frontier < math.inf:
+            rows = lasting.select(*self.keys, self._rest_of_row.alias("row"))
+            if self.id:
+                # A recalled key that has no rows left gets an empty list.
+                rows = rows.unionByName(self._recalled.select(*self.keys), True)
+            changes = rows.groupBy(*self.keys).agg(F.collect_list("row").alias("rows"))
+            self._lasting.upsert(changes, self.id)
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the last batch carried as `name`, which have the columns of `like`."""
@@ -123,13 +170,42 @@ class MicroBatch:
 
     @cached_property
     def _history(self) -> DataFrame:
-        return self.with_carried("history", self.timely_rows)
+        rows, is_late = self.rows, _below(self.clock.column, self.old_frontier)
+        if self.low < self.old_frontier:
+            self.set_aside(rows.where(is_late))
+            rows = rows.where(~is_late)
+        return self.with_carried("history", rows)
+
+    @property
+    def _settled(self) -> DataFrame:
+        return self._history.where(self.has_passed(self.clock.column))
+
+    @property
+    def _rest_of_row(self) -> Column:
+        return F.struct(*[name for name in self.rows.columns if name not in self.keys])
+
+    @cached_property
+    def _lasting(self) -> UpsertTable:
+        shape = self.rows.select(*self.keys, F.array(self._rest_of_row).alias("rows"))
+        return UpsertTable(self.job.state / "lasting", shape.schema, self.keys)
+
+    @cached_property
+    def _recalled(self) -> DataFrame:
+        touched = self._settled.select(*self.keys).distinct()
+        return self.cached(self._lasting.look_up(touched, before=self.id))
 
 
 def run_with_carryover(
-    job: StreamJob, stream: DataFrame, clock: Clock, step: Callable[[MicroBatch], None]
+    job: StreamJob,
+    stream: DataFrame,
+    clock: Clock,
+    step: Callable[[MicroBatch], None],
+    keys: Sequence[str] = (),
 ) -> None:
-    """Call `step` for each micro-batch of `stream`. Its writes must be safe to repeat."""
+    """Call `step` for each micro-batch of `stream`. Its writes must be safe to repeat.
+
+    A rule with lasting rows names their `keys`, which must not be null.
+    """
     versions = job.state / "carried"
     written: deque[OwnFolder] = deque()
 
@@ -138,20 +214,23 @@ def run_with_carryover(
         if version.exists():
             return
         old = json.loads((inherited / _FRONTIER_FILE).read_text()) if batch_id else -math.inf
-        with draft_folder(versions) as draft, cached(delivered):
-            extremes = F.min(clock.column), F.max(clock.column), F.max(_IS_END)
+        with draft_folder(versions) as draft, cached(delivered), ExitStack() as caches:
+            extremes = F.min(clock.column), F.max(clock.reading), F.max(_IS_END)
             low, high, is_end = delivered.agg(*extremes).first()
-            reached = old if high is None else max(old, high - clock.lag)
+            high = -math.inf if high is None else high
             batch = MicroBatch(
                 id=batch_id,
                 rows=delivered.where(~F.col(_IS_END)).drop(_IS_END),
                 old_frontier=old,
-                frontier=math.inf if is_end else reached,
-                has_late_rows=low is not None and low < old,
+                frontier=math.inf if is_end else max(old, high - clock.lag),
+                low=math.inf if low is None else low,
+                high=high,
                 clock=clock,
+                keys=keys,
                 job=job,
                 inherited=inherited,
                 left_behind=draft.location,
+                caches=caches,
             )
             step(batch)
         (draft.location / _FRONTIER_FILE).write_text(json.dumps(batch.frontier))

@@ -12,6 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.functions import as_column
+from pulseloom.functions.time import YEAR_2100
 from pulseloom.session import open_writers, parallelism
 from pulseloom.sources.tables import Table
 from pulseloom.storage import Location, output_folder, scratch_folder
@@ -29,7 +31,8 @@ class Replay:
     """The `tables` in `input_dir`, ready to be replayed.
 
     With `cover_disorder`, a job that is given no `disorder` gets just as much as keeps every row
-    from being late, measured on the column `time`.
+    from being late, measured on the column `time`. A job that judges lateness `row_by_row` needs
+    enough to cover each delivery as well. Name only the columns that the job reads: all are staged.
     """
 
     spark: SparkSession
@@ -37,6 +40,7 @@ class Replay:
     tables: Sequence[Table]
     cover_disorder: bool = False
     time: Column | str = "ts"
+    row_by_row: bool = False
 
     def through(
         self,
@@ -61,7 +65,7 @@ class Replay:
             for table in self.tables
         ]
         if self.cover_disorder and "disorder" not in parameters:
-            parameters["disorder"] = max(_disorder(log, self.time) for log in logs)
+            parameters["disorder"] = max(map(self._disorder, logs))
         with scratch_folder(spark) as scratch:
             inbox = (scratch / "inbox").path
             for number in self._deliver(logs, deliveries, scratch / "waiting", inbox):
@@ -70,6 +74,15 @@ class Replay:
                 result = live_job(spark, inbox, output.path, schedule=schedule, **parameters)
         return result
 
+    def _disorder(self, log: DataFrame) -> int:
+        """The most seconds by which a row may lie behind the latest plausible `time` before it."""
+        timed = log.where(as_column(self.time) < YEAR_2100).groupBy(_DELIVERY)
+        extremes = F.min(self.time).alias("low"), F.max(self.time).alias("high")
+        ranges = sorted(timed.agg(*extremes).collect())
+        latest = accumulate((each.high for each in ranges), max)
+        following = ranges if self.row_by_row else ranges[1:]
+        return max([0, *(high - each.low for high, each in zip(latest, following))])
+
     def _deliver(
         self, logs: Sequence[DataFrame], deliveries: int, waiting: Location, inbox: str
     ) -> Iterator[int]:
@@ -92,11 +105,3 @@ def _numbered(log: DataFrame, deliveries: int, sample_fraction: float) -> DataFr
     sample = log.select("seq").sample(sample_fraction, seed=1)
     cuts = sample.approxQuantile("seq", shares, 0.1 / deliveries) if shares else []
     return log.withColumn(_DELIVERY, sum(((log.seq > cut).cast("int") for cut in cuts), F.lit(0)))
-
-
-def _disorder(log: DataFrame, time: Column | str) -> int:
-    """The most seconds by which a row lies behind the latest `time` of earlier deliveries."""
-    timed = log.where(F.isnotnull(time)).groupBy(_DELIVERY)
-    ranges = sorted(timed.agg(F.min(time).alias("low"), F.max(time).alias("high")).collect())
-    latest = accumulate((each.high for each in ranges), max)
-    return max([0, *(high - following.low for high, following in zip(latest, ranges[1:]))])

@@ -14,6 +14,13 @@ from pulseloom.operators.sliding import SlidingWindows, merged
 from pulseloom.streaming.carryover import MicroBatch
 
 
+def arriving_rows(batch: MicroBatch, windows: SlidingWindows) -> DataFrame:
+    """The new rows with their `watermark`. Those that miss a window are also set aside."""
+    first_end = windows.end_of(windows.first_ending_after("ts"))
+    batch.set_aside(batch.watermarked_rows.where(F.col("watermark") >= first_end))
+    return batch.watermarked_rows
+
+
 def closing_spans(
     batch: MicroBatch, windows: SlidingWindows, new_spans: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

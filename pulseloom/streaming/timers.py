@@ -1,46 +1,23 @@
-"""Event-time timers per key, kept in Spark's state store."""
+"""Event-time timers per key. A timer is a pending row, so a busy key stays parallel."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from pulseloom.streaming.watermark import CLOCK, CLOCK_RANGE
+from pulseloom.functions.time import shifted
+from pulseloom.operators.timeline import Over, Timeline, lowest
+from pulseloom.streaming.carryover import MicroBatch
 
 
-def reached_deadlines(watermarked: DataFrame, key: str, delay: int) -> DataFrame:
-    """Set a deadline `delay` seconds after each event, and emit it when the watermark gets there.
+def reached_deadlines(batch: MicroBatch, key: str, delay: int) -> DataFrame:
+    """Set a deadline `delay` seconds after each `(key, ts)`, and give those that `batch` reaches.
 
     The columns are `key`, `deadline` and `silent`, which is true if the key had no event between
-    the one that set the deadline and the deadline. Equal deadlines of a key are merged in the JVM,
-    across tasks, so Python sees at most one row per second of even the busiest key.
+    the one that set the deadline and the deadline. Equal deadlines of a key are one, and those not
+    yet reached are remembered.
     """
-
-    def advance(
-        group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        known = np.array(state.get[0] if state.exists else [], dtype=np.int64)
-        new = [chunk["ts"].to_numpy(np.int64) for chunk in chunks]
-        times = np.unique(np.concatenate([known, *new]))
-        due_ms = (times.clip(*CLOCK_RANGE) + delay) * 1000
-        reached = int(due_ms.searchsorted(state.getCurrentWatermarkMs(), side="right"))
-        if reached < len(times):
-            state.update((times[reached:].tolist(),))
-            # A timeout fires once the watermark is strictly beyond it.
-            state.setTimeoutTimestamp(int(due_ms[reached]) - 1)
-        else:
-            state.remove()
-        if reached:
-            silent = np.append(np.diff(times) >= delay, True)
-            yield pd.DataFrame(
-                {key: group[0], "deadline": times[:reached] + delay, "silent": silent[:reached]}
-            )
-
-    seconds = watermarked.select(key, "ts", CLOCK).dropDuplicates()
-    schema = StructType([seconds.schema[key]]).add("deadline", "long").add("silent", "boolean")
-    return seconds.groupBy(key).applyInPandasWithState(
-        advance, schema, "times array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    seconds, deadline = batch.cached(batch.settled_rows().distinct()), shifted("ts", delay)
+    batch.remember(pending=seconds.where(~batch.has_reached(deadline)))
+    rows = Timeline.of(seconds, [key], ["ts"]).aggregate(next_ts=lowest("ts", Over.LATER)).rows
+    is_silent = F.isnull("next_ts") | (F.col("next_ts") >= deadline)
+    reached = rows.where(batch.has_reached(deadline))
+    return reached.select(key, deadline.alias("deadline"), is_silent.alias("silent"))

@@ -3,32 +3,52 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.time import YEAR_2100
+from pulseloom.functions import as_column
+from pulseloom.functions.time import YEAR_2100, event_time, is_plausible
 
 CLOCK = "clock"
 
-# The clock covers these seconds. Times outside stand at its nearer end: they are kept, and only
-# the moment at which their state is released moves.
-CLOCK_RANGE = (0, YEAR_2100)
-
 
 def with_watermark(
     stream: DataFrame, disorder: int, ts: Column | str = "ts", end_signal: DataFrame | None = None
 ) -> DataFrame:
     """Add the timestamp column `CLOCK`, with a watermark `disorder` seconds behind the latest `ts`.
 
-    Spark drops rows that tie with the watermark, and whole seconds tie all the time. So a row
-    stands in the middle of its second, and the watermark at the start of one.
-
-    A row in `end_signal` moves the watermark past every possible time.
+    An implausible time, such as one in milliseconds, is kept but does not move the watermark. A row
+    in `end_signal` moves it past every possible time.
     """
-    earliest, latest = CLOCK_RANGE
-    seconds = F.least(F.greatest(ts, F.lit(earliest)), F.lit(latest))
-    clocked = stream.withColumn(CLOCK, F.timestamp_millis(seconds * 1000 + 500))
-    delay = f"{min(disorder, latest) * 1000 + 500} milliseconds"
+    plausible = F.when(is_plausible(ts), as_column(ts)).otherwise(0)
+    clocked = stream.withColumn(CLOCK, F.timestamp_seconds(plausible))
+    delay = f"{min(disorder, YEAR_2100)} seconds"
     if end_signal is None:
-        return clocked.withWatermark(CLOCK, delay)
-    end_of_time = F.timestamp_seconds(F.lit(3 * latest))
+        return held_until(clocked.withWatermark(CLOCK, delay), ts)
+    end_of_time = F.timestamp_seconds(F.lit(3 * YEAR_2100))
     ending = clocked.unionByName(end_signal.select(end_of_time.alias(CLOCK)), True)
-    # Only a filter on the watermarked column itself stays behind the watermark in the plan.
-    return ending.withWatermark(CLOCK, delay).where(F.col(CLOCK) < end_of_time)
+    # Later filters stop at an observation. Otherwise they would hide rows from the watermark.
+    watched = ending.withWatermark(CLOCK, delay).observe(CLOCK, F.count("*").alias("rows"))
+    return held_until(watched.where(F.col(CLOCK) < end_of_time), ts)
+
+
+def held_until(watermarked: DataFrame, second: Column | str) -> DataFrame:
+    """Set `CLOCK` so that Spark releases a row's state when the watermark leaves `second`.
+
+    Spark drops rows that tie with the watermark, and whole seconds tie all the time. So a row
+    stands in the middle of its second. Seconds outside 1970 to 2099 stand at the nearer end.
+    """
+    bounded = F.least(F.greatest(second, F.lit(0)), F.lit(YEAR_2100))
+    return _as_event_time(watermarked, F.timestamp_millis(bounded * 1000 + 500), CLOCK)
+
+
+def register_live_view(stream: DataFrame, name: str, disorder: int, end_signal: DataFrame) -> None:
+    """Offer `stream` to SQL with a watermark on `event_time`, null for an implausible `ts`.
+
+    A statement that groups by `window(event_time, ...)` then appends each window as it closes.
+    """
+    watermarked = with_watermark(stream, disorder, end_signal=end_signal)
+    _as_event_time(watermarked, event_time("ts"), "event_time").createOrReplaceTempView(name)
+
+
+def _as_event_time(watermarked: DataFrame, time: Column, name: str) -> DataFrame:
+    """Put `time` in the place of `CLOCK`, whose metadata tells Spark that the watermark applies."""
+    marked = time.alias(name, metadata=watermarked.schema[CLOCK].metadata)
+    return watermarked.select(*watermarked.drop(CLOCK).columns, marked)

@@ -1,10 +1,13 @@
 """Live jobs emit as soon as event time allows, never sooner, and forget what is finished."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from pulseloom.jobs import ads, logins, orders, sensors, traffic
+from pulseloom.jobs import ads, logins, orders, sensors, traffic, water
+from pulseloom.jobs.orders.receipts import SALTS
 from pulseloom.sources import tables
 from pulseloom.streaming.job import Schedule
 from tests.support.compare import rows_of
@@ -38,23 +41,95 @@ def test_an_hour_is_published_when_the_next_begins(spark, feed, out):
     assert state_rows(spark, out, "hourly_traffic", operatorId=1) == 1
 
 
-def test_a_ranking_is_published_once_and_late_views_are_set_aside(spark, feed, out):
+def test_a_ranking_is_published_once_and_a_late_view_counts_in_its_open_windows(spark, feed, out):
     job = traffic.live_hot_items, tables.USER_BEHAVIOR
     assert feed(*job, (1, 0, 5, 0, "pv", 299), (2, 0, 6, 0, "pv", 300)) == [(300, 1, 5, 1)]
     rankings = feed(*job, (3, 0, 4, 0, "pv", 299), (4, 0, 9, 0, "pv", 3600))
-    assert {item for _, _, item, _ in rankings} == {5, 6}
+    assert [end for end, _, item, _ in rankings if item == 4] == list(range(600, 3601, 300))
     assert [end for end, rank, _, _ in rankings if rank == 1] == list(range(300, 3601, 300))
     assert rows_of(spark.read.parquet(f"{out}/late_rows"), "seq") == [(3,)]
     assert rows_of(carried(spark, out, "open_windows"), "item_id") == [(6,), (9,)]
 
 
+@pytest.mark.parametrize("deliveries", [1, 2, 8])
+@pytest.mark.parametrize(
+    "job, options",
+    [
+        (traffic.hot_items_stream, {}),
+        (ads.ad_click_guard_stream, {}),
+        (ads.ad_click_sliding_stream, {"size": 3600, "slide": 300}),
+    ],
+)
+def test_sliding_windows_without_disorder_ignore_batch_cuts(spark, inbox, job, options, deliveries):
+    times = [11, 10, 10**12, 300, 299, 4000, 5, 900]
+    watermarks = [0, 11, 11, 11, 300, 300, 4000, 4000]
+    deliver(inbox, tables.USER_BEHAVIOR, [(n, 1, 1, 1, "pv", ts) for n, ts in enumerate(times)])
+    deliver(inbox, tables.AD_CLICK_LOG, [(n, 1, 1, "", "", ts) for n, ts in enumerate(times)])
+    expected = Counter(
+        end
+        for ts, watermark in zip(times, watermarks)
+        for end in range(ts - ts % 300 + 300, ts + 3601, 300)
+        if end > watermark
+    )
+    result = job(spark, str(inbox), min_deliveries=deliveries, disorder=0, **options)
+    assert rows_of(result, "window_end", result.columns[-1]) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("ts", [1000, 86399], ids=["by day", "across midnight"])
+def test_a_flood_one_second_behind_the_watermark_raises_one_alert(spark, feed, out, ts):
+    job = ads.live_click_guard, tables.AD_CLICK_LOG
+    feed(*job, (0, 9, 9, "", "", ts + 1))
+    feed(*job, *[(seq, 1, 2, "", "", ts) for seq in range(1, 151)])
+    assert rows_of(spark.read.parquet(f"{out}/blacklist"), "alert_seq") == [(101,)]
+
+
+def test_arrival_windows_are_right_before_1970_and_after_2100(spark, inbox):
+    arrivals = [-100, -98, 50, 4_200_000_000, 60]
+    rows = [(seq, "a", 0, 1.0, second * 10**6) for seq, second in enumerate(arrivals)]
+    source = deliver(inbox, tables.SENSOR_READINGS, rows)
+    live = rows_of(sensors.sensor_arrival_windows_stream(spark, source))
+    assert live == rows_of(sensors.sensor_arrival_windows(spark, source, slides=[3]).drop("slide"))
+    assert [row[1:3] for row in live[:2] + live[-1:]] == [(-99, 1), (-96, 2), (4_200_000_015, 1)]
+
+
+def test_windowed_sql_over_a_view_closes_on_rows_that_its_filter_drops(feed):
+    sql = """SELECT unix_seconds(window.end) AS window_end, avg(height) AS mean FROM water_stream
+             WHERE sensor_id = 'a' GROUP BY window(event_time, '10 seconds')"""
+    job = water.water_level_view, tables.WATER_LEVELS
+    assert feed(*job, (1, "a", 10**12, 7), (2, "a", 0, 1), (3, "a", 9, 2), sql=sql) == []
+    assert feed(*job, (4, "a", 9, 6), (5, "b", 10, 0), sql=sql) == [(10, 3.0)]
+    last = Schedule(end_of_input=True)
+    assert feed(*job, (6, "a", 10, 5), sql=sql, schedule=last) == [(10, 3.0), (20, 5.0)]
+
+
+def test_a_batch_writes_only_the_state_of_the_keys_that_it_touches(spark, feed, out):
+    job = sensors.live_jump_alerts, tables.SENSOR_READINGS
+    feed(*job, *[(seq, f"s{seq}", 0, 0.0) for seq in range(100_000)])
+    for run in (1, 2, 3):
+        alerts = feed(*job, (100_000 + run, "s7", 0, 20.0 * run))
+    assert [previous for _, _, previous, _ in alerts] == [0.0, 20.0, 40.0]
+    files = Path(out, "state").rglob("part-*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 100_003
+
+
+def test_an_unpaired_failure_outlasts_idle_batches_and_is_forgotten_once_paired(feed):
+    def fail_at(*times: int) -> list[tuple]:
+        later = times[-1] + 50
+        rows = [*[(ts, 7, "", "fail", ts) for ts in times], (later, 8, "", "success", later)]
+        alerts = feed(logins.live_login_alerts, tables.LOGIN_LOG, *rows)
+        return [alert[2:4] for alert in alerts if alert[0] == "pair"]
+
+    assert fail_at(100) == fail_at(200) == []
+    assert fail_at(300, 301) == [(300, 301)]
+
+
 def test_the_click_guard_alerts_at_once_and_only_once_and_forgets_the_day(spark, feed, out):
     def click(seq: int, ts: int) -> list[tuple]:
         feed(ads.live_click_guard, tables.AD_CLICK_LOG, (seq, 1, 2, "", "", ts), cap=1)
         return rows_of(spark.read.parquet(f"{out}/blacklist"), "alert_seq")
 
     assert click(1, 10) == []
-    assert click(2, 10) == click(3, 11) == click(4, 86400) == [(2,)]
+    assert click(2, 10) == click(3, 11) == click(4, 86400 + 3300) == [(2,)]
     assert rows_of(carried(spark, out, "tallies")) == [(1, 2, 172800, 1)]
 
 
@@ -93,7 +168,15 @@ def test_a_receipt_matches_across_a_stop_and_old_rows_are_evicted(spark, feed, i
     assert feed(*job, (1, "t", "wallet", 1300), (2, "t", "wallet", 1301)) == matched
     deliver(inbox, tables.ORDER_LOG, [(2, 8, "pay", "u", 9000)])
     assert feed(*job, (3, "v", "wallet", 9000)) == feed(*job, (4, "w", "wallet", 9000)) == matched
-    assert state_rows(spark, out, "matches", joinSide="right") == 2
+    assert state_rows(spark, out, "matches", joinSide="right") == 2 * SALTS
+
+
+def test_a_burst_of_one_transaction_is_spread_over_the_state_partitions(spark, feed, inbox, out):
+    deliver(inbox, tables.ORDER_LOG, [(seq, seq, "pay", "t", 600) for seq in range(200)])
+    pairs = feed(orders.live_receipt_match, tables.RECEIPT_LOG, (1, "t", "", 600), salts=8)
+    state = spark.read.load(f"{out}/state/checkpoints/matches", "statestore", joinSide="left")
+    assert len(pairs) == state.count() == 200
+    assert state.select("partition_id").distinct().count() > 1
 
 
 def test_the_end_of_input_waits_for_files_held_back_by_a_rate_limit(spark, inbox, out):
