@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.text import utf8_text
+from pulseloom.functions.time import is_plausible
 from pulseloom.jobs.sensors.readings import WATCHED_SENSOR, reading_text
 from pulseloom.sources.feeds import feed_line, parse_feed
 from pulseloom.sources.parsed import quarantined, valid
 from pulseloom.sources.topics import FolderTopic, Start, Topic
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
+from pulseloom.streaming.watermark import register_live_view
 
 TYPED_SQL = "SELECT shard, msg_offset, appended_at, sensor_id, ts, temperature FROM topic_readings"
+AVERAGES_SQL = """
+    SELECT sensor_id, unix_seconds(window.end) AS window_end, count(*) AS readings,
+           avg(temperature) AS avg_temperature
+    FROM topic_events GROUP BY sensor_id, window(event_time, '10 seconds')"""
 
 # The fields of the messages that `topic_filter_csv` publishes.
 TEMPERATURE_MESSAGE = "sensor_id string, temperature double"
@@ -35,9 +41,14 @@ def _lines(job: StreamJob, topic: Topic, start: Start) -> DataFrame:
 
 def _readings(
     job: StreamJob, topic: Topic, start: Start, wanted: Column | str = "true"
+) -> DataFrame:
+    return _accepted(job, topic, parse_feed(_lines(job, topic, start), "sensor"), wanted)
+
+
+def _accepted(
+    job: StreamJob, topic: Topic, parsed: DataFrame, wanted: Column | str = "true"
 ) -> DataFrame:
     """The `wanted` ones among the valid messages, typed. The invalid ones are quarantined."""
-    parsed = parse_feed(_lines(job, topic, start), "sensor")
     invalid = quarantined(parsed, *_POSITION, "appended_at")
     job.append_files("quarantine", topic.without_repeats(invalid))
     return topic.without_repeats(valid(parsed).where(wanted))
@@ -81,6 +92,40 @@ def topic_typed_table(
     return job.read_files("readings", selected.schema)
 
 
+def live_window_sql(
+    spark: SparkSession,
+    source: Topic | str,
+    output_dir: str | None = None,
+    *,
+    sql: str = AVERAGES_SQL,
+    disorder: int = 1,
+    start: Start = "earliest",
+    schedule: Schedule = CATCH_UP,
+) -> DataFrame:
+    """Run windowed `sql` over the view `topic_events`, and append each window once as it closes.
+
+    The view has the valid messages and their `event_time`; those with an implausible time are
+    quarantined too. `disorder` must also cover how far one shard may lag behind another. By default
+    the result is each sensor's count and mean per ten seconds.
+    """
+    topic, bad_time = _topic(source), F.when(~is_plausible("ts"), "implausible_ts")
+    with StreamJob(spark, output_dir, schedule) as job:
+        parsed = parse_feed(_lines(job, topic, start), "sensor")
+        events = _accepted(job, topic, parsed.withColumn("reason", F.coalesce("reason", bad_time)))
+        register_live_view(events, "topic_events", disorder, job.end_signal())
+        windows = spark.sql(sql)
+        job.append_files("windows", windows)
+    return job.read_files("windows", windows.schema)
+
+
+def topic_window_sql(
+    spark: SparkSession, source: Topic | str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """All windows of `live_window_sql` over what the topic holds now, of which nothing is late."""
+    everything = Schedule(end_of_input=True)
+    return live_window_sql(spark, source, output_dir, schedule=everything, **options)
+
+
 def topic_relay_text(
     spark: SparkSession,
     source: Topic | str,

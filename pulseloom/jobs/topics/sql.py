@@ -1,6 +1,6 @@
 """The results of the topic jobs, stated in DuckDB SQL."""
 
-from pulseloom.jobs.sql_parts import READING_TEXT, TEMPERATURE_TEXT, sensor_records
+from pulseloom.jobs.sql_parts import READING_TEXT, TEMPERATURE_TEXT, end_of, sensor_records
 
 # UTF-8 in hexadecimal digits: a whole character, and the longest start of one that breaks off.
 _TAIL = "[89AB]."
@@ -21,6 +21,11 @@ MESSAGE_TEXTS = f"SELECT shard, msg_offset, line AS msg_text FROM ({_MESSAGES})"
 
 TYPED_MESSAGES = f"SELECT * EXCLUDE (line, f) FROM ({sensor_records(_MESSAGES)})"
 
+WINDOW_AVERAGES = f"""
+    SELECT sensor_id, {end_of("ts", 10)} AS window_end, count(*) AS readings,
+           avg(temperature) AS avg_temperature
+    FROM ({TYPED_MESSAGES}) WHERE ts BETWEEN 0 AND 4102444799 GROUP BY ALL"""
+
 RELAYED_TEXTS = f"""
     SELECT {READING_TEXT} AS msg_text
     FROM ({TYPED_MESSAGES})"""

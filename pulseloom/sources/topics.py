@@ -11,11 +11,9 @@ from typing import Literal, Protocol, runtime_checkable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.time import DAY
 from pulseloom.sinks.tables import AppendTable
 from pulseloom.sources.tables import SENSOR_TOPIC, Table
 from pulseloom.streaming.job import StreamJob
-from pulseloom.streaming.watermark import CLOCK, with_watermark
 
 # Where a consumer begins when it has no saved position; a mapping gives each shard's first offset.
 Start = Literal["earliest", "latest"] | Mapping[int, int]
@@ -83,13 +81,12 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """Messages as Parquet files in `<folder>/<name>.parquet`.
 
-    Files may repeat messages. A message is remembered for `memory` seconds of `appended_at`, which
-    bounds the state, and files must not be delivered further out of order than that.
+    Files may come in any order and repeat a message any time later. So the position of every
+    message stays in the state store, which lives on disk and costs a batch only what it touches.
     """
 
     folder: str
     name: str = SENSOR_TOPIC.name
-    memory: int = DAY
 
     @property
     def _table(self) -> Table:
@@ -111,8 +108,7 @@ class FolderTopic:
         return wanted.drop("first_offset")
 
     def without_repeats(self, deliveries: DataFrame) -> DataFrame:
-        timed = with_watermark(deliveries, self.memory, F.unix_seconds("appended_at"))
-        return timed.dropDuplicates(["shard", "msg_offset", CLOCK]).drop(CLOCK)
+        return deliveries.dropDuplicates(["shard", "msg_offset"])
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         stamps = {"msg_key": F.lit(None).cast("binary"), "appended_at": F.current_timestamp()}

@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+
 from pulseloom.jobs import topics
 from pulseloom.sources.tables import SENSOR_TOPIC
 from pulseloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from pulseloom.streaming.job import Schedule
 from tests.support.compare import rows_of
 from tests.support.logs import deliver
 
@@ -26,6 +29,38 @@ def test_a_restart_resumes_and_drops_messages_delivered_again(spark, inbox, out)
     ]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        topics.topic_read_text,
+        topics.topic_typed_table,
+        topics.topic_relay_text,
+        topics.topic_filter_csv,
+    ],
+)
+def test_a_shard_that_lags_by_a_week_loses_and_repeats_nothing(spark, inbox, out, job):
+    week = 7 * 86400
+    for positions in ([(0, 1), (0, week)], [(0, 2 * week)], [(1, 1), (1, 2), (0, 1)]):
+        source = send(inbox, *[(*position, b"sensor_1,5,20") for position in positions])
+        result = job(spark, source, out)
+    assert result.count() == 5
+
+
+def test_windowed_sql_appends_each_window_once_across_restarts(spark, inbox, out):
+    def run(*messages, **options) -> list[tuple]:
+        return rows_of(topics.live_window_sql(spark, send(inbox, *messages), out, **options))
+
+    assert run((0, 1, b"a,0,1"), (0, 2, b"a,10,8"), (0, 3, b"a,1709000000000,1")) == []
+    assert run((0, 1, b"a,0,1"), (1, 1, b"a,9,2"), (0, 4, b"b,11,0")) == [("a", 10, 2, 1.5)]
+    assert run((0, 5, b"a,x,1"), schedule=Schedule(end_of_input=True)) == [
+        ("a", 10, 2, 1.5),
+        ("a", 20, 1, 8.0),
+        ("b", 20, 1, 0.0),
+    ]
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert rows_of(quarantine, "msg_offset", "reason") == [(3, "implausible_ts"), (5, "bad_ts")]
+
+
 def test_starting_at_the_latest_skips_only_what_was_there_at_first(spark, inbox, out):
     assert topics.topic_read_text(spark, send(inbox, (0, 5, b"old")), out, start="latest").isEmpty()
     source = send(inbox, (0, 6, b"new"), (1, 0, b"new shard"))
