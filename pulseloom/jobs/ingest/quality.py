@@ -10,8 +10,17 @@ from pulseloom.functions.time import HOUR, MINUTE, seconds_between
 from pulseloom.operators.lateness import with_row_watermark
 from pulseloom.sources.feeds import parse_mixed_feeds
 from pulseloom.sources.parsed import quarantined
-from pulseloom.sources.tables import AD_CLICK_LOG, FEED_LINES, LOGIN_LOG, ORDER_LOG, Table
-
+from pulseloom.sources.tables import (
+    AD_CLICK_LOG,
+    FEED_LINES,
+    LOGIN_LOG,
+    ORDER_LOG,
+    SENSOR_READINGS,
+    USER_BEHAVIOR,
+    Table,
+)
+
+LIVE_LOGS = (AD_CLICK_LOG, LOGIN_LOG, ORDER_LOG, SENSOR_READINGS, USER_BEHAVIOR)
 CANDIDATE_DISORDERS = (0, 1, 3, 5, MINUTE, 15 * MINUTE, HOUR)
 
 
@@ -31,7 +40,7 @@ def disorder_tradeoff(
     spark: SparkSession,
     input_dir: str,
     *,
-    logs: Sequence[Table] = (AD_CLICK_LOG, LOGIN_LOG, ORDER_LOG),
+    logs: Sequence[Table] = LIVE_LOGS,
     disorders: Sequence[int] = CANDIDATE_DISORDERS,
 ) -> DataFrame:
     """For each log and allowed disorder, count the rows that a live job could find late.

@@ -80,7 +80,7 @@ REJECTION_REASONS = f"""
 
 _SECONDS_BEHIND = " UNION ALL ".join(
     f"SELECT '{log}' AS log_name, {HIGH_TS} - ts AS behind FROM {log} WHERE ts IS NOT NULL"
-    for log in ("ad_click_log", "login_log", "order_log")
+    for log in ("ad_click_log", "login_log", "order_log", "sensor_readings", "user_behavior")
 )
 
 LATE_ROWS_BY_DISORDER = f"""
