@@ -1,5 +1,6 @@
 """Clicks on ads: counting them, and keeping click fraud out of the counts."""
 
+from pulseloom.jobs.ads.attribution import ad_purchase_attribution
 from pulseloom.jobs.ads.bots import click_bot_scores
 from pulseloom.jobs.ads.cap import (
     ad_click_blacklist,
@@ -23,6 +24,7 @@ __all__ = [
     "ad_click_guard_stream",
     "ad_click_sliding",
     "ad_click_sliding_stream",
+    "ad_purchase_attribution",
     "click_bot_scores",
     "live_click_counts",
     "live_click_guard",

@@ -40,3 +40,11 @@ PROVINCE_TOP_ADS = top_three(
     "clicks",
     groups="province, window_end",
 )
+
+CREDITED_PURCHASES = f"""
+    SELECT buy.seq AS buy_seq, buy.user_id, item_id, buy.ts AS buy_ts,
+           click.seq AS click_seq, ad_id, click.ts AS click_ts
+    FROM user_behavior AS buy LEFT JOIN ({PASSED_CLICKS}) AS click
+         ON buy.user_id = click.user_id AND buy.ts - click.ts BETWEEN 0 AND 86399
+    WHERE behavior = 'buy' AND buy.user_id IS NOT NULL AND buy.ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY buy.seq ORDER BY click.ts DESC, click.seq DESC) = 1"""

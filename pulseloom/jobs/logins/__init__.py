@@ -10,6 +10,7 @@ from pulseloom.jobs.logins.failures import (
     login_watermarks,
 )
 from pulseloom.jobs.logins.risk import user_risk_daily
+from pulseloom.jobs.logins.takeovers import login_takeover_alerts
 
 __all__ = [
     "live_login_alerts",
@@ -18,6 +19,7 @@ __all__ = [
     "login_fail_bursts",
     "login_fail_consecutive",
     "login_fail_pairs",
+    "login_takeover_alerts",
     "login_watermarks",
     "user_risk_daily",
 ]

@@ -76,3 +76,22 @@ DAILY_RISK = f"""
            coalesce(failures, 0) AS rapid_failures, coalesce(bought, 0) AS buys
     FROM breaches FULL JOIN rapid USING (user_id, day_start)
     LEFT JOIN purchases USING (user_id, day_start)"""
+
+TAKEOVER_ALERTS = f"""
+    WITH successes AS ({_LOGINS} AND event_type = 'success'), leading_up AS (
+        SELECT failure.ts AS fail_ts, arg_min(success.seq, [success.ts, success.seq]) AS seq
+        FROM ({_FAILURES}) AS failure JOIN successes AS success USING (user_id)
+        WHERE [failure.ts, failure.seq] < [success.ts, success.seq]
+        GROUP BY failure.seq, failure.ts
+    ), streaks AS (
+        SELECT seq, count(*) AS failures, min(fail_ts) AS first_fail_ts FROM leading_up GROUP BY ALL
+    )
+    SELECT seq, user_id, ip, ts, failures, first_fail_ts,
+           if(ip != '', NOT EXISTS (
+               FROM successes
+               WHERE user_id = own.user_id AND ip = own.ip AND [ts, seq] < [own.ts, own.seq]
+           ), NULL) AS new_ip,
+           (SELECT count(*) FROM user_behavior
+            WHERE behavior = 'buy' AND user_id = own.user_id AND ts - own.ts BETWEEN 0 AND 86399
+           ) AS buys_after
+    FROM successes AS own JOIN streaks USING (seq) WHERE failures >= 3"""

@@ -24,6 +24,8 @@ from pulseloom.jobs.traffic.pages import (
     live_hot_pages,
 )
 from pulseloom.jobs.traffic.propensity import buy_propensity, score_with_saved_model
+from pulseloom.jobs.traffic.retention import visitor_retention
+from pulseloom.jobs.traffic.sections import site_section_traffic
 from pulseloom.jobs.traffic.shoppers import user_sessions, view_to_buy_funnel
 
 __all__ = [
@@ -43,9 +45,11 @@ __all__ = [
     "page_views_hourly",
     "rank_items_in_files",
     "score_with_saved_model",
+    "site_section_traffic",
     "traffic_hourly_stream",
     "unique_visitors_approx",
     "unique_visitors_hourly",
     "user_sessions",
     "view_to_buy_funnel",
+    "visitor_retention",
 ]

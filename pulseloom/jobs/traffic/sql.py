@@ -88,3 +88,26 @@ CATEGORY_HOURS = f"""
         FROM ({_VIEWS}) WHERE category_id IS NOT NULL AND user_id IS NOT NULL
     )
     GROUP BY category_id, window_start"""
+
+SECTION_TRAFFIC = f"""
+    SELECT {floor_to("ts", 86400)} AS day_start,
+           concat('/', array_to_string(pieces[:depth], '/')) AS section, depth::INT AS depth,
+           count(*) AS requests, count(DISTINCT ip) AS addresses
+    FROM (
+        SELECT ts, ip, regexp_extract_all(split_part(url, '?', 1), '[^/]+') AS pieces,
+               unnest(range(len(pieces) + 1)) AS depth
+        FROM ({REQUESTS})
+    )
+    GROUP BY ALL"""
+
+RETENTION = f"""
+    WITH days AS (
+        SELECT user_id, {floor_to("ts", 86400)} AS day_start,
+               min(day_start) OVER (PARTITION BY user_id) AS cohort_start
+        FROM ({_VIEWS}) WHERE user_id IS NOT NULL
+    ), cohorts AS (
+        SELECT cohort_start, count(DISTINCT user_id) AS cohort_users FROM days GROUP BY ALL
+    )
+    SELECT cohort_start, (day_start - cohort_start) // 86400 AS days_since, cohort_users,
+           count(DISTINCT user_id) AS active_users, active_users / cohort_users AS retention_rate
+    FROM days JOIN cohorts USING (cohort_start) GROUP BY cohort_start, day_start, cohort_users"""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.functions import all_present
+
 VIEW, CART, FAVOURITE, BUY = "pv", "cart", "fav", "buy"
 
 
@@ -13,3 +15,8 @@ def is_behavior(kind: str) -> Column:
 
 def page_views(behavior: DataFrame) -> DataFrame:
     return behavior.where(is_behavior(VIEW))
+
+
+def purchases(behavior: DataFrame) -> DataFrame:
+    """The purchases that have a buyer and a time."""
+    return behavior.where(is_behavior(BUY) & all_present("user_id", "ts"))
