@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from pulseloom.plans.segments import MIN_ROWS_SETTING
 from pulseloom.session import build_session, default_settings
+from tests.support.logs import deliver
 from tests.support.odd_logs import write_odd_logs
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -39,6 +40,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,3 +66,9 @@ def inbox(tmp_path) -> Path:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def log(inbox):
+    """Write a log whose `seq` numbers the rows from 1."""
+    return lambda table, rows: deliver(inbox, table, [(n, *row) for n, row in enumerate(rows, 1)])

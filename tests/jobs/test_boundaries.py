@@ -8,13 +8,7 @@ from pulseloom.jobs import ads, ingest, logins, orders, sensors, traffic, words
 from pulseloom.sinks.runs import read_output, read_report
 from pulseloom.sources import tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.logs import ALL_TABLES, deliver
-
-
-@pytest.fixture
-def log(inbox):
-    """Write a log whose `seq` numbers the rows from 1."""
-    return lambda table, rows: deliver(inbox, table, [(n, *row) for n, row in enumerate(rows, 1)])
+from tests.support.logs import ALL_TABLES
 
 
 def test_ties_in_a_ranking_go_to_the_smaller_item(spark, log, out):
@@ -163,6 +157,7 @@ def test_every_server_line_is_loaded_or_quarantined(spark, odd_dir, out):
         sensors.sensor_id_tokens,
         sensors.sensor_moving_average,
         sensors.sensor_tumbling_average,
+        traffic.site_section_traffic,
     ],
 )
 def test_table_form_and_sql_form_agree(spark, odd_dir, small_segments, job):

@@ -12,7 +12,10 @@ from pulseloom.jobs.topics import sql as topics_sql
 from pulseloom.jobs.traffic import sql as traffic_sql
 from pulseloom.jobs.water import sql as water_sql
 from pulseloom.jobs.words import sql as words_sql
+from pulseloom.sources import tables
 from tests.support.compare import assert_matches_sql
+from tests.support.logs import deliver
+from tests.support.odd_logs import write_odd_logs
 
 SINGLE_RUNS = {
     ads.ad_click_sliding: ads_sql.SLIDING_CLICKS,
@@ -21,6 +24,7 @@ SINGLE_RUNS = {
     ads.ad_click_cap: ads_sql.PASSED_CLICKS,
     ads.ad_click_blacklist: ads_sql.BLACKLIST,
     ads.ad_click_capped_sliding: ads_sql.SLIDING_PASSED_CLICKS,
+    ads.ad_purchase_attribution: ads_sql.CREDITED_PURCHASES,
     ingest.ingest_access_log: ingest_sql.REQUESTS,
     ingest.ingest_delimited_feeds: ingest_sql.FEED_RECORDS,
     ingest.ingest_files_strict: ingest_sql.FILE_VERDICTS,
@@ -32,6 +36,7 @@ SINGLE_RUNS = {
     logins.login_watermarks: logins_sql.WATERMARK_TRACE,
     logins.login_attack_groups: logins_sql.ATTACK_GROUPS,
     logins.user_risk_daily: logins_sql.DAILY_RISK,
+    logins.login_takeover_alerts: logins_sql.TAKEOVER_ALERTS,
     orders.order_status: orders_sql.ORDER_STATUS,
     orders.order_pay_matches: orders_sql.PAID_CREATES,
     orders.order_pay_timeouts: orders_sql.TIMED_OUT_CREATES,
@@ -64,6 +69,7 @@ SINGLE_RUNS = {
     topics.topic_typed_table: topics_sql.TYPED_MESSAGES,
     topics.topic_relay_text: topics_sql.RELAYED_TEXTS,
     topics.topic_filter_csv: topics_sql.ONE_SENSOR_TEXTS,
+    topics.topic_window_sql: topics_sql.WINDOW_AVERAGES,
     traffic.page_views_hourly: traffic_sql.HOURLY_VIEWS,
     traffic.unique_visitors_hourly: traffic_sql.HOURLY_VISITORS,
     traffic.behavior_order_violations: traffic_sql.ORDER_VIOLATIONS,
@@ -73,6 +79,8 @@ SINGLE_RUNS = {
     traffic.user_sessions: traffic_sql.USER_SESSIONS,
     traffic.view_to_buy_funnel: traffic_sql.ITEM_FUNNEL,
     traffic.category_window_apply: traffic_sql.CATEGORY_HOURS,
+    traffic.site_section_traffic: traffic_sql.SECTION_TRAFFIC,
+    traffic.visitor_retention: traffic_sql.RETENTION,
     water.water_level_view: water_sql.TIMED_LEVELS,
     water.water_pipe_roundtrip: water_sql.GAUGE_TIMES,
     words.word_count: words_sql.WORD_COUNTS,
@@ -110,6 +118,35 @@ REPLAYS = {
     words.word_count_running_stream: words_sql.RUNNING_WORD_COUNTS,
 }
 
+# The jobs that may lose no row as late, and the longest delay in their odd logs.
+FIXED_DISORDERS = {
+    ads.ad_click_guard_stream: 1800,
+    ads.ad_click_sliding_stream: 1800,
+    logins.login_alerts_stream: 100,
+    orders.order_timeouts_stream: 12_050,
+    orders.payment_match_stream: 12_051,
+    sensors.sensor_moving_average_stream: 240,
+    sensors.sensor_rise_alerts: 240,
+    sensors.sensor_timer_deadlines: 240,
+    sensors.sensor_tumbling_average_stream: 240,
+    sensors.sensor_sessions_stream: 240,
+    traffic.traffic_hourly_stream: 4060,
+    traffic.hot_items_stream: 4060,
+}
+
+
+@pytest.fixture(scope="module")
+def early_wild_dir(tmp_path_factory) -> str:
+    """The odd logs, which here also begin with a time in milliseconds."""
+    folder, seq, ts = tmp_path_factory.mktemp("wild"), -1000, 1_709_000_000_000
+    deliver(folder, tables.AD_CLICK_LOG, [(seq, 1, 1, "north", "town", ts)])
+    deliver(folder, tables.LOGIN_LOG, [(seq, 1, "", "fail", ts)])
+    deliver(folder, tables.ORDER_LOG, [(seq, 1, "create", "t1", ts)])
+    deliver(folder, tables.RECEIPT_LOG, [(seq, "t1", "wallet", ts)])
+    deliver(folder, tables.SENSOR_READINGS, [(seq, "sensor_1", ts, 20.0)])
+    deliver(folder, tables.USER_BEHAVIOR, [(seq, 1, 1, 1, "pv", ts)])
+    return write_odd_logs(folder)
+
 
 def name_of(job) -> str:
     return job.__name__
@@ -132,6 +169,12 @@ def test_on_odd_logs_with_two_restarts(spark, odd_dir, job):
     assert assert_matches_sql(result, REPLAYS[job], odd_dir) > 0
 
 
+@pytest.mark.parametrize("job", FIXED_DISORDERS, ids=name_of)
+def test_an_early_time_in_milliseconds_makes_nothing_late(spark, early_wild_dir, job):
+    result = job(spark, early_wild_dir, min_deliveries=3, disorder=FIXED_DISORDERS[job])
+    assert assert_matches_sql(result, REPLAYS[job], early_wild_dir) > 0
+
+
 @pytest.mark.parametrize(
     "job", [logins.login_alerts_stream, sensors.sensor_window_min], ids=name_of
 )
