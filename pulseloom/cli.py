@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +15,34 @@ from pulseloom.sinks.runs import JobRun
 from pulseloom.sources.topics import KafkaTopic
 from pulseloom.streaming.job import Schedule
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(subject, name)
     for subject in (traffic, ads, logins, orders, sensors, topics, water, words, ingest)
     for name in subject.__all__
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Jobs = JOBS
+) -> None:
     """Run the job that `argv` names, in `spark` or in a session of its own."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pulseloom").setLevel(logging.INFO)
     if spark is not None:
-        _run(spark, arguments)
+        _run(spark, jobs[arguments.job], arguments)
         return
     with build_session(arguments.job) as session:
-        _run(session, arguments)
+        _run(session, jobs[arguments.job], arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulseloom", description="Event analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input", help="folder that holds the input")
@@ -69,9 +73,8 @@ def _value(text: str) -> Any:
         return text
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job, source = JOBS[arguments.job], arguments.input
-    parameters = inspect.signature(job).parameters
+def _run(spark: SparkSession, job: Callable[..., DataFrame], arguments: argparse.Namespace) -> None:
+    source, parameters = arguments.input, inspect.signature(job).parameters
     values = {name: _value(text) for name, text in arguments.set}
     if "schedule" in parameters:
         values["schedule"] = Schedule(arguments.every, arguments.max_files, arguments.end_of_input)
