@@ -7,11 +7,15 @@ one link per document:
 1. Documents with equal sets are represented by one of them.
 2. Each document goes to a tile with the smallest id that it shares a bucket with. That joins most
    of any group of copies, at a cost in proportion to its size.
-3. In buckets that still hold several groups, those outside the largest group meet all the others.
+3. Some buckets still hold several groups. Where many documents are outside the largest, they meet
+   a few blocks of it, again at a cost in proportion, for as long as that thins them out.
+4. Those still outside meet all others of their bucket. Only this can be quadratic, for crowds of
+   documents that are alike enough to share a bucket but not to be linked.
 
 So every two documents of a bucket end up either compared or connected.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,6 +32,8 @@ from pulseloom.plans.reuse import stored
 from pulseloom.storage import Location, scratch_folder
 
 _MAX_DOCS_PER_BLOCK = 512
+# With more blocks of outsiders than this, they first meet just this many blocks of insiders.
+_FEW_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -143,19 +149,28 @@ def _verified_links(
 
     followers = nearest.where("id != anchor").withColumn("is_inside", F.lit(False))
     anchors = followers.selectExpr("anchor AS id", "1F AS weight", "anchor", "true").distinct()
-    tiles = _tiles(followers.union(anchors), scratch, outsiders_meet=False)
-    first_links = stored(_compare(tiles, texts, similarity), scratch)
-
-    tiles = _tiles(_divided_buckets(buckets, first_links, scratch), scratch, outsiders_meet=True)
-    return first_links.union(_compare(tiles, texts, similarity))
-
-
-def _divided_buckets(buckets: DataFrame, links: DataFrame, scratch: Location) -> DataFrame:
-    """The members of buckets that `links` leave in several groups, by their largest as `anchor`.
+    tiles = _tiles(_in_blocks(followers.union(anchors), scratch), exhaustive=False)
+    links = stored(_compare(tiles, texts, similarity), scratch)
+
+    labels, last_crowd = links.groupBy("id").agg(F.min("label").alias("label")), math.inf
+    while True:
+        members = _in_blocks(_divided_buckets(buckets, labels, scratch), scratch)
+        crowded = members.where(F.col("outer") > _FEW_BLOCKS)
+        crowd = crowded.where("NOT is_inside").count()
+        if not 0 < crowd < 0.9 * last_crowd:
+            return links.union(_compare(_tiles(members, exhaustive=True), texts, similarity))
+        tiles = _tiles(_in_blocks(_one_anchor_each(crowded), scratch), exhaustive=False)
+        more = _compare(tiles, texts, similarity)
+        groups = connected_components(links.union(more).toDF("a", "b"), scratch)
+        labels = links = stored(groups.toDF("id", "label"), scratch)
+        last_crowd = crowd
+
+
+def _divided_buckets(buckets: DataFrame, labels: DataFrame, scratch: Location) -> DataFrame:
+    """The members of buckets with several `labels`, by the most frequent one as `anchor`.
 
     Buckets with the same anchor are merged, or copies would meet again in every band.
     """
-    labels = links.groupBy("id").agg(F.min("label").alias("label"))
     labelled = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     labelled = stored(labelled.drop("leader"), scratch)
     largest = F.max_by("label", F.struct("count", F.bitwise_not("label"))).alias("anchor")
@@ -166,11 +181,14 @@ def _divided_buckets(buckets: DataFrame, links: DataFrame, scratch: Location) ->
     return stored(merged, scratch)
 
 
-def _tiles(members: DataFrame, scratch: Location, outsiders_meet: bool) -> DataFrame:
-    """Hash each anchor's members into blocks, and list the `partners` that each `block` must meet.
+def _one_anchor_each(members: DataFrame) -> DataFrame:
+    """The insiders, and each outsider only with that of its anchors which has the most of them."""
+    largest = F.max_by("anchor", F.struct("inner", F.bitwise_not("anchor")))
+    return members.groupBy("id", "weight", "is_inside").agg(largest.alias("anchor"))
 
-    The blocks of outsiders come first. Two blocks of insiders never need to meet.
-    """
+
+def _in_blocks(members: DataFrame, scratch: Location) -> DataFrame:
+    """Hash each anchor's outsiders into `outer` blocks and its insiders into `inner` more."""
     is_inside, outer, inner = F.col("is_inside"), F.col("outer"), F.col("inner")
     sizes = members.groupBy("anchor").agg(
         F.ceil(F.sum(F.when(~is_inside, F.col("weight")))).alias("outer"),
@@ -178,11 +196,18 @@ def _tiles(members: DataFrame, scratch: Location, outsiders_meet: bool) -> DataF
     )
     draw = F.xxhash64("id")
     block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.when(is_inside, F.sequence(F.lit(0), outer - 1)).otherwise(
-        F.sequence(F.lit(0) if outsiders_meet else outer, outer + inner - 1)
-    )
-    return members.join(broadcast_if_small(stored(sizes, scratch)), "anchor").select(
-        "id", "anchor", block.alias("block"), F.array_remove(partners, block).alias("partners")
+    sized = members.join(broadcast_if_small(stored(sizes, scratch)), "anchor")
+    return sized.withColumn("block", block)
+
+
+def _tiles(members: DataFrame, exhaustive: bool) -> DataFrame:
+    """List the `partners` that each member's `block` meets. Insiders need never meet each other."""
+    outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
+    end = outer + (inner if exhaustive else F.least(inner, F.lit(_FEW_BLOCKS)))
+    of_outsider = F.sequence(F.lit(0) if exhaustive else outer, end - 1)
+    partners = F.when(block >= outer, F.sequence(F.lit(0), outer - 1)).otherwise(of_outsider)
+    return members.where(block < end).select(
+        "id", "anchor", "block", F.array_remove(partners, block).alias("partners")
     )
 
 

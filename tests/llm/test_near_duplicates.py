@@ -8,6 +8,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from pulseloom.llm import near_duplicates
 from pulseloom.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from pulseloom.llm.shingles import ShingleSets
 from pulseloom.plans.joins import BROADCAST_SETTING
@@ -106,6 +107,21 @@ def test_no_link_is_lost_in_buckets_that_span_many_tiles_and_without_broadcasts(
     assert by_id(groups, "component_id") == expected
 
 
+def test_a_huge_group_costs_in_proportion_even_if_its_first_member_is_no_copy(spark, monkeypatch):
+    seats, compare = [], near_duplicates._compare
+
+    def counting(tiles, *arguments):
+        seats.append(tiles.selectExpr("explode(partners)").count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    texts = [numbers(0, 75), *[f"{numbers(0, 100)} copy{n}" for n in range(600)]]
+    similarity = Similarity(shingle_words=1, block_bytes=6000)
+    groups = group_near_duplicates(documents(spark, texts), similarity)
+    assert by_id(groups, "component_id") == [0, *[1] * 600]
+    assert sum(seats) < 8 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, f"{text} end"), (None, text), (8, None), (9, "a"), (9, "b")]
