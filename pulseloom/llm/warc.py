@@ -53,6 +53,13 @@ class Archive:
         location = output_folder(spark, folder)
         return cls(location / "warc", CaptureIndex(location / "index"))
 
+    def manifest(self) -> DataFrame:
+        """Each `file` with its `records` and `bytes`. A file not listed was left by a lost task."""
+        captures = self.index.between(self.records.spark.sql(r"SELECT '', '\U0010FFFF'"))
+        return captures.groupBy("file").agg(
+            F.count("*").alias("records"), F.sum("length").alias("bytes")
+        )
+
     def read(self, captures: DataFrame) -> DataFrame:
         """Fetch the record of each capture from the index, with the columns of `RECORD_SCHEMA`.
 

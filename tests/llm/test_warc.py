@@ -100,7 +100,8 @@ def test_a_lookup_reads_no_other_block_and_no_leftover_file(spark, out):
 
 def test_scanning_the_files_rebuilds_the_index(spark, folder, out):
     archive = index_archive(spark, str(folder / "warc"), out)
-    assert len(archive.records.children()) > 3
+    files = sorted((file.name, file.stat().st_size) for file in (folder / "warc").iterdir())
+    assert rows_of(archive.manifest(), "file", "bytes") == files and len(files) > 3
     found = read_back(archive, frame(spark, SITE, PAGES.schema), "page_id", "url", "payload")
     assert found == [(n, url, html.encode()) for n, url, html in SITE]
 
