@@ -15,7 +15,15 @@ from pulseloom.llm.near_duplicates import Similarity, group_near_duplicates
 from pulseloom.llm.quality_classifier import fit_quality, score_quality
 from pulseloom.llm.quality_rules import apply_rules, fit_anomaly_filter, with_rule_statistics
 from pulseloom.llm.sharding import LookupTable, write_shards
-from pulseloom.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, is_held_out
+from pulseloom.llm.tables import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    LABELS,
+    PAGES,
+    is_held_out,
+    read_spread,
+)
 from pulseloom.llm.vocabulary import Vocabulary
 from pulseloom.llm.warc import write_archive
 from pulseloom.plans.reuse import stored
@@ -25,36 +33,32 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """The language of each document, by prototypes that never saw the `held_out` ones."""
-    docs = DOCUMENTS.read(spark, input_dir).withColumn("held_out", is_held_out())
+    docs = read_spread(DOCUMENTS, spark, input_dir).withColumn("held_out", is_held_out())
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each conversation that no other continues, as ChatML, with how much of it is trained on."""
-    chats = format_chats(CONVERSATIONS.read(spark, input_dir))
-    trained = F.aggregate("trained_spans", F.lit(0), lambda n, span: n + span.end - span.start)
-    return chats.withColumn("trained_chars", trained.cast("bigint")).drop("trained_spans")
+    """Each conversation that no other continues, as ChatML, with the spans to train on."""
+    return format_chats(CONVERSATIONS.read(spark, input_dir))
 
 
 def document_shards(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, shards: int = 64
 ) -> DataFrame:
-    """Write the documents into `shards` shards by their id, and tell where each is found."""
-    docs = DOCUMENTS.read(spark, input_dir)
-    written = write_shards(docs, LookupTable.numbered(shards), output_dir)
-    size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return written.select("doc_id", "slot", "shard", size.alias("n_bytes"))
+    """Write the documents into `shards` shards by their id, and read them back from there."""
+    return write_shards(DOCUMENTS.read(spark, input_dir), LookupTable.numbered(shards), output_dir)
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of near copies, which share 80% of their two-word shingles."""
-    return group_near_duplicates(DOCUMENTS.read(spark, input_dir), Similarity(shingle_words=2))
+    docs = read_spread(DOCUMENTS, spark, input_dir)
+    return group_near_duplicates(docs, Similarity(shingle_words=2))
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How likely each document is good, by a classifier that never saw the `held_out` labels."""
-    docs = DOCUMENTS.read(spark, input_dir).withColumn("held_out", is_held_out())
+    docs = read_spread(DOCUMENTS, spark, input_dir).withColumn("held_out", is_held_out())
     model = fit_quality(docs, training_labels(spark, input_dir))
     return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
 
@@ -70,12 +74,13 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of each page."""
-    return extract_main_text(PAGES.read(spark, input_dir))
+    return extract_main_text(read_spread(PAGES, spark, input_dir))
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it is from."""
-    found = find_contamination(DOCUMENTS.read(spark, input_dir), BENCHMARK.read(spark, input_dir))
+    docs = read_spread(DOCUMENTS, spark, input_dir)
+    found = find_contamination(docs, BENCHMARK.read(spark, input_dir))
     return found.select(
         "doc_id",
         "n_words",
@@ -88,7 +93,7 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the base rules and the forest keep it."""
-    docs = DOCUMENTS.read(spark, input_dir).select("doc_id", "text")
+    docs = read_spread(DOCUMENTS, spark, input_dir).select("doc_id", "text")
     statistics = stored(with_rule_statistics(docs).drop("text"))
     model = fit_anomaly_filter(statistics, training_labels(spark, input_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -100,7 +105,7 @@ def token_digests(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded bytes."""
-    return round_trip(DOCUMENTS.read(spark, input_dir), tokenizer_dir).drop("token_ids")
+    return round_trip(read_spread(DOCUMENTS, spark, input_dir), tokenizer_dir).drop("token_ids")
 
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -17,11 +17,17 @@ WITH turns AS (
         FROM chats WHERE len(said) > len(own.said) AND said[:len(own.said)] = own.said
     )
     GROUP BY said
+), parted AS (
+    SELECT *, (place - 1) // 1024 AS part,
+        (sum(length(rendered)) OVER (PARTITION BY conv_id, part ORDER BY place) - 1)::INT AS stop
+    FROM ordered JOIN maximal USING (conv_id)
 )
-SELECT conv_id, (place - 1) // 1024 AS part, count(*) AS n_turns,
-    string_agg(rendered, '' ORDER BY place) AS text,
-    sum(if(role = 'assistant', length(text || '<|im_end|>'), 0))::BIGINT AS trained_chars
-FROM ordered JOIN maximal USING (conv_id) GROUP BY conv_id, part
+SELECT conv_id, part, count(*) AS n_turns, string_agg(rendered, '' ORDER BY place) AS text,
+    coalesce(
+        list({'start': stop - length(text || '<|im_end|>'), 'end': stop} ORDER BY place)
+        FILTER (role = 'assistant'), []
+    ) AS trained_spans
+FROM parted GROUP BY conv_id, part
 """
 
 _LOWER_TEXT = """translate(

@@ -1,6 +1,6 @@
 """The corpus tables, and the fold of documents that no model learns from."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.sources.tables import Table
@@ -13,6 +13,21 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
+_BYTES_PER_TASK = 2**20
+
+
+def read_spread(table: Table, spark: SparkSession, folder: str) -> DataFrame:
+    """Read a table for work that costs much more than its scan, such as tokenizing.
+
+    A Parquet file may be one row group, which only one task can read. So a table with fewer files
+    than there are cores is dealt out by its first column, unless it is tiny.
+    """
+    rows, cores = table.read(spark, folder), spark.sparkContext.defaultParallelism
+    if (files := len(rows.inputFiles())) >= cores:
+        return rows
+    tasks = min(cores, table.location(spark, folder).size() // _BYTES_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > files else rows
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of all ids that is kept for measuring models; false for a null id."""

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from pulseloom.llm import queries, sql
-from pulseloom.llm.tables import DOCUMENTS, LABELS, PAGES
+from pulseloom.llm.tables import DOCUMENTS, LABELS, PAGES, is_held_out, read_spread
 from tests.llm.corpus import by_id
 from tests.support.compare import assert_matches_sql
 
@@ -47,7 +47,7 @@ def test_quality_of_held_out_documents(spark, folder):
 
 def test_rule_verdicts_on_held_out_documents(spark, folder):
     judged = queries.quality_verdicts(spark, folder).join(LABELS.read(spark, folder), "doc_id")
-    unseen = judged.where(queries.is_held_out()).where("NOT base_failed")
+    unseen = judged.where(is_held_out()).where("NOT base_failed")
     assert share(unseen, "int(kept) = quality") >= 0.97
 
 
@@ -60,7 +60,13 @@ def test_page_texts_are_their_articles(spark, folder):
 
 def test_shards_and_tokens_give_back_every_text(spark, data_dir):
     folder = str(data_dir / "sf0.001")
-    texts = [text.encode() for text in by_id(DOCUMENTS.read(spark, folder), "text")]
-    assert by_id(queries.document_shards(spark, folder, shards=4), "n_bytes") == [*map(len, texts)]
-    digests = [hashlib.sha256(text).hexdigest() for text in texts]
+    texts = by_id(DOCUMENTS.read(spark, folder), "text")
+    assert by_id(queries.document_shards(spark, folder, shards=4), "text") == texts
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
     assert by_id(queries.token_digests(spark, folder), "decoded_sha256") == digests
+
+
+def test_one_large_file_is_spread_over_the_cores_and_a_tiny_one_is_not(spark, data_dir):
+    tiny, large = (read_spread(DOCUMENTS, spark, str(data_dir / sf)) for sf in ("sf0.001", "sf0.1"))
+    tasks = [rows.selectExpr("spark_partition_id()").distinct().count() for rows in (tiny, large)]
+    assert tasks == [1, spark.sparkContext.defaultParallelism]
