@@ -169,7 +169,7 @@ def _findings(block: _Block, window: int, texts: pa.Array) -> pa.Array:
     needed = np.minimum(np.diff(block.bounds) - 1, window)
     lengths, sources = np.zeros((2, len(owners)), dtype=np.int64)
     pairs = [np.zeros(0, dtype=np.int64)]
-    for length, starts, low, high in index.search(block.words):
+    for length, starts, low, high in index.search(block.words, complete_up_to=window):
         items = block.owners[starts]
         matching = np.flatnonzero(needed[items] <= length)
         # Equal phrases have equal ranges, so each is visited once however often it is asked for.
@@ -213,7 +213,7 @@ def _longest_per_shard(block: _Block, batches: Batches) -> Batches:
             index, bounds = block.index(texts)
             lengths, places, sources = np.zeros((3, len(block.item_ids)), dtype=np.int64)
             padded = np.append(index.positions, 0)
-            for length, starts, low, high in index.search(block.words):
+            for length, starts, low, high in index.search(block.words, complete_up_to=1):
                 edges = np.unique(np.concatenate([low, high]))
                 firsts = np.minimum.reduceat(padded, edges)[edges.searchsorted(low)]
                 order = np.lexsort((starts, firsts))

@@ -1,5 +1,6 @@
 """A suffix array over word numbers, built and searched for many suffixes at once."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -46,10 +47,12 @@ class SuffixArray:
             self.positions[tied], begins = suffixes[order], begins_run(keys[order])
             known *= 2
 
-    def search(self, query: np.ndarray) -> Iterator[Found]:
+    def search(self, query: np.ndarray, complete_up_to: float = math.inf) -> Iterator[Found]:
         """Narrow down where every suffix of `query` occurs, by one more word in each step.
 
-        A suffix's longest match is the last step that has it. `query` must end with a `STOP`.
+        Beyond `complete_up_to` words, a suffix is let go if all its occurrences continue a match
+        of the suffix before it. So a long match is followed once, and not from each of its words.
+        `query` must end with a `STOP`.
         """
         starts = np.flatnonzero(query != STOP)
         first_words = self.words[self.positions]
@@ -60,8 +63,12 @@ class SuffixArray:
             yield Found(length, starts, low, high)
             goes_on = query[starts + length] != STOP
             starts, low, high = starts[goes_on], low[goes_on], high[goes_on]
+            counts = high - low
             low = self._first_from(query[starts + length], length, low, high)
             high = self._first_from(query[starts + length] + 1, length, low, high)
+            if length >= complete_up_to:
+                is_implied = (np.roll(starts, 1) + 1 == starts) & (np.roll(high - low, 1) == counts)
+                high[is_implied] = low[is_implied]
             length += 1
 
     def _first_from(

@@ -48,6 +48,12 @@ def test_the_search_finds_every_occurrence_of_every_phrase(words, query):
     assert found == {key: places for key, places in expected.items() if places}
 
 
+def test_a_long_match_is_followed_only_from_its_first_word():
+    words = np.array([*range(1, 2000), STOP])
+    steps = [found.starts.tolist() for found in SuffixArray(words).search(words, complete_up_to=13)]
+    assert steps[12] == list(range(1987)) and steps[13:] == [[0]] * 1986
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 600])
 def test_hits_match_a_scan_for_every_window(spark, block_bytes):
     texts = [*babble(1, 150, 60), None, ""]
