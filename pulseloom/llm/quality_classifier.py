@@ -10,7 +10,6 @@ vector. The model is fitted on a bounded sample and then applied to all rows wit
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -46,13 +45,13 @@ class Training:
     seed: int = 1
 
 
-@dataclass(frozen=True)
 class QualityModel:
     """The `embeddings` by bucket, the two classes' `output` vectors, and the share of good rows."""
 
-    embeddings: np.ndarray
-    output: np.ndarray
-    good_share: float
+    def __init__(self, embeddings: np.ndarray, output: np.ndarray, good_share: float):
+        self.embeddings, self.output, self.good_share = embeddings, output, good_share
+        # The output layer is linear, so it can be applied before averaging, once per bucket.
+        self._margins = embeddings @ (output[1] - output[0])
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The softmax probability of the good class, and 0 for texts without a word."""
@@ -63,11 +62,6 @@ class QualityModel:
         chances = (1 + np.tanh(sums / np.maximum(counts, 1) / 2)) / 2
         return np.where(counts > 0, chances if 0 < self.good_share < 1 else self.good_share, 0.0)
 
-    @cached_property
-    def _margins(self) -> np.ndarray:
-        """The output layer is linear, so it can be applied before averaging, once per bucket."""
-        return self.embeddings @ (self.output[1] - self.output[0])
-
 
 def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the text and the bucket of every occurrence."""
