@@ -16,7 +16,7 @@ from pulseloom.storage import draft_folder, output_folder
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that resemble none of the corpus's languages."""
+    """Drop texts without letters, and those clearly in none of the corpus's languages."""
     return keep_languages(docs, fit_languages(docs))
 
 

@@ -37,6 +37,8 @@ from pulseloom.llm.texts import (
 UNDETERMINED = "und"
 # Bounds the prototypes, which are all that is collected and sent to the tasks.
 MAX_LANGUAGES = 1024
+# A text is foreign if it has under this share of the cosine that is usual for its length.
+MIN_SHARE_OF_USUAL = 1 / 3
 
 _BYTE_COUNTER_LIMIT = 255
 
@@ -49,6 +51,9 @@ class Trigrams(NamedTuple):
     weights: np.ndarray
     alphabet: np.ndarray
 
+    def totals(self, n_owners: int) -> np.ndarray:
+        return np.bincount(self.owners, self.weights, n_owners).astype(np.int32)
+
     def regrouped(self, groups: np.ndarray) -> "Trigrams":
         """Hand each owner's trigrams to its group. Bundling is linear, so equal ones can merge."""
         space = len(self.alphabet) ** 3
@@ -96,33 +101,37 @@ class Profiler:
             bound = first[a[start:stop]] ^ second[b[start:stop]] ^ third[c[start:stop]]
             ones = np.add.reduce(np.unpackbits(bound, axis=1), dtype=np.uint8)
             negative[owners[start]] += weights[start] * ones
-        totals = np.bincount(owners, weights, n_owners).astype(np.int32)
-        return totals[:, None] - 2 * negative
+        return trigrams.totals(n_owners)[:, None] - 2 * negative
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of `prototypes` for each of the sorted `languages`."""
+    """For each of the sorted `languages`, its prototype and the weight of all its trigrams."""
 
     languages: Sequence[str]
     prototypes: np.ndarray
+    weights: np.ndarray
     profiler: Profiler
 
-    @property
-    def chance_score(self) -> float:
-        """The cosine that a text reaches one time in fifty with a language it has nothing of."""
-        return 2 / math.sqrt(self.profiler.dimensions)
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest language of each text, and the cosine with it."""
-        names = np.array([*self.languages, UNDETERMINED], dtype=object)
-        if not self.languages:
-            return names.repeat(len(texts)), np.zeros(len(texts))
-        vectors = self.profiler.bundle(self.profiler.trigrams(texts), len(texts)).astype(float)
-        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        projections = vectors @ self.prototypes.T / np.linalg.norm(self.prototypes, axis=1)
-        nearest = np.where(lengths > 0, projections.argmax(axis=1), -1)
-        return names[nearest], (projections.max(axis=1) / np.maximum(lengths, 1)).clip(0, 1)
+    def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The columns that `identify_languages` adds."""
+        names, trigrams = np.array([*self.languages, UNDETERMINED]), self.profiler.trigrams(texts)
+        weights, nearest = trigrams.totals(len(texts)), np.full(len(texts), -1)
+        cosines = usual = np.zeros(len(texts))
+        if self.languages:
+            vectors = self.profiler.bundle(trigrams, len(texts)).astype(float)
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(1)
+            norms = np.linalg.norm(self.prototypes, axis=1)
+            projections = vectors @ self.prototypes.T / norms
+            nearest, cosines = projections.argmax(axis=1), projections.max(axis=1) / lengths
+            # On average, a trigram of the language adds `norm / weight` to the projection.
+            usual = np.minimum(weights * (norms / self.weights)[nearest] / lengths, 1)
+        noise = 3 / math.sqrt(self.profiler.dimensions)
+        return {
+            "lang_pred": names[np.where(weights > 0, nearest, -1)],
+            "score": cosines.clip(0, 1),
+            "recognised": (weights > 0) & (cosines + noise >= MIN_SHARE_OF_USUAL * usual),
+        }
 
 
 def fit_languages(
@@ -134,10 +143,11 @@ def fit_languages(
     the partitioning. Rows without a label or a letter teach nothing, and repeated rows count each
     time. More than `MAX_LANGUAGES` labels are an error.
     """
-    profiler = Profiler(dimensions)
+    # The weight travels as one more coordinate.
+    profiler, width = Profiler(dimensions), dimensions + 1
 
     def bundle_partition(batches: Batches) -> Batches:
-        sums = defaultdict(lambda: np.zeros(dimensions, dtype=np.int64))
+        sums = defaultdict(lambda: np.zeros(width, dtype=np.int64))
         for batch in batches:
             labels = batch["label"].dictionary_encode()
             names, groups = labels.dictionary.to_pylist(), labels.indices.to_numpy().astype(int)
@@ -145,58 +155,44 @@ def fit_languages(
             for chunk in chunks(batch["text"]):
                 trigrams = profiler.trigrams(chunk).regrouped(groups)
                 groups = groups[len(chunk) :]
-                for name, vector in zip(names, profiler.bundle(trigrams, len(names))):
+                parts = profiler.bundle(trigrams, len(names)), trigrams.totals(len(names))
+                for name, vector in zip(names, np.column_stack(parts)):
                     sums[name] += vector
         for name, vector in sums.items():
             if vector.any():
-                places = np.arange(dimensions)
-                yield pa.record_batch({"label": [name] * dimensions, "at": places, "sum": vector})
+                yield pa.record_batch({"label": [name] * width, "at": range(width), "sum": vector})
 
     labelled = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna()
     partial = labelled.mapInArrow(bundle_partition, "label string, at bigint, sum bigint")
     summed = partial.groupBy("label", "at").agg(F.sum("sum").alias("sum"))
-    cells = summed.limit(MAX_LANGUAGES * dimensions + 1).toArrow()
-    _check_language_count(math.ceil(cells.num_rows / dimensions))
+    cells = summed.limit(MAX_LANGUAGES * width + 1).toArrow()
+    _check_language_count(math.ceil(cells.num_rows / width))
     cells = cells.sort_by([("label", "ascending"), ("at", "ascending")])
-    prototypes = cells["sum"].to_numpy().astype(float).reshape(-1, dimensions)
-    return LanguageModel(cells["label"].unique().to_pylist(), prototypes, profiler)
+    sums = cells["sum"].to_numpy().astype(float).reshape(-1, width)
+    return LanguageModel(cells["label"].unique().to_pylist(), sums[:, :-1], sums[:, -1], profiler)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score`, its cosine from 0 to 1, replacing columns of those names.
+    """Add `lang_pred`, its cosine from 0 to 1 as `score`, and `recognised`; they replace namesakes.
 
-    Every row is judged on its own, by its whole text. A text that is null or has no letter gets
-    `und` and 0, as does any text if the model knows no language. Ties go to the first name.
+    A text is not recognised if its score is clearly too low for its length, as for gibberish or an
+    unknown script; an unknown language may pass for its nearest relative. Every row is judged on
+    its own, by its whole text, and ties go to the first name. A text that is null or has no letter
+    gets `und`, 0 and false. A model that knows no language gives the others `und`, 0 and true.
     """
-
-    def predict(texts: pa.Array) -> dict:
-        languages, scores = model.predict(texts)
-        return {"lang_pred": languages, "score": scores}
-
-    return with_computed(docs, text, predict, "lang_pred string, score double")
+    schema = "lang_pred string, score double, recognised boolean"
+    return with_computed(docs, text, model.predict, schema)
 
 
 def keep_languages(
-    docs: DataFrame,
-    model: LanguageModel,
-    languages: Sequence[str] | None = None,
-    min_score: float | None = None,
-    text: str = "text",
+    docs: DataFrame, model: LanguageModel, only: Sequence[str] | None = None, text: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text is identified as one of `languages` with `min_score`.
-
-    By default that is any language of the model, with a score above chance. Texts without a letter
-    go. A model that knows no language has no ground to reject the others, so they stay.
-    """
-    if not model.languages:
-        return docs.where(F.col(text).rlike(r"\p{L}"))
-    wanted = list(model.languages if languages is None else languages)
-    floor = model.chance_score if min_score is None else min_score
+    """The rows, unchanged, that `identify_languages` recognises as any language, or as `only`."""
     accepted = spare_name()
 
     def accept(texts: pa.Array) -> dict:
-        found, scores = model.predict(texts)
-        return {accepted: np.isin(found, wanted) & (scores >= floor)}
+        found = model.predict(texts)
+        return {accepted: found["recognised"] & (only is None or np.isin(found["lang_pred"], only))}
 
     judged = with_computed(docs, text, accept, f"{accepted} boolean")
     return judged.where(F.col(accepted)).drop(accepted)

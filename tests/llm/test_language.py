@@ -1,5 +1,7 @@
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +73,9 @@ def test_a_tie_goes_to_the_first_name(spark):
 
 
 def test_the_filter_drops_foreign_and_letterless_texts_and_changes_no_column(spark, model):
-    texts = [prose(50), prose(51, language="south"), "αβγ δεζ ηθι κλμ νξο πρσ", None]
+    scripts = ("αβγδεζηθικλμ ", f"{ascii_lowercase}    ")
+    foreign = ["".join(random.Random(1).choices(letters, k=300)) for letters in scripts]
+    texts = [prose(50, 1), prose(51, 100_000, "south"), *foreign, None]
     docs = with_clashes(documents(spark, texts), "score")
     assert by_id(keep_languages(docs, model), "doc_id", "score") == [(0, "mine"), (1, "mine")]
     assert by_id(keep_languages(docs, model, ["south"]), "doc_id") == [1]

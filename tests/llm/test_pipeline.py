@@ -1,4 +1,6 @@
+import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 
@@ -11,7 +13,8 @@ from tests.support.logs import deliver
 ITEM = prose(500, 30)
 CLEAN = [prose(seed, 120) for seed in range(40)]
 JUNK = [junk(seed) for seed in range(100, 124)]
-PLANTED = [None, "12 34", CLEAN[0], f"{CLEAN[1]} kata", f"{prose(501)} {ITEM}"]
+GIBBERISH = "".join(random.Random(1).choices(f"{ascii_lowercase}    ", k=300))
+PLANTED = [None, GIBBERISH, CLEAN[0], f"{CLEAN[1]} kata", f"{prose(501)} {ITEM}"]
 STAGES = dict(corpus_pipeline.STAGES)
 
 
