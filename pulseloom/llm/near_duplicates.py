@@ -71,7 +71,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
 ) -> DataFrame:
-    """One unchanged row for each group of `group_near_duplicates`, and all rows without an id."""
+    """One unchanged row for each group of `group_near_duplicates`, and all rows without an id.
+
+    Among rows with the same id and text, a hash of their other columns decides.
+    """
     docs, dropped_id = _one_row_per_id(docs, text), spare_name()
     dropped = _components(docs, similarity, text).where("NOT kept").select("doc_id")
     is_dropped = F.col("doc_id") == F.col(dropped_id)
@@ -83,7 +86,8 @@ def _one_row_per_id(docs: DataFrame, text: str) -> DataFrame:
     named = docs.where(F.isnotnull("doc_id"))
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    best = F.max_by(F.struct("*"), F.coalesce(text, F.lit(""))).alias("row")
+    row = F.struct("*")
+    best = F.max_by(row, F.struct(text, F.xxhash64(F.to_json(row)))).alias("row")
     return named.groupBy("doc_id").agg(best).select("row.*").union(docs.where("doc_id IS NULL"))
 
 
