@@ -26,8 +26,8 @@ FURNITURE_WORDS = set(
     "navbar navigation newsletter notice pagination popup promo related search share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
-# Words that make a name describe a layout instead, as in `has-sidebar`.
-LAYOUT_WORDS = {"has", "no", "with", "without"}
+# Words that make a name describe a layout or topic instead, as in `has-sidebar` or `tag-social`.
+DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 # Every alternative also ends at the end of the page, so broken markup costs linear time.
 _MARKUP = re.compile(
@@ -146,9 +146,7 @@ def _inside(outer: _Context, tag: str, attribute_text: str) -> _Context:
         is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         if tag not in ("html", "body"):
             names |= _furniture_words(attributes)
-    if is_article:
-        names &= {"comment"}
-    elif outer.in_article:
+    if outer.in_article:
         # An article's own header holds its headline.
         names -= {"header"}
     return _Context(
@@ -166,6 +164,6 @@ def _furniture_words(attributes: dict[str, str]) -> set[str]:
     found = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = {word.lower() for word in _NAME_WORDS.findall(name)}
-        if not words & LAYOUT_WORDS:
+        if not words & DESCRIBING_WORDS:
             found |= words & FURNITURE_WORDS
     return found

@@ -32,6 +32,7 @@ def texts_of(spark, pages: list[tuple[str, str]], **options) -> list[str]:
         ('<p class=ad>x<p>a<div id=cookieNotice><div>y</div>z</div><p class="made">b', ["a", "b"]),
         ("<p>x<article><header><h1>a</h1></header>b</article><p>y", ["a", "b"]),
         ('<article>a</article><div class="comments"><article>x</article></div>', ["a"]),
+        ('<article class="post tag-social">a</article><article class="sponsored">x', ["a"]),
         ("<p>x</p><form><main><p>a</main></form>", ["a"]),
         ("<p>x</p><article></article>", []),
         ('<div class="has-sidebar">a<p hidden>x<p style="display: none">y', ["a"]),
