@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -118,7 +120,7 @@ def draft_folder(parent: Location) -> OwnFolder:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in `spark.checkpoint.dir`, seen by all its machines.
 
-    A session on a single machine that names none gets a temporary folder.
+    A session on a single machine that names none gets a temporary one, until Python exits.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -126,6 +128,7 @@ def shared_folder(spark: SparkSession) -> Location:
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="pulseloom-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
         context.setCheckpointDir(path)
     return Location(spark, path)
 
