@@ -4,6 +4,8 @@ Texts are cut into pieces in bulk, the pieces that a task has not cached are mer
 the ids are gathered by array operations. Neither direction shuffles anything.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,58 @@ PACKED_ID = np.dtype("<u4")
 CACHE_BYTES = 4 * 2**20
 
 
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False
+) -> DataFrame:
+    """Add `token_ids`, and `token_offsets` with the byte of the UTF-8 text at which each begins.
+
+    The ids are a list or, if `packed`, bytes of little-endian 32-bit numbers as trainers load them.
+    Columns of those names are replaced. Every row is encoded whole and on its own, and a null or
+    empty text has no tokens. The names of special tokens are ordinary text.
+    """
+    encoder = _Encoder(vocabulary, packed)
+    return with_computed(docs, text, encoder.columns, encoder.schema)
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
+    """Add `decoded`, the bytes that listed or packed ids stand for; it replaces a namesake.
+
+    They are bytes because a range of tokens may begin or end inside a character. No ids, or null
+    in their place, give no bytes. A null or unknown id among them gives null.
+    """
+    return with_computed(rows, token_ids, partial(_decoded, vocabulary.tokens), "decoded binary")
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False
+) -> DataFrame:
+    """`decode` after `encode`, to prove that nothing is lost, in one Python worker per task."""
+    encoder = _Encoder(vocabulary, packed)
+
+    def both(texts: pa.Array) -> dict:
+        encoded = encoder.columns(texts)
+        return encoded | _decoded(vocabulary.tokens, encoded["token_ids"])
+
+    return with_computed(docs, text, both, f"{encoder.schema}, decoded binary")
+
+
+class _Encoder:
+    def __init__(self, vocabulary: Vocabulary, packed: bool):
+        self.schema = f"token_ids {'binary' if packed else 'array<int>'}, token_offsets array<int>"
+        self._pretokenizer, self._cache = Pretokenizer(), _MergeCache(vocabulary)
+        self._token_sizes = pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
+        self._packed = packed
+
+    def columns(self, texts: pa.Array) -> dict:
+        pieces, piece_bounds = self._pretokenizer.split(texts)
+        by_piece = self._cache.ids_of(pieces)
+        ids, bounds = by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[piece_bounds]
+        positions = bounds_of(self._token_sizes.take(ids))
+        offsets = (positions[:-1] - positions[bounds[:-1]].repeat(np.diff(bounds))).astype(np.int32)
+        by_text = _pack(ids, bounds) if self._packed else pa.ListArray.from_arrays(bounds, ids)
+        return {"token_ids": by_text, "token_offsets": pa.ListArray.from_arrays(bounds, offsets)}
+
+
 class _MergeCache:
     """The ids of the vocabulary's own tokens, and of the first other pieces that a task meets.
 
@@ -40,52 +94,14 @@ class _MergeCache:
         return ids.take(numbered.indices.slice(cached))
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False
-) -> DataFrame:
-    """Add `token_ids`, and `token_offsets` with the byte of the UTF-8 text at which each begins.
-
-    The ids are a list or, if `packed`, bytes of little-endian 32-bit numbers as trainers load them.
-    Columns of those names are replaced. Every row is encoded whole and on its own, and a null or
-    empty text has no tokens. The names of special tokens are ordinary text.
-    """
-    pretokenizer, cache = Pretokenizer(), _MergeCache(vocabulary)
-    token_sizes = pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
-
-    def encode_chunk(texts: pa.Array) -> dict:
-        pieces, piece_bounds = pretokenizer.split(texts)
-        by_piece = cache.ids_of(pieces)
-        ids, bounds = by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[piece_bounds]
-        positions = bounds_of(token_sizes.take(ids))
-        offsets = positions[:-1] - positions[bounds[:-1]].repeat(np.diff(bounds))
-        return {
-            "token_ids": _pack(ids, bounds) if packed else pa.ListArray.from_arrays(bounds, ids),
-            "token_offsets": pa.ListArray.from_arrays(bounds, offsets.astype(np.int32)),
-        }
-
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, token_offsets array<int>"
-    return with_computed(docs, text, encode_chunk, schema)
-
-
-def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
-    """Add `decoded`, the bytes that listed or packed ids stand for; it replaces a namesake.
-
-    They are bytes because a range of tokens may begin or end inside a character. No ids, or null
-    in their place, give no bytes. A null or unknown id among them gives null.
-    """
-    tokens = vocabulary.tokens
-
-    def decode_chunk(values: pa.Array) -> dict:
-        lists = values if pa.types.is_nested(values.type) else _unpack(values)
-        ids, bounds = lists.flatten(), bounds_of(pc.list_value_length(lists))
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        parts = tokens.take(pc.if_else(in_range, ids, None))
-        data, offsets = utf8(parts)
-        unknown = np.flatnonzero(parts.is_null())
-        is_whole = np.diff(unknown.searchsorted(bounds)) == 0
-        return {"decoded": pc.if_else(is_whole, slices(data, offsets[bounds]), None)}
-
-    return with_computed(rows, token_ids, decode_chunk, "decoded binary")
+def _decoded(tokens: pa.Array, values: pa.Array) -> dict:
+    lists = values if pa.types.is_nested(values.type) else _unpack(values)
+    ids, bounds = lists.flatten(), bounds_of(pc.list_value_length(lists))
+    in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    parts = tokens.take(pc.if_else(in_range, ids, None))
+    data, offsets = utf8(parts)
+    is_whole = np.diff(np.flatnonzero(parts.is_null()).searchsorted(bounds)) == 0
+    return {"decoded": pc.if_else(is_whole, slices(data, offsets[bounds]), None)}
 
 
 def _pack(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

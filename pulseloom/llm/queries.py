@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.llm.bpe import PACKED_ID, decode, encode
+from pulseloom.llm.bpe import PACKED_ID, encode_and_decode
 from pulseloom.llm.chats import format_chats
 from pulseloom.llm.decontamination import find_contamination
 from pulseloom.llm.html_extraction import extract_main_text
@@ -111,7 +111,7 @@ def token_digests(
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """`token_digests` with the packed `token_ids`. The folder defaults to `$TOKENIZER_DIR`."""
     vocabulary = Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return decode(encode(docs, vocabulary, packed=True), vocabulary).select(
+    return encode_and_decode(docs, vocabulary, packed=True).select(
         "doc_id",
         F.floor(F.octet_length("token_ids") / PACKED_ID.itemsize).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
