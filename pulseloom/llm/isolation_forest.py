@@ -60,17 +60,17 @@ class IsolationForest:
         A point outside a node's range would have widened it, and a cut in the gap would have ended
         its path. Without that, the wildest point would pass for the sample's most extreme one.
         """
-        nodes, lengths = np.ones(len(points), dtype=int), np.zeros(len(points))
-        unisolated = np.ones(len(points))
+        cuts, features, columns = self.cuts[tree], self.features[tree], points.T.copy()
+        lows, highs, rows = self.lows[tree].T.copy(), self.highs[tree].T.copy(), len(points)
+        nodes, lengths, unisolated = np.ones(rows, dtype=int), np.zeros(rows), np.ones(rows)
         for _ in range(DEPTH):
-            rows = np.flatnonzero(self.cuts[tree, nodes] < np.inf)
-            at, inside = nodes[rows], points[rows]
-            low, high = self.lows[tree, at], self.highs[tree, at]
-            widened = np.maximum(high, inside) - np.minimum(low, inside)
-            gaps = (widened - (high - low)) / np.where(widened > 0, widened, 1)
-            lengths[rows] += unisolated[rows]
-            unisolated[rows] *= 1 - gaps.sum(axis=1) / np.count_nonzero(widened, axis=1)
-            nodes[rows] = 2 * at + (points[rows, self.features[tree, at]] > self.cuts[tree, at])
+            cut, low, high = cuts.take(nodes), lows.take(nodes, axis=1), highs.take(nodes, axis=1)
+            is_split, widened = cut < np.inf, np.maximum(high, columns) - np.minimum(low, columns)
+            inside = ((high - low) / np.maximum(widened, np.finfo(float).tiny)).sum(axis=0)
+            lengths += unisolated * is_split
+            np.divide(unisolated * inside, (widened > 0).sum(axis=0), unisolated, where=is_split)
+            values = columns.take(features.take(nodes) * rows + np.arange(rows))
+            nodes += nodes * is_split + (values > cut)
         return lengths + unisolated * self.rest[tree, nodes]
 
 

@@ -27,6 +27,7 @@ from pulseloom.llm.tables import (
 from pulseloom.llm.vocabulary import Vocabulary
 from pulseloom.llm.warc import write_archive
 from pulseloom.plans.reuse import stored
+from pulseloom.session import parallelism
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -97,7 +98,8 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     statistics = stored(with_rule_statistics(docs).drop("text"))
     model = fit_anomaly_filter(statistics, training_labels(spark, input_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = apply_rules(statistics, model)
+    # The statistics are so small that tasks sized by their bytes would score too many rows each.
+    verdicts = apply_rules(statistics.repartition(parallelism(spark)), model)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
