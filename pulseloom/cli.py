@@ -44,7 +44,8 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     for name, job in jobs.items():
         text, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("input", help="folder that holds the input")
         command.add_argument("output", help="folder for the results and the job's state")
         command.add_argument("--set", help="a parameter of the job, as JSON or text", **pairs)

@@ -31,3 +31,12 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_other_jobs_can_be_offered_and_their_help_may_hold_a_percent_sign(capsys):
+    def own_job(spark, input_dir):
+        """Keep 80% of the rows."""
+
+    with pytest.raises(SystemExit):
+        main(["--help"], jobs={"own_job": own_job})
+    assert "Keep 80% of the rows." in capsys.readouterr().out
