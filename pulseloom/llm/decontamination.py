@@ -26,7 +26,7 @@ from pulseloom.plans.reuse import stored
 WINDOW = 13
 MIN_PERCENT = 5
 
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 5 * 2**20
 # The benchmark goes to the tasks in blocks of about this size, with one pass over the corpus each.
 BLOCK_BYTES = 8 * 2**20
 

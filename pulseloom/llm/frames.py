@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,19 @@ from pulseloom.llm.texts import CHUNK_ROWS, CHUNK_SIZE, chunks
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterator[dict]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen their size.
+
+    Spark's default of 64 MB suits short rows, and a task holds several copies of a batch outside
+    the heap. The setting has to stay, because it is read only when a DataFrame runs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def with_computed(
     rows: DataFrame,
@@ -28,6 +41,7 @@ def with_computed(
     Only `source` travels to Python, and nothing is shuffled. Columns that already have one of the
     new names are replaced, and all others stay as they are.
     """
+    limit_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -48,6 +62,7 @@ def map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) ->
 
     Rows travel as Arrow batches, and those going back are cut by their bytes as well as by count.
     """
+    limit_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     bulky = [field.name for field in arrow_schema if pa.types.is_binary(field.type)]
 

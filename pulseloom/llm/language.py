@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.frames import Batches, spare_name, with_computed
+from pulseloom.llm.frames import Batches, limit_batches, spare_name, with_computed
 from pulseloom.llm.texts import (
     begins_run,
     between_spaces,
@@ -162,6 +162,7 @@ def fit_languages(
             if vector.any():
                 yield pa.record_batch({"label": [name] * width, "at": range(width), "sum": vector})
 
+    limit_batches(docs.sparkSession)
     labelled = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna()
     partial = labelled.mapInArrow(bundle_partition, "label string, at bigint, sum bigint")
     summed = partial.groupBy("label", "at").agg(F.sum("sum").alias("sum"))

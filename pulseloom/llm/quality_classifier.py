@@ -25,6 +25,7 @@ THRESHOLD = 0.3
 BUCKET_BITS = 18
 LONGEST_NGRAM = 4
 
+_BAG_CHUNK_BYTES = 2**17
 _REPEATED_WORD = 2**BUCKET_BITS
 _VECTORS = _REPEATED_WORD + 1
 # A repeat must weigh about as much as the n-grams of its word, or those are memorised instead.
@@ -98,7 +99,8 @@ def fit_quality(
     """
     sample = _sample(docs.select("doc_id", F.col(text).alias("text")), labels, label, training)
     classes = sample["label"].to_numpy()
-    bags = [bag for chunk in chunks(sample["text"].combine_chunks()) for bag in _bags(chunk)]
+    pieces = (chunk for texts in sample["text"].chunks for chunk in chunks(texts, _BAG_CHUNK_BYTES))
+    bags = [bag for chunk in pieces for bag in _bags(chunk)]
     good_share = float(classes.mean()) if bags else 1.0
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((_VECTORS, training.dimensions), dtype=np.float32)
