@@ -1,23 +1,43 @@
 """Choose how to join by measuring, not by guessing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Session setting: the most bytes that `broadcast_if_small` sends to every executor.
 BROADCAST_SETTING = "spark.pulseloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_HASHED_ROW = 32
+_BYTES_PER_VALUE = 8
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure stored or cached rows of flat columns, and mark them for broadcast if they are few.
+    """Measure stored or cached rows, and mark them for broadcast if they take few bytes.
 
     More are joined by a shuffle, whose hot keys adaptive execution splits.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(_BYTES_PER_HASHED_ROW + 8 * len(table.columns))
-    width = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
+    width = _BYTES_PER_HASHED_ROW + _content_bytes(F.struct("*"), table.schema)
     size = table.agg(F.zeroifnull(F.sum(width))).first()[0]
     return F.broadcast(table) if size <= limit else table
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    return _BYTES_PER_VALUE + F.coalesce(_content_bytes(value, kind), F.lit(0))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its own slot in a row, struct or array."""
+    zero = F.lit(0).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return F.octet_length(value)
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), zero)
+        case ArrayType(elementType=element):
+            return F.aggregate(value, zero, lambda total, each: total + _bytes(each, element))
+        case MapType(keyType=key, valueType=entry):
+            entries = ArrayType(StructType().add("key", key).add("value", entry))
+            return _content_bytes(F.map_entries(value), entries)
+    return zero

@@ -88,3 +88,20 @@ def test_only_rows_that_are_few_in_bytes_are_broadcast(spark, explain):
 
     with settings(spark, {BROADCAST_SETTING: "100"}):
         assert is_hinted("short") and not is_hinted("long" * 30)
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "sequence(1, id)",
+        "array(named_struct('odd.name', repeat('x', id)), NULL)",
+        "map('key', array(binary(repeat('x', id))))",
+    ],
+)
+def test_nested_values_count_toward_the_size_of_a_broadcast(spark, explain, value):
+    def is_hinted(size: int) -> bool:
+        rows = broadcast_if_small(spark.range(size, size + 1).selectExpr(f"{value} AS `a.b`"))
+        return "strategy=broadcast" in explain(rows, "extended")
+
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        assert is_hinted(2) and not is_hinted(100)
