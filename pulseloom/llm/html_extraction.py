@@ -29,6 +29,9 @@ COPY_SHARE = 0.9
 _PATH_CHARS = 256
 
 _OUTLINE = "struct<hashes: array<bigint>, sizes: array<int>, is_certain: array<boolean>>"
+# Equal for the pages of one host that have the same lines.
+_CONTENT = ["host", "digest"]
+_OFFER = "host bigint, digest bigint, nearness int, shared array<int>"
 
 
 def extract_main_text(pages: DataFrame, trust_articles: bool = True) -> DataFrame:
@@ -38,7 +41,8 @@ def extract_main_text(pages: DataFrame, trust_articles: bool = True) -> DataFram
     differencing deleted. With `trust_articles`, prose inside an `article` element is never deleted.
 
     A page's partner is the neighbour with the longer common path, the earlier one in a tie, and
-    never a copy of it. A page without partner or host keeps all its lines. Null or empty html
+    never a copy of it. Pages of one host with equal lines share the nearest of their partners, so
+    they get equal texts. A page without partner or host keeps all its lines. Null or empty html
     gives an empty text. Repeated rows and null ids are all returned; other columns are ignored.
     """
     with settings(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
@@ -111,18 +115,21 @@ def _shared_with_nearest(parsed: DataFrame) -> DataFrame:
     """For each `row` that loses lines, their places as `shared`."""
     located = parsed.where(host_of("url") != "").select(
         F.xxhash64(host_of("url")).alias("host"),
+        F.xxhash64("outline").alias("digest"),
         F.left(path_of("url"), F.lit(_PATH_CHARS)).alias("path"),
         F.xxhash64("url", "page_id", "outline").alias("tiebreak"),
         "row",
         "outline",
     )
     sites = Timeline.of(located, ["host"], ["path", "tiebreak", "row"], reach=1)
-    page = F.struct("row", "path", "outline.hashes", "outline.sizes", "outline.is_certain")
+    page = F.struct(*_CONTENT, "path", "outline.hashes", "outline.sizes", "outline.is_certain")
     pairs = sites.previous(before=page).rows.select("before", page.alias("after"))
-    overlapping = pairs.where(F.arrays_overlap("before.hashes", "after.hashes"))
-    offers = map_rows(overlapping, _differences, "row bigint, nearness int, shared array<int>")
-    nearest = offers.groupBy("row").agg(F.max_by("shared", "nearness").alias("shared"))
-    return nearest.where(F.size("shared") > 0)
+    differing = pairs.where("before.digest != after.digest")
+    overlapping = differing.where(F.arrays_overlap("before.hashes", "after.hashes"))
+    offers = map_rows(overlapping, _differences, _OFFER)
+    best = F.max(F.struct("nearness", F.size("shared"), "shared"))["shared"]
+    nearest = offers.groupBy(*_CONTENT).agg(best.alias("shared")).where(F.size("shared") > 0)
+    return located.join(broadcast_if_small(stored(nearest)), _CONTENT).select("row", "shared")
 
 
 def _differences(pairs: Rows) -> Rows:
@@ -136,7 +143,8 @@ def _differences(pairs: Rows) -> Rows:
         common_path = len(commonprefix([before["path"], after["path"]]))
         for page, places in zip(pages, shared):
             yield {
-                "row": page["row"],
+                "host": page["host"],
+                "digest": page["digest"],
                 "nearness": 2 * common_path + (page is after),
                 "shared": [place for place in places if not page["is_certain"][place]],
             }

@@ -74,7 +74,16 @@ def test_a_copy_is_no_partner_and_order_decides_what_is_shared(spark):
     story, other = prose(1), prose(2)
     bodies = [["Top", other, "End"], ["Top", story, "End", "Top"], ["Top", story, "End", "Top"]]
     pages = [(f"https://a.example/{n}", unmarked(*body)) for n, body in enumerate(bodies)]
-    assert texts_of(spark, pages) == [other, f"{story} Top", f"Top {story} End Top"]
+    assert texts_of(spark, pages) == [other, f"{story} Top", f"{story} Top"]
+
+
+def test_a_long_run_of_copies_loses_the_template_but_only_on_its_host(spark, small_segments):
+    story, other = prose(1), prose(2)
+    copies = [(f"https://a.example/1?visit={n}", unmarked("Top", story, "End")) for n in range(40)]
+    neighbour = ("https://a.example/2", unmarked("Top", other, "End"))
+    mirror = ("https://b.example/1", copies[0][1])
+    texts = texts_of(spark, [*copies, neighbour, mirror])
+    assert texts == [*[story] * 40, other, f"Top {story} End"]
 
 
 def test_a_paragraph_that_two_articles_quote_stays_unless_markup_is_distrusted(spark):
