@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words and searches
 it for every suffix of every benchmark item. That gives the longest verbatim matches and where they
-are, and the corpus is never shuffled. See Lee et al., "Deduplicating training data makes language
+are, and the search shuffles nothing. See Lee et al., "Deduplicating training data makes language
 models better" (2022).
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
@@ -10,7 +10,8 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pulseloom.llm.frames import Batches, spare_name, with_computed
 from pulseloom.llm.suffix_array import STOP, SuffixArray
 from pulseloom.llm.texts import chunks, owners_of, ranges, split_words
+from pulseloom.plans.joins import broadcast_if_small
 from pulseloom.plans.reuse import stored
+from pulseloom.storage import scratch_folder
 
 WINDOW = 13
 MIN_PERCENT = 5
@@ -140,26 +143,52 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[_Block]:
 def _with_findings(
     docs: DataFrame, items: DataFrame, holder: str, window: int, text: str, block_bytes: int
 ) -> DataFrame:
-    """Add the struct `holder`. Rows are stored between blocks, so a task holds only one."""
+    """Add the struct `holder`. A task holds one block at a time, and no text is ever stored.
+
+    The first block is searched as the rows pass by. The hits of further ones are joined to them.
+    """
     if window < 1:
         raise ValueError("a window needs at least one word")
-
-    def searched(rows: DataFrame, block: _Block, name: str) -> DataFrame:
-        def search(texts: pa.Array) -> dict:
-            return {name: _findings(block, window, texts)}
-
-        return with_computed(rows, text, search, f"{name} {_FINDINGS}", SHARD_BYTES)
-
-    blocks, more = _blocks(items, block_bytes), spare_name()
-    rows, old, new = searched(docs, next(blocks), holder), F.col(holder), F.col(more)
-    for block in blocks:
-        united = F.struct(
-            old.n_words.alias("n_words"),
-            F.array_union(old.item_ids, new.item_ids).alias("item_ids"),
-            _outermost(F.concat(old.matches, new.matches)).alias("matches"),
-        )
-        rows = searched(stored(rows), block, more).withColumn(holder, united).drop(more)
-    return rows
+    blocks = _blocks(items, block_bytes)
+    rows = _searched(docs, next(blocks), holder, window, text)
+    if (second := next(blocks, None)) is None:
+        return rows
+    key, more = spare_name(), spare_name()
+    hits = _hits_by_digest(docs.select(text).toDF("text"), chain([second], blocks), window)
+    is_same_text = _digest(text) == F.col(key)
+    joined = rows.join(broadcast_if_small(hits.toDF(key, more)), is_same_text, "left")
+    first, further = F.col(holder), F.col(more)
+    united = F.struct(
+        first.n_words.alias("n_words"),
+        F.concat(first.item_ids, further.item_ids).alias("item_ids"),
+        _outermost(F.concat(first.matches, further.matches)).alias("matches"),
+    )
+    findings = F.when(F.isnull(further), first).otherwise(united)
+    return joined.withColumn(holder, findings).drop(key, more)
+
+
+def _searched(rows: DataFrame, block: _Block, holder: str, window: int, text: str) -> DataFrame:
+    def search(texts: pa.Array) -> dict:
+        return {holder: _findings(block, window, texts)}
+
+    return with_computed(rows, text, search, f"{holder} {_FINDINGS}", SHARD_BYTES)
+
+
+def _hits_by_digest(texts: DataFrame, blocks: Iterator[_Block], window: int) -> DataFrame:
+    """For each different text with a match, its digest and what all `blocks` found in it."""
+
+    def hits_of(block: _Block) -> DataFrame:
+        hit = _searched(texts, block, "found", window, "text").where(F.size("found.matches") > 0)
+        return hit.select(_digest("text").alias("digest"), "found.*").dropDuplicates(["digest"])
+
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "matches")]
+    with scratch_folder(texts.sparkSession) as scratch:
+        hits = reduce(DataFrame.union, (stored(hits_of(block), scratch) for block in blocks))
+        return stored(hits.groupBy("digest").agg(F.struct(*lists).alias("found")))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _findings(block: _Block, window: int, texts: pa.Array) -> pa.Array:

@@ -14,6 +14,9 @@ from pulseloom.llm.decontamination import (
 )
 from pulseloom.llm.suffix_array import STOP, SuffixArray
 from pulseloom.llm.tables import BENCHMARK
+from pulseloom.plans.joins import BROADCAST_SETTING
+from pulseloom.session import settings as session_settings
+from pulseloom.storage import shared_folder
 from tests.llm.corpus import by_id, documents, frame, prose, with_clashes
 from tests.support.compare import rows_of
 
@@ -75,6 +78,18 @@ def test_hits_match_a_scan_for_every_window(spark, block_bytes):
         assert {m["start"] + n for m in matches for n in range(m["length"])} == hits
 
 
+def test_a_benchmark_of_many_blocks_stores_no_text_and_needs_no_broadcast(spark):
+    items = [prose(seed, 20, "south") for seed in range(8)]
+    texts = [*[prose(seed, 20_000) for seed in range(10)], *items, *[" ".join(items)] * 3, None]
+    benchmark = frame(spark, enumerate(items), BENCHMARK.schema)
+    before = shared_folder(spark).size()
+    unaided = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided):
+        found = find_contamination(documents(spark, texts), benchmark, block_bytes=500)
+        assert by_id(found, "n_hit") == [*[0] * 10, *[20] * 8, *[160] * 3, 0]
+    assert shared_folder(spark).size() - before < 20_000
+
+
 def test_thirteen_words_and_a_twentieth_are_the_limits(spark):
     def quoting(words: int, among: int) -> str:
         return " ".join([prose(1, among - words), *ITEM.split()[2 : 2 + words]])
