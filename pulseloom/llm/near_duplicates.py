@@ -9,10 +9,12 @@ one link per document:
    of any group of copies, at a cost in proportion to its size.
 3. Some buckets still hold several groups. Where many documents are outside the largest, they meet
    a few blocks of it, again at a cost in proportion, for as long as that thins them out.
-4. Those still outside meet all others of their bucket. Only this can be quadratic, for crowds of
-   documents that are alike enough to share a bucket but not to be linked.
+4. A *crowd* may remain: documents that are alike enough to share a bucket but not to be linked,
+   as when all quote one licence. One count of their shingles finds those with too many of their
+   own to reach the threshold with any other, and these leave.
+5. Those still outside meet all others of their bucket. Only this can be quadratic.
 
-So every two documents of a bucket end up either compared or connected.
+So every two documents of a bucket end up compared, connected or proven to be apart.
 """
 
 import math
@@ -55,6 +57,11 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"not a usable similarity: {self}")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair exactly on it is linked."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
@@ -162,12 +169,39 @@ def _verified_links(
         crowded = members.where(F.col("outer") > _FEW_BLOCKS)
         crowd = crowded.where("NOT is_inside").count()
         if not 0 < crowd < 0.9 * last_crowd:
-            return links.union(_compare(_tiles(members, exhaustive=True), texts, similarity))
+            break
         tiles = _tiles(_in_blocks(_one_anchor_each(crowded), scratch), exhaustive=False)
         more = _compare(tiles, texts, similarity)
         groups = connected_components(links.union(more).toDF("a", "b"), scratch)
         labels = links = stored(groups.toDF("id", "label"), scratch)
         last_crowd = crowd
+    if crowd:
+        hopefuls = _in_blocks(_without_loners(crowded, texts, similarity, scratch), scratch)
+        members = members.where(F.col("outer") <= _FEW_BLOCKS).unionByName(hopefuls)
+    return links.union(_compare(_tiles(members, exhaustive=True), texts, similarity))
+
+
+def _without_loners(
+    crowded: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Location
+) -> DataFrame:
+    """Leave out each outsider that shares too few shingles even with all the others together."""
+
+    def listed(chunk: pa.Array) -> dict:
+        sets = ShingleSets.of(chunk, similarity.shingle_words)
+        return {"shingles": pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))}
+
+    ids = broadcast_if_small(stored(crowded.select("id").distinct(), scratch))
+    sets = with_computed(texts.join(ids, "id", "semi"), "text", listed, "shingles array<bigint>")
+    held = sets.selectExpr("id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size")
+    )
+    owners = holders.where("holders = 1").groupBy("id", "size").agg(F.count("*").alias("own"))
+    size, shared, ratio = F.col("size"), F.col("size") - F.col("own"), similarity.ratio
+    loners = owners.where(shared * ratio.denominator < size * ratio.numerator)
+    leaving = broadcast_if_small(stored(loners.selectExpr("id", "false AS is_inside"), scratch))
+    staying = crowded.join(leaving, ["id", "is_inside"], "anti")
+    return staying.select("id", "weight", "anchor", "is_inside")
 
 
 def _divided_buckets(buckets: DataFrame, labels: DataFrame, scratch: Location) -> DataFrame:
@@ -217,13 +251,12 @@ def _tiles(members: DataFrame, exhaustive: bool) -> DataFrame:
 
 def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """In each tile, link every document to the smallest id that it reaches there."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10_000)
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids = tile["id"].to_numpy()
         sets = ShingleSets.of(tile["text"].combine_chunks(), similarity.shingle_words)
-        labels = ids[sets.groups(threshold)]
+        labels = ids[sets.groups(similarity.ratio)]
         return pa.table({"id": ids[labels < ids], "label": labels[labels < ids]})
 
     seated = tiles.join(texts, "id").withColumn("partner", F.explode("partners"))

@@ -107,14 +107,20 @@ def test_no_link_is_lost_in_buckets_that_span_many_tiles_and_without_broadcasts(
     assert by_id(groups, "component_id") == expected
 
 
-def test_a_huge_group_costs_in_proportion_even_if_its_first_member_is_no_copy(spark, monkeypatch):
-    seats, compare = [], near_duplicates._compare
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """For each round of comparisons, how often a text is sent to a tile."""
+    counts, compare = [], near_duplicates._compare
 
     def counting(tiles, *arguments):
-        seats.append(tiles.selectExpr("explode(partners)").count())
+        counts.append(tiles.selectExpr("explode(partners)").count())
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return counts
+
+
+def test_a_huge_group_costs_in_proportion_even_if_its_first_member_is_no_copy(spark, seats):
     texts = [numbers(0, 75), *[f"{numbers(0, 100)} copy{n}" for n in range(600)]]
     similarity = Similarity(shingle_words=1, block_bytes=6000)
     groups = group_near_duplicates(documents(spark, texts), similarity)
@@ -122,6 +128,18 @@ def test_a_huge_group_costs_in_proportion_even_if_its_first_member_is_no_copy(sp
     assert sum(seats) < 8 * len(texts)
 
 
+def test_a_crowd_around_one_passage_costs_in_proportion_and_keeps_its_links(spark, seats):
+    passage = numbers(0, 80)
+    crowd = [f"{passage} {numbers(100 * n, 100 * n + 21)}" for n in range(1, 601)]
+    on_threshold = [f"{passage} {numbers(100 * n, 100 * n + 20)}" for n in range(601, 611)]
+    twins = [f"{text} more" for text in crowd[::100]]
+    texts = [*crowd, *twins, *on_threshold, passage]
+    similarity = Similarity(shingle_words=1, block_bytes=6000)
+    groups = group_near_duplicates(documents(spark, texts), similarity)
+    assert by_id(groups, "component_id") == components(texts, 1)
+    assert sum(seats) < 4 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, f"{text} end"), (None, text), (8, None), (9, "a"), (9, "b")]
