sensor_rise_alerts: find rises in one backward pass

Symptom: sustained_rises sorted every reading twice, then sorted and shuffled the rises twice.
Evidence: On 1.2 million readings: 57 MB shuffled, 42 exchanges and 40 sorts in the plans, and 76 MB in the largest task.
Fix: The previous reading, the next fall and each second's first rise now come from one descending sort of the plain columns; keep_spaced settles a second that spans segments.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 387 -> 371 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.60 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 304 -> 117 MB; at 6 GB of input CPU 1155 -> 841 s, shuffle 3.18 -> 1.70 GB, spill 0.80 -> 0.00 GB, read 25.21 -> 21.92 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1258 -> 470 MB; with hot keys, at 1 GB of input CPU 536 -> 385 s, shuffle 0.58 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.56 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 304 -> 134 MB.

@@ -36,19 +36,28 @@ def sustained_rises(
     unless one is pending, and a fall before the deadline cancels it. So only a rise without a fall
     in the next `hold` seconds can alert, and of those, each that is `hold` after the last chosen.
     """
-    reading = F.struct("seq", "ts", "temperature")
-    temperature, base = F.col("temperature"), F.col("base.temperature")
-    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER, sample=sample).previous(base=reading)
+    # Looking back at a struct would shuffle it beside the columns that it repeats.
+    base_fields = {"base_seq": "seq", "base_ts": "ts", "base_temperature": "temperature"}
+    temperature, base = F.col("temperature"), F.col("base_temperature")
+    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER, sample=sample)
+    timeline = timeline.previous(backwards=True, **base_fields)
     fall_time = F.when(temperature < base, F.col("ts"))
-    rows = timeline.aggregate(next_fall=lowest(fall_time, Over.LATER)).rows
+    rows = timeline.aggregate(next_fall=lowest(fall_time, Over.LATER)).segmented
     lasts = F.isnull("next_fall") | (seconds_between("ts", "next_fall") >= hold)
     climb = [*SENSOR, "next_fall"]
+    # This reuses the sort of the steps above. A second that spans segments keeps a rise in each.
     first_per_second = (
         rows.where((temperature > base) & lasts)
-        .groupBy(*climb, "ts")
-        .agg(F.min(reading).alias("rise"), F.min_by("base", "seq").alias("base"))
+        .withColumn("previous_rise", F.lead("ts").over(timeline.backward_window))
+        .where(F.isnull("previous_rise") | (F.col("previous_rise") < F.col("ts")))
+        .select(
+            *climb,
+            "ts",
+            F.struct(*base_fields.values()).alias("rise"),
+            F.struct(*[F.col(old).alias(new) for old, new in base_fields.items()]).alias("base"),
+        )
     )
-    chosen = keep_spaced(first_per_second, climb, hold)
+    chosen = keep_spaced(first_per_second, climb, hold, tie_order=["rise.seq"])
     return chosen.select(*SENSOR, shifted("ts", hold).alias("alert_ts"), "rise", "base")
 
 

@@ -41,11 +41,14 @@ def reduce_sorted_groups(
     return rows.sortWithinPartitions(*keys).mapInArrow(reduce_partition, StructType(fields))
 
 
-def keep_spaced(events: DataFrame, keys: Sequence[str], spacing: int) -> DataFrame:
+def keep_spaced(
+    events: DataFrame, keys: Sequence[str], spacing: int, tie_order: Sequence[str] = ()
+) -> DataFrame:
     """Keep each key's first event, then always the first at least `spacing` seconds later.
 
-    Every choice depends on the one before, which no window function can express. Times must be
-    unique within a key, so a key has at most one row per second.
+    Every choice depends on the one before, which no window function can express. One task walks
+    through a key, so reduce it to about one row per second first. Where its times still repeat,
+    `tie_order` must say which event comes first.
     """
 
     def thin_partition(batches: Batches) -> Batches:
@@ -62,7 +65,7 @@ def keep_spaced(events: DataFrame, keys: Sequence[str], spacing: int) -> DataFra
 
     if spacing < 1:
         raise ValueError("the spacing must be at least one second")
-    ordered = events.repartition(*keys).sortWithinPartitions(*keys, "ts")
+    ordered = events.repartition(*keys).sortWithinPartitions(*keys, "ts", *tie_order)
     return ordered.mapInArrow(thin_partition, events.schema)
 
 

@@ -95,6 +95,11 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.segmented.drop(SEGMENT)
 
+    @property
+    def backward_window(self) -> WindowSpec:
+        """Each segment from its last row to its first, the order in which `Over.LATER` scans."""
+        return Window.partitionBy(*self.keys, SEGMENT).orderBy(*map(F.desc, self.order))
+
     def aggregate(self, **aggregates: Aggregate) -> Timeline:
         """Add one column per aggregate."""
         segment = Window.partitionBy(*self.keys, SEGMENT)
@@ -122,10 +127,19 @@ class Timeline:
         rows = self.overlapping(depth).withColumns(dict(columns(window)))
         return replace(self, segmented=rows.where(~F.col(IS_OVERLAP)).drop(IS_OVERLAP))
 
-    def previous(self, **values: Column | str) -> Timeline:
-        """Add each value as the row before had it; null in a key's first row."""
+    def previous(self, *, backwards: bool = False, **values: Column | str) -> Timeline:
+        """Add each value as the row before had it; null in a key's first row.
+
+        Scanning `backwards` gives the same values, and saves a sort if `Over.LATER` follows.
+        """
+
+        def before(value: Column | str, window: WindowSpec) -> Column:
+            if backwards:
+                return F.lead(value).over(self.backward_window)
+            return F.lag(value).over(window)
+
         return self.look_back(
-            1, lambda window: {name: F.lag(value).over(window) for name, value in values.items()}
+            1, lambda window: {name: before(value, window) for name, value in values.items()}
         )
 
     def overlapping(self, depth: int) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from pulseloom.jobs import ads, logins, orders, sensors, traffic
+from pulseloom.jobs.sensors.alerts import sustained_rises
+from pulseloom.jobs.sensors.readings import usable_readings
 from pulseloom.jobs.traffic.items import rank_items
 from pulseloom.jobs.traffic.views import page_views
 from pulseloom.plans.joins import BROADCAST_SETTING, broadcast_if_small
@@ -12,7 +14,7 @@ from pulseloom.session import settings
 from pulseloom.sources.access_log import parse_requests
 from pulseloom.sources.feeds import parse_mixed_feeds
 from pulseloom.sources.parsed import valid
-from pulseloom.sources.tables import ACCESS_LOG, FEED_LINES, USER_BEHAVIOR
+from pulseloom.sources.tables import ACCESS_LOG, FEED_LINES, SENSOR_READINGS, USER_BEHAVIOR
 
 # The JVM interprets larger methods instead of compiling them, which is several times slower.
 MAX_COMPILED_BYTES = 8000
@@ -47,6 +49,23 @@ def test_a_look_back_scans_and_shuffles_once(spark, odd_dir, small_segments, exp
     assert re.search(r"hashpartitioning\(user_id#\w+, _segment", plan)
 
 
+def test_rises_are_shuffled_once_and_readings_without_a_copy(
+    spark, odd_dir, small_segments, explain
+):
+    plan = explain(sustained_rises(usable_readings(spark, odd_dir)))
+    shuffles = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: (.*)", plan)
+    assert sum("next_fall" in keys for _, keys in shuffles) == 1
+    # The four columns of a reading, its segment and the overlap mark.
+    assert max(int(columns) for columns, keys in shuffles if "_segment" in keys) == 6
+    assert plan.count(") Sort\n") == len(shuffles)
+
+
+def test_quiet_sensors_need_one_sort_for_readings_and_one_for_rises(spark, log, explain):
+    source = log(SENSOR_READINGS, [("a", 0, 1.0), ("a", 1, 2.0)])
+    plan = explain(sustained_rises(usable_readings(spark, source)), "simple")
+    assert plan.count("Exchange") == plan.count("Sort [") == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [

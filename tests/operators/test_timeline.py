@@ -61,6 +61,14 @@ def test_looking_back_sees_past_the_cuts(events, small_segments, depth):
     assert rows_of(timeline.look_back(depth, earlier).rows) == rows_of(expected)
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_the_previous_value_is_the_same_in_either_direction(events, small_segments, backwards):
+    timeline = Timeline.of(events, ["key"], ["ts", "seq"])
+    rows = timeline.previous(backwards=backwards, before="value").rows
+    before = F.lag("value").over(Window.partitionBy("key").orderBy("ts", "seq"))
+    assert rows_of(rows) == rows_of(events.withColumn("before", before))
+
+
 def test_looking_back_beyond_the_reach_is_refused(events):
     with pytest.raises(ValueError, match="reaches back only 2"):
         Timeline.of(events, ["key"], ["seq"]).overlapping(3)
