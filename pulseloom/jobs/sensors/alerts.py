@@ -124,7 +124,7 @@ def live_rise_alerts(
         def watch(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
             is_reached = batch.has_reached("alert_ts")
-            with cached(sustained_rises(readings, hold)) as deadlines:
+            with cached(sustained_rises(readings, hold, batch.settled_sample())) as deadlines:
                 reached = deadlines.where(is_reached).withColumn("rise_seq", F.col("rise.seq"))
                 alerts.append(reached, batch.id)
                 # A pending deadline is remembered as the two readings that set it.

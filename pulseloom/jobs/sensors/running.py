@@ -14,7 +14,7 @@ from pulseloom.jobs.sensors.readings import (
 )
 from pulseloom.operators.ranking import last_per_group
 from pulseloom.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, IS_OVERLAP, Timeline, lowest
-from pulseloom.plans.segments import SEGMENT
+from pulseloom.plans.segments import SEGMENT, Sample
 from pulseloom.sinks.runs import JobRun
 from pulseloom.streaming.carryover import Clock, MicroBatch, run_with_carryover
 from pulseloom.streaming.job import CATCH_UP, Schedule, StreamJob
@@ -137,7 +137,9 @@ def sensor_running_coldest_stream(
     return sensor_running_reduce(spark, input_dir, output_dir, fold=running_coldest, **options)
 
 
-def moving_average(readings: DataFrame, preceding: int = PRECEDING) -> DataFrame:
+def moving_average(
+    readings: DataFrame, preceding: int = PRECEDING, sample: Sample | None = None
+) -> DataFrame:
     """The count and mean over each reading and those `preceding` it in event order."""
 
     def figures(window: WindowSpec) -> dict[str, Column]:
@@ -147,7 +149,7 @@ def moving_average(readings: DataFrame, preceding: int = PRECEDING) -> DataFrame
             "avg_temperature": F.avg("temperature").over(recent),
         }
 
-    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER, reach=preceding)
+    timeline = Timeline.of(readings, SENSOR, EVENT_ORDER, reach=preceding, sample=sample)
     rows = timeline.look_back(preceding, figures).rows
     return rows.select("seq", "sensor_id", "ts", "readings", "avg_temperature")
 
@@ -195,7 +197,8 @@ def live_moving_average(
 
         def average(batch: MicroBatch) -> None:
             readings = batch.settled_rows()
-            averages.append(moving_average(readings, preceding).where(batch.passes("ts")), batch.id)
+            averaged = moving_average(readings, preceding, batch.settled_sample(preceding))
+            averages.append(averaged.where(batch.passes("ts")), batch.id)
             batch.remember(lasting=last_per_group(readings, SENSOR, EVENT_ORDER, preceding))
 
         clock = Clock.event_time(disorder)

@@ -83,8 +83,11 @@ class Sample:
     stride: int
 
     @classmethod
-    def of(cls, rows: DataFrame, reach: int = 2) -> "Sample":
-        spark, size = rows.sparkSession, _rows_in_footers(rows) or rows.count()
+    def of(cls, rows: DataFrame, reach: int = 2, size: int | None = None) -> "Sample":
+        """A caller that knows about how many rows there are saves a count by giving `size`."""
+        spark = rows.sparkSession
+        if size is None:
+            size = _rows_in_footers(rows) or rows.count()
         min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
         segment_rows = max(min_rows, size // min(SEGMENTS_PER_TASK * parallelism(spark), MAX_CUTS))
         stride = max(min(SAMPLES_PER_SEGMENT, segment_rows), 2 * reach)

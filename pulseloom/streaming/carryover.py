@@ -30,6 +30,7 @@ from pulseloom.functions import as_column
 from pulseloom.functions.time import YEAR_2100
 from pulseloom.operators.lateness import with_row_watermark
 from pulseloom.plans.reuse import cached
+from pulseloom.plans.segments import Sample
 from pulseloom.sinks.tables import UpsertTable
 from pulseloom.storage import Location, OwnFolder, draft_folder
 from pulseloom.streaming.job import StreamJob
@@ -38,6 +39,7 @@ LATE_OUTPUT = "late_rows"
 
 _FRONTIER_FILE = "frontier.json"
 _IS_END = "_is_end"
+_ROW_COUNT = "_row_count"
 
 
 @dataclass(frozen=True)
@@ -135,6 +137,16 @@ class MicroBatch:
             return self._settled
         return self._settled.unionByName(self._recalled.select(*self.keys, F.inline("rows")))
 
+    def settled_sample(self, reach: int = 2) -> Sample:
+        """A sample of `settled_rows` for a `Timeline`.
+
+        Where keys are recalled, their tally gives the size. It leaves out the few lasting rows.
+        """
+        size = None
+        if self.keys and self.id:
+            size = self._touched.agg(F.zeroifnull(F.sum(_ROW_COUNT))).first()[0]
+        return Sample.of(self.settled_rows(), reach, size)
+
     def remember(self, pending: DataFrame | None = None, lasting: DataFrame | None = None) -> None:
         """Pass on the settled rows that still matter, and all rows not yet settled.
 
@@ -189,10 +201,14 @@ class MicroBatch:
         shape = self.rows.select(*self.keys, F.array(self._rest_of_row).alias("rows"))
         return UpsertTable(self.job.state / "lasting", shape.schema, self.keys)
 
+    @cached_property
+    def _touched(self) -> DataFrame:
+        """The keys that have settled rows, and how many. A look-up reads them twice."""
+        return self.cached(self._settled.groupBy(*self.keys).agg(F.count("*").alias(_ROW_COUNT)))
+
     @cached_property
     def _recalled(self) -> DataFrame:
-        touched = self._settled.select(*self.keys).distinct()
-        return self.cached(self._lasting.look_up(touched, before=self.id))
+        return self.cached(self._lasting.look_up(self._touched, before=self.id))
 
 
 def run_with_carryover(

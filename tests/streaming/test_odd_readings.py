@@ -2,8 +2,10 @@
 
 import math
 import random
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
+from statistics import fmean
 
 import pytest
 
@@ -55,7 +57,31 @@ def test_the_first_rise_of_a_crowded_second_sets_the_deadline(spark, source, rea
     assert_same_rows(sensors.sensor_rise_alerts(spark, source, min_deliveries=3), expected)
 
 
+def moving_averages(readings: list[tuple], preceding: int) -> Iterator[tuple]:
+    for history in histories(readings):
+        for place, (seq, sensor, ts, _) in enumerate(history):
+            recent = [each[-1] for each in history[max(0, place - preceding) : place + 1]]
+            yield seq, sensor, ts, len(recent), fmean(recent)
+
+
+@pytest.mark.parametrize("preceding", [2, 7])
+def test_resent_readings_count_in_a_moving_average_across_segments(
+    spark, inbox, readings, small_segments, preceding
+):
+    resent = [(2 * number, *rest) for number, (_, *rest) in enumerate(readings)]
+    source = deliver(inbox, SENSOR_READINGS, resent + UNUSABLE)
+    job = sensors.sensor_moving_average_stream
+    averages = job(spark, source, min_deliveries=3, preceding=preceding)
+    assert_same_rows(averages, moving_averages(resent, preceding))
+
+
+def test_readings_with_the_same_number_all_count_in_a_moving_average(spark, inbox, readings):
+    source = deliver(inbox, SENSOR_READINGS, readings + UNUSABLE)
+    averages = sensors.sensor_moving_average_stream(spark, source, min_deliveries=3)
+    assert_same_rows(averages, moving_averages(readings, 2))
+
+
 @pytest.mark.parametrize("rows", [[], UNUSABLE], ids=["empty", "unusable"])
-@pytest.mark.parametrize("job", [sensors.sensor_rise_alerts])
+@pytest.mark.parametrize("job", [sensors.sensor_rise_alerts, sensors.sensor_moving_average_stream])
 def test_a_log_without_usable_readings_gives_no_rows(spark, inbox, job, rows):
     assert rows_of(job(spark, deliver(inbox, SENSOR_READINGS, rows))) == []
