@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.time import shifted, window_end
 from pulseloom.operators.timeline import ARRIVAL_ORDER, Over, Timeline, highest
+from pulseloom.plans.segments import Sample
 
 ON_TIME, CORRECTION, LATE = "on_time", "correction", "late"
 
 
 def with_row_watermark(
-    events: DataFrame, disorder: int, floor: int | None = None, time: Column | str = "ts"
+    events: DataFrame,
+    disorder: int,
+    floor: int | None = None,
+    time: Column | str = "ts",
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add `watermark`: the largest `time` among earlier arrivals, minus `disorder` seconds.
 
@@ -22,7 +27,7 @@ def with_row_watermark(
     of the ranges before it. `floor` is the watermark that rows before these have already reached.
     Without one, the first row's watermark is null.
     """
-    timeline = Timeline.of(events, [], ARRIVAL_ORDER)
+    timeline = Timeline.of(events, [], ARRIVAL_ORDER, sample=sample)
     rows = timeline.aggregate(watermark=highest(time, Over.EARLIER)).rows
     return rows.withColumn("watermark", F.greatest(shifted("watermark", -disorder), F.lit(floor)))
 

@@ -76,6 +76,7 @@ class MicroBatch:
 
     The frontier is minus infinity before the first row and infinity at the end of input. `low` and
     `high` are the smallest value of the clock's column in the new rows and its largest reading.
+    `size` is the number of new rows.
     """
 
     id: int
@@ -84,6 +85,7 @@ class MicroBatch:
     frontier: float
     low: float
     high: float
+    size: int
     clock: Clock
     keys: Sequence[str]
     job: StreamJob
@@ -121,7 +123,9 @@ class MicroBatch:
         if not self.has_stragglers:
             return self.rows.withColumn("watermark", F.lit(None).cast("bigint"))
         floor = None if self.old_frontier < -(2**63) else int(min(self.old_frontier, 2**63 - 1))
-        return self.cached(with_row_watermark(self.rows, self.clock.lag, floor, self.clock.reading))
+        sample = Sample.of(self.rows, size=self.size)
+        marked = with_row_watermark(self.rows, self.clock.lag, floor, self.clock.reading, sample)
+        return self.cached(marked)
 
     def set_aside(self, late_rows: DataFrame) -> None:
         """Append stragglers to the output `LATE_OUTPUT`."""
@@ -232,7 +236,7 @@ def run_with_carryover(
         old = json.loads((inherited / _FRONTIER_FILE).read_text()) if batch_id else -math.inf
         with draft_folder(versions) as draft, cached(delivered), ExitStack() as caches:
             extremes = F.min(clock.column), F.max(clock.reading), F.max(_IS_END)
-            low, high, is_end = delivered.agg(*extremes).first()
+            low, high, is_end, size = delivered.agg(*extremes, F.count_if(~F.col(_IS_END))).first()
             high = -math.inf if high is None else high
             batch = MicroBatch(
                 id=batch_id,
@@ -241,6 +245,7 @@ def run_with_carryover(
                 frontier=math.inf if is_end else max(old, high - clock.lag),
                 low=math.inf if low is None else low,
                 high=high,
+                size=size,
                 clock=clock,
                 keys=keys,
                 job=job,

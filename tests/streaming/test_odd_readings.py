@@ -10,8 +10,9 @@ from statistics import fmean
 import pytest
 
 from pulseloom.jobs import sensors
+from pulseloom.jobs.sensors.sql import CORRECTED_MINIMUMS, LATE_READINGS
 from pulseloom.sources.tables import SENSOR_READINGS
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.logs import deliver
 
 # Broken readings, made up for the test.
@@ -27,7 +28,7 @@ def readings() -> list[tuple]:
         levels[sensor] += chance.choices([1, 0, -1], [100, 50, 1])[0]
         ts = number // 20 * 4 - chance.choices([0, 4, 90], [150, 1, 2])[0]
         rows += [(2 * number, sensor, ts, levels[sensor])] * (1 if number % 10 else 2)
-    return rows
+    return rows + [(1200, "straggler", 0, 0.0)] * 2
 
 
 @pytest.fixture
@@ -81,7 +82,16 @@ def test_readings_with_the_same_number_all_count_in_a_moving_average(spark, inbo
     assert_same_rows(averages, moving_averages(readings, 2))
 
 
+def test_every_copy_of_a_late_reading_is_set_aside(spark, source, out):
+    assert_matches_sql(sensors.sensor_window_min(spark, source, out), CORRECTED_MINIMUMS, source)
+    late_rows = spark.read.parquet(f"{out}/late_rows").drop("batch")
+    assert assert_matches_sql(late_rows, LATE_READINGS, source) > late_rows.distinct().count()
+
+
 @pytest.mark.parametrize("rows", [[], UNUSABLE], ids=["empty", "unusable"])
-@pytest.mark.parametrize("job", [sensors.sensor_rise_alerts, sensors.sensor_moving_average_stream])
+@pytest.mark.parametrize(
+    "job",
+    [sensors.sensor_rise_alerts, sensors.sensor_moving_average_stream, sensors.sensor_window_min],
+)
 def test_a_log_without_usable_readings_gives_no_rows(spark, inbox, job, rows):
     assert rows_of(job(spark, deliver(inbox, SENSOR_READINGS, rows))) == []

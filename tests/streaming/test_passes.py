@@ -1,13 +1,17 @@
 """A micro-batch does not read its rows again to learn what an earlier pass has seen."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.jobs import sensors
+from pulseloom.jobs.sensors.sql import CORRECTED_MINIMUMS
+from pulseloom.plans.segments import Segments
 from pulseloom.sources.tables import SENSOR_READINGS
 from pulseloom.streaming.carryover import MicroBatch
 from pulseloom.streaming.job import Schedule
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.logs import deliver
 
 
@@ -33,3 +37,13 @@ def test_a_waiting_row_is_read_once_for_its_key_and_once_for_the_result(
     monkeypatch.setattr(MicroBatch, "carried", lambda *args: carried(*args).where(note_read("seq")))
     assert rows_of(job(spark, source, out, schedule=Schedule(end_of_input=True))) == expected
     assert reads.value == 2
+
+
+def test_row_watermarks_cut_each_batch_without_counting_it_again(
+    spark, log, small_segments, monkeypatch
+):
+    source = log(SENSOR_READINGS, [("a", ts - 100 * (ts % 7 == 0), 1.0 * ts) for ts in range(200)])
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    with patch.object(Segments, "number", autospec=True, side_effect=Segments.number) as cut:
+        assert_matches_sql(sensors.sensor_window_min(spark, source), CORRECTED_MINIMUMS, source)
+    assert cut.call_count == 2
